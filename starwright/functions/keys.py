@@ -1,4 +1,4 @@
-"""Hash-based keys and draws, which depend on neither row order nor partitioning."""
+"""Surrogate keys and random draws, which depend on neither row order nor partitioning."""
 
 from __future__ import annotations
 
@@ -11,15 +11,8 @@ from starwright.functions.sql import quoted
 
 UNKNOWN_KEY = -1
 
-
-def row_hash_sql(columns: Sequence[str]) -> str:
-    """Return SQL for a 64-bit hash of several columns.
-
-    Spark's hash skips nulls, so each value goes in with a flag; otherwise ``(null, 'a')`` and
-    ``('a', null)`` would hash alike.
-    """
-    parts = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, columns))
-    return f"xxhash64({parts})"
+_ID_BITS = 47
+_VERSION_BITS = 15
 
 
 def surrogate_key(columns: Sequence[str]) -> Column:
@@ -28,7 +21,24 @@ def surrogate_key(columns: Sequence[str]) -> Column:
     Hash keys need no global counter and come out the same on every rerun. The dimension loads
     check that they are unique before a fact can use them.
     """
-    return F.expr(f"shiftrightunsigned({row_hash_sql(columns)}, 1)")
+    # Spark's hash skips nulls; without the flags, (null, 'a') and ('a', null) would hash alike.
+    parts = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, columns))
+    return F.expr(f"shiftrightunsigned(xxhash64({parts}), 1)")
+
+
+def version_key(member: str, version_no: str, is_integer: bool = True) -> Column:
+    """Give a key for a numbered version of a dimension member. It is never null or negative.
+
+    Among billions of versions 63-bit hashes would collide, so an integer id and the version number
+    are packed side by side. Only ids that do not fit are hashed, into a range of their own.
+    """
+    hashed = surrogate_key([member, version_no]).bitwiseOR(2 ** (_ID_BITS + _VERSION_BITS))
+    if not is_integer:
+        return hashed
+    member, version_no = quoted(member), quoted(version_no)
+    fits = f"{member} >= 0 AND {member} < {2**_ID_BITS} AND {version_no} < {2**_VERSION_BITS}"
+    packed = f"bigint({member}) * {2**_VERSION_BITS} + {version_no}"
+    return F.when(F.expr(fits), F.expr(packed)).otherwise(hashed)
 
 
 def or_unknown(key: Column | str) -> Column:

@@ -20,7 +20,7 @@ DATE_FORMAT_BY_YEAR = {2015: "MM/dd/yyyy", 2016: "MM/dd/yy"}
 DEFAULT_DATE_FORMAT = "dd/MM/yyyy"
 MONTH_FIRST_YEARS = (2015,)
 
-_MIXED_DATE = r"^\d{1,2}/\d{1,2}/(?:\d{4}|\d{2}) \d{1,2}:\d{2}\z"
+MIXED_DATE = r"^\d{1,2}/\d{1,2}/(?:\d{4}|\d{2}) \d{1,2}:\d{2}\z"
 _MICROSECONDS_BEFORE_1970 = (datetime(1970, 1, 1) - datetime.min).days * 86_400_000_000
 
 
@@ -74,7 +74,7 @@ def format_by_year(
     return F.concat(F.coalesce(*dates, F.date_format(day, default)), space_and_clock)
 
 
-def _mixed_date_parts(text: Column) -> tuple[Column, Column, Column, Column, Column]:
+def mixed_date_parts(text: Column) -> tuple[Column, Column, Column, Column, Column]:
     """Cut ``first/second/year hour:minute`` into its five numbers, still as text."""
     day, clock = F.substring_index(text, " ", 1), F.substring_index(text, " ", -1)
     return (
@@ -104,13 +104,13 @@ def normalise_mixed_dates(
     The year alone picks the format. Trying formats in turn would silently read ``04/03/2017``,
     the fourth of March, as the third of April. A two-digit year means 20yy, month first.
     """
-    first, second, year_text, hour, minute = _mixed_date_parts(text)
+    first, second, year_text, hour, minute = mixed_date_parts(text)
     day_first = mixed_date_format(text, month_first_years) == "day_first"
     year = F.nullif(F.lpad(year_text, 4, "20"), F.lit("0000"))
     month = F.when(day_first, second).otherwise(first)
     day = F.when(day_first, first).otherwise(second)
     numbers = [part.try_cast("int") for part in (year, month, day, hour, minute)]
-    return F.when(text.rlike(_MIXED_DATE), F.try_make_timestamp_ntz(*numbers, F.lit(0)))
+    return F.when(text.rlike(MIXED_DATE), F.try_make_timestamp_ntz(*numbers, F.lit(0)))
 
 
 def clean_date(time: Column) -> Column:

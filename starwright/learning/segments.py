@@ -15,6 +15,7 @@ MEASURES = ("recency_days", "order_count", "net_sales")
 SEEDS = (1, 2, 3, 4)
 # Cells of the training grid per standard deviation.
 _GRID = 20
+_GRID_PARTITIONS = 2
 
 
 def customer_values(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -49,8 +50,9 @@ def segment_customers(customers: DataFrame, segments: int = 5) -> DataFrame:
         F.count("*").alias("weight"),
     )
     # A fixed layout makes the seeded starts, and so the result, independent of the input's.
-    grid = checkpoint(cells.repartition(1).sortWithinPartitions("cell"))
-    if grid.isEmpty():
+    grid = checkpoint(cells.repartition(_GRID_PARTITIONS, "cell").sortWithinPartitions("cell"))
+    segments = min(segments, grid.count())
+    if segments < 2:
         return customers.withColumn("cluster_id", F.lit(0))
 
     def fit(seed: int) -> KMeansModel:

@@ -263,3 +263,9 @@ FILE_LAYOUTS = {
         FileLayout(SHIPMENTS, CSV),
     )
 }
+
+# How source preparation writes each entity.
+PREPARED_LAYOUTS = {
+    name: FileLayout(table, PIPE_DELIMITED if name.endswith("_addresses") else CSV)
+    for name, table in ENTITIES.items()
+}

@@ -90,13 +90,6 @@ def unseen_members(
     )
 
 
-def immutable_dimension(
-    stored: DataFrame, source: DataFrame, key: str, attributes: Sequence[str]
-) -> DataFrame:
-    """Return ``stored`` plus the unseen combinations of ``source``. No stored row changes."""
-    return stored.unionByName(unseen_members(stored, source, key, attributes))
-
-
 def junk_members(
     stored: DataFrame,
     source: DataFrame,

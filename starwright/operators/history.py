@@ -12,9 +12,9 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructType, TimestampNTZType
+from pyspark.sql.types import IntegerType, IntegralType, LongType, StructType, TimestampNTZType
 
-from starwright.functions.keys import or_unknown, surrogate_key
+from starwright.functions.keys import or_unknown, version_key
 from starwright.functions.sql import literal, quoted, struct_of
 from starwright.functions.times import time_literal
 from starwright.operators.columns import project
@@ -143,7 +143,8 @@ def _collapse_to_versions(events: DataFrame, spec: HistorySpec, timeline: Window
     versions = last_rows.withColumns(
         {"recorded_at": recorded_at, "scd_start_date": F.coalesce("_opening._stored.start", start)}
     )
-    key = F.coalesce("_opening._stored.key", surrogate_key([spec.id, "scd_start_date"]))
+    new_key = version_key(spec.id, "version_no", isinstance(spec.natural_key.type, IntegralType))
+    key = F.coalesce("_opening._stored.key", new_key)
     return project(versions.withColumn(spec.key, key), spec.schema.names)
 
 

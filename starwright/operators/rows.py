@@ -34,9 +34,9 @@ def union_all(frames: Iterable[DataFrame], pad: bool = False) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Share out a table stored in fewer files than there are cores, ahead of heavy per-row work."""
+    """Share out a stored table that is too small to occupy all cores, ahead of heavy per-row work."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.hint("rebalance") if len(df.inputFiles()) < cores else df
+    return df.repartition(cores) if df.rdd.getNumPartitions() * 2 <= cores else df
 
 
 def top_k_per_group(
@@ -96,5 +96,8 @@ def number_rows(
         .withColumn("_offset", F.sum("rows").over(slices_so_far) - F.col("last_place"))
         .drop("rows", "last_place")
     )
+    if not within:
+        # One row per slice, so the number of shuffle partitions bounds the broadcast.
+        offsets = F.broadcast(offsets)
     number = F.col("_place") + F.col("_offset")
     return placed.join(offsets, ["_group", "_slice"]).select(*df.columns, number.alias(name))

@@ -7,7 +7,7 @@ point is finished by starting it again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -47,7 +47,7 @@ from starwright.plans.warehouse import (
 )
 from starwright.session import run_together
 from starwright.sources.parquet import ParquetTable, replace_tables
-from starwright.spec import DataQualityError
+from starwright.spec import DataQualityError, FileLayout
 
 logger = logging.getLogger(__name__)
 
@@ -118,18 +118,21 @@ def fact_rows(
 def _load_dimensions(cleaned: Staging, warehouse: Warehouse, run_at: datetime) -> None:
     customers = customer_snapshots(cleaned.customers, cleaned.customer_addresses)
     products = product_snapshots(cleaned.products, cleaned.categories)
+    earlier_runs = [other for other, _ in warehouse.log.completed() if other < run_at]
+    new_addresses = F.col("run_at") > time_literal(max(earlier_runs, default=datetime.min))
     loads = [
         partial(warehouse.customers.merge, customers, batch_number(run_at)),
         partial(warehouse.products.merge, products, batch_number(run_at)),
-        partial(add_locations, warehouse.locations, cleaned.order_addresses),
+        partial(add_locations, warehouse.locations, cleaned.order_addresses.where(new_addresses)),
         partial(add_shipment_kinds, warehouse.shipments, cleaned.shipments),
     ]
-    if not warehouse.log.completed():
+    if not earlier_runs:
         loads.append(partial(warehouse.calendar.replace, date_dimension(warehouse.spark)))
     run_together(warehouse.spark, *loads)
 
 
 def _load_facts(cleaned: Staging, warehouse: Warehouse) -> None:
+    warehouse.fact.finish_updates()
     lines = unloaded_lines(warehouse.fact.read(), cleaned.order_items, LINE_ID, ["row_no"])
     customers, products = warehouse.customers.current(), warehouse.products.current()
     warehouse.fact.append(fact_rows(lines, cleaned, customers, products))
@@ -192,19 +195,27 @@ def refresh_warehouse(staging: Staging, warehouse: Warehouse) -> None:
     validate_warehouse(warehouse, staging.order_items)
 
 
+def load_staged(
+    staged: Mapping[str, DataFrame], places: DataFrame, warehouse: Warehouse, run_at: datetime
+) -> None:
+    """Load the nine tables of the staging job as the run ``run_at``, and validate the result."""
+    staging = Staging.from_staged(staged, places, run_at)
+    _load(staging, warehouse, [run_at])
+    validate_warehouse(warehouse, staging.order_items)
+
+
 def stage_then_load(
     landing: DataFrame,
     places: DataFrame,
     staging_folder: str,
     warehouse: Warehouse,
     run_at: datetime,
+    layouts: Mapping[str, FileLayout] = model.FILE_LAYOUTS,
     strict: bool = False,
 ) -> None:
     """Stage all nine entities from delivered files and, once all are stored, load them as one run."""
-    staged = load_staging(landing, staging_folder, strict=strict)
-    staging = Staging.from_staged(staged.tables, places, run_at)
-    _load(staging, warehouse, [run_at])
-    validate_warehouse(warehouse, staging.order_items)
+    staged = load_staging(landing, staging_folder, layouts=layouts, strict=strict)
+    load_staged(staged.tables, places, warehouse, run_at)
 
 
 def load_extract(

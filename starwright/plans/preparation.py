@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright import model
@@ -23,7 +23,7 @@ from starwright.operators.entities import first_rows
 from starwright.operators.rows import sort_by_key, union_all
 from starwright.operators.summaries import count_rows, null_cells, text_chars
 from starwright.session import for_each, scratch_folder
-from starwright.sources.delimited import read_written, write_delimited
+from starwright.sources.delimited import SEQUENCE, read_delimited, read_written, write_delimited
 from starwright.sources.landing import RECORD_ORDER, decode_files, rejected, well_formed
 from starwright.sources.parquet import replace_table, replace_tables
 
@@ -36,10 +36,6 @@ DERIVED_COLUMNS = (
     "order_date",
     "shipping_date",
 )
-OUTPUT_FORMATS = {
-    name: model.PIPE_DELIMITED if name.endswith("_addresses") else model.CSV
-    for name in model.ENTITIES
-}
 
 
 def departments(extract: DataFrame, order_by: Sequence[str]) -> DataFrame:
@@ -128,6 +124,12 @@ def split_entities(
     return {name: ENTITY_BUILDERS[name](extract, order_by) for name in names}
 
 
+def count_entities(entities: Mapping[str, DataFrame]) -> DataFrame:
+    """Count each entity's rows, and in ``with_email`` the customers who were given an address."""
+    counts = count_rows(entities, {"customers": F.col("customer_email") != ""})
+    return counts.toDF("entity", "row_count", "with_email")
+
+
 def invalid_order_dates(extract: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """List the lines whose order date is filled but is no month-first time."""
     order_date = F.col("order_date")
@@ -142,31 +144,43 @@ def prepare_sources(landing: DataFrame, output: str, strict: bool = False) -> Da
     ``<output>/quarantine``. If ``strict``, any of them stops the job before an entity is replaced.
     Returns control totals per entity, measured on the written files.
     """
-    spark = landing.sparkSession
-    # Stored by column, so that each entity reads only its own part of the 53.
-    decoded = replace_table(
-        decode_files(landing, model.FILE_LAYOUTS["extract"]), scratch_folder(spark, "extract")
-    )
-    extract = well_formed(decoded)
-    quarantine = replace_tables(
-        {"extract": rejected(decoded), "order_dates": invalid_order_dates(extract, RECORD_ORDER)},
-        f"{output}/quarantine",
-    )
+    decoded = _by_column(decode_files(landing, model.FILE_LAYOUTS["extract"]))
+    return _deliver(well_formed(decoded), rejected(decoded), RECORD_ORDER, output, strict)
+
+
+def prepare_large_extract(spark: SparkSession, path: str, output: str, strict: bool = False) -> DataFrame:
+    """Do as :func:`prepare_sources` for extract files too large for a landing table (over 2 GB)."""
+    checked = _by_column(read_delimited(spark, path, model.FILE_LAYOUTS["extract"]))
+    rejects = checked.where("error_kind IS NOT NULL").drop(*model.EXTRACT.columns)
+    return _deliver(well_formed(checked), rejects, [SEQUENCE], output, strict)
+
+
+def _by_column(extract: DataFrame) -> DataFrame:
+    """Store the parsed extract as Parquet, so that each entity reads only its own part of the 53."""
+    return replace_table(extract, scratch_folder(extract.sparkSession, "extract"))
+
+
+def _deliver(
+    extract: DataFrame, rejects: DataFrame, order_by: Sequence[str], output: str, strict: bool
+) -> DataFrame:
+    spark = extract.sparkSession
+    problems = {"records": rejects, "order_dates": invalid_order_dates(extract, order_by)}
+    quarantine = replace_tables(problems, f"{output}/quarantine")
     if strict:
-        require_none(quarantine["extract"].drop("raw_record"), "the extract cannot be read in full")
+        require_none(quarantine["records"].drop("raw_record"), "the extract cannot be read in full")
         require_none(quarantine["order_dates"], "invalid order date")
 
-    def deliver(name: str) -> DataFrame:
-        entity = ENTITY_BUILDERS[name](extract, RECORD_ORDER)
+    def write(name: str) -> DataFrame:
+        entity = ENTITY_BUILDERS[name](extract, order_by)
         if name != "order_items":
             entity = sort_by_key(entity, entity.columns[:1])
-        write_delimited(entity, f"{output}/{name}", OUTPUT_FORMATS[name])
-        return read_written(spark, f"{output}/{name}", entity.schema, OUTPUT_FORMATS[name])
+        text_format = model.PREPARED_LAYOUTS[name].format
+        write_delimited(entity, f"{output}/{name}", text_format)
+        return read_written(spark, f"{output}/{name}", entity.schema, text_format)
 
-    written = dict(zip(ENTITY_BUILDERS, for_each(spark, deliver, ENTITY_BUILDERS)))
-    has_email = F.col("customer_email").isNotNull()
-    emails = count_rows({"customers": written["customers"]}, {"customers": has_email}).first()
-    logger.info("%d of %d customers got an email address", emails.matching_rows, emails.row_count)
+    written = dict(zip(ENTITY_BUILDERS, for_each(spark, write, ENTITY_BUILDERS)))
+    emails = count_entities({"customers": written["customers"]}).first()
+    logger.info("%d of %d customers got an email address", emails.with_email, emails.row_count)
     return union_all(_control_totals(name, rows) for name, rows in written.items())
 
 

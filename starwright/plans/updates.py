@@ -6,7 +6,7 @@ just the order months that hold them. An update with nothing to change writes no
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.keys import UNKNOWN_KEY
@@ -22,7 +22,7 @@ from starwright.operators.joins import lookup
 from starwright.plans.lines import LINE_ID, assemble_lines, order_headers, order_lines
 from starwright.plans.warehouse import FACT_PARTITION, fact_partition
 from starwright.session import checkpoint
-from starwright.sources.parquet import ParquetTable
+from starwright.sources.parquet import PartitionedTable
 
 
 def open_lines(order_items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -31,32 +31,39 @@ def open_lines(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     return open_accumulating(lines, F.col(CREATED))
 
 
-def store_fact(rows: DataFrame, path: str) -> ParquetTable:
+def store_fact(rows: DataFrame, path: str) -> PartitionedTable:
     """Store fact rows by order month, ready to be updated."""
     rows = rows.withColumn(FACT_PARTITION, fact_partition(F.col(CREATED)))
-    fact = ParquetTable(rows.sparkSession, path, rows.schema, FACT_PARTITION)
+    fact = PartitionedTable(rows.sparkSession, path, rows.schema)
     fact.replace(rows)
     return fact
 
 
-def write_completions(fact: ParquetTable, feed: DataFrame) -> list[int]:
+def stored_fact(spark: SparkSession, path: str) -> PartitionedTable:
+    """Open a stored fact for updates, with whatever columns it has."""
+    return PartitionedTable(spark, path, spark.read.parquet(path).schema)
+
+
+def write_completions(fact: PartitionedTable, feed: DataFrame) -> list[int]:
     """Write the feed's completions onto the stored fact. Returns the months rewritten."""
+    fact.finish_updates()
     news = checkpoint(newer_reports(fact.read(), feed, LINE_ID, keep=[FACT_PARTITION]))
     return fact.update(news, lambda rows: apply_completions(rows, news, LINE_ID))
 
 
-def update_completions(fact: ParquetTable, feed: DataFrame) -> None:
+def update_completions(fact: PartitionedTable, feed: DataFrame) -> None:
     """Write the feed's completions, then check the rewritten rows' hours against their times."""
     months = write_completions(fact, feed)
     problems = check_completions(fact.read().where(F.col(FACT_PARTITION).isin(months)), LINE_ID)
     require_none(problems.where("problem = 'mismatch'"), "stored hours disagree with the times")
 
 
-def repair_customer_keys(fact: ParquetTable, customers: DataFrame) -> list[int]:
+def repair_customer_keys(fact: PartitionedTable, customers: DataFrame) -> list[int]:
     """Point lines without a customer key to their customer's first version, if there now is one.
 
     Returns the months rewritten.
     """
+    fact.finish_updates()
     first_versions = customers.where("version_no = 1").selectExpr(
         "customer_id AS order_customer_id", "customer_key AS found_key"
     )

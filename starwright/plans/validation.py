@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from starwright import model
 from starwright.functions.keys import UNKNOWN_KEY
 from starwright.functions.sql import array_of, literal, struct_of
+from starwright.functions.text import fold
 from starwright.operators.constraints import check_foreign_key, check_primary_key, require_none
+from starwright.operators.facts import COMPLETED, latest_completions
 from starwright.operators.joins import lookup
 from starwright.operators.rows import local_table, union_all
 from starwright.operators.summaries import total
@@ -80,6 +82,51 @@ def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def untranslated_places(addresses: DataFrame, places: DataFrame) -> DataFrame:
+    """List the countries and regions in use that are neither translated nor known English names.
+
+    ``suggestion`` is the English name of an entry that differs only in case or padding, if any.
+    """
+    in_use = (
+        addresses.unpivot([], ["order_country", "order_region"], "column_name", "place")
+        .where("place IS NOT NULL")
+        .groupBy("column_name", "place")
+        .agg(F.count("*").alias("row_count"))
+    )
+    known = places.where("english_name IS NOT NULL").selectExpr(
+        "explode(array(spanish_name, english_name)) AS place", "english_name"
+    )
+    alike = known.groupBy(fold("place").alias("folded")).agg(F.min("english_name").alias("suggestion"))
+    unknown = in_use.join(known.selectExpr("place", "true AS known").distinct(), "place", "left")
+    suggested = lookup(unknown.where("known IS NULL").withColumn("folded", fold("place")), alike, ["folded"])
+    return suggested.select(*in_use.columns, "suggestion")
+
+
+def feed_outcomes(feed: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Count what becomes of the rows of each batch of the completion feed.
+
+    A row is ``incomplete`` without id or time, an ``unknown_line`` if no line has its id, ``applied``
+    if it gives its line's completion, ``repeated`` if it is a copy of that row, and else
+    ``superseded``.
+    """
+    reports = feed.groupBy(LINE_ID, COMPLETED, "received_at").agg(F.count("*").alias("n"))
+    report = f"struct(received_at, {COMPLETED})"
+    winners = latest_completions(feed, LINE_ID).join(order_items.select(LINE_ID).distinct(), LINE_ID)
+    usable = f"{LINE_ID} IS NOT NULL AND {COMPLETED} IS NOT NULL"
+    return (
+        lookup(reports, winners.selectExpr(LINE_ID, f"{report} AS winner"), [LINE_ID])
+        .groupBy("received_at")
+        .agg(
+            F.expr("sum(n) AS feed_rows"),
+            F.expr(f"count_if({report} = winner) AS applied"),
+            F.expr(f"sum(if({report} = winner, n - 1, 0)) AS repeated"),
+            F.expr(f"sum(if({usable} AND {report} <> winner, n, 0)) AS superseded"),
+            F.expr(f"sum(if({usable} AND winner IS NULL, n, 0)) AS unknown_line"),
+            F.expr(f"sum(if({usable}, 0, n)) AS incomplete"),
+        )
+    )
+
+
 def reconcile_counts(order_items: DataFrame, fact: DataFrame) -> DataFrame:
     """Account for every source row in one report row, and count the fact's unresolved keys."""
     source = order_items.selectExpr(

@@ -14,7 +14,7 @@ from starwright.operators.dimensions import CALENDAR_SCHEMA, calendar_key
 from starwright.operators.history import HistorySpec, check_history, scd2_merge
 from starwright.operators.joins import flatten_hierarchy
 from starwright.plans.runs import LoadLog
-from starwright.sources.parquet import BatchTable, ParquetTable
+from starwright.sources.parquet import BatchTable, ParquetTable, PartitionedTable
 from starwright.spec import TableSpec
 
 # Passwords never enter the warehouse.
@@ -137,9 +137,7 @@ class Warehouse:
         self.locations = ParquetTable(spark, f"{folder}/dim_location", DIM_LOCATION.schema)
         self.shipments = ParquetTable(spark, f"{folder}/dim_shipment", DIM_SHIPMENT.schema)
         self.calendar = ParquetTable(spark, f"{folder}/dim_date", CALENDAR_SCHEMA)
-        self.fact = ParquetTable(
-            spark, f"{folder}/fact_order_item", FACT_ORDER_ITEM.schema, FACT_PARTITION
-        )
+        self.fact = PartitionedTable(spark, f"{folder}/fact_order_item", FACT_ORDER_ITEM.schema)
         self.log = LoadLog(spark, f"{folder}/load_log")
 
     def lines(self) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from starwright.operators.rows import union_all
 
 Tables = Mapping[str, DataFrame]
 
+# With many more, Spark generates methods too long for the JVM to compile.
+_COLUMNS_PER_SCAN = 14
+
 
 @dataclass(frozen=True)
 class ProfiledColumn:
@@ -103,11 +107,15 @@ class Cells:
 
 
 def per_column(cells: Cells, aggregates: Callable[[ProfiledColumn], str]) -> DataFrame:
-    """Compute each column's named SQL ``aggregates`` in one scan per table, a row per column."""
+    """Compute each column's named SQL ``aggregates``, reading it once, and give a row per column."""
 
-    def report(table: str, columns: list[ProfiledColumn]) -> DataFrame:
+    def report(table: str, columns: Sequence[ProfiledColumn]) -> DataFrame:
         rows = array_of(f"struct({literal(c.name)} AS column_name, {aggregates(c)})" for c in columns)
         totals = cells.tables[table].selectExpr(f"{rows} AS columns")
         return totals.selectExpr(f"{literal(table)} AS table_name", "inline(columns)")
 
-    return union_all(report(table, columns) for table, columns in cells.by_table().items())
+    return union_all(
+        report(table, some)
+        for table, columns in cells.by_table().items()
+        for some in batched(columns, _COLUMNS_PER_SCAN)
+    )

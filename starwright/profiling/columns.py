@@ -1,4 +1,4 @@
-"""Profiles that need no table of distinct values: nulls, statistics, lengths and types."""
+"""Profiles that need no table of distinct values: nulls, statistics, lengths, types, dates."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZTyp
 
 from starwright.functions.conversion import INTEGER_TEXT, NUMBER_TEXT
 from starwright.functions.sql import array_of, literal
+from starwright.functions.times import MIXED_DATE, mixed_date_parts
 from starwright.profiling.cells import Cells, ProfiledColumn, Tables, per_column
 
 _TIMES = (TimestampNTZType, TimestampType, DateType)
@@ -89,3 +90,29 @@ def infer_types(records: DataFrame, names: Sequence[str]) -> DataFrame:
         ELSE 'string'
     END AS inferred_type"""
     return positions.join(counts, "position", "left").fillna(0, counted).selectExpr("*", inferred_type)
+
+
+def date_orders(df: DataFrame, column: str) -> DataFrame:
+    """Tell, for each year in a column of ``a/b/year h:mm`` text, whether the day or month comes first.
+
+    The two look alike to a pattern profile. Only a number over 12 gives a row away; ``ambiguous``
+    counts the rows that the wrong guess would misdate without any error.
+    """
+    first, second, year, *_ = mixed_date_parts(F.col(column))
+    parts = df.where(F.col(column).rlike(MIXED_DATE)).select(
+        year.alias("year_text"), first.try_cast("int").alias("a"), second.try_cast("int").alias("b")
+    )
+    verdict = """CASE
+        WHEN only_day_first > only_month_first THEN 'day_first'
+        WHEN only_day_first < only_month_first THEN 'month_first'
+    END AS inferred_order"""
+    return (
+        parts.groupBy("year_text")
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("count_if(a > 12 AND b <= 12) AS only_day_first"),
+            F.expr("count_if(a <= 12 AND b > 12) AS only_month_first"),
+            F.expr("count_if(a <= 12 AND b <= 12 AND a <> b) AS ambiguous"),
+        )
+        .selectExpr("*", verdict)
+    )

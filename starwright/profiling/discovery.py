@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from starwright.functions.keys import row_hash_sql
 from starwright.functions.sql import array_of
 from starwright.operators.rows import local_table, spread, union_all
 from starwright.profiling.cells import Cells, ProfiledColumn, Tables, as_text
@@ -170,15 +169,18 @@ def _expand(cells: Cells, tasks: Sequence[tuple[str, str]], keep: Sequence[str]
 def _estimate_combinations(cells: Cells, sets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
     """Estimate each set's different combinations in one scan per table, without a shuffle."""
     estimates = []
-    for table, df in cells.tables.items():
+    for table, columns in cells.by_table().items():
+        # Each column is hashed once, with its own seed, and a set's hash is the XOR of its columns'.
         sketches = [
             f"struct({n}, hll_sketch_estimate(hll_sketch_agg("
-            f"{row_hash_sql([column.name for column in columns])}, {SKETCH_PRECISION})))"
-            for n, columns in enumerate(sets)
-            if columns[0].table == table
+            f"{' ^ '.join(f'_{column.number}' for column in some)}, {SKETCH_PRECISION})))"
+            for n, some in enumerate(sets)
+            if some[0].table == table
         ]
         if sketches:
-            estimates.append(df.selectExpr(f"{array_of(sketches)} AS sets").selectExpr("inline(sets)"))
+            hashes = [f"xxhash64({c.number}, {c.sql}) AS _{c.number}" for c in columns]
+            totals = cells.tables[table].selectExpr(*hashes).selectExpr(f"{array_of(sketches)} AS sets")
+            estimates.append(totals.selectExpr("inline(sets)"))
     return {sets[n]: estimate for n, estimate in union_all(estimates).collect()} if sets else {}
 
 

@@ -28,7 +28,7 @@ def profile_tables(tables: Tables) -> dict[str, DataFrame]:
     """
     spark = next(iter(tables.values())).sparkSession
     values, dependencies = run_together(
-        spark, lambda: ValueCounts.of(tables), lambda: Dependencies.search(tables)
+        spark, lambda: ValueCounts.of(tables), lambda: Dependencies.search(tables).stored()
     )
     return {
         "nulls": null_ratio(tables),

@@ -25,6 +25,8 @@ from starwright.profiling.values import COVERAGE, MAX_PATTERNS, leading_patterns
 from starwright.session import checkpoint
 
 RULE_KINDS = ("value", "fixed_shape", "shape", "alphabet")
+# A rule this common is kept even when earlier ones already cover enough: it describes no exception.
+COMMON_SHARE = 0.01
 
 _LETTERS = r"\p{L}\p{M}"
 # Three character classes give nine alphabets, with empty text and "anything else". So ten rules of
@@ -50,11 +52,13 @@ def learn_rules(
         .groupBy("column_no", "kind", "pattern")
         .agg(F.sum("n").alias("n"))
     )
-    leading = leading_patterns(suggestions, ["column_no", "kind"], max_rules, coverage)
+    ranked = leading_patterns(suggestions, ["column_no", "kind"], max_rules, coverage=1.0)
     loosest = len(RULE_KINDS) - 1
     strictest = f"min(if(covered >= {coverage}D, kind, {loosest})) OVER (PARTITION BY column_no)"
+    kept = f"kind = chosen AND (covered - share < {coverage}D OR share >= {COMMON_SHARE}D)"
+    chosen = ranked.selectExpr("*", f"{strictest} AS chosen").where(kept)
     return cells.named(
-        leading.selectExpr("*", f"{strictest} AS chosen").where("kind = chosen"),
+        chosen.withColumn("pattern", _with_digit_counts(F.col("pattern"), F.col("kind"))),
         "rank",
         r"concat('(?isu)^', pattern, '\\z') AS regex",
         f"{array_of(map(literal, RULE_KINDS))}[kind] AS rule_kind",
@@ -89,6 +93,14 @@ def _escaped(text: Column) -> Column:
     return F.regexp_replace(text, r"([\\.\[\]{}()*+?^$|])", r"\\$1")
 
 
+def _with_digit_counts(pattern: Column, kind: Column) -> Column:
+    """Write runs of digits in fixed shapes with a count, which is easier to read."""
+    counted = pattern
+    for digits in range(10, 1, -1):
+        counted = F.replace(counted, F.lit(r"\d" * digits), F.lit(rf"\d{{{digits}}}"))
+    return F.when(kind == RULE_KINDS.index("fixed_shape"), counted).otherwise(pattern)
+
+
 def _shape(value: Column) -> Column:
     """Give ``A`` for a run of letters, ``9`` for a digit and a space for any white space."""
     for pattern, mark in ((f"[{_LETTERS}]+", "A"), (r"\d", "9"), (r"\s+", " ")):

@@ -71,6 +71,16 @@ def prepare_shipments(spark: SparkSession, folder: str) -> DataFrame:
     return preparation.shipments(_extract(spark, folder), FILE_ORDER)
 
 
+def prepare_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Make the order item entity: three ids and seven measures of every line, in file order."""
+    return preparation.order_items(_extract(spark, folder), FILE_ORDER)
+
+
+def count_prepared_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the rows of all nine entities, and the customers who get an email address."""
+    return preparation.count_entities(preparation.split_entities(_extract(spark, folder), FILE_ORDER))
+
+
 def select_customers_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Draw all business customers and 40% of consumers, the same ones on every run."""
     identified = _extract(spark, folder).where("customer_id IS NOT NULL")

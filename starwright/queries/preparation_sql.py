@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from starwright import model
 from starwright.queries.preparation import CONTESTED_ATTRIBUTES
 from starwright.queries.shared_sql import STAGED, first_rows, month_first_time, stripped
 
@@ -88,6 +89,21 @@ SELECT order_id, shipping_mode, actual_shipping_days, scheduled_shipping_days, d
 FROM {first_rows("wide_extract", "order_id")}
 """
 
+ORDER_ITEMS = f"SELECT {', '.join(model.ORDER_ITEMS.columns)} FROM wide_extract ORDER BY line_no"
+
+ENTITY_COUNTS = " UNION ALL ".join(
+    [
+        f"""SELECT 'customers' AS entity, count(*) AS row_count,
+            count(*) FILTER (customer_email <> '') AS with_email FROM ({CUSTOMERS_WITH_EMAILS})""",
+        "SELECT 'order_items', count(*), NULL FROM wide_extract",
+        *(
+            f"SELECT '{name}', count(*), NULL FROM (SELECT DISTINCT {entity.id} FROM wide_extract)"
+            for name, entity in model.ENTITIES.items()
+            if name not in ("customers", "order_items")
+        ),
+    ]
+)
+
 ORDER_EMAILS = f"""
 WITH {STAGED}
 SELECT order_id, order_customer_id, coalesce(customer_email, '') AS customer_email

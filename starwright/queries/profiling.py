@@ -82,7 +82,7 @@ def profile_functional_dependencies(spark: SparkSession, folder: str) -> DataFra
 
 def profile_dependency_violations(spark: SparkSession, folder: str) -> DataFrame:
     """List the 100 commonest exceptions to each near dependency."""
-    return Dependencies.search(_shop_tables(spark, folder)).violations()
+    return Dependencies.search(_shop_tables(spark, folder)).stored().violations()
 
 
 def profile_extract_dependencies(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,6 +96,11 @@ def profile_drift_between_runs(spark: SparkSession, folder: str) -> DataFrame:
     return drift_between_runs(SourceTables(spark, folder).several(TABLES_WITH_RUNS, POSITION_COLUMNS))
 
 
+def discover_date_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """Work out from the order dates themselves which years are written day first."""
+    return columns.date_orders(SourceTables(spark, folder)["src_orders"], "order_date")
+
+
 def discover_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Propose relationships: id columns whose values nearly all occur in another table."""
     tables = SourceTables(spark, folder).several([*SHOP_TABLES, "completion_feed"], POSITION_COLUMNS)

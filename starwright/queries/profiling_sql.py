@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from itertools import combinations
 
-from pyspark.sql.types import DataType, LongType, NumericType, StringType, TimestampNTZType
+from pyspark.sql.types import DataType, DoubleType, LongType, NumericType, StringType, TimestampNTZType
 
 from starwright.queries.profiling import TABLES_WITH_RUNS
 from starwright.sources.tables import POSITION_COLUMNS, RECEIPT_COLUMNS, SHOP_TABLES, SOURCE_TABLES
@@ -18,12 +18,19 @@ def _columns(
     return [f.name for f in fields if isinstance(f.type, of_type) and f.name not in without]
 
 
+def _text(table: str, name: str) -> str:
+    """Show a value as text. Minus zero equals zero, so it must look the same."""
+    value = f"if({name} = 0, 0, {name})" if name in _columns(table, DoubleType) else name
+    return f"{value}::VARCHAR"
+
+
 def _per_column(
     select: str, of_type: type[DataType] = DataType, tables: Iterable[str] = SHOP_TABLES
 ) -> str:
-    """Stack ``select`` for every column, which it calls ``{0}``."""
+    """Stack ``select`` for every column, which it calls ``{0}``, or ``{text}`` as text."""
     return " UNION ALL ".join(
-        f"SELECT '{table}' AS table_name, '{name}' AS column_name, {select.format(name)} FROM {table}"
+        f"SELECT '{table}' AS table_name, '{name}' AS column_name,"
+        f" {select.format(name, text=_text(table, name))} FROM {table}"
         for table in tables
         for name in _columns(table, of_type)
     )
@@ -51,7 +58,7 @@ WHERE length IS NOT NULL GROUP BY table_name, column_name, length
 """
 
 _VALUE_COUNTS = f"""
-counts AS (SELECT *, count(*) AS n FROM ({_per_column("{0}::VARCHAR AS value")}) GROUP BY ALL),
+counts AS (SELECT *, count(*) AS n FROM ({_per_column("{text} AS value")}) GROUP BY ALL),
 totals AS ({_per_column("count(*) AS row_count, count(DISTINCT {0}) AS distinct_count")}),
 keys AS (
     SELECT table_name, column_name, count(*) AS distinct_count, count(*) / sum(n) AS strength,
@@ -97,7 +104,7 @@ QUALIFY rank <= 10 AND (sum(n) OVER ranked - n) * 100 < 95 * sum(n) OVER whole
 def _dependencies(tables: Iterable[str]) -> str:
     cells = " UNION ALL ".join(
         f"""SELECT '{table}' AS table_name, row_id, unnest({_columns(table)}) AS name,
-               unnest([{", ".join(f"{name}::VARCHAR" for name in _columns(table))}]) AS value
+               unnest([{", ".join(_text(table, name) for name in _columns(table))}]) AS value
         FROM (SELECT *, row_number() OVER () AS row_id FROM {table})"""
         for table in tables
     )
@@ -165,7 +172,7 @@ DRIFT_BETWEEN_RUNS = f"""
 WITH runs AS (
     SELECT table_name, run_at, column_name, count(*) AS row_count,
            count(*) FILTER (value IS NULL) / count(*) AS null_ratio, list_distinct(list(value)) AS seen
-    FROM ({_per_column("run_at, {0}::VARCHAR AS value", tables=TABLES_WITH_RUNS)}) GROUP BY ALL
+    FROM ({_per_column("run_at, {text} AS value", tables=TABLES_WITH_RUNS)}) GROUP BY ALL
 ),
 compared AS (
     SELECT *, lag(null_ratio) OVER timeline AS previous_null_ratio, lag(seen) OVER timeline AS earlier
@@ -178,6 +185,19 @@ SELECT table_name, run_at, column_name, row_count, null_ratio, len(seen) AS dist
 FROM compared
 """
 
+DATE_ORDERS = r"""
+SELECT parts[3] AS year_text, count(*) AS row_count,
+       count(*) FILTER (a > 12 AND b < 13) AS only_day_first,
+       count(*) FILTER (b > 12 AND a < 13) AS only_month_first,
+       count(*) FILTER (greatest(a, b) < 13 AND a <> b) AS ambiguous,
+       CASE sign(only_day_first - only_month_first) WHEN 1 THEN 'day_first' WHEN -1 THEN 'month_first'
+           END AS inferred_order
+FROM (
+    SELECT regexp_split_to_array(order_date, '[/ ]') AS parts, parts[1]::INT AS a, parts[2]::INT AS b
+    FROM src_orders WHERE regexp_full_match(order_date, '\d\d?/\d\d?/(\d\d){1,2} \d\d?:\d\d')
+) GROUP BY year_text
+"""
+
 ID_INCLUSIONS = f"""
 WITH ids AS (
     SELECT DISTINCT * FROM ({_per_column("{0} AS id", LongType, [*SHOP_TABLES, "completion_feed"])})

@@ -59,6 +59,12 @@ def translate_place_names(spark: SparkSession, folder: str) -> DataFrame:
     return translate_places(places, sources["place_lookup"])
 
 
+def check_untranslated_places(spark: SparkSession, folder: str) -> DataFrame:
+    """List the place names that the lookup still lacks, with a suggestion where one is close."""
+    sources = SourceTables(spark, folder)
+    return validation.untranslated_places(sources["src_order_addresses"], sources["place_lookup"])
+
+
 def normalise_order_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the three order date formats into one time, day and calendar key."""
     sources = SourceTables(spark, folder)
@@ -90,6 +96,12 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return validation.orphans(SourceTables(spark, folder).several([*SHOP_TABLES, "completion_feed"]))
 
 
+def reconcile_completion_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Account for every row of each completion batch: applied, repeated, superseded or unusable."""
+    sources = SourceTables(spark, folder)
+    return validation.feed_outcomes(sources["completion_feed"], sources["src_order_items"])
+
+
 def link_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Group the customer ids of one person, through shared emails or shared name and address."""
     sources = SourceTables(spark, folder)

@@ -43,6 +43,43 @@ LEFT JOIN place_lookup c ON c.spanish_name = a.order_country
 LEFT JOIN place_lookup r ON r.spanish_name = a.order_region
 """
 
+UNTRANSLATED_PLACES = f"""
+WITH in_use AS (
+    SELECT 'order_country' AS column_name, order_country AS place, count(*) AS row_count
+    FROM src_order_addresses GROUP BY ALL
+    UNION ALL
+    SELECT 'order_region', order_region, count(*) FROM src_order_addresses GROUP BY ALL
+)
+SELECT *, (
+    SELECT min(english_name) FROM place_lookup WHERE lower({stripped("place")})
+        IN (lower({stripped("spanish_name")}), lower({stripped("english_name")}))
+) AS suggestion
+FROM in_use WHERE place IS NOT NULL AND NOT EXISTS (
+    FROM place_lookup WHERE english_name IS NOT NULL AND place IN (spanish_name, english_name)
+)
+"""
+
+FEED_OUTCOMES = """
+WITH judged AS (
+    SELECT received_at, CASE
+        WHEN order_item_id IS NULL OR accm_txn_complete_time IS NULL THEN 'incomplete'
+        WHEN (order_item_id IN (SELECT order_item_id FROM src_order_items)) IS NOT TRUE THEN 'unknown'
+        WHEN row_number() OVER newest_first = 1 THEN 'applied'
+        WHEN rank() OVER newest_first = 1 THEN 'repeated'
+        ELSE 'superseded' END AS outcome
+    FROM completion_feed WINDOW newest_first AS (
+        PARTITION BY order_item_id, accm_txn_complete_time IS NULL
+        ORDER BY received_at DESC, accm_txn_complete_time DESC
+    )
+)
+SELECT received_at, count(*) AS feed_rows, count(*) FILTER (outcome = 'applied') AS applied,
+       count(*) FILTER (outcome = 'repeated') AS repeated,
+       count(*) FILTER (outcome = 'superseded') AS superseded,
+       count(*) FILTER (outcome = 'unknown') AS unknown_line,
+       count(*) FILTER (outcome = 'incomplete') AS incomplete
+FROM judged GROUP BY received_at
+"""
+
 CLEAN_ORDER_DATES = rf"""
 WITH {STAGED}
 SELECT order_id,

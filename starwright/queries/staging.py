@@ -11,8 +11,9 @@ from starwright.plans.lines import delivery_addresses
 from starwright.profiling.columns import infer_types
 from starwright.session import scratch_folder
 from starwright.sources.delimited import SEQUENCE
-from starwright.sources.landing import RECORD_ORDER, text_records
+from starwright.sources.landing import RECORD_ORDER, text_lines
 from starwright.sources.parquet import BatchTable
+from starwright.sources.records import split_fields_sql
 from starwright.sources.tables import SourceTables
 
 
@@ -45,9 +46,9 @@ def stage_order_item_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 def infer_extract_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Infer the type of each extract column from every delivered record."""
     layout = model.FILE_LAYOUTS["extract"]
-    names = layout.table.columns
     files = SourceTables(spark, folder)["landing_files"].where("entity = 'extract'")
-    return infer_types(text_records(files, layout.format, len(names)), names)
+    fields = split_fields_sql("raw_record", layout.format)
+    return infer_types(text_lines(files, layout).selectExpr(f"{fields} AS fields"), layout.table.columns)
 
 
 def quarantine_malformed_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright import model
 from starwright.functions.keys import surrogate_key
 from starwright.functions.times import time_literal
 from starwright.operators import dimensions, facts
@@ -21,12 +22,14 @@ from starwright.operators.history import (
 from starwright.operators.joins import lookup
 from starwright.operators.summaries import value_counts
 from starwright.plans import lines as staged
-from starwright.plans import loading, updates, validation
+from starwright.plans import loading, preparation, updates, validation
 from starwright.plans import warehouse as star
 from starwright.plans.inputs import Staging
 from starwright.plans.runs import runs_in
+from starwright.plans.staging import load_staging
 from starwright.plans.warehouse import HistoryTable, Warehouse
 from starwright.session import scratch_folder
+from starwright.sources.landing import read_landing_folder
 from starwright.sources.parquet import ParquetTable, replace_table
 from starwright.sources.tables import SourceTables
 
@@ -119,6 +122,20 @@ def stage_then_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def prepare_then_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole chain: raw extract files, entity files, staging, star schema.
+
+    Gives the reconciliation of the fact with the extract's well-formed records.
+    """
+    sources, prepared = SourceTables(spark, folder), scratch_folder(spark, "sources")
+    preparation.prepare_sources(sources["landing_files"], prepared)
+    files = read_landing_folder(spark, prepared, model.ENTITIES)
+    staged_tables = load_staging(files, scratch_folder(spark, "staging"), layouts=model.PREPARED_LAYOUTS).tables
+    warehouse = _empty_warehouse(spark)
+    loading.load_staged(staged_tables, sources["place_lookup"], warehouse, datetime.now())
+    return validation.reconcile_counts(staged_tables["order_items"], warehouse.fact.read())
+
+
 def update_fact_completions(spark: SparkSession, folder: str) -> DataFrame:
     """Store the fact with every line open, then write completion times and hours onto it."""
     sources = SourceTables(spark, folder)

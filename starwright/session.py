@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     # Lookups count on adaptive execution to broadcast small sides and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Loads repeat the same few hundred generated classes in every run or batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,17 +10,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from starwright.functions.sql import quoted
-from starwright.operators.columns import rename_positional, route_errors
+from starwright.operators.columns import rename_positional
 from starwright.sources.encodings import reader_encoding, restore_sql
-from starwright.spec import TableSpec, TextFormat
+from starwright.sources.records import check_lines
+from starwright.spec import FileLayout, TextFormat
 
 SEQUENCE = "_seq"
 RECORDS_PER_FILE = 2_000_000
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
+# Two Unicode noncharacters, which no text holds.
+_NO_SEPARATOR = "\ufdd0\ufdd1"
 # The id alone does not give file order, because Spark hands splits to tasks by size.
 _FILE_ORDER = (
     "struct(_metadata.file_path AS file, _metadata.file_block_start AS block,"
@@ -73,24 +76,14 @@ def read_written(
     return reader.csv(path).selectExpr("*", _FILE_ORDER)
 
 
-def read_delimited(
-    spark: SparkSession,
-    path: str,
-    spec: TableSpec,
-    text_format: TextFormat = TextFormat(),
-    on_error: str = "fail",
-) -> tuple[DataFrame, DataFrame]:
-    """Read one-line records by position into ``spec``, as ``(typed rows, rejects)``.
-
-    The rows carry their file order in ``_seq``. Conversion and truncation errors follow
-    ``on_error``; a record with the wrong number of fields fails the read.
-    """
-    as_text = StructType([StructField(name, StringType()) for name in spec.columns])
-    reader = spark.read.schema(as_text).options(
-        **_options(text_format), encoding=reader_encoding(text_format.encoding), mode="FAILFAST"
-    )
-    fields = [f"{restore_sql(c, text_format.encoding)} AS {c}" for c in map(quoted, spec.columns)]
-    return route_errors(reader.csv(path).selectExpr(*fields, _FILE_ORDER), spec, on_error)
+def read_delimited(spark: SparkSession, path: str, layout: FileLayout) -> DataFrame:
+    """Read and check one-line records, as :func:`check_lines` does, with their file order in ``_seq``."""
+    encoding = layout.format.encoding
+    # Unlike the text reader, the CSV reader skips headers and knows Latin-1.
+    whole_lines = _options(TextFormat(_NO_SEPARATOR, quoted=False))
+    reader = spark.read.schema("line string").options(**whole_lines, encoding=reader_encoding(encoding))
+    lines = reader.csv(path).selectExpr(_FILE_ORDER, f"{restore_sql('line', encoding)} AS raw_record")
+    return check_lines(lines, layout.table, layout.format)
 
 
 def read_extract(

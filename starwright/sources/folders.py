@@ -33,6 +33,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller itself has just made, under a name of its own."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     """Set a file's modification time."""
     file_system, location = _locate(spark, path)

@@ -16,7 +16,10 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructType, Time
 from starwright.functions.sql import literal, quoted
 from starwright.operators.columns import convert_fields, project
 from starwright.operators.rows import number_rows
+from starwright.session import scratch_folder
 from starwright.sources.encodings import decode_sql
+from starwright.sources.parquet import replace_table
+from starwright.sources.records import check_lines, split_fields_sql
 from starwright.sources.workbook import sheet_rows
 from starwright.spec import Field, FileLayout, TableSpec, TextFormat
 
@@ -50,62 +53,41 @@ def read_landing_folder(spark: SparkSession, folder: str, entities: Iterable[str
     folder, as in ``orders/part-0.csv``. Other files get an empty entity.
     """
     names = "|".join(map(re.escape, sorted(entities, key=len, reverse=True)))
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    numbered = number_rows(files.select("path"), ["path"], "file_id")
-    return files.join(numbered, "path", "left").select(
-        "file_id",
-        F.regexp_extract("path", rf".*/({names})(?:[-_./][^/]*)?$", 1).alias("entity"),
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    # Filters on the metadata column skip the files of other entities without opening them.
+    files = reader.load(folder).select(
+        "path",
+        F.regexp_extract("_metadata.file_path", rf".*/({names})(?:[-_./][^/]*)?$", 1).alias("entity"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         "content",
     )
+    # Stored, the list of paths has a known size, so Spark can join it without moving the contents.
+    ids = number_rows(files.select("path"), ["path"], "file_id")
+    stored_ids = replace_table(ids, scratch_folder(spark, "file-ids"))
+    return project(files.join(stored_ids, "path", "left"), LANDING_FILES.columns)
 
 
-def _split_sql(line: str, text_format: TextFormat) -> str:
-    """Return SQL that cuts a line into an array of fields."""
-    separator = re.escape(text_format.separator)
-    plain = f"split({line}, {literal(separator)}, -1)"
-    if not text_format.quoted:
-        return plain
-    # Possessive quantifiers keep the regex engine from recursing on long fields.
-    inside_quotes = '[^"]*+(?:""[^"]*+)*+'
-    field = literal(f'{separator}((?:"{inside_quotes}"?)?[^{separator}]*+)')
-    fields = f"regexp_extract_all(concat({literal(text_format.separator)}, {line}), {field}, 1)"
-    enclosed = literal(f'^"({inside_quotes})"?')
-    unquoted = f"""if(startswith(f, '"'), replace(regexp_replace(f, {enclosed}, '$1'), '""', '"'), f)"""
-    return f"""if(contains({line}, '"'), transform({fields}, f -> {unquoted}), {plain})"""
+def text_lines(files: DataFrame, layout: FileLayout) -> DataFrame:
+    """Cut text files into ``file_id, record_no, raw_record``, without headers and empty lines.
 
-
-def text_records(files: DataFrame, text_format: TextFormat, field_count: int) -> DataFrame:
-    """Cut text files into ``file_id, record_no, raw_record, fields``, leaving out empty lines.
-
-    A file that cannot be decoded, or whose header does not have ``field_count`` fields, gives a
-    single row with ``record_no`` 0. Lines are shuffled before they are cut into fields, so a file
-    that dwarfs the others is still parsed by many tasks.
+    A file that cannot be decoded, or whose header has the wrong number of fields, gives a single row
+    with ``record_no`` 0. The lines are shuffled, so a file that dwarfs the others is still parsed by
+    many tasks.
     """
-    header = _split_sql(r"ltrim('﻿', substring_index(text, '\n', 1))", text_format)
-    lines = rf"if(size({header}) = {field_count}, split(replace(text, '\r\n', '\n'), '\n'), NULL)"
+    header = split_fields_sql(r"ltrim('\ufeff', substring_index(text, '\n', 1))", layout.format)
+    readable = f"size({header}) = {len(layout.table.fields)}"
+    lines = rf"if({readable}, split(replace(text, '\r\n', '\n'), '\n'), NULL)"
     return (
-        files.selectExpr("file_id", f"{decode_sql('content', text_format.encoding)} AS text")
+        files.selectExpr("file_id", f"{decode_sql('content', layout.format.encoding)} AS text")
         .selectExpr("file_id", f"posexplode_outer({lines}) AS (position, raw_record)")
         .where("position IS NULL OR position > 0 AND raw_record <> ''")
         .selectExpr("file_id", "coalesce(position + 1L, 0) AS record_no", "raw_record")
         .hint("rebalance", *RECORD_ORDER)
-        .selectExpr("*", f"{_split_sql('raw_record', text_format)} AS fields")
-    )
-
-
-def _text_fields(files: DataFrame, layout: FileLayout) -> DataFrame:
-    columns = layout.table.columns
-    return text_records(files, layout.format, len(columns)).selectExpr(
-        *RECORD_ORDER,
-        "raw_record",
-        f"size(fields) <> {len(columns)} AS _miscounted",
-        *(f"nullif(get(fields, {n}), '') AS {quoted(name)}" for n, name in enumerate(columns)),
     )
 
 
-def _workbook_fields(files: DataFrame, layout: FileLayout) -> DataFrame:
+def _checked_sheet_rows(files: DataFrame, layout: FileLayout) -> DataFrame:
     def cell(n: int, field: Field) -> str:
         if isinstance(field.type, StringType):
             return f"cells[{n}]"
@@ -113,26 +95,28 @@ def _workbook_fields(files: DataFrame, layout: FileLayout) -> DataFrame:
         number = f"if(is_number[{n}], try_cast(cells[{n}] AS DOUBLE), NULL)"
         return f"if(cells[{n}] IS NULL, NULL, coalesce({number}, double('NaN')))"
 
-    return sheet_rows(files, layout.format.sheet, layout.table.columns).selectExpr(
+    cells = sheet_rows(files, layout.format.sheet, layout.table.columns).selectExpr(
         *RECORD_ORDER,
         r"array_join(cells, '\t', '') AS raw_record",
-        "false AS _miscounted",
         *(f"{cell(n, field)} AS {quoted(field.name)}" for n, field in enumerate(layout.table.fields)),
     )
+    return convert_fields(cells, layout.table)
 
 
 def decode_files(landing: DataFrame, layout: FileLayout) -> DataFrame:
-    """Decode and check one entity's files. Split the result with the two functions below."""
+    """Decode and check one entity's files, for :func:`well_formed` and :func:`rejected` to split."""
     files = landing.where(F.col("entity") == layout.table.name)
-    read_fields = _text_fields if isinstance(layout.format, TextFormat) else _workbook_fields
-    file_fault = f"CASE WHEN record_no = 0 THEN '{UNREADABLE}' WHEN _miscounted THEN 'field_count' END"
-    return convert_fields(read_fields(files, layout), layout.table).selectExpr(
+    if isinstance(layout.format, TextFormat):
+        checked = check_lines(text_lines(files, layout), layout.table, layout.format)
+    else:
+        checked = _checked_sheet_rows(files, layout)
+    return checked.selectExpr(
         *RECORD_ORDER,
         *map(quoted, layout.table.columns),
         f"{literal(layout.table.name)} AS entity",
-        f"coalesce({file_fault}, error_kind) AS error_kind",
-        f"if({file_fault} IS NULL, column_name, NULL) AS column_name",
-        f"if(coalesce({file_fault}, error_kind) IS NULL, NULL, raw_record) AS raw_record",
+        f"if(record_no = 0, '{UNREADABLE}', error_kind) AS error_kind",
+        "column_name",
+        "if(error_kind IS NULL, NULL, raw_record) AS raw_record",
     )
 
 

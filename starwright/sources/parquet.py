@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from starwright.operators.rows import empty_table
 from starwright.session import for_each
 from starwright.sources import folders
 
+_OVERWRITE_MODE = "partitionOverwriteMode"
+
 
 @dataclass(frozen=True)
 class ParquetTable:
@@ -22,42 +25,67 @@ class ParquetTable:
     spark: SparkSession
     path: str
     schema: StructType
-    partition_by: str | None = None
 
     def read(self) -> DataFrame:
         if not folders.exists(self.spark, self.path):
             return empty_table(self.spark, self.schema)
-        stored = self.spark.read.schema(self.schema).parquet(self.path)
-        return stored if self.partition_by is None else project(stored, self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as stored."""
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, "overwrite")
+        self._writer(rows).option(_OVERWRITE_MODE, "static").parquet(self.path, "overwrite")
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).parquet(self.path, "append")
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return project(rows, self.schema.names).write
+
+
+@dataclass(frozen=True)
+class PartitionedTable(ParquetTable):
+    """A table partitioned by its last column, whose rows can be changed a partition at a time."""
+
+    @property
+    def partition_by(self) -> str:
+        return self.schema.names[-1]
+
     def update(self, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> list[int]:
-        """Rewrite only the partitions that hold ``affected`` rows, passing them through ``change``.
+        """Pass the partitions that hold ``affected`` rows through ``change``; returns which those were.
 
-        ``change`` must keep every row in its partition. Returns the partitions rewritten.
+        ``change`` must keep every row in its partition. Spark replaces a partition by deleting it and
+        then moving the new one in. So the new rows are first saved beside the table, from where
+        :meth:`finish_updates` restores them if the application dies between those two steps.
         """
-        if self.partition_by is None:
-            raise ValueError(f"{self.path} has no partitions to update")
         partitions = sorted(row[0] for row in affected.select(self.partition_by).distinct().collect())
         if partitions:
+            saved = f"{self.path}/_updates/{uuid.uuid4().hex}"
             changed = change(self.read().where(F.col(self.partition_by).isin(partitions)))
-            writer = self._writer(changed).option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.path, "overwrite")
+            self._writer(changed).parquet(saved)
+            folders.create_marker(self.spark, f"{saved}.started")
+            self._move_in(saved)
+            folders.remove_own(self.spark, f"{saved}.started")
+            folders.remove_own(self.spark, saved)
         return partitions
 
+    def finish_updates(self) -> None:
+        """Complete any update that was cut short. Jobs call this before they change the table."""
+        names = folders.list_names(self.spark, f"{self.path}/_updates")
+        for update, _, state in (name.partition(".") for name in names):
+            if state == "started" and f"{update}.finished" not in names:
+                saved = f"{self.path}/_updates/{update}"
+                self._move_in(saved)
+                folders.create_marker(self.spark, f"{saved}.finished")
+
+    def _move_in(self, saved: str) -> None:
+        writer = self.spark.read.schema(self.schema).parquet(saved).write.partitionBy(self.partition_by)
+        writer.option(_OVERWRITE_MODE, "dynamic").parquet(self.path, "overwrite")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = project(rows, self.schema.names)
-        if self.partition_by is None:
-            return rows.write
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        return rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        rows = project(rows, self.schema.names).hint("rebalance", self.partition_by)
+        return rows.write.partitionBy(self.partition_by)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -112,7 +140,7 @@ class BatchTable:
         if folders.exists(self.spark, marker):
             return
         writer = project(rows, self.schema.names).write.partitionBy(*self.partition_by)
-        writer.option("partitionOverwriteMode", "static").parquet(self._folder(batch), "overwrite")
+        writer.option(_OVERWRITE_MODE, "static").parquet(self._folder(batch), "overwrite")
         if audit is not None:
             audit(self.read_batches([batch]))
         folders.create_marker(self.spark, marker)

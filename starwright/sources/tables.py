@@ -52,6 +52,7 @@ SOURCE_TABLES = {
 }
 
 SHOP_TABLES = [name for name in SOURCE_TABLES if name.startswith("src_")]
+DATABASE_ENTITIES = ("departments", "categories", "products", "customers", "orders", "shipments")
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from starwright.plans.lines import LINE_ID, assemble_lines
 from starwright.plans.updates import write_completions
 from starwright.plans.warehouse import HistoryTable
 from starwright.session import run_together
-from starwright.sources.parquet import BatchTable, ParquetTable
+from starwright.sources.parquet import BatchTable, PartitionedTable
 from starwright.sources.tables import SOURCE_TABLES
 from starwright.streaming.inbox import start
 
@@ -26,7 +26,7 @@ STREAMED_LINES = model.ORDER_ITEMS.extended(
 
 
 def stream_completions(
-    feed: DataFrame, fact: ParquetTable, folder: str, every: str | None = None
+    feed: DataFrame, fact: PartitionedTable, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Write each batch of completion reports onto the stored fact.
 
