@@ -50,7 +50,7 @@ OPTIONS: dict[str, dict] = {
     "places": {"help": "a Parquet table of spanish_name and english_name"},
     "feed": {"help": "a Parquet table of completion reports"},
     "inbox": {"help": "the folder that new Parquet files arrive in"},
-    "output": {"help": "the folder to write to"},
+    "output": {"help": "the folder in which each result gets a subfolder"},
     "staging": {"help": "the folder of the staging tables"},
     "warehouse": {"help": "the folder of the star schema"},
     "fact": {"help": "the folder of the stored fact"},
@@ -165,12 +165,12 @@ def follow_completions(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a report on the warehouse."""
-    return _kept(REPORTS[args.report](Warehouse(spark, args.warehouse)), args)
+    return _kept(REPORTS[args.report](Warehouse(spark, args.warehouse)), args.output, args.report)
 
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of source tables."""
-    return _kept(all_queries()[args.query](spark, args.sources), args)
+    return _kept(all_queries()[args.query](spark, args.sources), args.output, args.query)
 
 
 # Each command with its required and its optional options.
@@ -242,5 +242,5 @@ def _tables(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(path) for name, path in zip(names, args.tables)}
 
 
-def _kept(result: DataFrame, args: Namespace) -> DataFrame:
-    return replace_table(result, args.output) if args.output else result
+def _kept(result: DataFrame, folder: str | None, name: str) -> DataFrame:
+    return replace_table(result, f"{folder}/{name}") if folder else result

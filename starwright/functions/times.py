@@ -96,9 +96,7 @@ def mixed_date_format(text: Column, month_first_years: Sequence[int] = MONTH_FIR
     )
 
 
-def normalise_mixed_dates(
-    text: Column, month_first_years: Sequence[int] = MONTH_FIRST_YEARS
-) -> Column:
+def normalise_mixed_dates(text: Column, month_first_years: Sequence[int] = MONTH_FIRST_YEARS) -> Column:
     """Read what :func:`format_by_year` writes. Other text and impossible times give null.
 
     The year alone picks the format. Trying formats in turn would silently read ``04/03/2017``,

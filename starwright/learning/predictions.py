@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starwright import model
 from starwright.functions.times import time_literal
 from starwright.learning.linear import LinearModel, yearly_waves
+from starwright.operators.summaries import exact_percentiles, value_counts
 from starwright.session import checkpoint
 from starwright.sources.parquet import replace_table
 
@@ -67,7 +68,9 @@ def predict_process_hours(lines: DataFrame, cutoff: datetime, folder: str) -> Da
     columns = ["order_item_id", "actual_hours", "order_item_quantity", *_DELIVERY_COLUMNS]
     earlier, later = _split(lines.select(*columns), cutoff)
     completed = earlier.dropna(subset=["actual_hours"])
-    low, median, high = completed.approxQuantile("actual_hours", [0.01, 0.5, 0.99], 0.001) or [0] * 3
+    histogram = value_counts(completed, "actual_hours")
+    typical = exact_percentiles(histogram, [], "actual_hours", {"low": 1, "median": 50, "high": 99})
+    low, median, high = typical.select("low", "median", "high").fillna(0).first()
     # Clipping keeps a few wildly wrong reports from steering a least-squares fit.
     clipped = f"least(greatest(actual_hours, {low}), {high})"
     PROCESS_HOURS_MODEL.train(completed, clipped, f"{folder}/model")

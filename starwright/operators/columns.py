@@ -80,9 +80,7 @@ def convert_fields(df: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def route_errors(
-    df: DataFrame, spec: TableSpec, on_error: str = "fail"
-) -> tuple[DataFrame, DataFrame]:
+def route_errors(df: DataFrame, spec: TableSpec, on_error: str = "fail") -> tuple[DataFrame, DataFrame]:
     """Split rows into those that convert to ``spec``, typed, and the rejects.
 
     A reject has ``error_kind``, ``column_name`` and the row as JSON in ``raw_record``. With

@@ -50,9 +50,7 @@ def check_not_null(df: DataFrame, columns: Sequence[str], row_id: Sequence[str])
     return lookup(nulls, totals, ["column_name"])
 
 
-def check_foreign_key(
-    child: DataFrame, parent: DataFrame, column: str, parent_column: str
-) -> DataFrame:
+def check_foreign_key(child: DataFrame, parent: DataFrame, column: str, parent_column: str) -> DataFrame:
     """List the non-null ids of ``child`` that ``parent`` lacks, as ``missing_id, child_rows``.
 
     Both sides are reduced to one row per id before the join, so hot ids cost nothing extra.

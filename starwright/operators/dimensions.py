@@ -32,9 +32,7 @@ CALENDAR_SCHEMA = (
 )
 
 
-def date_dimension(
-    spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END
-) -> DataFrame:
+def date_dimension(spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
     """Build the calendar: one row per day from ``start`` to ``end``, both included."""
     days = spark.range((end - start).days + 1, numPartitions=1).selectExpr(
         f"date_add(DATE '{start}', int(id)) AS calendar_date"

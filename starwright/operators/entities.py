@@ -33,9 +33,7 @@ def first_row_conflicts(
     return union_all(_conflicts(wide, key, names, order_by) for key, names in attributes.items())
 
 
-def _conflicts(
-    wide: DataFrame, key: str, attributes: Sequence[str], order_by: Sequence[str]
-) -> DataFrame:
+def _conflicts(wide: DataFrame, key: str, attributes: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     rows = project(wide, [key, *attributes, *order_by]).where(f"{quoted(key)} IS NOT NULL")
     first_names = {name: f"_first_{number}" for number, name in enumerate(attributes)}
     firsts = project(first_per_key(rows, [key], order_by), [key, *attributes], rename=first_names)

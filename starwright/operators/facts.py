@@ -34,9 +34,7 @@ def _within_reach(fact: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return fact.where(F.col(key) >= rows.agg(F.min(key)).scalar())
 
 
-def unloaded_lines(
-    fact: DataFrame, rows: DataFrame, key: str, order_by: Sequence[str]
-) -> DataFrame:
+def unloaded_lines(fact: DataFrame, rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """Give the first row of each id that ``fact`` does not hold yet."""
     # An anti join would be moved below the deduplication, where a hot id fills one task.
     loaded = _within_reach(fact, rows, key).selectExpr(quoted(key), "true AS _loaded")
@@ -76,9 +74,7 @@ def newer_reports(fact: DataFrame, feed: DataFrame, key: str, keep: Sequence[str
     )
 
 
-def apply_completions(
-    fact: DataFrame, feed: DataFrame, key: str, mode: str = "boundary"
-) -> DataFrame:
+def apply_completions(fact: DataFrame, feed: DataFrame, key: str, mode: str = "boundary") -> DataFrame:
     """Write completion times and process hours onto the fact, adding and removing no row."""
     is_newer = F.expr(_IS_NEWER)
     updates = {

@@ -117,9 +117,7 @@ def _mark_changes(events: DataFrame, spec: HistorySpec, timeline: WindowSpec) ->
     END"""
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        events.withColumns(
-            {"_before": F.lag(state).over(timeline), "_recorded": F.first("_at").over(so_far)}
-        )
+        events.withColumns({"_before": F.lag(state).over(timeline), "_recorded": F.first("_at").over(so_far)})
         .withColumn("_opens", F.expr(opens))
         .drop("_before", "_recorded")
     )

@@ -48,9 +48,7 @@ def lookup(
     return joined.drop(*(f"_{side}_{n}" for side in ("left", "right") for n in range(len(pairs))))
 
 
-def map_by_key(
-    df: DataFrame, mapping: DataFrame, on: JoinKeys, column: str, default: str = ""
-) -> DataFrame:
+def map_by_key(df: DataFrame, mapping: DataFrame, on: JoinKeys, column: str, default: str = "") -> DataFrame:
     """Set ``column`` to the key's value in ``mapping``; no match or a null gives ``default``."""
     mapping_keys = on.values() if isinstance(on, Mapping) else on
     joined = lookup(df.drop(column), mapping.select(*mapping_keys, column), on)
@@ -64,9 +62,7 @@ def flatten_hierarchy(base: DataFrame, parents: Sequence[tuple[DataFrame, JoinKe
     return base
 
 
-def translate_values(
-    df: DataFrame, column: str, dictionary: DataFrame, flag: str | None = None
-) -> DataFrame:
+def translate_values(df: DataFrame, column: str, dictionary: DataFrame, flag: str | None = None) -> DataFrame:
     """Replace the values of ``column`` from a two-column table of originals and translations.
 
     The match is exact. A value without a non-null translation passes through, and ``flag`` names

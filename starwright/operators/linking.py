@@ -9,9 +9,7 @@ from starwright.operators.joins import lookup
 from starwright.session import checkpoint
 
 
-def links_by_value(
-    df: DataFrame, node: str, value: str, max_holders: int | None = None
-) -> DataFrame:
+def links_by_value(df: DataFrame, node: str, value: str, max_holders: int | None = None) -> DataFrame:
     """Link the nodes that share a non-null ``value``, as ``node, other`` pairs.
 
     Each holder is linked to the lowest one only, which connects them all without listing every

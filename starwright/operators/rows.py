@@ -73,9 +73,7 @@ def sort_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.orderBy(*(F.asc_nulls_last(key) for key in keys))
 
 
-def number_rows(
-    df: DataFrame, order_by: Sequence[str], name: str, within: Sequence[str] = ()
-) -> DataFrame:
+def number_rows(df: DataFrame, order_by: Sequence[str], name: str, within: Sequence[str] = ()) -> DataFrame:
     """Number rows from 1, in each ``within`` group or in the whole table.
 
     A plain ``row_number`` sorts each group in one task. Here a range partitioning cuts large

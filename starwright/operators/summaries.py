@@ -16,9 +16,7 @@ def value_counts(df: DataFrame, column: str, name: str = "n") -> DataFrame:
     return df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias(name))
 
 
-def count_rows(
-    tables: Mapping[str, DataFrame], conditions: Mapping[str, Column] | None = None
-) -> DataFrame:
+def count_rows(tables: Mapping[str, DataFrame], conditions: Mapping[str, Column] | None = None) -> DataFrame:
     """Give ``table_name, row_count, matching_rows``; the last is null without a condition."""
     conditions = conditions or {}
 

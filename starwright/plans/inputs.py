@@ -47,9 +47,7 @@ class Staging:
         return cls.of(sources.spark, **{name: sources[_source(name)] for name in names})
 
     @classmethod
-    def from_staged(
-        cls, staged: Mapping[str, DataFrame], places: DataFrame, run_at: datetime
-    ) -> Staging:
+    def from_staged(cls, staged: Mapping[str, DataFrame], places: DataFrame, run_at: datetime) -> Staging:
         """Take the nine tables that the staging job stored as the single run ``run_at``."""
 
         def with_ids(name: str) -> DataFrame:

@@ -82,9 +82,7 @@ def add_shipment_kinds(dimension: ParquetTable, shipments: DataFrame) -> None:
     dimension.append(junk_members(dimension.read(), shipments, "shipment_key", SHIPMENT_COLUMNS, late))
 
 
-def fact_rows(
-    lines: DataFrame, cleaned: Staging, customers: DataFrame, products: DataFrame
-) -> DataFrame:
+def fact_rows(lines: DataFrame, cleaned: Staging, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Turn order lines into fact rows that point to the current customer and product versions.
 
     A line is kept whatever it fails to match, with -1 for each missing key. All but the product key
@@ -148,7 +146,7 @@ def _load(
         return any((run_at, step) not in completed for run_at in runs)
 
     def record(step: str) -> None:
-        for run_at in runs:
+        for run_at in reversed(runs):
             warehouse.log.record(run_at, step)
         logger.info("stored the %s of run %s", step, runs[-1])
 
@@ -174,13 +172,14 @@ def load_warehouse(staging: Staging, warehouse: Warehouse) -> None:
 
     The dimensions get their full history, and every line points to the latest versions.
     """
-    _load(staging, warehouse, staging.runs())
+    runs, logged = staging.runs(), {run_at for run_at, _ in warehouse.log.completed()}
+    if logged and not logged.issuperset(runs[-1:]):
+        raise DataQualityError("the warehouse already holds other runs; refresh it instead")
+    _load(staging, warehouse, runs)
     validate_warehouse(warehouse, staging.order_items)
 
 
-def load_run(
-    staging: Staging, warehouse: Warehouse, run_at: datetime, dimensions_only: bool = False
-) -> None:
+def load_run(staging: Staging, warehouse: Warehouse, run_at: datetime, dimensions_only: bool = False) -> None:
     """Load one run on top of the stored ones. A run that is already loaded is skipped.
 
     New lines point to the versions current after this run's merge, and never change afterwards.
@@ -218,9 +217,7 @@ def stage_then_load(
     load_staged(staged.tables, places, warehouse, run_at)
 
 
-def load_extract(
-    extract: DataFrame, staging_folder: str, warehouse: Warehouse, run_at: datetime
-) -> None:
+def load_extract(extract: DataFrame, staging_folder: str, warehouse: Warehouse, run_at: datetime) -> None:
     """Load the orders, addresses, shipments and lines of a typed wide extract as one run.
 
     This is the short way to sales and delivery figures: customers and products stay unresolved.

@@ -100,9 +100,7 @@ def composite_keys(tables: Tables, max_columns: int = 3, threshold: float = STRE
     )
 
 
-def minimal_dependencies(
-    tables: Tables, max_columns: int = 5, threshold: float = STRENGTH
-) -> DataFrame:
+def minimal_dependencies(tables: Tables, max_columns: int = 5, threshold: float = STRENGTH) -> DataFrame:
     """List the smallest column sets that nearly determine another column of their table.
 
     Each table is first reduced to its different rows, with counts. Adding columns never weakens a

@@ -61,14 +61,15 @@ def nest_by_column(profiles: Mapping[str, DataFrame]) -> DataFrame:
 def write_profile(profiles: Mapping[str, DataFrame], path: str, file_format: str = "xml") -> DataFrame:
     """Save one report file per table under ``path``, and return the reports as saved.
 
-    ``file_format`` may be ``xml``, ``json`` or ``parquet``. Older reports there are replaced.
+    ``file_format`` may be ``xml``, ``json`` or ``parquet``. Older reports of the same tables are
+    replaced, and those of other tables stay.
     """
     if file_format == "xml":
         profiles = {name: _fit_for_xml(findings) for name, findings in profiles.items()}
     report = nest_by_column(profiles)
     options = {"rootTag": "profile", "rowTag": "column", "ignoreSurroundingSpaces": False}
-    files = report.repartition("table_name").sortWithinPartitions(*_COLUMN)
-    files.write.save(path, file_format, "overwrite", partitionBy="table_name", **options)
+    writer = report.repartition("table_name").sortWithinPartitions(*_COLUMN).write.partitionBy("table_name")
+    writer.save(path, file_format, "overwrite", partitionOverwriteMode="dynamic", **options)
     return report.sparkSession.read.load(path, file_format, report.schema, **options)
 
 

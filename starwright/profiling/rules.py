@@ -35,9 +35,7 @@ _ALPHABETS = (_LETTERS, r"\d", r"\s\p{Z}\p{P}\p{S}")
 _COLUMN = ["table_name", "column_name"]
 
 
-def learn_rules(
-    tables: Tables, max_rules: int = MAX_PATTERNS, coverage: float = COVERAGE
-) -> DataFrame:
+def learn_rules(tables: Tables, max_rules: int = MAX_PATTERNS, coverage: float = COVERAGE) -> DataFrame:
     """Learn up to ``max_rules`` regexes per text column that match ``coverage`` of its values.
 
     ``n`` and ``share`` are the non-null rows that suggested a rule, and ``covered`` adds up the

@@ -24,9 +24,7 @@ def _text(table: str, name: str) -> str:
     return f"{value}::VARCHAR"
 
 
-def _per_column(
-    select: str, of_type: type[DataType] = DataType, tables: Iterable[str] = SHOP_TABLES
-) -> str:
+def _per_column(select: str, of_type: type[DataType] = DataType, tables: Iterable[str] = SHOP_TABLES) -> str:
     """Stack ``select`` for every column, which it calls ``{0}``, or ``{text}`` as text."""
     return " UNION ALL ".join(
         f"SELECT '{table}' AS table_name, '{name}' AS column_name,"

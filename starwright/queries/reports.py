@@ -59,9 +59,7 @@ def delivery_performance_by_region(spark: SparkSession, folder: str) -> DataFram
     """Give the late rate and delays for each delivery region and shipping mode."""
     sources = SourceTables(spark, folder)
     shipments = sources["src_shipments"].join(_addresses(sources), "order_id", "left")
-    return reports.delivery_performance(
-        translate_values(shipments, "order_region", sources["place_lookup"])
-    )
+    return reports.delivery_performance(translate_values(shipments, "order_region", sources["place_lookup"]))
 
 
 def monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:

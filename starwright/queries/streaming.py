@@ -61,9 +61,7 @@ def stream_customer_history(spark: SparkSession, folder: str) -> DataFrame:
     history = HistoryTable(spark, f"{target}/history", SEGMENT_HISTORY)
     snapshots = _replayed(SourceTables(spark, folder)["src_customers"], ["run_at", "customer_id"])
     stream_history(snapshots, history, target).awaitTermination()
-    return history.read().select(
-        "customer_id", "version_no", *VALIDITY, "customer_segment", "customer_email"
-    )
+    return history.read().select("customer_id", "version_no", *VALIDITY, "customer_segment", "customer_email")
 
 
 def stream_landing_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +77,7 @@ def stream_daily_completions(spark: SparkSession, folder: str) -> DataFrame:
     """Keep running counts of completion reports per day, late ones included."""
     feed = _replayed(SourceTables(spark, folder)["completion_feed"], FEED_ORDER)
     monitor = DailyCompletions(spark, scratch_folder(spark, "daily-completions"))
-    monitor.start(feed).awaitTermination()
+    monitor.start(feed, state_partitions=spark.sparkContext.defaultParallelism).awaitTermination()
     return monitor.counts()
 
 

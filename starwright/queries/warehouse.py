@@ -130,10 +130,10 @@ def prepare_then_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     sources, prepared = SourceTables(spark, folder), scratch_folder(spark, "sources")
     preparation.prepare_sources(sources["landing_files"], prepared)
     files = read_landing_folder(spark, prepared, model.ENTITIES)
-    staged_tables = load_staging(files, scratch_folder(spark, "staging"), layouts=model.PREPARED_LAYOUTS).tables
+    tables = load_staging(files, scratch_folder(spark, "staging"), layouts=model.PREPARED_LAYOUTS).tables
     warehouse = _empty_warehouse(spark)
-    loading.load_staged(staged_tables, sources["place_lookup"], warehouse, datetime.now())
-    return validation.reconcile_counts(staged_tables["order_items"], warehouse.fact.read())
+    loading.load_staged(tables, sources["place_lookup"], warehouse, datetime.now())
+    return validation.reconcile_counts(tables["order_items"], warehouse.fact.read())
 
 
 def update_fact_completions(spark: SparkSession, folder: str) -> DataFrame:

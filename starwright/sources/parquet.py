@@ -132,9 +132,7 @@ class BatchTable:
         stored = self.spark.read.schema(stored_schema).option("basePath", self.path)
         return project(stored.parquet(*map(self._folder, batches)), self.schema.names)
 
-    def publish(
-        self, batch: int, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None
-    ) -> None:
+    def publish(self, batch: int, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> None:
         """Write a batch, let ``audit`` inspect it as stored, and publish it unless that raises."""
         marker = f"{self.path}/_published/{batch}"
         if folders.exists(self.spark, marker):

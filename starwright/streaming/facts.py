@@ -55,9 +55,7 @@ class LineLoader:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
         self.fact = BatchTable(spark, f"{folder}/fact", STREAMED_LINES.schema)
-        self.quarantine = BatchTable(
-            spark, f"{folder}/quarantine", SOURCE_TABLES["src_order_items"].schema
-        )
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine", SOURCE_TABLES["src_order_items"].schema)
 
     def start(
         self,

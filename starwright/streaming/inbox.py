@@ -27,15 +27,11 @@ class Inbox:
 
     def stream(self) -> DataFrame:
         # Spark would otherwise skip files dated a week before the newest that it has seen.
-        reader = self.spark.readStream.options(
-            maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d"
-        )
+        reader = self.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
         return reader.schema(self.schema).parquet(self.folder)
 
 
-def replay(
-    table: DataFrame, order_by: Sequence[str], folder: str, batches: int = REPLAY_BATCHES
-) -> Inbox:
+def replay(table: DataFrame, order_by: Sequence[str], folder: str, batches: int = REPLAY_BATCHES) -> Inbox:
     """Lay a stored table out as a new inbox that delivers its rows in order, to backfill a job.
 
     Each batch is a range of ``order_by``, cut into enough files to occupy the whole cluster.

@@ -41,9 +41,7 @@ LOAD_LOG = TableSpec(
 class LandingStager:
     """Appends well-formed records to a table per entity, and keeps a quarantine and a load log."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, entities: Sequence[str] = FILE_ENTITIES
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, entities: Sequence[str] = FILE_ENTITIES) -> None:
         self.folder = folder
         self.tables = {
             name: BatchTable(spark, f"{folder}/{name}", record_schema(model.FILE_LAYOUTS[name].table))

@@ -54,9 +54,13 @@ class DailyCompletions:
         return self._counts.read_latest()
 
     def start(
-        self, feed: DataFrame, late_after_hours: int = LATE_AFTER_HOURS, every: str | None = None
+        self,
+        feed: DataFrame,
+        state_partitions: int,
+        late_after_hours: int = LATE_AFTER_HOURS,
+        every: str | None = None,
     ) -> StreamingQuery:
-        """Count a stream of feed rows.
+        """Count a stream of feed rows. The first start fixes ``state_partitions`` for good.
 
         A report is late if none of its rows came in time. So each row is sighted once as a report
         and, if in time, once more as a timely one; the difference does not depend on arrival order.
@@ -74,7 +78,8 @@ class DailyCompletions:
                 F.expr("count_if(NOT timely) - count_if(timely) AS late_reports"),
             )
         )
-        with session_settings(feed.sparkSession, _STATE_ON_DISK):
+        settings = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(state_partitions)}
+        with session_settings(feed.sparkSession, settings):
             return start(counts, self._store, self.folder, every, output_mode="complete")
 
     def _store(self, counts: DataFrame, batch: int) -> None:

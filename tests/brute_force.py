@@ -52,7 +52,9 @@ def _converted(raw: str | float, column: Field) -> object:
 def _text_rows(content: bytes, layout: FileLayout) -> dict[int, list]:
     quoting = csv.QUOTE_MINIMAL if layout.format.quoted else csv.QUOTE_NONE
     lines = re.split("\r?\n", content.decode(layout.format.encoding))
-    header, *rows = (next(csv.reader([line], delimiter=layout.format.separator, quoting=quoting)) for line in lines)
+    header, *rows = (
+        next(csv.reader([line], delimiter=layout.format.separator, quoting=quoting)) for line in lines
+    )
     if len(header) != len(layout.table.fields):
         raise ValueError(header)
     return {number: [text or None for text in row] for number, row in enumerate(rows, 2) if row}
@@ -68,7 +70,9 @@ def _sheet_rows(content: bytes, layout: FileLayout) -> dict[int, list]:
         return node.nodeValue or "".join(map(text, node.childNodes))
 
     links = [dict(link.attributes.items()) for link in elements("_rels/workbook.xml.rels", "Relationship")]
-    shared = [text(s) for link in links if "sharedStrings" in link["Type"] for s in elements(link["Target"], "si")]
+    shared = [
+        text(s) for link in links if "sharedStrings" in link["Type"] for s in elements(link["Target"], "si")
+    ]
     sheets = {s.getAttribute("name"): s.getAttribute("r:id") for s in elements("workbook.xml", "sheet")}
     parts = {link["Id"]: link["Target"] for link in links}
     rows: dict[int, dict] = {}

@@ -23,13 +23,42 @@ from tests.workbooks import workbook
 
 # The second run and several of the times below fall into a daylight-saving gap of the tests' zone.
 RUNS = [datetime(2015, 7, 1, 2), datetime(2016, 3, 13, 2, 30), datetime(2017, 7, 1, 2)]
-TIMES = [*RUNS, datetime(2014, 12, 31, 23, 59, 59, 250000), datetime(2016, 3, 20, 2, 30), datetime(2016, 3, 15, 2, 30)]
+TIMES = [
+    *RUNS,
+    datetime(2014, 12, 31, 23, 59, 59, 250000),
+    datetime(2016, 3, 20, 2, 30),
+    datetime(2016, 3, 15, 2, 30),
+]
 DATES = [
     *("3/8/2015 2:30", "07/01/2015 02:00", "03/13/16 02:30", "3/13/2016 2:30", "12/03/2017 2:15"),
     *("1/12/2014 8:00", "02/29/16 00:00", "11/11/2017 23:59", "1/1/31 0:00", "12/12/2017 12:12"),
-    *("31/02/2017 10:00", "1/1/2015 24:00", " 1/1/2015 1:00", "1/1/2015 1:00\n", "001/1/2015 1:00", "soon", ""),
+    *(
+        "31/02/2017 10:00",
+        "1/1/2015 24:00",
+        " 1/1/2015 1:00",
+        "1/1/2015 1:00\n",
+        "001/1/2015 1:00",
+        "soon",
+        "",
+    ),
+]
+WORDS = [
+    "",
+    " ",
+    "Ann",
+    "ann ",
+    " ANN\t",
+    "Ann Lee",
+    "José",
+    "李",
+    "a😀b",
+    'q"t',
+    "a,b|c",
+    "b\\n",
+    "l\r\nf",
+    "#1",
+    "<&>\x01",
 ]
-WORDS = ["", " ", "Ann", "ann ", " ANN\t", "Ann Lee", "José", "李", "a😀b", 'q"t', "a,b|c", "b\\n", "l\r\nf", "#1", "<&>\x01"]
 PLACES = ["España", "españa", "España ", "Alemania", "Germany", "Francia", ""]
 TEXTS = {
     "order_date": DATES,
@@ -37,7 +66,18 @@ TEXTS = {
     "customer_first_name": ["Ann", "ann ", " ANN\t", "Ann Lee", "Annlee", "Wu", ""],
     "customer_last_name": ["Wu", "WU ", "Ann", " "],
     "customer_segment": ["Consumer", "Corporate", " Corporate ", "corporate", "Home Office"],
-    "customer_street": ["10 Route 66", "12B\tOak", "Luna 7", "123", "12AB Oak", " ", "٣ Elm", "1 a\nb", "a\nb 1", "a\n1"],
+    "customer_street": [
+        "10 Route 66",
+        "12B\tOak",
+        "Luna 7",
+        "123",
+        "12AB Oak",
+        " ",
+        "٣ Elm",
+        "1 a\nb",
+        "a\nb 1",
+        "a\n1",
+    ],
     "customer_street_name": ["Oak", " OAK"],
     "customer_house_number": ["1"],
     "customer_city": ["Lyon", "lyon", "x" * 31],
@@ -137,7 +177,9 @@ def write_odd_tables(folder: Path, seed: int) -> None:
         "src_order_items": positions("row_no", 120),
         "src_shipments": ids("order_id", 25),
         "completion_feed": [
-            {"received_at": random.choice(TIMES) + timedelta(hours=random.choice([0, 48]))} for _ in range(120)
+            {
+                "received_at": random.choice(TIMES) + timedelta(hours=random.choice([0, 48]))
+            } for _ in range(120)
         ],
         "place_lookup": [
             {"spanish_name": "España", "english_name": "Spain"},

@@ -54,7 +54,11 @@ def test_large_extracts_give_the_same_entities(run, sample_folder, tmp_path):
     run(f"prepare --files {tmp_path}/in --output {tmp_path}/split --large")
 
     def contents(folder):
-        return [line for file in sorted((tmp_path / folder).glob("*/*.csv")) for line in file.read_bytes().split(b"\n")[1:-1]]
+        return [
+            line
+            for file in sorted((tmp_path / folder).glob("*/*.csv"))
+            for line in file.read_bytes().split(b"\n")[1:-1]
+        ]
 
     assert contents("split") == contents("whole") != []
 
@@ -74,7 +78,7 @@ def test_reports_on_the_stored_warehouse_equal_those_on_staging(spark, run, odd_
         "backlog": reports_sql.DAILY_BACKLOG,
     }
     for name, sql in statements.items():
-        run(f"report --report {name} --warehouse {tmp_path} --output {tmp_path}/{name}")
+        run(f"report --report {name} --warehouse {tmp_path} --output {tmp_path}")
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), sql, duckdb_over(odd_folder))
 
 
@@ -90,6 +94,12 @@ def test_following_an_inbox_takes_up_only_new_files(spark, run, odd_folder, tmp_
 def test_tables_can_be_profiled_exported_and_queried(spark, run, odd_folder, tmp_path):
     run(f"profile --tables {odd_folder}/src_orders.parquet --output {tmp_path}/profiles --format json")
     run(f"export --tables {odd_folder}/src_orders.parquet --output {tmp_path}/csv")
-    run(f"run --query assemble_order_lines --sources {odd_folder} --output {tmp_path}/lines")
-    assert list(tmp_path.glob("profiles/table_name=src_orders/*.json")) and list(tmp_path.glob("csv/src_orders/*.csv"))
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/lines"), warehouse_sql.ASSEMBLED_LINES, duckdb_over(odd_folder))
+    run(f"run --query assemble_order_lines --sources {odd_folder} --output {tmp_path}")
+    assert list(
+        tmp_path.glob("profiles/table_name=src_orders/*.json")
+    ) and list(tmp_path.glob("csv/src_orders/*.csv"))
+    assert_matches_sql(
+        spark.read.parquet(
+            f"{tmp_path}/assemble_order_lines"
+        ), warehouse_sql.ASSEMBLED_LINES, duckdb_over(odd_folder)
+    )

@@ -70,7 +70,15 @@ def test_text_shape(check):
 
 
 def test_lenient_parsing_gives_null_for_whatever_does_not_fit(check):
-    invalid = ["2/30/2015 1:00", "1/1/15 1:00", "001/1/2015 1:00", "1/1/2015 24:00", "1/1/0000 1:00", " ", None]
+    invalid = [
+        "2/30/2015 1:00",
+        "1/1/15 1:00",
+        "001/1/2015 1:00",
+        "1/1/2015 24:00",
+        "1/1/0000 1:00",
+        " ",
+        None,
+    ]
     valid = {"3/8/2015 2:30": datetime(2015, 3, 8, 2, 30), "01/01/0001 00:00": datetime.min}
     check(times.parse_timestamp_lenient, valid | dict.fromkeys(invalid))
 
@@ -99,11 +107,23 @@ def test_each_year_has_its_own_format(check):
 
 def test_normalising_undoes_the_formats_of_all_years(check):
     moments = [datetime(2014, 1, 1) + timedelta(minutes=601 * step) for step in range(4400)]
-    check(lambda x: times.normalise_mixed_dates(times.format_by_year(x)), {m: m for m in moments}, "timestamp_ntz")
+    check(
+        lambda x: times.normalise_mixed_dates(times.format_by_year(x)),
+        {m: m for m in moments},
+        "timestamp_ntz",
+    )
 
 
 def test_the_year_alone_picks_the_format(check):
-    invalid = ["13/1/2015 1:00", "1/13/2017 1:00", "1/1/015 1:00", "1/1/0000 1:00", "1/1/16 1:60", "1/1/16 1:00\n", ""]
+    invalid = [
+        "13/1/2015 1:00",
+        "1/13/2017 1:00",
+        "1/1/015 1:00",
+        "1/1/0000 1:00",
+        "1/1/16 1:60",
+        "1/1/16 1:00\n",
+        "",
+    ]
     valid = {"4/3/2017 9:05": datetime(2017, 3, 4, 9, 5), "4/3/96 9:05": datetime(2096, 4, 3, 9, 5)}
     check(times.normalise_mixed_dates, valid | dict.fromkeys(invalid))
 
@@ -124,13 +144,19 @@ def test_hours_between_counts_wall_clock_hours(check):
 
 def test_surrogate_keys_tell_nulls_and_boundaries_apart(table):
     parts = [(None, "a"), ("a", None), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc"), (None, None)]
-    found = [row[0] for row in table("a string, b string", *parts).select(keys.surrogate_key(["a", "b"])).collect()]
+    found = [
+        row[0] for row in table("a string, b string", *parts).select(keys.surrogate_key(["a", "b"])).collect()
+    ]
     assert len(set(found)) == len(parts) and min(found) >= 0
 
 
 def test_version_keys_are_unique_at_the_edges_of_their_ranges(table):
-    versions = [(i, v) for i in (-(2**63), -1, 0, 1, 2**47 - 1, 2**47, 2**63 - 1) for v in (1, 32767, 32768, 32769)]
-    found = [row[0] for row in table("id long, v int", *versions).select(keys.version_key("id", "v")).collect()]
+    versions = [
+        (i, v) for i in (-(2**63), -1, 0, 1, 2**47 - 1, 2**47, 2**63 - 1) for v in (1, 32767, 32768, 32769)
+    ]
+    found = [
+        row[0] for row in table("id long, v int", *versions).select(keys.version_key("id", "v")).collect()
+    ]
     assert len(set(found)) == len(versions) and min(found) >= 0
 
 
@@ -142,11 +168,19 @@ def test_uniform_draw_is_the_start_of_an_md5(check):
 @pytest.mark.parametrize(
     ("target", "good", "bad"),
     [
-        (model.bigint("x"), {"-007": -7, str(2**63 - 1): 2**63 - 1}, ["2.7", "7.0", " 7", "+7", "٣", str(2**63)]),
+        (
+            model.bigint("x"),
+            {"-007": -7, str(2**63 - 1): 2**63 - 1},
+            ["2.7", "7.0", " 7", "+7", "٣", str(2**63)],
+        ),
         (model.unsigned_byte("x"), {"0": 0, "255": 255}, ["-1", "256"]),
         (model.double("x"), {"5E-2": 0.05, "-12": -12.0}, ["NaN", "Infinity", "1e999", "1d", "0x1p3", "1\n"]),
         (model.decimal("x", 4, 2), {"99.994": Decimal("99.99"), "5E-2": Decimal("0.05")}, ["99.995", "x"]),
-        (model.timestamp("x"), {"2015-03-08 02:30:00": datetime(2015, 3, 8, 2, 30)}, ["2015-02-30 00:00:00", "2015"]),
+        (
+            model.timestamp("x"),
+            {"2015-03-08 02:30:00": datetime(2015, 3, 8, 2, 30)},
+            ["2015-02-30 00:00:00", "2015"],
+        ),
     ],
 )
 def test_text_converts_only_if_it_fits_exactly(check, target, good, bad):

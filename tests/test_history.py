@@ -23,8 +23,22 @@ def versions(dimension):
 
 
 def test_merge_covers_every_kind_of_change(table):
-    first = table(SNAPSHOT, (1, JAN, "a", "C"), (2, JAN, "b", "C"), (3, JAN, "c", None), (4, JAN, "d", "C"), (6, JAN, "f", "C"))
-    second = table(SNAPSHOT, (1, FEB, "a", "C"), (2, FEB, "B", "H"), (3, FEB, "c", "C"), (5, FEB, "e", "H"), (6, FEB, None, "C"))
+    first = table(
+        SNAPSHOT,
+        (1, JAN, "a", "C"),
+        (2, JAN, "b", "C"),
+        (3, JAN, "c", None),
+        (4, JAN, "d", "C"),
+        (6, JAN, "f", "C"),
+    )
+    second = table(
+        SNAPSHOT,
+        (1, FEB, "a", "C"),
+        (2, FEB, "B", "H"),
+        (3, FEB, "c", "C"),
+        (5, FEB, "e", "H"),
+        (6, FEB, None, "C"),
+    )
     stored = build_history(first, SPEC)
     merged = scd2_merge(stored, second, SPEC)
     assert_rows(
@@ -57,7 +71,10 @@ def test_merge_covers_every_kind_of_change(table):
 def test_merging_run_by_run_equals_merging_all_at_once(spark, table, tmp_path):
     random = Random(3)
     runs = [
-        [(n, run_at, random.choice(["a", None]), random.choice(["C", "H", None])) for n in random.sample(range(40), 30)]
+        [
+            (n, run_at, random.choice(["a", None]), random.choice(["C", "H", None]))
+            for n in random.sample(range(40), 30)
+        ]
         for run_at in (JAN, FEB, MAR, APR)
     ]
     stored = HistoryTable(spark, str(tmp_path), SPEC)
@@ -67,7 +84,9 @@ def test_merging_run_by_run_equals_merging_all_at_once(spark, table, tmp_path):
 
 
 def test_keys_given_elsewhere_are_kept(table):
-    stored = build_history(table(SNAPSHOT, (1, JAN, "a", "C")), SPEC).selectExpr("77L AS key", "* EXCEPT (key)")
+    stored = build_history(
+        table(SNAPSHOT, (1, JAN, "a", "C")), SPEC
+    ).selectExpr("77L AS key", "* EXCEPT (key)")
     merged = scd2_merge(stored, table(SNAPSHOT, (1, FEB, "a", "H")), SPEC)
     assert_rows(merged.where("version_no = 1").select("key"), [(77,)])
 
@@ -90,14 +109,26 @@ def test_a_refused_snapshot_leaves_the_stored_dimension_as_it_was(spark, table,
 
 
 def test_unsound_dimensions_are_found(table):
-    broken = table("key long, id long, scd_end_date timestamp_ntz", (1, 1, None), (1, 2, None), (3, 2, None), (4, 3, JAN))
-    assert_rows(history.check_history(broken, SPEC).select("key", "id", "n"), [(1, None, 2), (None, 2, 2), (None, 3, 0)])
+    broken = table(
+        "key long, id long, scd_end_date timestamp_ntz", (1, 1, None), (1, 2, None), (3, 2, None), (4, 3, JAN)
+    )
+    assert_rows(
+        history.check_history(broken, SPEC).select("key", "id", "n"),
+        [(1, None, 2), (None, 2, 2), (None, 3, 0)],
+    )
 
 
 def test_version_lookups(table):
     dimension = build_history(table(SNAPSHOT, (1, FEB, "a", "C"), (1, MAR, "a", "H")), SPEC)
     old, new = (row.key for row in dimension.orderBy("version_no").collect())
-    orders = table("n int, member long, at timestamp_ntz", (0, 1, JAN), (1, 1, FEB), (2, 1, MAR), (3, 1, None), (4, 2, MAR))
+    orders = table(
+        "n int, member long, at timestamp_ntz",
+        (0, 1, JAN),
+        (1, 1, FEB),
+        (2, 1, MAR),
+        (3, 1, None),
+        (4, 2, MAR),
+    )
 
     def found(rows):
         return [row.key for row in rows.orderBy("n").collect()]

@@ -54,7 +54,9 @@ def test_strict_preparation_writes_no_entity(sources, tmp_path):
 
 def test_staging_replaces_its_tables_unless_strict_mode_refuses(spark, table, tmp_path):
     def stage(record, strict):
-        files = table("file_id long, entity string, content binary", (1, "categories", b"id,name,parent\n" + record))
+        files = table(
+            "file_id long, entity string, content binary", (1, "categories", b"id,name,parent\n" + record)
+        )
         staging.load_staging(files, str(tmp_path), entities=["categories"], strict=strict)
 
     stage(b"1,Tents,2", strict=False)
@@ -62,27 +64,43 @@ def test_staging_replaces_its_tables_unless_strict_mode_refuses(spark, table, tm
     with pytest.raises(DataQualityError, match="conversion"):
         stage(b"3,Ropes,2\nx,Lamps,2", strict=True)
     assert_rows(spark.read.parquet(f"{tmp_path}/categories"), [(2, "Boots", 2, 1, 2)])
-    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine/categories").select("raw_record"), [("x,Lamps,2",)])
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/quarantine/categories").select("raw_record"), [("x,Lamps,2",)]
+    )
 
 
 def test_a_failed_staging_never_starts_the_warehouse_load(spark, sources, tmp_path):
     warehouse = Warehouse(spark, f"{tmp_path}/star")
     with pytest.raises(DataQualityError):
-        loading.stage_then_load(sources["landing_files"], sources["place_lookup"], str(tmp_path), warehouse, RUNS[0], strict=True)
+        loading.stage_then_load(
+            sources["landing_files"], sources["place_lookup"], str(tmp_path), warehouse, RUNS[0], strict=True
+        )
     assert not (tmp_path / "star").exists()
 
 
 def test_bulk_load_stores_each_record_in_its_table_or_in_quarantine(spark, sources, tmp_path):
-    outcomes = source_database.load_source_database(sources["landing_files"], str(tmp_path)).where("entity = 'orders'")
-    stored, quarantined = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("orders", "quarantine/orders"))
+    outcomes = source_database.load_source_database(
+        sources["landing_files"], str(tmp_path)
+    ).where("entity = 'orders'")
+    stored, quarantined = (
+        spark.read.parquet(f"{tmp_path}/{name}") for name in ("orders", "quarantine/orders")
+    )
     assert stored.schema == model.ORDERS.schema
     assert_rows(stored.select("order_id"), outcomes.where("outcome = 'loaded'").select("row_id").collect())
     assert quarantined.where("record_no > 0").count() == outcomes.count() - stored.count()
 
 
 def test_a_refused_batch_adds_nothing_and_a_repeated_one_nothing_more(spark, table, tmp_path):
-    rows = table("line_no long, run_at timestamp_ntz, id long", (1, RUNS[0], 1), (2, RUNS[1], 2), (3, RUNS[1], None), (4, RUNS[2], 1))
-    stored, rules = BatchTable(spark, str(tmp_path), rows.schema), TableSpec("t", (model.bigint("id", required=True),))
+    rows = table(
+        "line_no long, run_at timestamp_ntz, id long",
+        (1, RUNS[0], 1),
+        (2, RUNS[1], 2),
+        (3, RUNS[1], None),
+        (4, RUNS[2], 1),
+    )
+    stored, rules = BatchTable(spark, str(tmp_path), rows.schema), TableSpec(
+        "t", (model.bigint("id", required=True),)
+    )
     for _ in range(2):
         assert_rows(
             staging.append_checked_batches(rows, rules, stored),
@@ -103,7 +121,12 @@ def test_a_load_that_dies_is_finished_by_running_it_again(spark, sources, odd_fo
 
     loading.load_run(staged, warehouse, RUNS[0])
     first_run = data_files(tmp_path)
-    for target, name, failure in ((loading, "add_locations", die), (PartitionedTable, "append", die_after_half)):
+    with pytest.raises(DataQualityError, match="refresh it instead"):
+        loading.load_warehouse(staged, warehouse)
+    for target, name, failure in (
+        (loading, "add_locations", die),
+        (PartitionedTable, "append", die_after_half),
+    ):
         with monkeypatch.context() as patch, pytest.raises(ConnectionError):
             patch.setattr(target, name, failure)
             loading.refresh_warehouse(staged, warehouse)
@@ -112,7 +135,9 @@ def test_a_load_that_dies_is_finished_by_running_it_again(spark, sources, odd_fo
         loading.load_run(staged, warehouse, RUNS[2])
 
     loading.refresh_warehouse(staged, warehouse)
-    assert_matches_sql(validation.run_totals(warehouse), warehouse_sql.ADDITIONS_PER_RUN, duckdb_over(odd_folder))
+    assert_matches_sql(
+        validation.run_totals(warehouse), warehouse_sql.ADDITIONS_PER_RUN, duckdb_over(odd_folder)
+    )
     finished = data_files(tmp_path)
     loading.refresh_warehouse(staged, warehouse)
     assert first_run < finished == data_files(tmp_path)
@@ -135,7 +160,9 @@ def test_validation_finds_missing_lines_doubled_lines_and_dangling_keys(spark, s
 
 
 def test_applying_the_feed_again_writes_nothing(sources, tmp_path):
-    fact = updates.store_fact(updates.open_lines(sources["src_order_items"], sources["src_orders"]), str(tmp_path))
+    fact = updates.store_fact(
+        updates.open_lines(sources["src_order_items"], sources["src_orders"]), str(tmp_path)
+    )
     assert updates.write_completions(fact, sources["completion_feed"])
     completed = data_files(tmp_path)
     updates.update_completions(fact, sources["completion_feed"])

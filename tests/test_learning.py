@@ -32,7 +32,8 @@ KNOWN_COLUMNS = {
     learning.forecast_department_demand: f"""
         WITH {STAGED}, sold AS (
             SELECT department_id, order_time::DATE AS calendar_date, order_item_quantity AS units
-            FROM lines JOIN timed_orders USING (order_id) JOIN latest_products ON product_card_id = product_id_rfid
+            FROM lines JOIN timed_orders USING (order_id)
+            JOIN latest_products ON product_card_id = product_id_rfid
         )
         SELECT department_id, calendar_date, coalesce(sum(units), 0)::BIGINT AS actual_units
         FROM (SELECT DISTINCT department_id, DATE '2017-11-01' + unnest(range(92))::INT AS calendar_date
@@ -86,7 +87,9 @@ def test_frauds_rank_above_other_orders(run):
 
 def test_process_hours_beat_the_training_median(run, large_sample_folder):
     scored = run(learning.predict_process_hours).dropna()
-    median = duckdb_over(large_sample_folder).sql(f"{HOURS} WHERE order_time < '2017-07-01'").df().actual_hours.median()
+    median = duckdb_over(large_sample_folder).sql(
+        f"{HOURS} WHERE order_time < '2017-07-01'"
+    ).df().actual_hours.median()
     error = (scored.actual_hours - scored.predicted_hours).abs().mean()
     assert error <= 0.85 * (scored.actual_hours - median).abs().mean()
 
@@ -95,7 +98,8 @@ def test_the_forecast_beats_each_departments_mean(run, large_sample_folder):
     forecast = run(learning.forecast_department_demand)
     means = duckdb_over(large_sample_folder).sql(f"""
         WITH {STAGED} SELECT department_id, sum(order_item_quantity) / (DATE '2017-11-01' - DATE '2015-01-01')
-        FROM lines JOIN timed_orders USING (order_id) JOIN latest_products ON product_card_id = product_id_rfid
+        FROM lines JOIN timed_orders USING (order_id)
+        JOIN latest_products ON product_card_id = product_id_rfid
         WHERE order_time >= '2015-01-01' AND order_time < '2017-11-01' GROUP BY ALL
     """)
     baseline = np.linalg.norm(forecast.actual_units - forecast.department_id.map(dict(means.fetchall())))

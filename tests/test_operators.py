@@ -85,7 +85,8 @@ def test_positional_renaming_needs_the_right_number_of_names(table):
 
 
 def test_project(table):
-    assert columns.project(table("a int, b int, c int"), ["c", "b", "a"], ["b"], {"a": "z"}).columns == ["c", "z"]
+    projected = columns.project(table("a int, b int, c int"), ["c", "b", "a"], drop=["b"], rename={"a": "z"})
+    assert projected.columns == ["c", "z"]
 
 
 def test_conform_maps_by_name_and_leaves_unfed_columns_empty(table):
@@ -100,17 +101,24 @@ def test_errors_are_redirected_or_fail_the_load(table):
     assert_rows(good, [(1, "😀😀😀"), (None, None)])
     assert_rows(
         rejects,
-        [("conversion", "id", '{"id":"2.7","name":"long"}'), ("truncation", "name", '{"id":"3","name":"Ulm "}')],
+        [
+            ("conversion", "id", '{"id":"2.7","name":"long"}'),
+            ("truncation", "name", '{"id":"3","name":"Ulm "}'),
+        ],
     )
     with pytest.raises(DataQualityError, match="does not fit the table towns"):
         columns.route_errors(raw, TOWNS)
 
 
 def test_constraint_checks_list_the_offenders(table):
-    towns = table("line int, id long, name string", (1, 1, "Ulm"), (2, 1, None), (3, None, ""), (4, 2, "Bonn"))
+    towns = table(
+        "line int, id long, name string", (1, 1, "Ulm"), (2, 1, None), (3, None, ""), (4, 2, "Bonn")
+    )
     assert_rows(constraints.check_primary_key(towns, ["id"]), [(1, "duplicate", 2), (None, "null_key", 1)])
     assert_rows(constraints.check_not_null(towns, ["id", "name"], ["line"]), [(2, "name", 1), (3, "id", 1)])
-    assert_rows(constraints.check_foreign_key(towns, table("k long", (2,), (2,), (None,)), "id", "k"), [(1, 2)])
+    assert_rows(
+        constraints.check_foreign_key(towns, table("k long", (2,), (2,), (None,)), "id", "k"), [(1, 2)]
+    )
     sized = towns.withColumn("size", F.lit(1.0))
     assert_rows(sized.where(constraints.breaks_row_rules(TOWNS)).select("line"), [(3,), (4,)])
 
@@ -123,7 +131,9 @@ def test_counts(table):
 
 
 def test_percentiles_are_values_that_occur(table):
-    histogram = table("g int, v long, n long", (1, 10, 10), (1, 20, 9), (1, 99, 1), (1, None, 5), (2, None, 1))
+    histogram = table(
+        "g int, v long, n long", (1, 10, 10), (1, 20, 9), (1, 99, 1), (1, None, 5), (2, None, 1)
+    )
     found = summaries.exact_percentiles(histogram, ["g"], "v", {"p50": 50, "p51": 51, "p95": 95, "p96": 96})
     assert_rows(found, [(1, 25, 20, 18.95, 10, 20, 20, 99), (2, 1, 0, None, None, None, None, None)])
 
@@ -150,7 +160,9 @@ def test_selection_keeps_its_rate_and_follows_the_seed(spark):
     consumers = spark.range(10_000).withColumn("segment", F.lit("Consumer"))
 
     def drawn(people, seed):
-        return {row.id for row in select_by_stratum(people, "id", "segment", seed=seed).collect() if row.selected}
+        return {
+            row.id for row in select_by_stratum(people, "id", "segment", seed=seed).collect() if row.selected
+        }
 
     selected = drawn(consumers, 42)
     assert abs(len(selected) - 4000) < 150
@@ -160,8 +172,13 @@ def test_selection_keeps_its_rate_and_follows_the_seed(spark):
 def test_calendar(spark):
     calendar = dimensions.date_dimension(spark)
     assert calendar.count() == 5844
-    assert calendar.dtypes == [(field.name, field.dataType.simpleString()) for field in dimensions.CALENDAR_SCHEMA]
-    assert_rows(calendar.where("date_key = 20160103"), [(20160103, date(2016, 1, 3), 2016, 1, 1, "January", 3, 53, 7, True)])
+    assert calendar.dtypes == [
+        (field.name, field.dataType.simpleString()) for field in dimensions.CALENDAR_SCHEMA
+    ]
+    assert_rows(
+        calendar.where("date_key = 20160103"),
+        [(20160103, date(2016, 1, 3), 2016, 1, 1, "January", 3, 53, 7, True)],
+    )
 
 
 def test_insert_only_dimension_adds_each_combination_once(table):
@@ -181,9 +198,13 @@ def test_completions_do_not_depend_on_the_order_of_batches(table):
         return datetime(2017, 1, 1, hour, minute)
 
     schema = "id long, accm_txn_complete_time timestamp_ntz, received_at timestamp_ntz"
-    fact = facts.open_accumulating(table("id long, t timestamp_ntz", *[(n, at(10, 59)) for n in range(1, 5)]), F.col("t"))
+    fact = facts.open_accumulating(
+        table("id long, t timestamp_ntz", *[(n, at(10, 59)) for n in range(1, 5)]), F.col("t")
+    )
     earlier = table(schema, (1, at(11, 1), at(20)), (4, at(19), at(20)), (99, at(12), at(20)))
-    later = table(schema, (1, None, at(21)), (2, at(12), at(21)), (2, at(15, 59), at(21)), (4, at(8, 59), at(21)))
+    later = table(
+        schema, (1, None, at(21)), (2, at(12), at(21)), (2, at(15, 59), at(21)), (4, at(8, 59), at(21))
+    )
     for batches in ([earlier, later, later], [later, earlier]):
         updated = fact
         for batch in batches:
@@ -191,16 +212,27 @@ def test_completions_do_not_depend_on_the_order_of_batches(table):
         assert_rows(updated.select("id", facts.HOURS), [(1, 1), (2, 5), (3, None), (4, -2)])
 
     stale = updated.withColumn(facts.HOURS, F.expr(f"if(id = 1, 0, {facts.HOURS})"))
-    assert_rows(facts.check_completions(stale, "id"), [(1, "mismatch", 0, 1), (3, "open", None, None), (4, "negative", -2, -2)])
+    assert_rows(
+        facts.check_completions(stale, "id"),
+        [(1, "mismatch", 0, 1), (3, "open", None, None), (4, "negative", -2, -2)],
+    )
 
 
 def test_placeholder_values_link_nobody(table):
-    holders = table("id long, v string", (1, "a"), (2, "a"), (3, "b"), (4, "b"), (5, "b"), (6, None), (7, None))
+    holders = table(
+        "id long, v string", (1, "a"), (2, "a"), (3, "b"), (4, "b"), (5, "b"), (6, None), (7, None)
+    )
     assert_rows(links_by_value(holders, "id", "v", max_holders=2), [(2, 1)])
 
 
 def test_components_follow_long_chains_and_large_stars(table):
     chain = Random(5).sample(range(300), 300)
-    links = [*zip(chain, chain[1:]), *((1500, n) for n in range(1000, 1500)), (2001, 2000), (2000, 2001), (9000, 9000)]
+    links = [
+        *zip(chain, chain[1:]),
+        *((1500, n) for n in range(1000, 1500)),
+        (2001, 2000),
+        (2000, 2001),
+        (9000, 9000),
+    ]
     expected = [*((n, 0) for n in range(1, 300)), *((n, 1000) for n in range(1001, 1501)), (2001, 2000)]
     assert_rows(connected_components(table("node long, other long", *links)), expected)

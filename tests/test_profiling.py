@@ -24,7 +24,13 @@ from tests.compare import assert_rows, duckdb_over
 def twenty(table):
     """Twenty rows in which ``code`` is a key, and ``status`` gives ``flag``, in all but the last."""
     rows = [
-        (n, min(n, 19), "Late" if n <= 10 else "OK", int(n <= 10 or n == 20), f" {n}\x01 " if n <= 2 else None)
+        (
+            n,
+            min(n, 19),
+            "Late" if n <= 10 else "OK",
+            int(n <= 10 or n == 20),
+            f" {n}\x01 " if n <= 2 else None,
+        )
         for n in range(1, 21)
     ]
     return {"t": table("id long, code long, status string, flag int, `zip.code` string", *rows)}
@@ -32,7 +38,11 @@ def twenty(table):
 
 def non_null_columns(folder, name):
     stored = pq.read_table(f"{folder}/{name}.parquet").to_pydict()
-    return {column: [v for v in values if v is not None] for column, values in stored.items() if column != "line_no"}
+    return {
+        column: [v for v in values if v is not None]
+        for column, values in stored.items()
+        if column != "line_no"
+    }
 
 
 def close_enough(estimate, exact):
@@ -73,7 +83,15 @@ def test_each_table_gets_one_well_formed_xml_report(table, twenty, tmp_path):
     )
     (saved,) = (tmp_path / "table_name=t").glob("*.xml")
     sections = {section.tag for column in ElementTree.parse(saved).getroot() for section in column}
-    assert sections >= {"nulls", "statistics", "lengths", "values", "patterns", "key_violations", "dependency_violations"}
+    assert sections >= {
+        "nulls",
+        "statistics",
+        "lengths",
+        "values",
+        "patterns",
+        "key_violations",
+        "dependency_violations",
+    }
 
 
 def test_tables_without_text_or_with_one_column_can_be_profiled(spark, tmp_path):
@@ -82,9 +100,15 @@ def test_tables_without_text_or_with_one_column_can_be_profiled(spark, tmp_path)
 
 
 def test_structure_that_only_combinations_show(spark):
-    grid = {"t": spark.range(64).selectExpr("id % 4 AS a", "id div 4 % 4 AS b", "id div 16 AS c", "(a + b) % 4 AS s")}
+    grid = {
+        "t": spark.range(64).selectExpr(
+            "id % 4 AS a", "id div 4 % 4 AS b", "id div 16 AS c", "(a + b) % 4 AS s"
+        )
+    }
     assert functional_dependencies(grid).isEmpty()
-    assert_rows(discovery.composite_keys(grid), [("t", names, 3, 1.0) for names in ("a,b,c", "a,c,s", "b,c,s")])
+    assert_rows(
+        discovery.composite_keys(grid), [("t", names, 3, 1.0) for names in ("a,b,c", "a,c,s", "b,c,s")]
+    )
     expected = [("t", xs, y, 2, 1.0) for xs, y in (("a,b", "s"), ("a,s", "b"), ("b,s", "a"))]
     assert_rows(discovery.minimal_dependencies(grid), expected)
 
@@ -111,8 +135,12 @@ def test_learned_rules_cover_every_text_column(spark, folder):
 
 
 def test_rules_accept_new_values_of_a_known_shape_only(table):
-    earlier = table("zip string, mode string", *[(f"{n:05d}", ["Air", "Sea (slow)"][n % 2]) for n in range(40)])
-    later = table("zip string, mode string", ("99999", "SEA (SLOW)"), ("725.0", "Rail"), ("725.0", None), ("1", "air"))
+    earlier = table(
+        "zip string, mode string", *[(f"{n:05d}", ["Air", "Sea (slow)"][n % 2]) for n in range(40)]
+    )
+    later = table(
+        "zip string, mode string", ("99999", "SEA (SLOW)"), ("725.0", "Rail"), ("725.0", None), ("1", "air")
+    )
     checked = rules.check_rules({"t": later}, rules.learn_rules({"t": earlier}))
     assert_rows(checked, [("t", "zip", 4, 3, "725.0"), ("t", "mode", 3, 1, "Rail")])
 
@@ -151,7 +179,9 @@ def test_a_frequent_value_cannot_hide_between_batches(spark):
 
 
 def test_quantile_estimates_have_the_right_rank(spark, folder):
-    stored, estimates = non_null_columns(folder, "src_order_items"), profiling.approx_measure_quantiles(spark, folder).collect()
+    stored, estimates = non_null_columns(
+        folder, "src_order_items"
+    ), profiling.approx_measure_quantiles(spark, folder).collect()
     assert len(estimates) == 35
     for column, percent, count, estimate in estimates:
         values = stored[column]
@@ -162,10 +192,13 @@ def test_quantile_estimates_have_the_right_rank(spark, folder):
 
 def test_active_customers_are_close(spark, folder):
     exact = duckdb_over(folder).sql(f"""
-        WITH {STAGED}, o AS (SELECT date_trunc('month', order_time)::DATE AS m, order_customer_id AS c FROM timed_orders)
+        WITH {STAGED},
+        o AS (SELECT date_trunc('month', order_time)::DATE AS m, order_customer_id AS c FROM timed_orders)
         SELECT m, count(*), count(DISTINCT c),
                (SELECT count(DISTINCT c) FROM o y WHERE y.m <= o.m AND y.m > o.m - INTERVAL 1 YEAR)
         FROM o WHERE m IS NOT NULL GROUP BY m ORDER BY m
     """)
-    for row, wanted in zip(sorted(profiling.approx_active_customers(spark, folder).collect()), exact.fetchall(), strict=True):
+    for row, wanted in zip(
+        sorted(profiling.approx_active_customers(spark, folder).collect()), exact.fetchall(), strict=True
+    ):
         assert row[:2] == wanted[:2] and all(map(close_enough, row[2:], wanted[2:]))

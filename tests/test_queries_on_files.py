@@ -105,7 +105,9 @@ def test_staging_control_totals(spark, folder):
 
     tables = {name: source(name) for name in ("customers", "products", "orders", "shipments")}
     tables["categories"] = source("categories", model.CATEGORIES.columns)
-    tables["departments"] = list({tuple(r.values()): r for r in source("categories", model.DEPARTMENTS.columns)}.values())
+    tables["departments"] = list(
+        {tuple(r.values()): r for r in source("categories", model.DEPARTMENTS.columns)}.values()
+    )
     tables |= {name: well_formed(folder, name) for name in FILE_ENTITIES}
     expected = []
     for name, rows in tables.items():
@@ -123,7 +125,9 @@ def test_load_log_accounts_for_every_streamed_file(spark, folder):
             kinds = [r.error_kind for r in records(folder, entity) if r.file_id == file["file_id"]]
             sound, malformed = kinds.count(None), len(kinds) - kinds.count(None)
             entry = ("with_rejects" if malformed else "clean", sound, malformed)
-            expected.append((file["file_id"], entity, *(("unreadable", 0, 0) if "unreadable_file" in kinds else entry)))
+            expected.append(
+                (file["file_id"], entity, *(("unreadable", 0, 0) if "unreadable_file" in kinds else entry))
+            )
     assert_rows(streaming.stream_landing_files(spark, folder), expected)
 
 
@@ -135,8 +139,8 @@ def test_chained_load_resolves_lines_against_the_first_records(spark, folder):
 
     database = duckdb_over(folder)
     database.register("src_orders", pa.Table.from_pylist(list(firsts["orders"].values())))
-    dates = f"WITH {STAGED} SELECT order_id, {calendar_key('order_time')} FROM timed_orders WHERE order_id NOTNULL"
-    date_keys = dict(database.sql(dates).fetchall())
+    dates = f"WITH {STAGED} SELECT order_id, {calendar_key('order_time')} FROM timed_orders"
+    date_keys = dict(database.sql(dates).filter("order_id IS NOT NULL").fetchall())
 
     expected = []
     for line_id in firsts["order_items"].keys() - {None}:
@@ -144,7 +148,9 @@ def test_chained_load_resolves_lines_against_the_first_records(spark, folder):
         customer = find("customers", find("orders", line["order_id"]).get("order_customer_id"))
         category = find("categories", find("products", line["product_id_rfid"]).get("category_id"))
         country = find("order_addresses", line["order_id"]).get("order_country")
-        english = database.execute("SELECT max(english_name) FROM place_lookup WHERE spanish_name = ?", [country])
+        english = database.execute(
+            "SELECT max(english_name) FROM place_lookup WHERE spanish_name = ?", [country]
+        )
         expected.append(
             (
                 line_id,

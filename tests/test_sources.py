@@ -30,7 +30,9 @@ def decode(table):
     """Decode files of towns into ``file_id, record_no, id, name`` rows and their rejects."""
 
     def run(file_format, *contents):
-        files = table("file_id long, entity string, content binary", *[(n, "towns", c) for n, c in enumerate(contents)])
+        files = table(
+            "file_id long, entity string, content binary", *[(n, "towns", c) for n, c in enumerate(contents)]
+        )
         decoded = landing.decode_files(files, FileLayout(TOWNS, file_format))
         return landing.well_formed(decoded), landing.rejected(decoded).drop("entity")
 
@@ -39,16 +41,29 @@ def decode(table):
 
 def test_csv_quoting(decode):
     long_text = 'a,""' * 20_000
-    lines = ['\ufeff"i,d",name', '"1","a,""b"""', "", '2,""', '3,5" disk', '4,"open,end', f'5,"{long_text}"', "6,a,b"]
+    lines = [
+        '\ufeff"i,d",name',
+        '"1","a,""b"""',
+        "",
+        '2,""',
+        '3,5" disk',
+        '4,"open,end',
+        f'5,"{long_text}"',
+        "6,a,b",
+    ]
     good, rejects = decode(TextFormat(), "\r\n".join(lines).encode())
     names = {2: 'a,"b"', 4: None, 5: '5" disk', 6: "open,end", 7: 'a,"' * 20_000}
     assert_rows(good, [(0, line, n, name) for n, (line, name) in enumerate(names.items(), 1)])
     assert_rows(rejects, [(0, 8, "field_count", None, "6,a,b")])
 
 
-@pytest.mark.parametrize(("encoding", "name"), [("UTF-8", "México 李"), ("ISO-8859-1", "México\x85"), ("windows-1252", "L’Ain €")])
+@pytest.mark.parametrize(
+    ("encoding", "name"), [("UTF-8", "México 李"), ("ISO-8859-1", "México\x85"), ("windows-1252", "L’Ain €")]
+)
 def test_encodings(spark, decode, tmp_path, encoding, name):
-    content, text_format = f'id|name\r\n1|"{name}\r\n|\r\n'.encode(encoding), TextFormat("|", encoding, quoted=False)
+    content, text_format = f'id|name\r\n1|"{name}\r\n|\r\n'.encode(encoding), TextFormat(
+        "|", encoding, quoted=False
+    )
     assert_rows(decode(text_format, content)[0], [(0, 2, 1, f'"{name}'), (0, 3, None, None)])
     (tmp_path / "towns.txt").write_bytes(content)
     rows = landing.well_formed(delimited.read_delimited(spark, str(tmp_path), FileLayout(TOWNS, text_format)))
@@ -56,22 +71,37 @@ def test_encodings(spark, decode, tmp_path, encoding, name):
 
 
 def test_unreadable_text_files_have_no_records(decode):
-    good, rejects = decode(TextFormat(), b"", b"id\n1,a\n", b"\nid,name\n1,a\n", b"id,name\n1,a\n2,\xff\n", b"id,name")
+    good, rejects = decode(
+        TextFormat(), b"", b"id\n1,a\n", b"\nid,name\n1,a\n", b"id,name\n1,a\n2,\xff\n", b"id,name"
+    )
     assert good.isEmpty()
     assert_rows(rejects, [(file_id, 0, "unreadable_file", None, None) for file_id in range(4)])
 
 
 @pytest.mark.parametrize("inline", [False, True])
 def test_workbook_cells(decode, inline):
-    rows = [["name", "other", "id"], ["Ulm", "x", 1.0], [], [None, None, 2], ["", "", ""], ["Bonn", None, "3"], [7, None, 2.5]]
-    good, rejects = decode(WorkbookFormat("Towns"), workbook({"Notes": [["id", "name"], [9]], "Towns": rows}, inline))
+    rows = [
+        ["name", "other", "id"],
+        ["Ulm", "x", 1.0],
+        [],
+        [None, None, 2],
+        ["", "", ""],
+        ["Bonn", None, "3"],
+        [7, None, 2.5],
+    ]
+    good, rejects = decode(
+        WorkbookFormat("Towns"), workbook({"Notes": [["id", "name"], [9]], "Towns": rows}, inline)
+    )
     assert_rows(good, [(0, 2, 1, "Ulm"), (0, 4, 2, None)])
     assert_rows(rejects, [(0, 6, "conversion", "id", "3\tBonn"), (0, 7, "conversion", "id", "2.5\t7")])
 
 
 def test_workbook_with_formatted_text_formulas_and_unnamed_cells(decode):
-    header = "".join(f'<c t="inlineStr"><is>{runs}</is></c>' for runs in ("<t>id</t>", "<r><t>na</t></r><r><t>me</t></r>"))
-    sheet = f'<row>{header}</row><row><c><f>1+1</f><v>2</v></c><c s="1"/></row><row><c t="b"><v>1</v></c></row>'
+    header = "".join(
+        f'<c t="inlineStr"><is>{runs}</is></c>' for runs in ("<t>id</t>", "<r><t>na</t></r><r><t>me</t></r>")
+    )
+    formula, boolean = '<c><f>1+1</f><v>2</v></c><c s="1"/>', '<c t="b"><v>1</v></c>'
+    sheet = "".join(f"<row>{cells}</row>" for cells in (header, formula, boolean))
     good, rejects = decode(WorkbookFormat("Towns"), workbook({"Towns": sheet}))
     assert_rows(good, [(0, 2, 2, None)])
     assert_rows(rejects.select("record_no", "error_kind"), [(3, "conversion")])
@@ -80,8 +110,15 @@ def test_workbook_with_formatted_text_formulas_and_unnamed_cells(decode):
 def test_unreadable_workbooks_have_no_records(decode):
     whole = workbook({"Towns": [["id", "name"], [1, "Ulm"]]})
     header = "".join(f'<c t="str"><v>{name}</v></c>' for name in TOWNS.columns)
-    broken_late = workbook({"Towns": f"<row>{header}</row>" + "<row><c><v>1</v></c></row>" * 25_000 + "<row>"})
-    damaged = [whole[:-30], workbook({"Other": [["id", "name"]]}), workbook({"Towns": [["id"], [1]]}), broken_late]
+    broken_late = workbook(
+        {"Towns": f"<row>{header}</row>" + "<row><c><v>1</v></c></row>" * 25_000 + "<row>"}
+    )
+    damaged = [
+        whole[:-30],
+        workbook({"Other": [["id", "name"]]}),
+        workbook({"Towns": [["id"], [1]]}),
+        broken_late,
+    ]
     good, rejects = decode(WorkbookFormat("Towns"), *damaged)
     assert good.isEmpty()
     assert_rows(rejects, [(file_id, 0, "unreadable_file", None, None) for file_id in range(4)])
@@ -98,7 +135,9 @@ def test_landing_folder_names_entities_by_file_or_folder(spark, tmp_path):
 
 def test_file_order_survives_many_files_and_splits(spark, tmp_path):
     for name, numbers in (("a.csv", range(100)), ("b.csv", range(100, 3000)), ("c.csv", range(3000, 3500))):
-        (tmp_path / name).write_bytes(("Id,Town Name\n" + "".join(f"{n},Perú\n" for n in numbers)).encode("latin-1"))
+        (tmp_path / name).write_bytes(
+            ("Id,Town Name\n" + "".join(f"{n},Perú\n" for n in numbers)).encode("latin-1")
+        )
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         extract = delimited.read_extract(spark, str(tmp_path), ["id", "name"])
         assert extract.orderBy("_seq").drop("_seq").collect() == [(n, "Perú") for n in range(3500)]
@@ -111,7 +150,9 @@ def test_every_awkward_text_survives_an_export(table, tmp_path, text_format):
     texts = ["".join(chars) for size in (1, 2, 3) for chars in product('a,|"\\\n\r #\t😀', repeat=size)]
     moment, amount = datetime(2015, 3, 8, 2, 30, 0, 120000), Decimal("-0.0001")
     rows = [(text, n, moment, amount, 1e-300, text) for n, text in enumerate(texts)] + [(None,) * 6]
-    source = table("first string, id long, at timestamp_ntz, amount decimal(12,4), x double, last string", *rows)
+    source = table(
+        "first string, id long, at timestamp_ntz, amount decimal(12,4), x double, last string", *rows
+    )
     written = exports.export_sorted(source, ["id"], str(tmp_path), text_format)
     assert written.orderBy("_seq").drop("_seq").collect() == rows
 
@@ -128,7 +169,10 @@ def test_an_export_replaces_the_older_one_and_is_sorted_across_files(spark, tmp_
 def test_disorder_is_counted_within_and_across_files(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,name\n1,a\n3,a\n2,a\n,a\n")
     (tmp_path / "b.csv").write_text("id,name\n9,a\n9,a\n")
-    assert_rows(delimited.count_out_of_order(delimited.read_written(spark, str(tmp_path), TOWNS.schema), ["id"]), [(2,)])
+    assert_rows(
+        delimited.count_out_of_order(delimited.read_written(spark, str(tmp_path), TOWNS.schema), ["id"]),
+        [(2,)],
+    )
 
 
 def test_a_batch_is_visible_only_once_published_and_only_once(spark, table, tmp_path):
@@ -193,7 +237,23 @@ def test_database_staging_copies_every_value_and_doubles_nothing(spark, odd_fold
         source.replace_table(tables[f"src_{entity}"], entity)
         stage_database_tables(spark, source, staging, [entity])
         stage_database_tables(spark, source, staging, [entity])
-        assert_rows(read_staged_table(spark, staging, entity), [(*row, None) for row in tables[f"src_{entity}"].collect()])
+        assert_rows(
+            read_staged_table(spark, staging, entity),
+            [(*row, None) for row in tables[f"src_{entity}"].collect()],
+        )
+
+
+def test_rows_doubled_by_a_repeated_task_are_copied_again(spark, odd_folder, new_database, monkeypatch):
+    source, staging, orders = new_database(), new_database(), SourceTables(spark, odd_folder)["src_orders"]
+    source.replace_table(orders, "orders")
+
+    def insert_twice(database, rows, name):
+        monkeypatch.undo()
+        database.replace_table(rows.union(rows), name)
+
+    monkeypatch.setattr(Database, "replace_table", insert_twice)
+    stage_database_tables(spark, source, staging, ["orders"])
+    assert staging.count_rows(spark, "stg_orders") == orders.count()
 
 
 def test_database_ranges_cover_null_ids_and_empty_tables(spark, table, new_database):

@@ -26,7 +26,9 @@ def sources(spark, odd_folder):
 @pytest.fixture
 def stream(sources, tmp_path):
     """Replay a source table in two batches."""
-    return lambda name, *order_by: inbox.replay(sources[name], order_by, f"{tmp_path}/{name}", batches=2).stream()
+    return lambda name, *order_by: inbox.replay(
+        sources[name], order_by, f"{tmp_path}/{name}", batches=2
+    ).stream()
 
 
 @pytest.fixture
@@ -56,14 +58,20 @@ def assert_stored(odd_folder):
     return lambda stored, sql: assert_matches_sql(stored.select(database.sql(sql).columns), sql, database)
 
 
-def test_completions_may_even_arrive_newest_first(sources, stream, crash_and_restart, assert_stored, tmp_path):
-    fact = updates.store_fact(updates.open_lines(sources["src_order_items"], sources["src_orders"]), f"{tmp_path}/fact")
+def test_completions_may_even_arrive_newest_first(
+    sources, stream, crash_and_restart, assert_stored, tmp_path
+):
+    fact = updates.store_fact(
+        updates.open_lines(sources["src_order_items"], sources["src_orders"]), f"{tmp_path}/fact"
+    )
     feed = stream("completion_feed", F.desc("received_at"))
     crash_and_restart(lambda: facts.stream_completions(feed, fact, str(tmp_path)))
     assert_stored(fact.read(), warehouse_sql.COMPLETED_FACT)
 
 
-def test_lines_are_loaded_or_quarantined_once(spark, sources, stream, crash_and_restart, assert_stored, tmp_path):
+def test_lines_are_loaded_or_quarantined_once(
+    spark, sources, stream, crash_and_restart, assert_stored, tmp_path
+):
     loader, items = facts.LineLoader(spark, str(tmp_path)), stream("src_order_items", "run_at", "row_no")
     prices = build_history(sources["src_products"], PRICE_HISTORY)
     crash_and_restart(lambda: loader.start(items, sources["src_orders"], sources["src_shipments"], prices))
@@ -79,16 +87,22 @@ def test_history_gets_no_version_twice(spark, stream, crash_and_restart, assert_
 
 
 def test_no_file_is_staged_twice(spark, stream, crash_and_restart, odd_folder, tmp_path):
-    stager, files = landing.LandingStager(spark, str(tmp_path), ["orders"]), stream("landing_files", "file_id")
+    stager, files = landing.LandingStager(
+        spark, str(tmp_path), ["orders"]
+    ), stream("landing_files", "file_id")
     crash_and_restart(lambda: stager.start(files))
     stored = stager.tables["orders"].read().unionByName(stager.quarantine.read(), allowMissingColumns=True)
-    expected = [(record.file_id, record.record_no, record.error_kind) for record in records(odd_folder, "orders")]
+    expected = [
+        (record.file_id, record.record_no, record.error_kind) for record in records(odd_folder, "orders")
+    ]
     assert_rows(stored.select("file_id", "record_no", "error_kind"), expected)
 
 
 def test_daily_counts_keep_their_state(spark, stream, crash_and_restart, assert_stored, tmp_path):
-    monitor, feed = monitors.DailyCompletions(spark, str(tmp_path)), stream("completion_feed", F.desc("received_at"))
-    crash_and_restart(lambda: monitor.start(feed))
+    monitor, feed = monitors.DailyCompletions(spark, str(tmp_path)), stream(
+        "completion_feed", F.desc("received_at")
+    )
+    crash_and_restart(lambda: monitor.start(feed, state_partitions=3))
     assert_stored(monitor.counts(), streaming_sql.DAILY_REPORT_COUNTS)
 
 

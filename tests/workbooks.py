@@ -36,7 +36,9 @@ def workbook(sheets: Mapping[str, Sequence[Sequence] | str], inline: bool = Fals
         for number, (name, rows) in enumerate(sheets.items()):
             data = rows if isinstance(rows, str) else "".join(row(*pair) for pair in enumerate(rows, 1))
             part = f"worksheets/{number}.xml"
-            archive.writestr(f"xl/{part}", f'<worksheet xmlns="{_MAIN}"><sheetData>{data}</sheetData></worksheet>')
+            archive.writestr(
+                f"xl/{part}", f'<worksheet xmlns="{_MAIN}"><sheetData>{data}</sheetData></worksheet>'
+            )
             entries += f'<sheet name="{name}" r:id="w{number}"/>'
             links += f'<Relationship Id="w{number}" Type="{_LINKS}/worksheet" Target="{part}"/>'
         archive.writestr("xl/s.xml", f'<sst xmlns="{_MAIN}">{"".join(shared)}</sst>')
