@@ -11,6 +11,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright import model
+from starwright.functions.times import time_literal
+from starwright.operators.columns import conform
+from starwright.operators.constraints import refusals_as_errors
 from starwright.operators.rows import empty_table
 from starwright.plans import exports, loading, preparation, reports, source_database, staging, updates
 from starwright.plans.inputs import Staging
@@ -46,9 +49,10 @@ OPTIONS: dict[str, dict] = {
     "files": {"help": "a folder of delivered files, or a landing table ending in .parquet"},
     "sources": {"help": "a folder of source tables, each stored as <name>.parquet"},
     "tables": {"nargs": "+", "help": "Parquet tables, each named after the end of its path"},
-    "jdbc-url": {"help": "a database that holds the six table entities under their names"},
+    "jdbc-url": {"help": "the database to read from, with tables named after their entities"},
+    "target-url": {"help": "the database to write to"},
     "places": {"help": "a Parquet table of spanish_name and english_name"},
-    "feed": {"help": "a Parquet table of completion reports"},
+    "feed": {"help": "a table of completion reports; without received_at they count from --run-at or now"},
     "inbox": {"help": "the folder that new Parquet files arrive in"},
     "output": {"help": "the folder in which each result gets a subfolder"},
     "staging": {"help": "the folder of the staging tables"},
@@ -93,6 +97,13 @@ def stage(spark: SparkSession, args: Namespace) -> DataFrame:
     return staged.control_totals()
 
 
+def copy_tables(spark: SparkSession, args: Namespace) -> None:
+    """Copy the six table entities from the source database into a staging database."""
+    staging.stage_database_tables(
+        spark, Database(args.jdbc_url), Database(args.target_url), DATABASE_ENTITIES
+    )
+
+
 def profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the seven profiles and save one report per table."""
     return summarise(write_profile(profile_tables(_tables(spark, args)), args.output, args.format))
@@ -141,7 +152,14 @@ def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def complete(spark: SparkSession, args: Namespace) -> None:
     """Write completion times and process hours onto the fact."""
-    updates.update_completions(updates.stored_fact(spark, args.fact), spark.read.parquet(args.feed))
+    if args.jdbc_url:
+        feed = Database(args.jdbc_url).read_table(spark, args.feed, "order_item_id")
+    else:
+        feed = spark.read.parquet(args.feed)
+    if "received_at" not in feed.columns:
+        feed = feed.withColumn("received_at", time_literal(args.run_at or datetime.now()))
+    fact = updates.stored_fact(spark, args.fact)
+    updates.update_completions(fact, conform(feed, SOURCE_TABLES["completion_feed"]))
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
@@ -178,13 +196,14 @@ COMMANDS = (
     (prepare, ["files", "output"], ["large", "strict"]),
     (bulk_load, ["files", "output"], []),
     (stage, ["files", "staging"], ["sources", "jdbc-url", "prepared", "strict"]),
+    (copy_tables, ["jdbc-url", "target-url"], []),
     (profile, ["tables", "output"], ["format"]),
     (export, ["tables", "output"], []),
     (load, ["staging", "warehouse", "run-at"], ["places"]),
     (stage_and_load, ["files", "staging", "warehouse", "run-at"], ["places", "prepared", "strict"]),
     (initial_load, ["sources", "warehouse"], []),
     (refresh, ["sources", "warehouse"], ["run-at"]),
-    (complete, ["fact", "feed"], []),
+    (complete, ["fact", "feed"], ["jdbc-url", "run-at"]),
     (repair, ["warehouse"], []),
     (follow_files, ["inbox", "staging"], ["every"]),
     (follow_completions, ["inbox", "fact", "progress"], ["every"]),
@@ -211,7 +230,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starwright").setLevel(logging.INFO)
     try:
-        result = args.job(SparkSession.getActiveSession() or build_session(), args)
+        with refusals_as_errors():
+            result = args.job(SparkSession.getActiveSession() or build_session(), args)
     except DataQualityError as refusal:
         logger.error("%s", refusal)
         return 1

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,17 @@ def require_none(offenders: DataFrame, problem: str) -> None:
         raise DataQualityError(f"{problem}: {example.asDict()}")
 
 
+@contextmanager
+def refusals_as_errors() -> Iterator[None]:
+    """Turn a ``raise_error`` inside a running plan into a :class:`DataQualityError`."""
+    try:
+        yield
+    except SparkRuntimeException as failure:
+        if failure.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise DataQualityError(failure.getMessageParameters()["errorMessage"]) from failure
+
+
 def any_null(columns: Sequence[str]) -> Column:
     """Tell whether any of the columns is null."""
     return F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in columns) or "false")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.sql import array_of, literal, quoted
@@ -13,7 +13,7 @@ from starwright.operators.joins import lookup
 from starwright.operators.rows import first_per_key, union_all
 
 
-def first_rows(wide: DataFrame, columns: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def first_rows(wide: DataFrame, columns: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
     """Cut an entity out of ``wide``: its ``columns``, from the first row of each id.
 
     The first of the columns is the id, and null counts as one id.

@@ -2,7 +2,8 @@
 
 A version is valid from ``scd_start_date`` until just before ``scd_end_date``, which is null while
 it is open. ``recorded_at`` is the snapshot that first showed it. That equals its start, except
-that a member's first version reaches back to 1900 so that older facts find it.
+that a member's first version reaches back to 1900 so that older facts find it. ``last_seen_at`` is
+the latest snapshot that showed it.
 """
 
 from __future__ import annotations
@@ -57,6 +58,7 @@ class HistorySpec:
             *self.tracked,
             Field("version_no", IntegerType()),
             Field("recorded_at", TimestampNTZType()),
+            Field("last_seen_at", TimestampNTZType()),
         )
         return TableSpec(self.key, fields).schema
 
@@ -81,13 +83,13 @@ def scd2_merge(
     versions stay as they are, so merging the same snapshot again changes nothing.
 
     Any number of snapshots go through one shuffle, with the result of merging them one by one. A
-    null key, a key twice in one snapshot, or a change dated before the open version fails the job.
+    null key, a key twice in one snapshot, or a change that is no newer than what is stored fails the job.
     """
     stored = open_versions(dimension).selectExpr(
         *map(quoted, [spec.id, *spec.attributes]),
-        "recorded_at AS _at",
+        "last_seen_at AS _at",
         "false AS _incoming",
-        f"struct({quoted(spec.key)} AS key, scd_start_date AS start, version_no) AS _stored",
+        f"struct({quoted(spec.key)} AS key, scd_start_date AS start, version_no, recorded_at) AS _stored",
     )
     incoming = snapshots.selectExpr(
         *map(quoted, [spec.id, *spec.attributes]), f"{quoted(at)} AS _at", "true AS _incoming"
@@ -100,10 +102,11 @@ def scd2_merge(
 
 def _mark_changes(events: DataFrame, spec: HistorySpec, timeline: WindowSpec) -> DataFrame:
     """Add ``_opens`` to the rows that start a version, refusing those that cannot be merged."""
-    tracked, attributes = struct_of(spec.tracked_names), struct_of(spec.attributes)
-    state = F.expr(f"struct(_at, _incoming, {tracked} AS tracked, {attributes} AS attributes)")
     member = quoted(spec.id)
 
+    def changed(names: list[str]) -> str:
+        return f"NOT ({' AND '.join(f'{name} <=> _before.{name}' for name in map(quoted, names))})"
+
     def refuse(problem: str) -> str:
         return f"raise_error(concat_ws(' ', {literal(f'{problem}: {spec.id}')}, string({member})))"
 
@@ -111,16 +114,17 @@ def _mark_changes(events: DataFrame, spec: HistorySpec, timeline: WindowSpec) ->
         WHEN {member} IS NULL OR _at IS NULL THEN {refuse("null key or time in a snapshot")}
         WHEN _before IS NULL THEN true
         WHEN _at = _before._at AND _before._incoming THEN {refuse("repeated key in a snapshot")}
-        WHEN _at < _before._at AND {attributes} <> _before.attributes
-          OR _at <= _recorded AND {tracked} <> _before.tracked THEN {refuse("backdated change")}
-        ELSE {tracked} <> _before.tracked
+        WHEN _at > _newest_before THEN {changed(spec.tracked_names)}
+        WHEN {changed(spec.tracked_names)} OR _at < _newest_before AND {changed(spec.attributes)}
+            THEN {refuse("backdated change")}
+        ELSE false
     END"""
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        events.withColumns({"_before": F.lag(state).over(timeline), "_recorded": F.first("_at").over(so_far)})
-        .withColumn("_opens", F.expr(opens))
-        .drop("_before", "_recorded")
-    )
+    earlier = {
+        "_before": F.lag(F.expr(struct_of(["_at", "_incoming", *spec.attributes]))).over(timeline),
+        "_newest_before": F.max("_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1)),
+    }
+    marks = {"_opens": F.expr(opens), "last_seen_at": F.greatest("_at", "_newest_before")}
+    return events.withColumns(earlier).withColumns(marks).drop(*earlier)
 
 
 def _collapse_to_versions(events: DataFrame, spec: HistorySpec, timeline: WindowSpec) -> DataFrame:
@@ -136,7 +140,7 @@ def _collapse_to_versions(events: DataFrame, spec: HistorySpec, timeline: Window
             "_is_last": F.lead("_opens", default=True).over(timeline),
         }
     ).where("_is_last")
-    recorded_at = F.col("_opening._at")
+    recorded_at = F.coalesce("_opening._stored.recorded_at", "_opening._at")
     start = F.when(F.col("version_no") > 1, recorded_at).otherwise(time_literal(BEGINNING_OF_TIME))
     versions = last_rows.withColumns(
         {"recorded_at": recorded_at, "scd_start_date": F.coalesce("_opening._stored.start", start)}

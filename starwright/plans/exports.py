@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starwright import model
 from starwright.operators.rows import sort_by_key, union_all
 from starwright.operators.summaries import null_cells, text_chars
-from starwright.session import for_each
+from starwright.session import for_each, session_of
 from starwright.sources.delimited import count_out_of_order, read_written, write_delimited
 from starwright.spec import TextFormat
 
@@ -43,4 +43,4 @@ def export_entities(tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
         )
         return totals.withColumn("out_of_order", count_out_of_order(written, keys).scalar())
 
-    return union_all(for_each(next(iter(tables.values())).sparkSession, export, tables))
+    return union_all(for_each(session_of(tables), export, tables))

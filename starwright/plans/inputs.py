@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from starwright import model
 from starwright.functions.times import time_literal
-from starwright.operators.columns import project
+from starwright.operators.entities import first_rows
 from starwright.operators.joins import lookup
-from starwright.operators.rows import empty_table, first_per_key, latest_per_key
+from starwright.operators.rows import empty_table
 from starwright.plans.runs import runs_in
 from starwright.sources.landing import RECORD_ORDER
 from starwright.sources.tables import SOURCE_TABLES, SourceTables
@@ -48,7 +48,11 @@ class Staging:
 
     @classmethod
     def from_staged(cls, staged: Mapping[str, DataFrame], places: DataFrame, run_at: datetime) -> Staging:
-        """Take the nine tables that the staging job stored as the single run ``run_at``."""
+        """Take the nine tables that the staging job stored as the single run ``run_at``.
+
+        Rows without an id are left out. Of several with one id, the first in the files counts, or the
+        one from the latest snapshot, or failing both the one that sorts first.
+        """
 
         def with_ids(name: str) -> DataFrame:
             return staged[name].where(F.col(model.ENTITIES[name].id).isNotNull())
@@ -56,10 +60,12 @@ class Staging:
         def one_per_id(name: str) -> DataFrame:
             rows, entity = with_ids(name), model.ENTITIES[name]
             if "record_no" in rows.columns:
-                rows = first_per_key(rows, [entity.id], RECORD_ORDER)
+                preference = RECORD_ORDER
             elif "run_at" in rows.columns:
-                rows = latest_per_key(rows, [entity.id], "run_at")
-            return project(rows, entity.columns)
+                preference = [F.desc("run_at")]
+            else:
+                preference = entity.columns
+            return first_rows(rows, entity.columns, preference)
 
         this_run = {"run_at": time_literal(run_at)}
         place = F.struct(*RECORD_ORDER)

@@ -12,7 +12,7 @@ from starwright.functions.keys import UNKNOWN_KEY
 from starwright.functions.sql import array_of, literal, struct_of
 from starwright.functions.text import fold
 from starwright.operators.constraints import check_foreign_key, check_primary_key, require_none
-from starwright.operators.facts import COMPLETED, latest_completions
+from starwright.operators.facts import COMPLETED, latest_completions, within_reach
 from starwright.operators.joins import lookup
 from starwright.operators.rows import local_table, union_all
 from starwright.operators.summaries import total
@@ -197,8 +197,8 @@ def miscounted_lines(order_items: DataFrame, fact: DataFrame) -> DataFrame:
     return both.groupBy(LINE_ID).agg(F.sum("n").alias("fact_rows")).where("fact_rows <> 1")
 
 
-def dangling_keys(warehouse: Warehouse) -> DataFrame:
-    """List the fact's keys, other than -1, that their dimension lacks. The fact is read once."""
+def dangling_keys(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """List the keys of fact rows, other than -1, that their dimension lacks. The rows are read once."""
     calendar = warehouse.calendar.read().select("date_key")
     dimensions = {
         "customer_key": warehouse.customers.read().select("customer_key"),
@@ -208,9 +208,7 @@ def dangling_keys(warehouse: Warehouse) -> DataFrame:
         "order_date_key": calendar,
         "shipping_date_key": calendar,
     }
-    used = warehouse.fact.read().selectExpr(
-        f"posexplode({array_of(dimensions)}) AS (dimension, key)", "false AS known"
-    )
+    used = fact.selectExpr(f"posexplode({array_of(dimensions)}) AS (dimension, key)", "false AS known")
     known = [
         keys.toDF("key").selectExpr(f"{number} AS dimension", "key", "true AS known")
         for number, keys in enumerate(dimensions.values())
@@ -225,10 +223,10 @@ def dangling_keys(warehouse: Warehouse) -> DataFrame:
 
 
 def validate_warehouse(warehouse: Warehouse, order_items: DataFrame) -> None:
-    """Raise unless the fact holds every staged line exactly once and all its keys resolve."""
-    miscounted = miscounted_lines(order_items, warehouse.fact.read())
+    """Raise unless the fact holds every staged line exactly once and their keys resolve."""
+    fact = within_reach(warehouse.fact.read(), order_items, LINE_ID)
     run_together(
         warehouse.spark,
-        lambda: require_none(miscounted, "a line is not in the fact exactly once"),
-        lambda: require_none(dangling_keys(warehouse), "a fact key has no dimension row"),
+        lambda: require_none(miscounted_lines(order_items, fact), "a line is not in the fact exactly once"),
+        lambda: require_none(dangling_keys(fact, warehouse), "a fact key has no dimension row"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from starwright import model
 from starwright.model import bigint, integer, timestamp
 from starwright.operators import facts
-from starwright.operators.constraints import require_none
+from starwright.operators.constraints import refusals_as_errors, require_none
 from starwright.operators.dimensions import CALENDAR_SCHEMA, calendar_key
 from starwright.operators.history import HistorySpec, check_history, scd2_merge
 from starwright.operators.joins import flatten_hierarchy
@@ -121,7 +121,8 @@ class HistoryTable:
             require_none(check_history(dimension, self.spec), "the merged dimension is unsound")
 
         merged = scd2_merge(self.current(), snapshots, self.spec)
-        self._merges.publish(batch, merged.selectExpr("*", "scd_end_date IS NULL AS is_open"), audit)
+        with refusals_as_errors():
+            self._merges.publish(batch, merged.selectExpr("*", "scd_end_date IS NULL AS is_open"), audit)
 
     def _closed(self) -> DataFrame:
         return self._merges.read().where("NOT is_open").drop("is_open")

@@ -6,13 +6,14 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from starwright.functions.conversion import as_text_sql
 from starwright.functions.sql import array_of, literal, quoted
 from starwright.operators.rows import union_all
+from starwright.session import session_of
 
 Tables = Mapping[str, DataFrame]
 
@@ -49,7 +50,7 @@ class Cells:
         self, tables: Tables, of_type: type[DataType] = DataType, without: Sequence[str] = ()
     ) -> None:
         self.tables = tables
-        self.spark: SparkSession = next(iter(tables.values())).sparkSession
+        self.spark = session_of(tables)
         fields = [
             (table, field.name, field.dataType)
             for table, df in tables.items()

@@ -13,50 +13,58 @@ from starwright.functions.sql import array_of, literal
 from starwright.functions.times import MIXED_DATE, mixed_date_parts
 from starwright.profiling.cells import Cells, ProfiledColumn, Tables, per_column
 
-_TIMES = (TimestampNTZType, TimestampType, DateType)
-
+NULL_FIGURES = ("row_count", "null_count", "null_ratio")
 
-def null_ratio(tables: Tables) -> DataFrame:
-    """Give each column's ``row_count``, ``null_count`` and ``null_ratio``. Blank is not null."""
-    counts = per_column(
-        Cells(tables), lambda c: f"count(*) AS row_count, count(*) - count({c.sql}) AS null_count"
-    )
-    return counts.selectExpr("*", "try_divide(null_count, row_count) AS null_ratio")
+_TIMES = (TimestampNTZType, TimestampType, DateType)
 
 
-def column_statistics(tables: Tables) -> DataFrame:
-    """Give the range, mean and sample standard deviation of numbers, and the range of times."""
+def column_figures(tables: Tables) -> DataFrame:
+    """Give the null count and the statistics of every column from one scan."""
 
-    def statistics(column: ProfiledColumn) -> str:
+    def figures(column: ProfiledColumn) -> str:
         is_number, is_time = isinstance(column.type, NumericType), isinstance(column.type, _TIMES)
         number = f"double({column.sql if is_number else 'NULL'})"
         time = f"CAST({column.sql if is_time else 'NULL'} AS TIMESTAMP_NTZ)"
-        return (
-            f"min({number}) AS min_value, max({number}) AS max_value, avg({number}) AS mean,"
-            f" stddev_samp({number}) AS stddev, min({time}) AS min_time, max({time}) AS max_time,"
-            f" {is_number or is_time} AS applies"
-        )
+        return f"""{_nulls(column)}, {is_number or is_time} AS has_statistics,
+            min({number}) AS min_value, max({number}) AS max_value,
+            avg({number}) AS mean, stddev_samp({number}) AS stddev,
+            min({time}) AS min_time, max({time}) AS max_time"""
+
+    return per_column(Cells(tables), figures)
 
-    return per_column(Cells(tables), statistics).where("applies").drop("applies")
+
+def _nulls(column: ProfiledColumn) -> str:
+    nulls = f"count(*) - count({column.sql})"
+    return f"count(*) AS row_count, {nulls} AS null_count, try_divide({nulls}, count(*)) AS null_ratio"
+
+
+def null_ratio(tables: Tables) -> DataFrame:
+    """Give each column's ``row_count``, ``null_count`` and ``null_ratio``. Blank is not null."""
+    return per_column(Cells(tables), _nulls)
+
+
+def column_statistics(figures: DataFrame) -> DataFrame:
+    """Keep of :func:`column_figures` the range, mean and sample deviation of numbers, and time ranges."""
+    return figures.where("has_statistics").drop("has_statistics", *NULL_FIGURES)
 
 
 def length_distribution(
     tables: Tables, ignore_leading: bool = False, ignore_trailing: bool = True
 ) -> DataFrame:
     """Give a histogram of each text column's lengths in code points, over its non-null rows."""
+    cells = Cells(tables, StringType)
+    texts = cells.long_form().where("value IS NOT NULL").withColumn("n", F.lit(1))
+    return length_histogram(cells, texts, ignore_leading, ignore_trailing)
 
-    def length(column: ProfiledColumn) -> str:
-        text = f"ltrim({column.sql})" if ignore_leading else column.sql
-        return f"length(rtrim({text}))" if ignore_trailing else f"length({text})"
 
-    cells = Cells(tables, StringType)
-    lengths = cells.long_form(length).where("value IS NOT NULL")
-    return cells.named(
-        lengths.groupBy("column_no", "value").agg(F.count("*").alias("n")),
-        "int(value) AS length",
-        "n",
-        "n / sum(n) OVER (PARTITION BY column_no) AS share",
-    )
+def length_histogram(
+    cells: Cells, texts: DataFrame, ignore_leading: bool = False, ignore_trailing: bool = True
+) -> DataFrame:
+    """Do as :func:`length_distribution` for ``column_no, value`` rows that are already counted in ``n``."""
+    text = F.ltrim("value") if ignore_leading else F.col("value")
+    length = F.length(F.rtrim(text) if ignore_trailing else text).alias("length")
+    histogram = texts.groupBy("column_no", length).agg(F.sum("n").alias("n"))
+    return cells.named(histogram, "length", "n", "n / sum(n) OVER (PARTITION BY column_no) AS share")
 
 
 def infer_types(records: DataFrame, names: Sequence[str]) -> DataFrame:

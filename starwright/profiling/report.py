@@ -10,30 +10,33 @@ from pyspark.sql import functions as F
 from starwright.functions.sql import quoted, struct_of
 from starwright.operators.rows import union_all
 from starwright.profiling.cells import Tables
-from starwright.profiling.columns import column_statistics, length_distribution, null_ratio
+from starwright.profiling.columns import NULL_FIGURES, column_figures, column_statistics, length_histogram
 from starwright.profiling.dependencies import Dependencies
 from starwright.profiling.values import ValueCounts
-from starwright.session import run_together
+from starwright.session import checkpoint, run_together, session_of
 
 _COLUMN = ["table_name", "column_name"]
 _ONE_ROW_PER_COLUMN = ("nulls", "statistics", "candidate_key")
 # XML cannot hold these characters in any form, so reports show U+FFFD in their place.
-_NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"
+_NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\ufffe\uffff]"
 
 
 def profile_tables(tables: Tables) -> dict[str, DataFrame]:
     """Run every profile on every column, and return one long table per kind of finding.
 
-    The value profiles share one count of all values, and the dependency profiles one of all pairs.
+    Nulls and statistics share one scan, the next four profiles one count of all values, and the
+    dependencies one count of column pairs.
     """
-    spark = next(iter(tables.values())).sparkSession
-    values, dependencies = run_together(
-        spark, lambda: ValueCounts.of(tables), lambda: Dependencies.search(tables).stored()
+    figures, values, dependencies = run_together(
+        session_of(tables),
+        lambda: checkpoint(column_figures(tables)),
+        lambda: ValueCounts.of(tables),
+        lambda: Dependencies.search(tables).stored(),
     )
     return {
-        "nulls": null_ratio(tables),
-        "statistics": column_statistics(tables),
-        "lengths": length_distribution(tables),
+        "nulls": figures.select(*_COLUMN, *NULL_FIGURES),
+        "statistics": column_statistics(figures),
+        "lengths": length_histogram(values.cells, values.texts()),
         "values": values.value_distribution(),
         "patterns": values.pattern_profile(),
         "candidate_key": values.candidate_keys(),
@@ -89,4 +92,4 @@ def summarise(report: DataFrame) -> DataFrame:
 
 def _fit_for_xml(findings: DataFrame) -> DataFrame:
     texts = [name for name, kind in findings.dtypes if kind == "string" and name not in _COLUMN]
-    return findings.withColumns({name: F.regexp_replace(name, _NOT_IN_XML, "�") for name in texts})
+    return findings.withColumns({name: F.regexp_replace(name, _NOT_IN_XML, "\ufffd") for name in texts})

@@ -47,7 +47,7 @@ def profile_null_ratio(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_column_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Give the range, mean and spread of every numeric column, and the range of every time."""
-    return columns.column_statistics(_shop_tables(spark, folder))
+    return columns.column_statistics(columns.column_figures(_shop_tables(spark, folder)))
 
 
 def profile_length_distribution(spark: SparkSession, folder: str) -> DataFrame:

@@ -177,7 +177,7 @@ def _stored_history(snapshots: DataFrame, spec: HistorySpec) -> DataFrame:
     spark = snapshots.sparkSession
     history = HistoryTable(spark, scratch_folder(spark, "history"), spec)
     history.merge(snapshots)
-    return history.read().drop("version_no", "recorded_at")
+    return history.read().select(spec.key, spec.id, *VALIDITY, *spec.attributes)
 
 
 def customer_dimension_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,6 +43,11 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def session_of(tables: Mapping[str, DataFrame]) -> SparkSession:
+    """Return the session that a non-empty set of tables belongs to."""
+    return next(iter(tables.values())).sparkSession
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

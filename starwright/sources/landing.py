@@ -15,7 +15,7 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructType, Time
 
 from starwright.functions.sql import literal, quoted
 from starwright.operators.columns import convert_fields, project
-from starwright.operators.rows import number_rows
+from starwright.operators.rows import number_rows, spread
 from starwright.session import scratch_folder
 from starwright.sources.encodings import decode_sql
 from starwright.sources.parquet import replace_table
@@ -95,7 +95,7 @@ def _checked_sheet_rows(files: DataFrame, layout: FileLayout) -> DataFrame:
         number = f"if(is_number[{n}], try_cast(cells[{n}] AS DOUBLE), NULL)"
         return f"if(cells[{n}] IS NULL, NULL, coalesce({number}, double('NaN')))"
 
-    cells = sheet_rows(files, layout.format.sheet, layout.table.columns).selectExpr(
+    cells = sheet_rows(spread(files), layout.format.sheet, layout.table.columns).selectExpr(
         *RECORD_ORDER,
         r"array_join(cells, '\t', '') AS raw_record",
         *(f"{cell(n, field)} AS {quoted(field.name)}" for n, field in enumerate(layout.table.fields)),
@@ -109,7 +109,7 @@ def decode_files(landing: DataFrame, layout: FileLayout) -> DataFrame:
     if isinstance(layout.format, TextFormat):
         checked = check_lines(text_lines(files, layout), layout.table, layout.format)
     else:
-        checked = _checked_sheet_rows(files, layout)
+        checked = _checked_sheet_rows(spread(files), layout)
     return checked.selectExpr(
         *RECORD_ORDER,
         *map(quoted, layout.table.columns),

@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from starwright.operators.columns import project
 from starwright.operators.rows import empty_table
-from starwright.session import for_each
+from starwright.session import for_each, session_of
 from starwright.sources import folders
 
 _OVERWRITE_MODE = "partitionOverwriteMode"
@@ -95,7 +95,7 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 
 def replace_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Store several tables side by side, each under its name, and return them as stored."""
-    spark = next(iter(tables.values())).sparkSession
+    spark = session_of(tables)
     stored = for_each(spark, lambda name: replace_table(tables[name], f"{folder}/{name}"), tables)
     return dict(zip(tables, stored))
 

@@ -56,8 +56,7 @@ def sheet_rows(files: DataFrame, sheet: str, columns: Sequence[str]) -> DataFram
     single row with ``record_no`` 0.
     """
     unpack = partial(_unpack_workbooks, sheet=sheet, columns=list(columns))
-    workbooks = files.select("file_id", "content").hint("rebalance", "file_id")
-    return workbooks.mapInArrow(unpack, from_arrow_schema(_SHEET_ROWS))
+    return files.select("file_id", "content").mapInArrow(unpack, from_arrow_schema(_SHEET_ROWS))
 
 
 def _unpack_workbooks(

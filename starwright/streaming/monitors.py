@@ -14,7 +14,7 @@ from pyspark.sql.types import BooleanType, DateType
 
 from starwright.functions.times import time_literal
 from starwright.model import bigint, timestamp
-from starwright.operators.facts import COMPLETED, unloaded_lines
+from starwright.operators.facts import COMPLETED, unloaded_lines, within_reach
 from starwright.operators.joins import lookup
 from starwright.plans.lines import LINE_ID, assemble_lines, timed_orders
 from starwright.session import session_settings
@@ -128,10 +128,10 @@ class OverdueLines:
 
     def _settle(self, reports: DataFrame) -> DataFrame:
         """Keep the reports that meet their line's deadline or have no line yet; drop the rest."""
-        waiting = self._reports.read_latest().where("NOT met").drop("met")
-        lines = self._deadlines.read().withColumn("arrived", F.lit(True))
+        reports = reports.unionByName(self._reports.read_latest().where("NOT met").drop("met"))
+        lines = within_reach(self._deadlines.read(), reports, LINE_ID).withColumn("arrived", F.lit(True))
         return (
-            lookup(reports.unionByName(waiting), lines, [LINE_ID])
+            lookup(reports, lines, [LINE_ID])
             .where(f"arrived IS NULL OR {COMPLETED} BETWEEN order_time AND due_time")
             .selectExpr(LINE_ID, COMPLETED, "arrived IS NOT NULL AS met")
         )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwright.operators.rows import local_table
 from starwright.session import build_session
+from starwright.sources.database import Database
 from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.compare")
@@ -38,6 +40,13 @@ def table(spark: SparkSession) -> Callable[..., DataFrame]:
     return lambda schema, *rows: local_table(spark, rows, schema)
 
 
+@pytest.fixture
+def new_database(spark: SparkSession) -> Callable[[], Database]:
+    """Make in-memory Derby databases inside Spark's own JVM. They need no server."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return lambda: Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", max_connections=3)
+
+
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

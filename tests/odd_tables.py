@@ -47,7 +47,7 @@ WORDS = [
     " ",
     "Ann",
     "ann ",
-    " ANN\t",
+    "\u00a0ANN\t",
     "Ann Lee",
     "José",
     "李",
@@ -63,13 +63,13 @@ PLACES = ["España", "españa", "España ", "Alemania", "Germany", "Francia", ""
 TEXTS = {
     "order_date": DATES,
     "shipping_date": DATES,
-    "customer_first_name": ["Ann", "ann ", " ANN\t", "Ann Lee", "Annlee", "Wu", ""],
-    "customer_last_name": ["Wu", "WU ", "Ann", " "],
-    "customer_segment": ["Consumer", "Corporate", " Corporate ", "corporate", "Home Office"],
+    "customer_first_name": ["Ann", "ann ", "\u00a0ANN\t", "Ann Lee", "Annlee", "Wu", ""],
+    "customer_last_name": ["Wu", "WU\u2003", "Ann", " "],
+    "customer_segment": ["Consumer", "Corporate", " Corporate\u00a0", "corporate", "Home Office"],
     "customer_street": [
         "10 Route 66",
         "12B\tOak",
-        "Luna 7",
+        "Luna\u00a07",
         "123",
         "12AB Oak",
         " ",

@@ -5,11 +5,14 @@ from __future__ import annotations
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from starwright import cli
+from starwright.operators.facts import COMPLETED
 from starwright.queries import reports_sql, warehouse_sql
+from starwright.sources.tables import SourceTables
 from tests.brute_force import landing_files, records, well_formed
-from tests.compare import assert_matches_sql, duckdb_over
+from tests.compare import assert_matches_sql, assert_rows, duckdb_over
 
 
 @pytest.fixture
@@ -82,6 +85,24 @@ def test_reports_on_the_stored_warehouse_equal_those_on_staging(spark, run, odd_
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), sql, duckdb_over(odd_folder))
 
 
+def test_tables_and_the_feed_can_come_from_a_database(spark, run, new_database, odd_folder, tmp_path):
+    sources, source, target = SourceTables(spark, odd_folder), new_database(), new_database()
+    for name, rows in sources.database_tables().items():
+        source.replace_table(rows, name)
+    source.replace_table(sources["completion_feed"].drop("received_at"), "feed")
+    run(f"copy-tables --jdbc-url {source.url} --target-url {target.url}")
+    assert target.count_rows(spark, "stg_customers") == sources["src_customers"].count()
+
+    run(f"stage --files {odd_folder}/landing_files.parquet --jdbc-url {source.url} --staging {tmp_path}")
+    run(f"load --staging {tmp_path} --warehouse {tmp_path} --run-at 2018-01-01")
+    run(f"complete --fact {tmp_path}/fact_order_item --feed feed --jdbc-url {source.url}")
+    latest = dict(sources["completion_feed"].groupBy("order_item_id").agg(F.max(COMPLETED)).collect())
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/fact_order_item").select("order_item_id", COMPLETED),
+        [(line, latest.get(line)) for line in line_ids(odd_folder, "order_items")],
+    )
+
+
 def test_following_an_inbox_takes_up_only_new_files(spark, run, odd_folder, tmp_path):
     (tmp_path / "inbox").mkdir()
     for deliveries in (1, 2):

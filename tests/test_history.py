@@ -11,6 +11,7 @@ from starwright.model import bigint, text
 from starwright.operators import history
 from starwright.operators.history import BEGINNING_OF_TIME, HistorySpec, build_history, scd2_merge
 from starwright.plans.warehouse import HistoryTable
+from starwright.spec import DataQualityError
 from tests.compare import assert_rows
 
 SPEC = HistorySpec("key", bigint("id"), tracked=(text("segment"),), overwritten=(text("name"),))
@@ -96,16 +97,18 @@ def test_keys_given_elsewhere_are_kept(table):
     [
         ([(None, APR, "a", "C")], "null key"),
         ([(2, APR, "a", "C"), (2, APR, "a", "C")], "repeated key"),
+        ([(1, APR, "a", "X")], "backdated change"),
         ([(1, MAR, "a", "X")], "backdated change"),
+        ([(1, FEB, "a", "H"), (1, MAR, "a", "X")], "backdated change"),
         ([(1, FEB, "older name", "H")], "backdated change"),
     ],
 )
 def test_a_refused_snapshot_leaves_the_stored_dimension_as_it_was(spark, table, tmp_path, snapshot, problem):
     stored = HistoryTable(spark, str(tmp_path), SPEC)
-    stored.merge(table(SNAPSHOT, (1, JAN, "a", "C"), (1, MAR, "a", "H")))
-    with pytest.raises(Exception, match=problem):
+    stored.merge(table(SNAPSHOT, (1, JAN, "a", "C"), (1, FEB, "a", "H"), (1, APR, "a", "H")))
+    with pytest.raises(DataQualityError, match=problem):
         stored.merge(table(SNAPSHOT, *snapshot))
-    assert_rows(versions(stored.read()), [(1, BEGINNING_OF_TIME, MAR, "a", "C"), (1, MAR, None, "a", "H")])
+    assert_rows(versions(stored.read()), [(1, BEGINNING_OF_TIME, FEB, "a", "C"), (1, FEB, None, "a", "H")])
 
 
 def test_unsound_dimensions_are_found(table):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 from decimal import Decimal
 from itertools import product
@@ -224,13 +223,6 @@ def test_an_update_that_died_while_swapping_partitions_is_finished_once(counters
     assert_rows(counters.read(), [(2, 1), (2, 2), (2, 2)])
 
 
-@pytest.fixture
-def new_database(spark):
-    """Make in-memory Derby databases inside Spark's own JVM. They need no server."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return lambda: Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", max_connections=3)
-
-
 def test_database_staging_copies_every_value_and_doubles_nothing(spark, odd_folder, new_database):
     source, staging, tables = new_database(), new_database(), SourceTables(spark, odd_folder)
     for entity in ("orders", "shipments"):
