@@ -36,6 +36,7 @@ def forecast_demand(daily: DataFrame, cutoff: date, folder: str) -> DataFrame:
     """Learn from the :func:`daily_units` before ``cutoff`` and forecast the days from then on."""
     daily = checkpoint(daily)
     is_earlier = F.expr(f"calendar_date < DATE '{cutoff}'")
-    DEMAND_MODEL.train(daily.where(is_earlier), "actual_units", f"{folder}/model")
+    # Returns can outweigh a day's sales, but demand is never negative.
+    DEMAND_MODEL.train(daily.where(is_earlier), "greatest(actual_units, 0)", f"{folder}/model")
     forecast = DEMAND_MODEL.score(daily.where(~is_earlier), f"{folder}/model", "forecast_units")
     return forecast.drop("day_no")

@@ -144,12 +144,15 @@ def monthly_sales_trend(lines: DataFrame) -> DataFrame:
         .where("month_start IS NOT NULL")
         .drop("units")
     )
-    months = monthly.selectExpr("sequence(min(month_start), max(month_start), INTERVAL 1 MONTH)")
+    span = monthly.selectExpr("min(month_start) AS low", "max(month_start) AS high").selectExpr(
+        "struct(low, (year(high) - year(low)) * 12 + month(high) - month(low) AS later_months)"
+    )
     every_month = (
         monthly.select("market")
         .distinct()
-        .withColumn("months", months.scalar())
-        .selectExpr("market", "explode_outer(months) AS month_start")
+        .withColumn("span", span.scalar())
+        .selectExpr("*", "explode_outer(sequence(0, span.later_months)) AS months")
+        .selectExpr("market", "add_months(span.low, months) AS month_start")
     )
     return (
         every_month.unionByName(monthly, allowMissingColumns=True)

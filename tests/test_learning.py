@@ -145,7 +145,8 @@ def test_scores_ignore_the_outcomes_of_the_scored_orders(spark, tmp_path):
 def test_the_forecast_ignores_the_days_it_forecasts(table, tmp_path):
     no_lines = table("department_id long, calendar_date date, order_item_quantity int")
     days = demand.daily_units(no_lines, table("department_id long", (1,)), date(2015, 1, 1), date(2017, 1, 9))
-    daily = days.withColumn("actual_units", F.expr("if(year(calendar_date) < 2017, 10L, 9999L)"))
+    units = "CASE WHEN day_no = 200 THEN -1L WHEN year(calendar_date) < 2017 THEN 10 ELSE 9999 END"
+    daily = days.withColumn("actual_units", F.expr(units))
     forecast = demand.forecast_demand(daily, date(2017, 1, 1), str(tmp_path))
     assert [row.forecast_units for row in forecast.collect()] == pytest.approx([10] * 9, rel=0.02)
 
