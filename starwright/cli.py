@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from starwright.profiling.report import profile_tables, summarise, write_profile
 from starwright.queries.catalog import all_queries
 from starwright.session import build_session
 from starwright.sources.database import Database
-from starwright.sources.landing import LANDING_FILES, read_landing_folder
+from starwright.sources.landing import LANDING_FILES, RECORD_ORDER, read_landing_folder, sort_out
 from starwright.sources.parquet import replace_table
 from starwright.sources.tables import DATABASE_ENTITIES, SOURCE_TABLES, SourceTables
 from starwright.spec import DataQualityError, FileLayout
@@ -74,12 +74,12 @@ def prepare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Split raw extract files into nine cleaned entities."""
     if args.large:
         return preparation.prepare_large_extract(spark, args.files, args.output, args.strict)
-    return preparation.prepare_sources(_landing(spark, args), args.output, args.strict)
+    return preparation.prepare_sources(_landing(spark, args, ["extract"]), args.output, args.strict)
 
 
 def bulk_load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the six CSV entities into typed tables that keep their constraints."""
-    outcomes = source_database.load_source_database(_landing(spark, args), args.output)
+    outcomes = source_database.load_source_database(_landing(spark, args, DATABASE_ENTITIES), args.output)
     return outcomes.groupBy("entity", "outcome").count().orderBy("entity", "outcome")
 
 
@@ -91,9 +91,8 @@ def stage(spark: SparkSession, args: Namespace) -> DataFrame:
         tables = {n: database.read_table(spark, n, model.ENTITIES[n].id) for n in DATABASE_ENTITIES}
     elif args.sources:
         tables = SourceTables(spark, args.sources).database_tables()
-    staged = staging.load_staging(
-        _landing(spark, args), args.staging, tables, layouts=_layouts(args), strict=args.strict
-    )
+    landing = _landing(spark, args, model.ENTITIES.keys() - tables.keys())
+    staged = staging.load_staging(landing, args.staging, tables, layouts=_layouts(args), strict=args.strict)
     return staged.control_totals()
 
 
@@ -114,6 +113,13 @@ def export(spark: SparkSession, args: Namespace) -> DataFrame:
     return exports.export_entities(_tables(spark, args), args.output)
 
 
+def export_workbooks(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Export the staged order items as a new series of workbooks."""
+    items = staging.read_staging(spark, args.staging)["order_items"]
+    written = exports.export_order_item_workbooks(items, RECORD_ORDER, args.output)
+    return written.groupBy("file_id").count().orderBy("file_id")
+
+
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the staging tables into the warehouse as one run."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -125,7 +131,7 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
 def stage_and_load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stage delivered files and load them into the warehouse as one run."""
     warehouse = Warehouse(spark, args.warehouse)
-    landing, places = _landing(spark, args), _places(spark, args)
+    landing, places = _landing(spark, args, model.ENTITIES), _places(spark, args)
     loading.stage_then_load(
         landing, places, args.staging, warehouse, args.run_at, _layouts(args), args.strict
     )
@@ -199,6 +205,7 @@ COMMANDS = (
     (copy_tables, ["jdbc-url", "target-url"], []),
     (profile, ["tables", "output"], ["format"]),
     (export, ["tables", "output"], []),
+    (export_workbooks, ["staging", "output"], []),
     (load, ["staging", "warehouse", "run-at"], ["places"]),
     (stage_and_load, ["files", "staging", "warehouse", "run-at"], ["places", "prepared", "strict"]),
     (initial_load, ["sources", "warehouse"], []),
@@ -240,10 +247,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _landing(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.files.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(args.files)
-    return read_landing_folder(spark, args.files, model.FILE_LAYOUTS)
+def _landing(spark: SparkSession, args: Namespace, entities: Collection[str]) -> DataFrame:
+    if not args.files.rstrip("/").endswith(".parquet"):
+        return read_landing_folder(spark, args.files, model.FILE_LAYOUTS)
+    landing = spark.read.parquet(args.files)
+    return sort_out(landing, entities) if len(entities) > 1 else landing
 
 
 def _layouts(args: Namespace) -> dict[str, FileLayout]:

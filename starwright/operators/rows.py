@@ -33,10 +33,13 @@ def union_all(frames: Iterable[DataFrame], pad: bool = False) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=pad), frames)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Share out a stored table that is too small to occupy all cores, ahead of heavy per-row work."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() * 2 <= cores else df
+def spread(df: DataFrame, sharing_with: int = 0) -> DataFrame:
+    """Share out a stored table that is too small to occupy the cores, ahead of heavy per-row work.
+
+    ``sharing_with`` is the number of other tables that are worked on at the same time.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism // (sharing_with + 1)
+    return df.repartition(cores) if cores > 1 and df.rdd.getNumPartitions() * 2 <= cores else df
 
 
 def top_k_per_group(

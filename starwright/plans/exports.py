@@ -1,4 +1,4 @@
-"""Exporting tables as sorted delimited files, and checking them by reading them back."""
+"""Exporting tables as sorted delimited files or workbooks, and checking them by reading them back."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from starwright.operators.rows import sort_by_key, union_all
 from starwright.operators.summaries import null_cells, text_chars
 from starwright.session import for_each, session_of
 from starwright.sources.delimited import count_out_of_order, read_written, write_delimited
+from starwright.sources.landing import decode_files, read_landing_folder, well_formed
+from starwright.sources.workbook_writer import write_workbooks
 from starwright.spec import TextFormat
 
 
@@ -23,6 +25,15 @@ def export_sorted(
     return read_written(table.sparkSession, path, table.schema, text_format)
 
 
+def export_order_item_workbooks(order_items: DataFrame, order_by: Sequence[str], folder: str) -> DataFrame:
+    """Write order items as workbooks under ``<folder>/order_items``, and return them read back."""
+    layout = model.FILE_LAYOUTS["order_items"]
+    path = f"{folder}/order_items"
+    write_workbooks(order_items, layout.table.columns, order_by, path, layout.format.sheet)
+    files = read_landing_folder(order_items.sparkSession, path, ["order_items"])
+    return well_formed(decode_files(files, layout))
+
+
 def export_entities(tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
     """Write one folder of CSV per table, sorted by its first column and then by any ``run_at``.
 

@@ -60,12 +60,12 @@ class Staging:
         def one_per_id(name: str) -> DataFrame:
             rows, entity = with_ids(name), model.ENTITIES[name]
             if "record_no" in rows.columns:
-                preference = RECORD_ORDER
+                order_by = RECORD_ORDER
             elif "run_at" in rows.columns:
-                preference = [F.desc("run_at")]
+                order_by = [F.desc("run_at")]
             else:
-                preference = entity.columns
-            return first_rows(rows, entity.columns, preference)
+                order_by = entity.columns
+            return first_rows(rows, entity.columns, order_by)
 
         this_run = {"run_at": time_literal(run_at)}
         place = F.struct(*RECORD_ORDER)

@@ -37,4 +37,5 @@ class LoadLog:
         return {(datetime.strptime(time, _MARKER_TIME), step) for time, step in markers}
 
     def record(self, run_at: datetime, step: str) -> None:
+        """Note a step as complete. Call this only once its tables are stored."""
         folders.create_marker(self.spark, f"{self.folder}/{run_at:{_MARKER_TIME}}-{step}")

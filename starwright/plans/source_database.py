@@ -27,10 +27,10 @@ def load_source_database(landing: DataFrame, folder: str) -> DataFrame:
     Every record that is not loaded goes to ``<folder>/quarantine`` with its outcome. Returns
     ``file_id, record_no, entity, row_id, outcome`` for each record of a readable file.
     """
-    chains = for_each(landing.sparkSession, lambda chain: _judge_chain(landing, chain), LOAD_CHAINS)
-    judged = {name: records for chain in chains for name, records in chain.items()}
+    chains = for_each(landing.sparkSession, lambda chain: _check_chain(landing, chain), LOAD_CHAINS)
+    outcomes = {name: records for chain in chains for name, records in chain.items()}
     tables = {}
-    for name, records in judged.items():
+    for name, records in outcomes.items():
         tables[name] = project(records.where("outcome = 'loaded'"), model.ENTITIES[name].columns)
         tables[f"quarantine/{name}"] = records.where("outcome <> 'loaded'")
     replace_tables(tables, folder)
@@ -41,23 +41,23 @@ def load_source_database(landing: DataFrame, folder: str) -> DataFrame:
             f"if(outcome = 'malformed', NULL, {model.ENTITIES[name].id}) AS row_id",
             "outcome",
         )
-        for name, records in judged.items()
+        for name, records in outcomes.items()
     )
 
 
-def _judge_chain(landing: DataFrame, chain: Sequence[str]) -> dict[str, DataFrame]:
+def _check_chain(landing: DataFrame, chain: Sequence[str]) -> dict[str, DataFrame]:
     layouts = [model.FILE_LAYOUTS[name] for name in chain]
     decoded = for_each(
         landing.sparkSession, lambda layout: checkpoint(decode_files(landing, layout)), layouts
     )
-    judged: dict[str, DataFrame] = {}
+    outcomes: dict[str, DataFrame] = {}
     for layout, records in zip(layouts, decoded):
-        parents = {name: rows.where("outcome = 'loaded'") for name, rows in judged.items()}
-        judged[layout.table.name] = checkpoint(judge_records(records, layout.table, parents))
-    return judged
+        parents = {name: rows.where("outcome = 'loaded'") for name, rows in outcomes.items()}
+        outcomes[layout.table.name] = checkpoint(record_outcomes(records, layout.table, parents))
+    return outcomes
 
 
-def judge_records(records: DataFrame, table: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
+def record_outcomes(records: DataFrame, table: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Add the ``outcome`` that a database with the table's constraints would give each record.
 
     It is the first that applies of ``malformed``, ``missing_required``, ``orphan`` (the parent is

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Collection, Iterable, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql.types import LongType
 
 from starwright.functions.sql import array_of
 from starwright.operators.rows import local_table, spread, union_all
+from starwright.operators.summaries import count_rows
 from starwright.profiling.cells import Cells, ProfiledColumn, Tables, as_text
 from starwright.profiling.sketches import SKETCH_PRECISION
 from starwright.profiling.values import STRENGTH
@@ -18,7 +20,7 @@ from starwright.session import checkpoint
 
 ColumnSet = tuple[ProfiledColumn, ...]
 
-# A sketch rules a key out only if it falls this far short: over twelve of its standard errors.
+# An estimate is raised by this much, twelve of its standard errors, before it may rule out a key.
 _SKETCH_MARGIN = 0.1
 
 
@@ -65,36 +67,28 @@ def inclusion_dependencies(tables: Tables, threshold: float = STRENGTH) -> DataF
 def composite_keys(tables: Tables, max_columns: int = 3, threshold: float = STRENGTH) -> DataFrame:
     """List the smallest column sets whose different combinations reach ``threshold`` of the rows.
 
-    Sets grow by one column per pass. A set is skipped if it holds a key, if its parts have too few
-    values between them, or if a sketch puts it far too low. All others are counted exactly.
+    Sets grow by one column per pass. A set is skipped if it holds a key, or if sketches show that it or
+    its parts have far too few values. All others are counted exactly.
     """
-    cells = Cells({name: spread(df) for name, df in tables.items()})
-    singles = cells.value_counts().groupBy("column_no").agg(F.count("*"), F.sum("n")).collect()
-    row_count = {cells.columns[number].table: rows for number, _, rows in singles}
-    counted = {(cells.columns[number],): values for number, values, _ in singles}
-    at_most = dict(counted)
-
-    def strength(columns: ColumnSet, values: int) -> float:
-        return values / row_count[columns[0].table]
-
-    def keys() -> list[ColumnSet]:
-        return [s for s, values in counted.items() if strength(s, values) >= threshold]
-
-    for size in range(2, max_columns + 1):
-        grown = [
-            columns
-            for table in row_count
-            for columns in _without_supersets(combinations(cells.by_table()[table], size), keys())
-        ]
-        for columns in grown:
-            at_most[columns] = min(at_most[(c,)] * at_most[_without(columns, c)] for c in columns)
-        possible = [s for s in grown if strength(s, at_most[s]) >= threshold]
-        estimates = _estimate_combinations(cells, possible)
-        likely = [s for s in possible if strength(s, estimates[s]) >= threshold * (1 - _SKETCH_MARGIN)]
-        counted |= _count_combinations(cells, likely)
-        at_most |= counted
-
-    rows = [(s[0].table, _names(s), len(s), strength(s, counted[s])) for s in keys()]
+    cells = Cells({name: spread(df, len(tables) - 1) for name, df in tables.items()})
+    row_count = {name: rows for name, rows, _ in count_rows(tables).collect() if rows > 0}
+    at_most: dict[ColumnSet, float] = {}
+    keys: dict[ColumnSet, float] = {}
+
+    def still_possible(sets: Iterable[ColumnSet]) -> list[ColumnSet]:
+        return [s for s in sets if at_most.get(s, math.inf) / row_count[s[0].table] >= threshold]
+
+    for size in range(1, max_columns + 1):
+        sets = [s for table in row_count for s in combinations(cells.by_table()[table], size)]
+        sets = _without_supersets(sets, keys)
+        if size > 1:
+            at_most |= {s: min(at_most[(c,)] * at_most[_without(s, c)] for c in s) for s in sets}
+        estimates = _estimate_combinations(cells, still_possible(sets))
+        at_most |= {s: estimate * (1 + _SKETCH_MARGIN) for s, estimate in estimates.items()}
+        at_most |= _count_combinations(cells, still_possible(sets))
+        keys |= {s: at_most[s] / row_count[s[0].table] for s in still_possible(sets)}
+
+    rows = [(s[0].table, _names(s), len(s), strength) for s, strength in keys.items()]
     return local_table(
         cells.spark, rows, "table_name string, key_columns string, column_count int, strength double"
     )
@@ -141,7 +135,7 @@ def _without(columns: Sequence[ProfiledColumn], left_out: ProfiledColumn) -> Col
     return tuple(column for column in columns if column != left_out)
 
 
-def _without_supersets(sets: Iterable[ColumnSet], found: Sequence[ColumnSet]) -> list[ColumnSet]:
+def _without_supersets(sets: Iterable[ColumnSet], found: Collection[ColumnSet]) -> list[ColumnSet]:
     return [s for s in sets if not any(set(smaller) <= set(s) for smaller in found)]
 
 

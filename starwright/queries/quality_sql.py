@@ -60,7 +60,7 @@ FROM in_use WHERE place IS NOT NULL AND NOT EXISTS (
 """
 
 FEED_OUTCOMES = """
-WITH judged AS (
+WITH outcomes AS (
     SELECT received_at, CASE
         WHEN order_item_id IS NULL OR accm_txn_complete_time IS NULL THEN 'incomplete'
         WHEN (order_item_id IN (SELECT order_item_id FROM src_order_items)) IS NOT TRUE THEN 'unknown'
@@ -77,7 +77,7 @@ SELECT received_at, count(*) AS feed_rows, count(*) FILTER (outcome = 'applied')
        count(*) FILTER (outcome = 'superseded') AS superseded,
        count(*) FILTER (outcome = 'unknown') AS unknown_line,
        count(*) FILTER (outcome = 'incomplete') AS incomplete
-FROM judged GROUP BY received_at
+FROM outcomes GROUP BY received_at
 """
 
 CLEAN_ORDER_DATES = rf"""

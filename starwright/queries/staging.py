@@ -14,7 +14,7 @@ from starwright.sources.delimited import SEQUENCE
 from starwright.sources.landing import RECORD_ORDER, text_lines
 from starwright.sources.parquet import BatchTable
 from starwright.sources.records import split_fields_sql
-from starwright.sources.tables import SourceTables
+from starwright.sources.tables import DATABASE_ENTITIES, FILE_ENTITIES, SourceTables
 
 
 def _stage_files(spark: SparkSession, folder: str, entity: str) -> DataFrame:
@@ -53,7 +53,7 @@ def infer_extract_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_malformed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the files of all ten entities, and list each rejected record or file with its reason."""
-    landing = SourceTables(spark, folder)["landing_files"]
+    landing = SourceTables(spark, folder).files_of(model.FILE_LAYOUTS)
     staged = staging.load_staging(landing, scratch_folder(spark, "staging"), entities=model.FILE_LAYOUTS)
     return union_all(staged.rejects.values()).drop("raw_record")
 
@@ -62,13 +62,13 @@ def load_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Reload the nine staging tables from tables, text files and workbooks; gives control totals."""
     sources = SourceTables(spark, folder)
     target = scratch_folder(spark, "staging")
-    staged = staging.load_staging(sources["landing_files"], target, sources.database_tables())
+    staged = staging.load_staging(sources.files_of(FILE_ENTITIES), target, sources.database_tables())
     return staged.control_totals()
 
 
 def load_source_database(spark: SparkSession, folder: str) -> DataFrame:
     """Bulk-load the six CSV entities under their constraints; gives every record's outcome."""
-    landing = SourceTables(spark, folder)["landing_files"]
+    landing = SourceTables(spark, folder).files_of(DATABASE_ENTITIES)
     return source_database.load_source_database(landing, scratch_folder(spark, "source-database"))
 
 
@@ -92,3 +92,9 @@ def export_order_addresses_text(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_folder(spark, "export")
     written = exports.export_sorted(addresses, ["order_id"], target, model.PIPE_DELIMITED)
     return number_rows(written, [SEQUENCE], "position").select("position", *addresses.columns)
+
+
+def export_order_item_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Export every line of the extract, in file order, as workbooks; gives the rows read back."""
+    lines = SourceTables(spark, folder)["wide_extract"].select("line_no", *model.ORDER_ITEMS.columns)
+    return exports.export_order_item_workbooks(lines, ["line_no"], scratch_folder(spark, "export"))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql.types import StringType
 
+from starwright import model
 from starwright.queries.shared_sql import first_rows
 from starwright.sources.tables import SOURCE_TABLES
+from starwright.sources.workbook_writer import ROWS_PER_WORKBOOK
 
 STAGED_ORDER_ADDRESSES = r"""
 WITH files AS (
@@ -67,3 +69,9 @@ SELECT row_number() OVER (ORDER BY order_id NULLS LAST) AS position, order_id,
        nullif(order_zipcode, '') AS order_zipcode, nullif(market, '') AS market
 FROM {first_rows("src_order_addresses", "order_id")}
 """
+
+EXPORTED_ORDER_ITEMS = f"""
+SELECT n // {ROWS_PER_WORKBOOK} + 1 AS file_id, n % {ROWS_PER_WORKBOOK} + 2 AS record_no,
+       {", ".join(model.ORDER_ITEMS.columns)}
+FROM (SELECT *, row_number() OVER (ORDER BY line_no) - 1 AS n FROM wide_extract)
+"""

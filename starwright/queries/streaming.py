@@ -9,10 +9,10 @@ from starwright.plans import updates
 from starwright.plans.warehouse import PRICE_HISTORY, SEGMENT_HISTORY, HistoryTable
 from starwright.queries.warehouse import ACCUMULATING_COLUMNS
 from starwright.session import checkpoint, run_together, scratch_folder
-from starwright.sources.tables import SourceTables
+from starwright.sources.tables import FILE_ENTITIES, SourceTables
 from starwright.streaming.facts import LineLoader, stream_completions, stream_history
 from starwright.streaming.inbox import replay
-from starwright.streaming.landing import FILE_ENTITIES, LandingStager
+from starwright.streaming.landing import LandingStager
 from starwright.streaming.monitors import DailyCompletions, OverdueLines
 
 FEED_ORDER = ["received_at", "order_item_id", "accm_txn_complete_time"]

@@ -105,7 +105,7 @@ def resume_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
 def stage_then_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Go from raw delivered files through staging to the star schema; gives the loaded lines."""
     sources = SourceTables(spark, folder)
-    landing, warehouse = sources["landing_files"], _empty_warehouse(spark)
+    landing, warehouse = sources.files_of(model.ENTITIES), _empty_warehouse(spark)
     run_at = landing.agg(F.max("received_at")).first()[0] or datetime.now()
     staging_folder = scratch_folder(spark, "staging")
     loading.stage_then_load(landing, sources["place_lookup"], staging_folder, warehouse, run_at)

@@ -37,6 +37,8 @@ def _options(text_format: TextFormat) -> dict[str, str | bool]:
         "sep": text_format.separator,
         "quote": '"' if text_format.quoted else "",
         "escape": '"',
+        # The default, U+0000, would be dropped from fields that also hold a quote.
+        "charToEscapeQuoteEscaping": '"',
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     }

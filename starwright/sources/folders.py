@@ -27,6 +27,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder that must not exist yet, and return its full URI."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless it is already there."""
     file_system, location = _locate(spark, path)

@@ -68,6 +68,16 @@ def read_landing_folder(spark: SparkSession, folder: str, entities: Iterable[str
     return project(files.join(stored_ids, "path", "left"), LANDING_FILES.columns)
 
 
+def sort_out(landing: DataFrame, entities: Iterable[str]) -> DataFrame:
+    """Copy the files of some entities out of a mixed landing table, into one partition each.
+
+    Every entity is decoded by a job of its own, and each would otherwise read all the files.
+    """
+    spark, path = landing.sparkSession, scratch_folder(landing.sparkSession, "landing")
+    landing.where(F.col("entity").isin(*entities)).write.parquet(path, partitionBy="entity")
+    return spark.read.schema(landing.schema).parquet(path)
+
+
 def text_lines(files: DataFrame, layout: FileLayout) -> DataFrame:
     """Cut text files into ``file_id, record_no, raw_record``, without headers and empty lines.
 

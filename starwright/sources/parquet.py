@@ -27,6 +27,7 @@ class ParquetTable:
     schema: StructType
 
     def read(self) -> DataFrame:
+        """Read the files that the table has now; the result does not see later writes."""
         if not folders.exists(self.spark, self.path):
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
@@ -37,6 +38,7 @@ class ParquetTable:
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows as new files, leaving the stored ones untouched."""
         self._writer(rows).parquet(self.path, "append")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -126,6 +128,7 @@ class BatchTable:
         return self.read_batches(self.batches()[-1:])
 
     def read_batches(self, batches: list[int]) -> DataFrame:
+        """Read the given batches, published or not."""
         if not batches:
             return empty_table(self.spark, self.schema)
         stored_schema = StructType([*self.schema, StructField("batch", LongType())])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwright import model
 from starwright.model import bigint, text, timestamp
-from starwright.sources.landing import LANDING_FILES
+from starwright.sources.landing import LANDING_FILES, sort_out
 from starwright.spec import TableSpec
 
 POSITION_COLUMNS = ("line_no", "row_no")
@@ -53,6 +53,7 @@ SOURCE_TABLES = {
 
 SHOP_TABLES = [name for name in SOURCE_TABLES if name.startswith("src_")]
 DATABASE_ENTITIES = ("departments", "categories", "products", "customers", "orders", "shipments")
+FILE_ENTITIES = ("customer_addresses", "order_addresses", "order_items")
 
 
 @dataclass(frozen=True)
@@ -72,6 +73,10 @@ class SourceTables:
         """Read several tables, leaving out the columns in ``without``."""
         return {name: self[name].drop(*without) for name in names}
 
+    def files_of(self, entities: Iterable[str]) -> DataFrame:
+        """Read the landing files of several entities, passing over the landing table only once."""
+        return sort_out(self["landing_files"], entities)
+
     def database_tables(self) -> dict[str, DataFrame]:
         """Read the six entities that come from the source database, by entity name."""
         categories = self["src_categories"]

@@ -59,6 +59,13 @@ def start(
     ``"1 minute"``. After a failure the last batch comes again with the same number, so handlers
     must be safe to repeat.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
+
+    def read_once(rows: DataFrame, batch: int) -> None:
+        try:
+            handle_batch(rows.persist(), batch)
+        finally:
+            rows.unpersist()
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(read_once)
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return writer.trigger(**trigger).option("checkpointLocation", f"{folder}/_progress").start()

@@ -21,11 +21,10 @@ from starwright.sources.landing import (
     well_formed,
 )
 from starwright.sources.parquet import BatchTable
+from starwright.sources.tables import FILE_ENTITIES
 from starwright.spec import TableSpec
 from starwright.streaming.inbox import start
 
-FILE_ENTITIES = ("customer_addresses", "order_addresses", "order_items")
-
 LOAD_LOG = TableSpec(
     "load_log",
     (

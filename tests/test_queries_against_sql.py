@@ -34,6 +34,7 @@ STATEMENTS = {
     preparation.shared_customer_names: preparation_sql.SHARED_NAMES,
     preparation.emails_onto_orders: preparation_sql.ORDER_EMAILS,
     preparation.first_row_conflicts: preparation_sql.FIRST_ROW_CONFLICTS,
+    staging.export_order_item_workbooks: staging_sql.EXPORTED_ORDER_ITEMS,
     staging.stage_order_addresses: staging_sql.STAGED_ORDER_ADDRESSES,
     staging.append_checked_batches: staging_sql.BATCH_VERDICTS,
     staging.export_entities_csv: staging_sql.EXPORT_TOTALS,

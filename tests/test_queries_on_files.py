@@ -14,8 +14,7 @@ from starwright import model
 from starwright.plans.preparation import DERIVED_COLUMNS
 from starwright.queries import preparation, staging, streaming, warehouse
 from starwright.queries.shared_sql import STAGED, calendar_key
-from starwright.sources.tables import DATABASE_ENTITIES
-from starwright.streaming.landing import FILE_ENTITIES
+from starwright.sources.tables import DATABASE_ENTITIES, FILE_ENTITIES
 from tests.brute_force import first_by, landing_files, records, well_formed
 from tests.compare import assert_rows, duckdb_over
 

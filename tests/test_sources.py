@@ -17,6 +17,7 @@ from starwright.sources import delimited, landing
 from starwright.sources.database import Database
 from starwright.sources.parquet import BatchTable, PartitionedTable
 from starwright.sources.tables import SourceTables
+from starwright.sources.workbook_writer import write_workbooks
 from starwright.spec import DataQualityError, FileLayout, TableSpec, TextFormat, WorkbookFormat
 from tests.compare import assert_rows
 from tests.workbooks import workbook
@@ -123,6 +124,20 @@ def test_unreadable_workbooks_have_no_records(decode):
     assert_rows(rejects, [(file_id, 0, "unreadable_file", None, None) for file_id in range(4)])
 
 
+def test_written_workbooks_read_back_in_order(spark, table, tmp_path):
+    sizes = TableSpec("sizes", (model.bigint("id"), model.double("a<b")))
+    rows = [(1, 1e-300), (2, None), (3, -2.5), (4, float("nan")), (2**53, 1e300)]
+    source, folder = table("id long, `a<b` double", *reversed(rows)), f"{tmp_path}/all é/sizes"
+    write_workbooks(source, sizes.columns, ["id"], folder, "R&D", rows_per_workbook=2)
+    files = landing.read_landing_folder(spark, folder, ["sizes"])
+    decoded = landing.decode_files(files, FileLayout(sizes, WorkbookFormat("R&D")))
+    expected = [(n // 2 + 1, n % 2 + 2, *row) for n, row in enumerate(rows) if row[0] != 4]
+    assert_rows(landing.well_formed(decoded), expected)
+    assert_rows(landing.rejected(decoded).select("raw_record"), [("4\t#NUM!",)])
+    with pytest.raises(FileExistsError):
+        write_workbooks(source, sizes.columns, ["id"], folder, "R&D")
+
+
 def test_landing_folder_names_entities_by_file_or_folder(spark, tmp_path):
     for name in ("a/orders/part-0.csv", "b/order_items_7.xlsx", "c/orders.csv", "d/ordersheet.csv"):
         (tmp_path / name).parent.mkdir(parents=True)
@@ -146,7 +161,7 @@ def test_file_order_survives_many_files_and_splits(spark, tmp_path):
 
 @pytest.mark.parametrize("text_format", [model.CSV, model.PIPE_DELIMITED])
 def test_every_awkward_text_survives_an_export(table, tmp_path, text_format):
-    texts = ["".join(chars) for size in (1, 2, 3) for chars in product('a,|"\\\n\r #\t😀', repeat=size)]
+    texts = ["".join(chars) for size in (1, 2, 3) for chars in product('a,|"\\\n\r #\t\0😀', repeat=size)]
     moment, amount = datetime(2015, 3, 8, 2, 30, 0, 120000), Decimal("-0.0001")
     rows = [(text, n, moment, amount, 1e-300, text) for n, text in enumerate(texts)] + [(None,) * 6]
     source = table(
