@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,18 +33,6 @@ from starwright.streaming.landing import LandingStager
 
 logger = logging.getLogger(__name__)
 
-REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
-    "sales-and-lateness": reports.sales_and_lateness,
-    "sales-cube": lambda star: reports.sales_cube(star.lines()),
-    "monthly-trend": lambda star: reports.monthly_sales_trend(star.lines()),
-    "top-products": lambda star: reports.top_products_by_market(star.lines(), star.products.current()),
-    "segments": lambda star: reports.sales_by_segment_then_and_now(star.fact.read(), star.customers.read()),
-    "prices": lambda star: reports.sales_per_price_version(star.fact.read(), star.products.read()),
-    "process-hours": lambda star: reports.process_hours_by_shipping_mode(star.lines()),
-    "backlog": lambda star: reports.daily_open_backlog(star.fact.read()),
-    "runs": run_totals,
-}
-
 OPTIONS: dict[str, dict] = {
     "files": {"help": "a folder of delivered files, or a landing table ending in .parquet"},
     "sources": {"help": "a folder of source tables, each stored as <name>.parquet"},
@@ -65,7 +53,7 @@ OPTIONS: dict[str, dict] = {
     "strict": {"action": "store_true", "help": "fail on any rejected record, replacing nothing"},
     "large": {"action": "store_true", "help": "--files holds only extracts, which may exceed 2 GB"},
     "prepared": {"action": "store_true", "help": "the files were written by the prepare command"},
-    "report": {"choices": list(REPORTS)},
+    "report": {"choices": list(reports.WAREHOUSE_REPORTS)},
     "query": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 
@@ -170,7 +158,7 @@ def complete(spark: SparkSession, args: Namespace) -> None:
 
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Link fact lines to customers who reached the dimension after them."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse.existing(spark, args.warehouse)
     updates.repair_customer_keys(warehouse.fact, warehouse.customers.read())
 
 
@@ -189,7 +177,8 @@ def follow_completions(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a report on the warehouse."""
-    return _kept(REPORTS[args.report](Warehouse(spark, args.warehouse)), args.output, args.report)
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    return _kept(reports.WAREHOUSE_REPORTS[args.report](warehouse), args.output, args.report)
 
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -232,14 +221,14 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and show the start of its result. Returns 1 if the data was refused."""
+    """Run one command and show the start of its result. Returns 1 if the data or a path was refused."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starwright").setLevel(logging.INFO)
     try:
         with refusals_as_errors():
             result = args.job(SparkSession.getActiveSession() or build_session(), args)
-    except DataQualityError as refusal:
+    except (DataQualityError, FileExistsError, FileNotFoundError) as refusal:
         logger.error("%s", refusal)
         return 1
     if result is not None:

@@ -88,8 +88,9 @@ def number_rows(df: DataFrame, order_by: Sequence[str], name: str, within: Seque
     placed = checkpoint(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place")
-    ).withColumn("_group", F.expr(group))
+        .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+        .withColumn("_group", F.expr(group))
+    )
     slices_so_far = Window.partitionBy("_group").orderBy("_slice")
     offsets = (
         placed.groupBy("_group", "_slice")

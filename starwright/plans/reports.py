@@ -1,12 +1,14 @@
 """Reports for the OLAP layer.
 
-Most take ``lines``: one row per order line with the attributes that the report names. That may be
-``Warehouse.lines()`` or lines assembled straight from staging. Each report aggregates first, so
-that its windows and gap filling see one row per group or period, never single lines.
+A report takes ``lines``, one row per order line, or ``orders``, the :func:`order_totals` of lines, with
+the attributes that it names. Those may come from ``Warehouse.lines()`` or straight from staging. Each
+report aggregates first, so that its windows and gap filling see one row per group or period.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from starwright.operators.history import VALIDITY, lookup_as_of, lookup_key_as_o
 from starwright.operators.joins import flatten_hierarchy, lookup
 from starwright.operators.rows import top_k_per_group
 from starwright.operators.summaries import exact_percentiles, total
+from starwright.plans.validation import run_totals
 from starwright.plans.warehouse import PRICE_HISTORY, Warehouse
 from starwright.session import checkpoint
 
@@ -35,6 +38,12 @@ def _summed(*columns: str) -> list[Column]:
     return [F.sum(column).alias(column) for column in columns]
 
 
+def order_totals(lines: DataFrame, *attributes: str) -> DataFrame:
+    """Total the lines of each ``order_id``, keeping ``attributes`` that belong to the order."""
+    profit = total("order_profit_per_order").alias("profit")
+    return lines.groupBy("order_id", *attributes).agg(*_sales(), profit)
+
+
 def sales_and_lateness(warehouse: Warehouse) -> DataFrame:
     """Give net sales and the share of late lines by market, shipping mode and order year."""
     years = warehouse.calendar.read().selectExpr("date_key", "year AS order_year")
@@ -56,20 +65,17 @@ def sales_and_lateness(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def sales_cube(lines: DataFrame) -> DataFrame:
-    """Total the lines over every subset of market, shipping mode and order year.
+def sales_cube(orders: DataFrame) -> DataFrame:
+    """Total the orders over every subset of market, shipping mode and order year.
 
-    ``grouping_level`` adds 4, 2 and 1 for the attributes totalled over. All three belong to the
-    order, so orders are totalled first and then simply counted, with no distinct count per cell.
+    ``grouping_level`` adds 4, 2 and 1 for the attributes totalled over. Each order lies in one finest
+    cell, so order counts add up like sales do, and no cell needs a distinct count.
     """
     attributes = ["market", "shipping_mode", "order_year"]
-    by_order = (
-        lines.withColumn("order_year", F.year(CREATED))
-        .groupBy("order_id", *attributes)
-        .agg(*_sales(), total("order_profit_per_order").alias("profit"))
-    )
-    cells = by_order.groupBy(*attributes).agg(
-        *_summed("line_count", "net_sales", "profit"), F.count("order_id").alias("order_count")
+    cells = (
+        orders.withColumn("order_year", F.year(CREATED))
+        .groupBy(*attributes)
+        .agg(*_summed("line_count", "net_sales", "profit"), F.count("order_id").alias("order_count"))
     )
     figures = ["line_count", "order_count", "net_sales", "profit"]
     return (
@@ -136,14 +142,10 @@ def delivery_performance(shipments: DataFrame) -> DataFrame:
     )
 
 
-def monthly_sales_trend(lines: DataFrame) -> DataFrame:
+def monthly_sales_trend(orders: DataFrame) -> DataFrame:
     """Give each market's sales for every month, with the year to date and the year before."""
-    monthly = checkpoint(
-        lines.groupBy("market", month_start(F.col(CREATED)).alias("month_start"))
-        .agg(*_sales())
-        .where("month_start IS NOT NULL")
-        .drop("units")
-    )
+    months = orders.groupBy("market", month_start(F.col(CREATED)).alias("month_start"))
+    monthly = checkpoint(months.agg(*_summed("line_count", "net_sales"))).where("month_start IS NOT NULL")
     span = monthly.selectExpr("min(month_start) AS low", "max(month_start) AS high").selectExpr(
         "struct(low, (year(high) - year(low)) * 12 + month(high) - month(low) AS later_months)"
     )
@@ -167,7 +169,7 @@ def monthly_sales_trend(lines: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_segment_then_and_now(lines: DataFrame, customers: DataFrame) -> DataFrame:
+def sales_by_segment_then_and_now(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Total sales by the customer's segment at order time and today, from a Type 2 dimension."""
     versions = customers.selectExpr(
         "customer_id",
@@ -177,10 +179,10 @@ def sales_by_segment_then_and_now(lines: DataFrame, customers: DataFrame) -> Dat
     )
     segments = ["segment_then", "segment_now"]
     return (
-        lookup_as_of(lines, versions, {"order_customer_id": "customer_id"}, CREATED)
+        lookup_as_of(orders, versions, {"order_customer_id": "customer_id"}, CREATED)
         .where("scd_start_date IS NOT NULL")
         .groupBy(*segments, "order_customer_id")
-        .agg(*_sales())
+        .agg(*_summed("line_count", "net_sales"))
         .groupBy(*segments)
         .agg(F.count("*").alias("customer_count"), *_summed("line_count", "net_sales"))
     )
@@ -226,6 +228,7 @@ def daily_open_backlog(lines: DataFrame) -> DataFrame:
         .groupBy("day")
         .agg(F.expr("count_if(closes = 0) AS opened"), F.expr("count_if(closes = 1) AS closed"))
     )
+    # One row per day, so the calendar bounds what these windows sort.
     stretches = busy_days.selectExpr(
         "*",
         "sum(opened - closed) OVER (ORDER BY day) AS open_lines",
@@ -237,3 +240,21 @@ def daily_open_backlog(lines: DataFrame) -> DataFrame:
         "if(days_since = 0, closed, 0) AS closed_lines",
         "open_lines",
     )
+
+
+# The reports that run on a stored warehouse, by name.
+WAREHOUSE_REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
+    "sales-and-lateness": sales_and_lateness,
+    "sales-cube": lambda star: sales_cube(
+        order_totals(star.deliveries(), CREATED, "market", "shipping_mode")
+    ),
+    "monthly-trend": lambda star: monthly_sales_trend(order_totals(star.deliveries(), CREATED, "market")),
+    "top-products": lambda star: top_products_by_market(star.deliveries(), star.products.current()),
+    "segments": lambda star: sales_by_segment_then_and_now(
+        order_totals(star.fact.read(), CREATED, "order_customer_id"), star.customers.read()
+    ),
+    "prices": lambda star: sales_per_price_version(star.fact.read(), star.products.read()),
+    "process-hours": lambda star: process_hours_by_shipping_mode(star.deliveries()),
+    "backlog": lambda star: daily_open_backlog(star.fact.read()),
+    "runs": run_totals,
+}

@@ -141,19 +141,23 @@ class Warehouse:
         self.fact = PartitionedTable(spark, f"{folder}/fact_order_item", FACT_ORDER_ITEM.schema)
         self.log = LoadLog(spark, f"{folder}/load_log")
 
+    @classmethod
+    def existing(cls, spark: SparkSession, folder: str) -> Warehouse:
+        """Open a warehouse that must have been loaded, so that a wrong path is not read as empty."""
+        warehouse = cls(spark, folder)
+        if not warehouse.log.completed():
+            raise FileNotFoundError(f"no warehouse has been loaded at {folder}")
+        return warehouse
+
+    def deliveries(self) -> DataFrame:
+        """Read the fact with the attributes of its two small dimensions, location and shipment."""
+        small = [(self.locations.read(), ["location_key"]), (self.shipments.read(), ["shipment_key"])]
+        return flatten_hierarchy(self.fact.read(), small)
+
     def lines(self) -> DataFrame:
-        """Read the fact with the attributes of its dimensions. A key of -1 gives nulls."""
-
-        def versions(table: HistoryTable) -> tuple[DataFrame, list[str]]:
-            spec = table.spec
-            return table.read().select(spec.key, spec.id, *spec.attributes), [spec.key]
-
-        return flatten_hierarchy(
-            self.fact.read(),
-            [
-                versions(self.customers),
-                versions(self.products),
-                (self.locations.read(), ["location_key"]),
-                (self.shipments.read(), ["shipment_key"]),
-            ],
-        )
+        """Read the :meth:`deliveries` with their customer and product too. A key of -1 gives nulls."""
+        versions = [
+            (table.read().select(table.spec.key, table.spec.id, *table.spec.attributes), [table.spec.key])
+            for table in (self.customers, self.products)
+        ]
+        return flatten_hierarchy(self.deliveries(), versions)

@@ -20,6 +20,14 @@ def _lines(sources: SourceTables, *order_tables: DataFrame) -> DataFrame:
     return staged.assemble_lines(lines, staged.order_headers(sources["src_orders"]), *order_tables)
 
 
+def _orders(sources: SourceTables, *order_tables: DataFrame) -> DataFrame:
+    """Total the lines per order first, so the joins share one partitioning and meet no hot order."""
+    orders = reports.order_totals(staged.order_lines(sources["src_order_items"]))
+    for table in (staged.order_headers(sources["src_orders"]), *order_tables):
+        orders = orders.join(table, "order_id", "left")
+    return orders
+
+
 def _addresses(sources: SourceTables) -> DataFrame:
     return staged.delivery_addresses(sources["src_order_addresses"])
 
@@ -35,7 +43,7 @@ def extract_to_star_report(spark: SparkSession, folder: str) -> DataFrame:
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Total lines, orders, sales and profit over every subset of market, mode and year."""
     sources = SourceTables(spark, folder)
-    return reports.sales_cube(_lines(sources, sources["src_shipments"], _addresses(sources)))
+    return reports.sales_cube(_orders(sources, sources["src_shipments"], _addresses(sources)))
 
 
 def product_hierarchy_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,14 +73,14 @@ def delivery_performance_by_region(spark: SparkSession, folder: str) -> DataFram
 def monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Give monthly net sales per market, with the year to date and the same month a year before."""
     sources = SourceTables(spark, folder)
-    return reports.monthly_sales_trend(_lines(sources, _addresses(sources)))
+    return reports.monthly_sales_trend(_orders(sources, _addresses(sources)))
 
 
 def sales_by_segment_then_and_now(spark: SparkSession, folder: str) -> DataFrame:
     """Compare sales by the customer's segment at order time with sales by today's segment."""
     sources = SourceTables(spark, folder)
     customers = build_history(sources["src_customers"], SEGMENT_HISTORY)
-    return reports.sales_by_segment_then_and_now(_lines(sources), customers)
+    return reports.sales_by_segment_then_and_now(_orders(sources), customers)
 
 
 def sales_per_price_version(spark: SparkSession, folder: str) -> DataFrame:

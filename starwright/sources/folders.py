@@ -31,7 +31,7 @@ def create_folder(spark: SparkSession, path: str) -> str:
     """Create a folder that must not exist yet, and return its full URI."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
-        raise FileExistsError(path)
+        raise FileExistsError(f"{path} already exists")
     file_system.mkdirs(location)
     return file_system.makeQualified(location).toUri().toASCIIString()
 

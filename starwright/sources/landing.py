@@ -85,7 +85,7 @@ def text_lines(files: DataFrame, layout: FileLayout) -> DataFrame:
     with ``record_no`` 0. The lines are shuffled, so a file that dwarfs the others is still parsed by
     many tasks.
     """
-    header = split_fields_sql(r"ltrim('\ufeff', substring_index(text, '\n', 1))", layout.format)
+    header = split_fields_sql(r"trim(LEADING '\ufeff' FROM substring_index(text, '\n', 1))", layout.format)
     readable = f"size({header}) = {len(layout.table.fields)}"
     lines = rf"if({readable}, split(replace(text, '\r\n', '\n'), '\n'), NULL)"
     return (

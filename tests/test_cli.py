@@ -42,6 +42,8 @@ def test_from_a_folder_of_extracts_to_a_warehouse(spark, run, odd_folder, tmp_pa
     run(f"prepare --files {tmp_path}/in --output {tmp_path}/out")
     run(f"bulk-load --files {tmp_path}/out --output {tmp_path}/database")
     run(f"stage --files {tmp_path}/out --prepared --staging {tmp_path}/staging")
+    run(f"export-workbooks --staging {tmp_path}/staging --output {tmp_path}/books")
+    assert len(list(tmp_path.glob("books/order_items/*.xlsx"))) == 1
     for day in ("2018-01-01", "2018-01-02"):
         run(f"load --staging {tmp_path}/staging --warehouse {tmp_path}/star --run-at {day}")
     assert stored_ids(spark, f"{tmp_path}/star/fact_order_item") == sorted(line_ids(odd_folder, "extract"))
@@ -67,6 +69,7 @@ def test_large_extracts_give_the_same_entities(run, sample_folder, tmp_path):
 
 
 def test_reports_on_the_stored_warehouse_equal_those_on_staging(spark, run, odd_folder, tmp_path):
+    assert cli.main(f"report --report backlog --warehouse {tmp_path}".split()) == 1
     run(f"initial-load --sources {odd_folder} --warehouse {tmp_path}")
     run(f"complete --fact {tmp_path}/fact_order_item --feed {odd_folder}/completion_feed.parquet")
     run(f"repair --warehouse {tmp_path}")
