@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from starwright.functions.sql import quoted, struct_of
 from starwright.operators.rows import union_all
-from starwright.profiling.cells import Tables
+from starwright.profiling.cells import Cells, Tables
 from starwright.profiling.columns import NULL_FIGURES, column_figures, column_statistics, length_histogram
-from starwright.profiling.dependencies import Dependencies
+from starwright.profiling.dependencies import Dependencies, value_and_bit_counts
 from starwright.profiling.values import ValueCounts
-from starwright.session import checkpoint, run_together, session_of
+from starwright.session import checkpoint, for_each
 
 _COLUMN = ["table_name", "column_name"]
 _ONE_ROW_PER_COLUMN = ("nulls", "statistics", "candidate_key")
@@ -24,15 +24,13 @@ _NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\ufffe\uffff]"
 def profile_tables(tables: Tables) -> dict[str, DataFrame]:
     """Run every profile on every column, and return one long table per kind of finding.
 
-    Nulls and statistics share one scan, the next four profiles one count of all values, and the
-    dependencies one count of column pairs.
+    The tables are read three times: for nulls and statistics, to count all values, and to count the
+    column pairs that those counts leave in doubt.
     """
-    figures, values, dependencies = run_together(
-        session_of(tables),
-        lambda: checkpoint(column_figures(tables)),
-        lambda: ValueCounts.of(tables),
-        lambda: Dependencies.search(tables).stored(),
-    )
+    cells = Cells(tables)
+    figures, counts = for_each(cells.spark, checkpoint, [column_figures(tables), value_and_bit_counts(cells)])
+    values = ValueCounts(cells, counts.drop("ones"))
+    dependencies = Dependencies.from_counts(cells, counts).stored()
     return {
         "nulls": figures.select(*_COLUMN, *NULL_FIGURES),
         "statistics": column_statistics(figures),

@@ -18,7 +18,11 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# On wide tables Spark would generate methods too long for the JVM to compile, and run far slower.
+COMPILABLE_METHODS_ONLY = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SESSION_SETTINGS = {
+    **COMPILABLE_METHODS_ONLY,
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Lookups count on adaptive execution to broadcast small sides and to split hot keys.
