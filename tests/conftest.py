@@ -21,8 +21,8 @@ pytest.register_assert_rewrite("tests.compare")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny jobs, whose code is not worth the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:TieredStopAtLevel=1",
+        # The classes generated for thousands of small jobs would fill the default code cache.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",

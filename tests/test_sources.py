@@ -263,6 +263,13 @@ def test_rows_doubled_by_a_repeated_task_are_copied_again(spark, odd_folder, new
     assert staging.count_rows(spark, "stg_orders") == orders.count()
 
 
+def test_upper_case_database_columns_are_still_mapped_by_name(spark, table, new_database):
+    source, staging = new_database(), new_database()
+    source.replace_table(table("CATEGORY_NAME string, CATEGORY_ID long", ("Tents", 7)), "categories")
+    stage_database_tables(spark, source, staging, ["categories"])
+    assert_rows(read_staged_table(spark, staging, "categories"), [(7, "Tents", None)])
+
+
 def test_database_ranges_cover_null_ids_and_empty_tables(spark, table, new_database):
     database, schema = new_database(), "id long, name string"
     database.replace_table(table(schema), "towns")
