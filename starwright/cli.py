@@ -209,6 +209,7 @@ COMMANDS = (
 
 
 def build_parser() -> ArgumentParser:
+    """Make a subcommand of each job, named after its function and described by its docstring."""
     parser = ArgumentParser("starwright", description="Build and maintain a star schema on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job, required, optional in COMMANDS:

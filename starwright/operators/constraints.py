@@ -16,7 +16,9 @@ from starwright.spec import DataQualityError, TableSpec
 
 def require_none(offenders: DataFrame, problem: str) -> None:
     """Raise :class:`DataQualityError`, with one example, unless ``offenders`` is empty."""
-    for example in offenders.take(1):
+    # An aggregate searches all partitions at once; take(1) would go through them in growing waves.
+    example = offenders.selectExpr("any_value(struct(*))").first()[0]
+    if example is not None:
         raise DataQualityError(f"{problem}: {example.asDict()}")
 
 

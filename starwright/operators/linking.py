@@ -57,4 +57,4 @@ def _only_stars(links: DataFrame) -> bool:
     """Tell whether every node is either a root, or a leaf with a single link."""
     ends = links.selectExpr("stack(2, node, 1, other, 0) AS (node, leads_down)")
     degrees = ends.groupBy("node").agg(F.max("leads_down").alias("leads_down"), F.count("*").alias("n"))
-    return degrees.where("leads_down = 1 AND n > 1").isEmpty()
+    return degrees.where("leads_down = 1 AND n > 1").count() == 0

@@ -72,6 +72,7 @@ def composite_keys(tables: Tables, max_columns: int = 3, threshold: float = STRE
     """
     cells = Cells({name: spread(df, len(tables) - 1) for name, df in tables.items()})
     row_count = {name: rows for name, rows, _ in count_rows(tables).collect() if rows > 0}
+    # An upper bound on each set's combinations, which every step below tightens until it is exact.
     at_most: dict[ColumnSet, float] = {}
     keys: dict[ColumnSet, float] = {}
 

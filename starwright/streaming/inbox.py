@@ -26,6 +26,7 @@ class Inbox:
     files_per_batch: int = 1000
 
     def stream(self) -> DataFrame:
+        """Read the files that are there, and those still to come, as a stream."""
         # Spark would otherwise skip files dated a week before the newest that it has seen.
         reader = self.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
         return reader.schema(self.schema).parquet(self.folder)
