@@ -33,6 +33,12 @@ def create_folder(spark: SparkSession, path: str) -> str:
     if file_system.exists(location):
         raise FileExistsError(f"{path} already exists")
     file_system.mkdirs(location)
+    return qualified(spark, path)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return the full URI of a path, scheme included."""
+    file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
