@@ -13,11 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.expressions import let
-from starwright.llm.tasks import stored
+from starwright.llm.tasks import broadcast_if_few, stored
 from starwright.operators.joins import lookup
 
-# Up to this many 8-byte fingerprints are broadcast; more are joined through a shuffle.
-_BROADCAST_FINGERPRINTS = 2_000_000
 _ADDED_COLUMNS = ("removed_chunks", "removed_lines")
 
 
@@ -103,8 +101,7 @@ def _later_copies(occurrences: DataFrame) -> DataFrame:
     """Return the ``place`` of every occurrence whose ``chunk`` has the bytes of an earlier one."""
     places = stored(occurrences.drop("chunk"), "chunk-fingerprints")
     repeated = stored(places.groupBy("fingerprint").count().where("count > 1").drop("count"), "chunk-repeats")
-    if repeated.count() <= _BROADCAST_FINGERPRINTS:
-        repeated = F.broadcast(repeated)
+    repeated = broadcast_if_few(repeated)
     suspects = occurrences.join(repeated, "fingerprint", "left_semi")
     originals = suspects.groupBy(F.col("chunk").cast("binary")).agg(F.min("place").alias("place"))
     return places.join(repeated, "fingerprint", "left_semi").join(originals.select("place"), "place", "left_anti")

@@ -9,13 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.llm.decontamination import find_leaks
 from starwright.llm.language import identify_languages, train_language_models
 from starwright.llm.line_chunks import remove_repeated_chunks
+from starwright.llm.minhash import Similarity
+from starwright.llm.near_duplicates import near_duplicate_components
+from starwright.llm.neighbours import build_index, nearest_neighbours
 from starwright.llm.packing import pack_documents
 from starwright.llm.personal_data import RECOGNISERS, find_personal_data
+from starwright.llm.pseudo_likelihood import score_documents, train_masked_model
 from starwright.llm.segmentation import PieceTrie
 from starwright.llm.token_files import read_token_files, write_token_files
 from starwright.llm.tokenizing import DocumentEncoder, vocabulary_file
+from starwright.llm.toxicity import score_toxicity, train_toxicity_model
 from starwright.operators.rows import spread
 from starwright.session import scratch_folder
 
@@ -43,6 +49,17 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the 20 vectors with the largest inner product for every twentieth id, among all others."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose sets of word pairs are at least 80% alike."""
+    return near_duplicate_components(_documents(spark, folder), Similarity(shingle_words=2, threshold=0.8))
+
+
 def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, and give each one's place and checksum as read back."""
     output = scratch_folder(spark, "tokens")
@@ -50,6 +67,13 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_files(spark, output).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for every document which benchmark items it holds, and how much of the best-covered one."""
+    searched = find_leaks(_documents(spark, folder).select("doc_id", "text"), read_table(spark, folder, "benchmark"))
+    overlap = F.coalesce(F.array_max("leaks.overlap"), F.lit(0.0))
+    return searched.select("doc_id", "contaminated", overlap.alias("overlap"), F.col("leaks.item_id").alias("item_ids"))
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """List each document's spans of personal data, with counts and a digest of the four base kinds."""
     base_kinds = [recogniser.kind for recogniser in RECOGNISERS if recogniser.always_reported]
@@ -75,6 +99,18 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity, learning from four fifths of the labels."""
+    docs, held_out = _documents(spark, folder), _in_fold(0, folds=5)
+    model = train_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def texts_without_repeated_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Give each document's text without the runs of lines that an earlier document already has."""
     return remove_repeated_chunks(_documents(spark, folder).select("doc_id", "text"))
@@ -85,3 +121,10 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = _documents(spark, folder), _in_fold(2, folds=4)
     identified = identify_languages(docs, train_language_models(docs.where(~held_out), multilingual_pieces()))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def pseudo_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Train a masked language model on all documents, and score each of them with it."""
+    docs = _documents(spark, folder)
+    scored = score_documents(docs, train_masked_model(docs))
+    return scored.select("doc_id", "n_tokens", "pseudo_log_likelihood", "pseudo_perplexity")

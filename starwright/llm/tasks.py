@@ -28,6 +28,7 @@ PORTION_BYTES = 1 << 20
 
 _SLICE_LENGTH = 1 << 16
 _FAN_IN = 256
+_BROADCAST_KEYS = 1_000_000
 
 
 class _ByValue:
@@ -52,6 +53,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark a stored table of fixed-width keys for broadcast if it has at most a million rows.
+
+    Otherwise the join that uses it shuffles both sides.
+    """
+    return F.broadcast(keys) if keys.count() <= _BROADCAST_KEYS else keys
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     """Return each text's size in bytes; 0 for null."""
     return pc.binary_length(texts).fill_null(0).to_numpy()

@@ -77,10 +77,6 @@ class Words:
         hashes[long] += np.add.reduceat(mix(tails + skipped.view(np.uint64)), bounds_of(further)[:-1])
         return hashes
 
-    def buckets(self, bits: int) -> np.ndarray:
-        """Hash each word to a number below ``2 ** bits``."""
-        return (self.hashes() >> (64 - bits)).view(np.int64)
-
     def _eight_bytes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Read up to eight bytes at each start as one number."""
         overlapping = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
