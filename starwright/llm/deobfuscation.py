@@ -51,16 +51,22 @@ class _Spans(NamedTuple):
     strings: pa.Array
     characters: np.ndarray
     lengths: np.ndarray
+    span_numbers: np.ndarray
     codes: np.ndarray
     text_bounds: np.ndarray
 
     def have(self, marks: np.ndarray) -> np.ndarray:
         """Tell which spans hold a marked character."""
-        return np.bincount(owners(self.lengths)[marks], minlength=len(self.lengths)) > 0
+        return np.bincount(self.span_numbers[marks], minlength=len(self.lengths)) > 0
 
     def repeats(self) -> np.ndarray:
         """Mark the characters that equal the one before them in their span."""
-        return ~run_starts(self.characters, owners(self.lengths))
+        return ~run_starts(self.characters, self.span_numbers)
+
+    def mix_scripts(self) -> np.ndarray:
+        """Tell which spans hold both Latin letters and characters that may stand for them."""
+        latin = (self.characters >= ord("a")) & (self.characters <= ord("z"))
+        return self.have(latin) & self.have(np.isin(self.characters, [ord(written) for written in STANDS_FOR]))
 
 
 @dataclass(frozen=True)
@@ -78,12 +84,13 @@ class CharacterModel:
     def restore(self, texts: pa.Array) -> pa.Array:
         """Return the likeliest original of each text, as lower-case words that each end in a space.
 
-        A span with only one reading is left as it is, and so is one without a letter. The model's
+        An ordinary word without a doubled letter stays as it is, as does a span without letters.
+        The model's
         context starts afresh every 4,096 characters of one span. Null becomes the empty text.
         """
         spans = _spans(texts)
         is_letter = _in_categories(spans.characters, "LM")
-        ambiguous = spans.have(is_letter) & spans.have(~is_letter | spans.repeats())
+        ambiguous = spans.have(is_letter) & spans.have(~is_letter | spans.repeats()) | spans.mix_scripts()
         decoded = self._decode(spans.characters[np.repeat(ambiguous, spans.lengths)], spans.lengths[ambiguous])
         data, bounds = unpack_bytes(spans.strings)
         plain = pack_bytes(np.insert(data, bounds[1:], SPACE), bounds + np.arange(len(bounds)))
@@ -156,7 +163,8 @@ def _spans(texts: pa.Array) -> _Spans:
 
     strings = pc.utf8_trim(distinct.view(pa.large_string()), _OUTER_PUNCTUATION)
     characters = np.frombuffer(unpack_bytes(strings)[0].tobytes().decode().encode("utf-32-le"), "<i4")
-    return _Spans(strings, characters, pc.utf8_length(strings).to_numpy(), codes, text_bounds)
+    lengths = pc.utf8_length(strings).to_numpy()
+    return _Spans(strings, characters, lengths, owners(lengths), codes, text_bounds)
 
 
 def _in_categories(characters: np.ndarray, categories: str) -> np.ndarray:
@@ -206,7 +214,8 @@ def _count_grams(batches: Batches) -> np.ndarray:
     for spans in map(_spans, text_portions(batches, PORTION_BYTES)):
         repeats = spans.repeats()
         is_word = ~spans.have(~_in_categories(spans.characters, "LM") | (repeats & np.roll(repeats, 1)))
-        plain = (is_word | ~spans.have(~_in_categories(spans.characters, "N"))) & (spans.lengths > 0)
+        is_number = ~spans.have(~_in_categories(spans.characters, "N"))
+        plain = (is_word | is_number) & ~spans.mix_scripts() & (spans.lengths > 0)
         lengths = spans.lengths[plain]
         symbols = _symbols(np.insert(spans.characters[np.repeat(plain, spans.lengths)], np.cumsum(lengths), SPACE))
 

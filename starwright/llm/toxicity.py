@@ -1,7 +1,8 @@
 """Toxicity scores for texts whose disguises have been undone.
 
-The classifier is a sparse logistic regression on which words, and which beginnings of words, the
-restored text holds. No weight is negative, so harmless padding cannot hide an insult.
+The classifier is a sparse logistic regression on the words, and beginnings of words, of the restored
+text. A text is as toxic as its worst passage and no weight is negative, so neither length nor
+friendly words can drown an insult.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.deobfuscation import PORTION_BYTES, CharacterModel
-from starwright.llm.ragged import bounds_of, owners, run_starts
+from starwright.llm.ragged import owners, ranges, run_starts
 from starwright.llm.tasks import (
     Batches,
     Columns,
@@ -28,13 +29,15 @@ from starwright.llm.tasks import (
     stored,
 )
 from starwright.llm.training import Adam
-from starwright.llm.words import plain_words
+from starwright.llm.words import Words, plain_words
 from starwright.operators.rows import first_per_key
 
 _STEM_BYTES = 5
 _TEXT_BITS = 24
-_SPARSITY = 0.5
-_TRAINING_STEPS = 400
+_PASSAGE_WORDS = 256
+_SPARSITY = 0.3
+_PRIOR_WEIGHT = 0.5
+_TRAINING_STEPS = 300
 
 
 @dataclass(frozen=True)
@@ -48,8 +51,7 @@ class ToxicityModel:
 
     def score(self, restored: pa.Array) -> np.ndarray:
         """Return the probability that each restored text is toxic."""
-        texts, cues = _cues_in(restored, self.cues)
-        return _sigmoid(np.bincount(texts, self.weights[cues], len(restored)) + self.bias)
+        return _sigmoid(_Sightings(*_find_cues(restored, self.cues)).worst(self.weights)[0] + self.bias)
 
 
 def train_toxicity_model(
@@ -74,11 +76,13 @@ def train_toxicity_model(
     sample = annotate(sample, lambda texts: [restorer.value.restore(texts)], "text string", PORTION_BYTES)
     sample = stored(sample, "toxicity-sample")
 
-    selected = _select_cues(sample, cues)
-    examples = annotate(sample, lambda texts: [_cue_lists(texts, selected)], "cues array<int>")
-    examples = examples.select("doc_id", "toxic", "cues").toArrow().sort_by("doc_id")
+    evidence = _select_cues(sample, cues)
+    selected = pd.Index(evidence["feature"].to_numpy())
+    schema = "passages array<int>, cues array<int>, counts array<int>"
+    examples = annotate(sample, lambda texts: _find_cues(texts, selected), schema)
+    examples = examples.drop("text").toArrow().sort_by("doc_id")
     totals = dict(verdicts.groupBy("toxic").count().collect())
-    weights, bias = _fit_regression(examples, len(selected), np.array([totals.get(0, 0), totals.get(1, 0)]))
+    weights, bias = _fit_regression(examples, evidence, np.array([totals.get(0, 0), totals.get(1, 0)]))
     return ToxicityModel(characters, selected, weights, bias)
 
 
@@ -98,30 +102,46 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return annotate(docs, measure, "restored string, toxicity double", PORTION_BYTES)
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Return the text number and a 40-bit hash of every word, and of every longer word's stem."""
-    words = plain_words(texts)
-    long, numbers = words.ends - words.starts > _STEM_BYTES, words.text_numbers
+class _Sightings:
+    """The cues in the passages of some texts, made from the lists of :func:`_find_cues`."""
+
+    def __init__(self, passages: pa.Array, cues: pa.Array, counts: pa.Array) -> None:
+        self.size, self.texts = len(cues), owners(cues.value_lengths().to_numpy())
+        self.cues, self.strengths = cues.flatten().to_numpy(), 1 + np.log(counts.flatten().to_numpy())
+        self.passages = np.cumsum(run_starts(self.texts, passages.flatten().to_numpy())) - 1
+
+    def worst(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return each text's highest passage score, and the strengths of the sightings that make it up."""
+        scores = np.bincount(self.passages, weights[self.cues] * self.strengths)[self.passages]
+        highest = np.zeros(self.size)
+        np.maximum.at(highest, self.texts, scores)
+        return highest, self.strengths * (scores == highest[self.texts])
+
+
+def _features(words: Words, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the word's tag and a 40-bit hash for every word, and for every longer word's stem."""
+    long = words.ends - words.starts > _STEM_BYTES
     stems = replace(words, starts=words.starts[long], ends=words.starts[long] + _STEM_BYTES)
     hashes = np.concatenate([words.hashes(), ~stems.hashes()])
-    return np.concatenate([numbers, numbers[long]]), (hashes >> _TEXT_BITS).view(np.int64)
+    return np.concatenate([tags, tags[long]]), (hashes >> _TEXT_BITS).view(np.int64)
 
 
-def _cues_in(texts: pa.Array, cues: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """Return the distinct pairs of a text and a cue in it, ordered by text."""
-    numbers, features = _features(texts)
+def _find_cues(texts: pa.Array, cues: pd.Index) -> Columns:
+    """List for each text the passage, the cue and the count of every cue in every passage."""
+    words = plain_words(texts)
+    first_words = np.arange(len(words.starts)) - ranges(0, words.counts) % _PASSAGE_WORDS
+    passages, features = _features(words, first_words)
     found = cues.get_indexer(features)
-    return np.divmod(np.unique(numbers[found >= 0] << 32 | found[found >= 0]), 1 << 32)
-
-
-def _cue_lists(texts: pa.Array, cues: pd.Index) -> pa.Array:
-    numbers, found = _cues_in(texts, cues)
-    return pa.LargeListArray.from_arrays(bounds_of(np.bincount(numbers, minlength=len(texts))), found)
+    pairs, counts = np.unique(passages[found >= 0] << 32 | found[found >= 0], return_counts=True)
+    passages, found = np.divmod(pairs, 1 << 32)
+    bounds = np.searchsorted(passages, words.bounds)
+    return [pa.LargeListArray.from_arrays(bounds, column) for column in (passages, found, counts)]
 
 
 def _count_holders(batches: Batches) -> Iterator[Columns]:
     for batch in regroup(batches, PORTION_BYTES):
-        numbers, features = _features(batch["text"])
+        words = plain_words(batch["text"])
+        numbers, features = _features(words, words.text_numbers)
         pairs = np.sort(features << _TEXT_BITS | numbers).view(np.uint64)
         features, numbers = np.divmod(pairs[run_starts(pairs)], 1 << _TEXT_BITS)
         starts = np.flatnonzero(run_starts(features))
@@ -129,26 +149,40 @@ def _count_holders(batches: Batches) -> Iterator[Columns]:
         yield features[starts].view(np.int64), toxic, np.diff(starts, append=len(features))
 
 
-def _select_cues(sample: DataFrame, limit: int) -> pd.Index:
+def _select_cues(sample: DataFrame, limit: int) -> pa.Table:
     """Rank features by how far their share of toxic holders is above chance, in standard errors."""
     chance = sample.agg(F.avg("toxic")).first()[0] or 0.0
     counts = map_partitions(sample.select("text", "toxic"), _count_holders, "feature long, toxic long, holders long")
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("holders").alias("holders"))
     excess = (F.col("toxic") - chance * F.col("holders")) / F.sqrt("holders")
     best = counts.where((F.col("toxic") > 1) & (excess > 0)).orderBy(excess.desc(), "feature").limit(limit)
-    return pd.Index([row.feature for row in best.collect()], dtype=np.int64)
+    return best.toArrow()
+
 
+def _cautious_log_ratios(evidence: pa.Table, sampled: np.ndarray) -> np.ndarray:
+    """Tell how much likelier each cue is in a toxic text, with both counts two standard errors off."""
+    toxic, holders = evidence["toxic"].to_numpy(), evidence["holders"].to_numpy()
+    least_in_toxic = np.square(np.sqrt(toxic) - 1) / (sampled[1] + 1)
+    most_in_clean = np.square(np.sqrt(holders - toxic + 1) + 1) / (sampled[0] + 1)
+    return np.log(np.maximum(least_in_toxic / most_in_clean, 1))
 
-def _fit_regression(examples: pa.Table, cues: int, label_totals: np.ndarray) -> tuple[np.ndarray, float]:
-    """Minimise the log loss plus an L1 penalty, by projected gradient steps."""
-    toxic, lists = examples["toxic"].to_numpy(), examples["cues"].combine_chunks()
-    rows, columns = owners(lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+
+def _fit_regression(examples: pa.Table, evidence: pa.Table, label_totals: np.ndarray) -> tuple[np.ndarray, float]:
+    """Minimise the log loss by projected gradient steps, with weights drawn to 0 and to their log ratios.
+
+    Without the second pull, insults that mostly come in company would each be too weak to count alone.
+    """
+    toxic = examples["toxic"].to_numpy()
+    sightings = _Sightings(*(examples[name].combine_chunks() for name in ("passages", "cues", "counts")))
     sampled = np.bincount(toxic, minlength=2)
-    weights, bias = np.zeros(cues), np.log([(sampled[1] + 1) / (sampled[0] + 3)])
+    prior = _cautious_log_ratios(evidence, sampled)
+    weights, bias = prior.copy(), np.log([(sampled[1] + 1) / (sampled[0] + 3)])
     optimiser = Adam([weights, bias], rate=0.3)
     for _ in range(_TRAINING_STEPS):
-        errors = _sigmoid(np.bincount(rows, weights[columns], len(toxic)) + bias) - toxic
-        optimiser.step([np.bincount(columns, errors[rows], cues) + _SPARSITY, errors.sum(keepdims=True)])
+        sums, decisive = sightings.worst(weights)
+        errors = _sigmoid(sums + bias) - toxic
+        slopes = np.bincount(sightings.cues, errors[sightings.texts] * decisive, len(weights))
+        optimiser.step([slopes + _SPARSITY + _PRIOR_WEIGHT * (weights - prior), errors.sum(keepdims=True)])
         np.maximum(weights, 0, out=weights)
     represented = (label_totals + 1) / (sampled + 1)
     return weights, bias[0] + np.log(represented[1] / represented[0])
