@@ -33,13 +33,15 @@ class LeakRule:
 
     The overlap is the share of the item that the longest common subsequence covers, each word
     weighted by its IDF so that common words prove little. It must reach ``overlap``, or only
-    ``overlap_with_answer`` if the answer stands there word for word. Items of fewer than
-    ``min_words`` words occur by chance and are never matched. A passage is a candidate if its
-    cosine is at least ``candidate_cosine`` times what a word-for-word copy would have.
+    ``overlap_with_answer`` if the answer stands there word for word. Short of a word-for-word copy,
+    the common words must also weigh as much as ``min_evidence`` words that stand nowhere else, which
+    chance does not achieve. Items of fewer than ``min_words`` words are never matched. A passage is a
+    candidate if its cosine is at least ``candidate_cosine`` times what a copy would have.
     """
 
     overlap: float = 0.6
     overlap_with_answer: float = 0.4
+    min_evidence: float = 2.0
     min_words: int = 5
     candidate_cosine: float = 0.35
 
@@ -94,7 +96,7 @@ class _ItemBlock:
 
     def __init__(self, items: pa.Table, space: LatentSpace, rule: LeakRule) -> None:
         self.rule, self.idf, self.projection = rule, space.idf, space.basis * space.idf[:, None]
-        self.item_ids = items["item_id"].to_pylist()
+        self.item_ids, self.least_evidence = items["item_id"].to_pylist(), rule.min_evidence * space.idf.max()
         words, answers = (plain_words(items[name].combine_chunks()) for name in ("text", "answer"))
         self.words, self.word_bounds = words.hashes(), words.bounds
         self.answers, self.answer_bounds = answers.hashes(), answers.bounds
@@ -117,9 +119,8 @@ class _ItemBlock:
         hashes, leaks = words.hashes(), [{} for _ in range(len(texts))]
         for (text, item, low, high), cosine in self._regions(Passages(hashes, words.counts)).items():
             region = hashes[words.bounds[text] : words.bounds[text + 1]][low:high]
-            overlap, answer_found = self._compare(item, region)
-            if overlap >= (self.rule.overlap_with_answer if answer_found else self.rule.overlap):
-                evidence, item_id = (overlap, answer_found, cosine), self.item_ids[item]
+            if (match := self._match(item, region)) is not None:
+                evidence, item_id = (*match, cosine), self.item_ids[item]
                 leaks[text][item_id] = max(evidence, leaks[text].get(item_id, evidence))
         return [[[(i, cosine, overlap, found) for i, (overlap, found, cosine) in each.items()] for each in leaks]]
 
@@ -152,10 +153,14 @@ class _ItemBlock:
                 regions[key] = max(cosine, regions.get(key, cosine))
         return regions
 
-    def _compare(self, item: int, region: np.ndarray) -> tuple[float, bool]:
+    def _match(self, item: int, region: np.ndarray) -> tuple[float, bool] | None:
+        """Return the overlap, and whether the answer is there, if the region holds the item."""
         words = self.words[self.word_bounds[item] : self.word_bounds[item + 1]]
         answer = self.answers[self.answer_bounds[item] : self.answer_bounds[item + 1]]
         answer = answer if len(answer) else words[-max(len(words) // 4, self.rule.min_words) :]
         weights = self.idf[np.maximum(words.astype(np.uint16), 1)].astype(float)
-        overlap = round(common_subsequence(words, weights, region) / weights.sum(), 6)
-        return overlap, answer.tobytes() in region.tobytes()
+        common, answer_found = common_subsequence(words, weights, region), answer.tobytes() in region.tobytes()
+        overlap = round(common / weights.sum(), 6)
+        enough = overlap >= (self.rule.overlap_with_answer if answer_found else self.rule.overlap)
+        beyond_chance = common >= self.least_evidence or words.tobytes() in region.tobytes()
+        return (overlap, answer_found) if enough and beyond_chance else None

@@ -103,7 +103,7 @@ def fit_latent_space(tables: Sequence[DataFrame], rank: int, power_iterations: i
 def _whitened(matrix: np.ndarray, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Divide ``matrix`` by the square root of ``gram``, leaving out directions that are mere rounding."""
     values, vectors = np.linalg.eigh(gram)
-    kept = np.flatnonzero(values > 1e-6 * values[-1])[::-1]
+    kept = np.flatnonzero(values > 1e-6 * values.max(initial=0))[::-1]
     return matrix @ (vectors[:, kept] / np.sqrt(values[kept])), np.sqrt(values[kept])
 
 
