@@ -88,7 +88,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) ->
 
     untouched = _outcome(F.col("row.text"), F.lit(0), F.lit(0))
     outcome = F.when(F.isnull("gone"), untouched).otherwise(let(chunks, without_copies))
-    cleaned = lookup(keyed, stored(removals, "repeated-chunks"), ["document"]).select("row", F.inline(F.array(outcome)))
+    removals = broadcast_if_few(stored(removals, "repeated-chunks"), F.size("gone") + 3)
+    cleaned = lookup(keyed, removals, ["document"]).select("row", F.inline(F.array(outcome)))
     columns = [
         F.col("text") if name.lower() == "text" else F.col("row")[name].alias(name)
         for name in docs.columns

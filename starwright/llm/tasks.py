@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -53,12 +53,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Mark a stored table of fixed-width keys for broadcast if it has at most a million rows.
+def broadcast_if_few(table: DataFrame, keys_in_row: Column | int = 1) -> DataFrame:
+    """Mark a stored table of fixed-width keys for broadcast if it holds at most a million of them.
 
     Otherwise the join that uses it shuffles both sides.
     """
-    return F.broadcast(keys) if keys.count() <= _BROADCAST_KEYS else keys
+    keys = table.agg(F.sum(F.lit(keys_in_row))).first()[0] or 0
+    return F.broadcast(table) if keys <= _BROADCAST_KEYS else table
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:
