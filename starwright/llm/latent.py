@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from starwright.llm.ragged import bounds_of, owners, ranges
@@ -89,9 +90,11 @@ def fit_latent_space(tables: Sequence[DataFrame], rank: int, power_iterations: i
     idf[0] = 0
 
     def gram_times(probe: np.ndarray) -> np.ndarray:
-        return sum(_gram_times(table, idf, probe) / max(size, 1) for table, size in zip(tables, sizes))
+        shared = share(tables[0].sparkSession, (idf, probe))
+        return sum(_gram_times(table, shared) / max(size, 1) for table, size in zip(tables, sizes))
 
-    probe = np.random.default_rng(seed).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
+    # Random signs do as well as Gaussian numbers, at one byte each.
+    probe = np.random.default_rng(seed).integers(2, size=(TERMS, rank + _OVERSAMPLING), dtype=np.int8) * 2 - 1
     for _ in range(power_iterations):
         probe = np.linalg.qr(gram_times(probe))[0].astype(np.float32)
     sketch = gram_times(probe)
@@ -123,14 +126,13 @@ def _count_passages(batches: Batches) -> np.ndarray:
     return counts
 
 
-def _gram_times(table: DataFrame, idf: np.ndarray, probe: np.ndarray) -> np.ndarray:
-    shared, shape = share(table.sparkSession, (idf, probe * idf[:, None])), probe.T.shape
-
+def _gram_times(table: DataFrame, idf_and_probe: Broadcast) -> np.ndarray:
     def multiply(batches: Batches) -> np.ndarray:
-        (weights, weighted_probe), totals = shared.value, np.zeros(shape, np.float32)
+        idf, probe = idf_and_probe.value
+        weighted_probe, totals = probe * idf[:, None], np.zeros(probe.T.shape, np.float32)
         for passages in _passages(batches):
-            squared_norms = np.square(passages.norms(weights))
+            squared_norms = np.square(passages.norms(idf))
             passages.add_to_terms(passages.times(weighted_probe) / squared_norms[:, None], totals)
-        return totals
+        return totals * idf
 
-    return (sum_over_partitions(table, multiply, probe.size).reshape(shape) * idf).T
+    return sum_over_partitions(table, multiply, idf_and_probe.value[1].size).reshape(-1, TERMS).T
