@@ -17,6 +17,7 @@ DEMAND_MODEL = LinearModel(
     "poisson",
     {"department": "department_id", "weekday": "weekday(calendar_date)"},
     ["day_no / 365.25", *yearly_waves("dayofyear(calendar_date) / 365.25", harmonics=2)],
+    level="department",
 )
 
 

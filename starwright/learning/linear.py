@@ -6,31 +6,42 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.sql import array_of, literal
+from starwright.functions.sql import array_of
+from starwright.operators.joins import lookup
 from starwright.session import checkpoint
+from starwright.sources.parquet import replace_table
 
-# Only the commonest category values get a coefficient, which bounds the size of a model.
-MAX_CATEGORY_VALUES = 1024
+# How far a category value's smoothed mean lies from the overall one, on each family's link scale.
+_EFFECTS = {
+    "gaussian": "(total - n * {mean}) / (n + {k})",
+    "binomial": "ln((total + {k} * {mean}) / (n - total + {k} * (1 - {mean})) * (1 - {mean}) / {mean})",
+    "poisson": "ln((total + {k}) / (n * {mean} + {k}))",
+}
 
 
 @dataclass(frozen=True)
 class LinearModel:
     """A ``binomial``, ``gaussian`` or ``poisson`` regression on SQL expressions.
 
+    A category enters as the effect that its value had in training. The effects are a table that is
+    joined to the rows, so a category may have any number of values. ``shrinkage`` pulls each effect
+    towards zero with the weight of about that many rows. The effect of the category named ``level``
+    is an offset: it counts in full instead of getting a coefficient.
+
     Null is a category value like any other. Unseen values and null numbers add nothing, so every
-    row gets a prediction. ``shrinkage`` pulls each coefficient towards zero with the weight of
-    about that many rows, which matters only for rare values.
+    row gets a prediction.
     """
 
     family: str
     categories: Mapping[str, str]
     numbers: Sequence[str] = ()
     shrinkage: float = 1.0
+    level: str | None = None
 
     def train(self, examples: DataFrame, label: str, path: str) -> None:
         """Fit the SQL expression ``label`` and save the model at ``path``.
@@ -38,49 +49,69 @@ class LinearModel:
         Rows with equal features become one weighted row first. That gives the same fit, and its
         passes then run over the feature combinations instead of the whole history.
         """
-        features = ["_tokens", *self._number_names]
-        grouped = (
+        grouped = checkpoint(
             self._with_features(examples)
-            .groupBy(*features)
+            .groupBy(*self._value_names, *self._number_names)
             .agg(F.expr(f"avg(double({label})) AS label"), F.expr(f"count({label}) AS weight"))
             .where("weight > 0")
         )
+        total, rows = grouped.agg(F.expr("sum(label * weight)"), F.sum("weight")).first()
         # One neutral row keeps the fit defined when the history is empty or has a single outcome.
-        neutral = examples.sparkSession.range(1).selectExpr(
-            "array('neutral')", *["0D"] * len(self.numbers), "0.5D", "1L"
-        )
-        training = checkpoint(grouped.union(neutral))
+        mean = ((total or 0) + 0.5) / ((rows or 0) + 1)
+        neutral = examples.sparkSession.range(1).selectExpr(f"{mean}D AS label", "1L AS weight")
+
+        effects = replace_table(self._effects(grouped, mean), f"{path}/effects")
+        training = self._with_effects(grouped, effects).unionByName(neutral, allowMissingColumns=True)
         regression = GeneralizedLinearRegression(
-            family=self.family,
-            weightCol="weight",
-            regParam=self.shrinkage / training.agg(F.sum("weight")).first()[0],
-            tol=1e-4,
+            family=self.family, weightCol="weight", regParam=1e-6, tol=1e-4
         )
-        stages = [
-            CountVectorizer(inputCol="_tokens", outputCol="_present", vocabSize=MAX_CATEGORY_VALUES),
-            VectorAssembler(inputCols=["_present", *self._number_names], outputCol="features"),
-            regression,
-        ]
-        Pipeline(stages=stages).fit(training).write().overwrite().save(path)
+        if self.level is not None:
+            regression.setOffsetCol(f"_effect_{self.level}")
+        inputs = [*(f"_effect_{name}" for name in self.categories if name != self.level), *self._number_names]
+        pipeline = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="features"), regression])
+        pipeline.fit(checkpoint(training.fillna(0.0))).write().overwrite().save(f"{path}/regression")
 
     def score(self, rows: DataFrame, path: str, name: str) -> DataFrame:
         """Add the prediction of the model saved at ``path`` as the column ``name``."""
-        scored = PipelineModel.load(path).transform(self._with_features(rows))
+        effects = rows.sparkSession.read.parquet(f"{path}/effects")
+        features = self._with_effects(self._with_features(rows), effects)
+        scored = PipelineModel.load(f"{path}/regression").transform(features)
         return scored.select(*rows.columns, F.col("prediction").alias(name))
 
+    @property
+    def _value_names(self) -> list[str]:
+        return [f"_value_{name}" for name in self.categories]
+
     @property
     def _number_names(self) -> list[str]:
         return [f"_number_{position}" for position in range(len(self.numbers))]
 
     def _with_features(self, rows: DataFrame) -> DataFrame:
-        tokens = array_of(
-            f"concat_ws('=', {literal(name)}, string({value}))" for name, value in self.categories.items()
-        )
+        values = [f"string({value}) AS _value_{name}" for name, value in self.categories.items()]
         numbers = [
             f"coalesce(nanvl(double({value}), 0D), 0D) AS {name}"
             for value, name in zip(self.numbers, self._number_names)
         ]
-        return rows.selectExpr("*", f"{tokens} AS _tokens", *numbers)
+        return rows.selectExpr("*", *values, *numbers)
+
+    def _effects(self, grouped: DataFrame, mean: float) -> DataFrame:
+        effect = _EFFECTS[self.family].format(mean=f"({mean}D)", k=f"{self.shrinkage}D")
+        return (
+            grouped.selectExpr(
+                f"posexplode({array_of(self._value_names)}) AS (category, value)", "label", "weight"
+            )
+            .groupBy("category", "value")
+            .agg(F.expr("sum(label * weight) AS total"), F.expr("sum(weight) AS n"))
+            .selectExpr("category", "value", f"{effect} AS effect")
+        )
+
+    def _with_effects(self, rows: DataFrame, effects: DataFrame) -> DataFrame:
+        for position, name in enumerate(self.categories):
+            own = effects.where(F.col("category") == position).selectExpr(
+                "value", f"effect AS _effect_{name}"
+            )
+            rows = lookup(rows, own, {f"_value_{name}": "value"}, null_safe=True)
+        return rows.fillna(0.0, [f"_effect_{name}" for name in self.categories])
 
 
 def yearly_waves(year_fraction: str, harmonics: int) -> list[str]:

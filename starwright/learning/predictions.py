@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starwright import model
 from starwright.functions.times import time_literal
 from starwright.learning.linear import LinearModel, yearly_waves
+from starwright.operators.rows import running_total
 from starwright.operators.summaries import exact_percentiles, value_counts
 from starwright.session import checkpoint
 from starwright.sources.parquet import replace_table
@@ -31,7 +32,7 @@ _DELIVERY_CATEGORIES = {
 _DELIVERY_COLUMNS = ["order_time", "shipping_mode", "scheduled_shipping_days", "market", "order_region"]
 _SEASON = yearly_waves("month(order_time) / 12", harmonics=1)
 
-LATE_DELIVERY_MODEL = LinearModel("binomial", _DELIVERY_CATEGORIES, _SEASON, shrinkage=2)
+LATE_DELIVERY_MODEL = LinearModel("binomial", _DELIVERY_CATEGORIES, _SEASON, shrinkage=20)
 PROCESS_HOURS_MODEL = LinearModel(
     "gaussian", _DELIVERY_CATEGORIES, [*_SEASON, "order_item_quantity"], shrinkage=100
 )
@@ -88,16 +89,13 @@ def predict_process_hours(lines: DataFrame, cutoff: datetime, folder: str) -> Da
     return scored
 
 
-def area_under_roc(scored: DataFrame, label: str, score: str, digits: int = 4) -> DataFrame:
-    """Give the positives, negatives and area under the ROC curve of scores between 0 and 1.
-
-    Scores are counted at ``digits`` decimals, so the ranking is over a short histogram.
-    """
-    histogram = scored.groupBy(F.round(score, digits).alias("score")).agg(
+def area_under_roc(scored: DataFrame, label: str, score: str) -> DataFrame:
+    """Give the positives, negatives and exact area under the ROC curve. Ties count half."""
+    histogram = scored.groupBy(score).agg(
         F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives")
     )
-    beaten = "sum(negatives) OVER (ORDER BY score) - negatives / 2 AS beaten"
-    return histogram.selectExpr("*", beaten).selectExpr(
+    ranked = running_total(histogram, [score], "negatives", "so_far")
+    return ranked.selectExpr("*", "so_far - negatives / 2 AS beaten").selectExpr(
         "sum(positives) AS positives",
         "sum(negatives) AS negatives",
         "try_divide(sum(positives * beaten), double(sum(positives)) * sum(negatives)) AS area_under_roc",

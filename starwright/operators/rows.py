@@ -103,3 +103,13 @@ def number_rows(df: DataFrame, order_by: Sequence[str], name: str, within: Seque
         offsets = F.broadcast(offsets)
     number = F.col("_place") + F.col("_offset")
     return placed.join(offsets, ["_group", "_slice"]).select(*df.columns, number.alias(name))
+
+
+def running_total(df: DataFrame, order_by: Sequence[str], column: str, name: str) -> DataFrame:
+    """Add the sum of ``column`` up to each row and its ties, by range slices as in :func:`number_rows`."""
+    placed = checkpoint(df.repartitionByRange(*order_by).withColumn("_slice", F.spark_partition_id()))
+    totals = placed.groupBy("_slice").agg(F.sum(column).alias("total"))
+    # One row per slice, so the number of shuffle partitions bounds the window and the broadcast.
+    offsets = F.broadcast(totals.selectExpr("_slice", "sum(total) OVER (ORDER BY _slice) - total AS _offset"))
+    in_slice = F.sum(column).over(Window.partitionBy("_slice").orderBy(*order_by))
+    return placed.join(offsets, "_slice").select(*df.columns, (F.col("_offset") + in_slice).alias(name))

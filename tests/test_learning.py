@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starwright.learning import demand, predictions, segments
 from starwright.queries import learning
 from starwright.queries.shared_sql import STAGED
+from starwright.session import session_settings
 from tests.compare import assert_matches_sql, assert_rows, duckdb_over
 
 HOURS = f"""
@@ -151,6 +152,52 @@ def test_the_forecast_ignores_the_days_it_forecasts(table, tmp_path):
     assert [row.forecast_units for row in forecast.collect()] == pytest.approx([10] * 9, rel=0.02)
 
 
+@pytest.mark.parametrize(
+    ("predict", "outcome"),
+    [
+        (
+            predictions.predict_late_delivery,
+            "if({slow}, 'Late delivery', 'Shipping on time') AS delivery_status",
+        ),
+        (predictions.predict_process_hours, "if({slow}, 90, 10) AS actual_hours"),
+    ],
+)
+def test_delivery_predictions_ignore_what_is_known_only_afterwards(spark, tmp_path, predict, outcome):
+    def predicted(later_slow):
+        slow = f"if(id >= 1000, {later_slow}, id % 2 = 0 AND id % 10 > 0)"
+        rows = spark.range(2000).selectExpr(
+            *(f"id AS {name}" for name in ("order_id", "order_item_id")),
+            *(f"'Europe' AS {name}" for name in ("market", "order_region")),
+            *(f"2 AS {name}" for name in ("scheduled_shipping_days", "order_item_quantity")),
+            *(f"int({slow}) AS {name}" for name in ("late_delivery_risk", "actual_shipping_days")),
+            "make_timestamp_ntz(2016 + int(id div 1000), 1, 1, 0, 0, 0) AS order_time",
+            "string(id % 2) AS shipping_mode",
+            outcome.format(slow=slow),
+        )
+        return {row[0]: row[-1] for row in predict(rows, datetime(2017, 1, 1), str(tmp_path)).collect()}
+
+    found = predicted("true")
+    assert found[1000] > found[1001]
+    assert predicted("id % 2 = 1") == pytest.approx(found)
+
+
+def test_each_of_very_many_departments_keeps_its_own_level(spark, table, tmp_path):
+    no_lines = table("department_id long, calendar_date date, order_item_quantity int")
+    days = demand.daily_units(
+        no_lines, spark.range(1500).toDF("department_id"), date(2016, 1, 1), date(2017, 1, 3)
+    )
+    daily = days.withColumn("actual_units", F.expr("if(department_id % 2 = 0, 10L, 1000L)"))
+    forecast = demand.forecast_demand(daily, date(2017, 1, 1), str(tmp_path)).toPandas()
+    assert forecast.forecast_units.to_numpy() == pytest.approx(forecast.actual_units.to_numpy(), rel=0.01)
+
+
+def test_area_under_roc_tells_tiny_scores_apart_across_slices(spark):
+    scored = spark.range(3000).selectExpr("id % 7 < id div 600 AS y", "id div 3 * 1e-12 AS p")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = predictions.area_under_roc(scored, "y", "p").first().area_under_roc
+    assert found == pytest.approx(area_under_roc(scored.toPandas().y, scored.toPandas().p))
+
+
 def test_area_under_roc_counts_ties_as_half(table):
     scored = table("y boolean, p double", (True, 0.9), (True, 0.5), (False, 0.5), (False, 0.1))
     assert_rows(predictions.area_under_roc(scored, "y", "p"), [(2, 2, 0.875)])
