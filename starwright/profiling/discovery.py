@@ -14,15 +14,11 @@ from starwright.functions.sql import array_of
 from starwright.operators.rows import local_table, spread, union_all
 from starwright.operators.summaries import count_rows
 from starwright.profiling.cells import Cells, ProfiledColumn, Tables, as_text
-from starwright.profiling.sketches import SKETCH_PRECISION
 from starwright.profiling.values import STRENGTH
 from starwright.session import checkpoint
 
 ColumnSet = tuple[ProfiledColumn, ...]
 
-# An estimate is raised by this much, twelve of its standard errors, before it may rule out a key.
-_SKETCH_MARGIN = 0.1
-
 
 def inclusion_dependencies(tables: Tables, threshold: float = STRENGTH) -> DataFrame:
     """List the pairs of id columns in different tables where one nearly lies within the other.
@@ -67,8 +63,8 @@ def inclusion_dependencies(tables: Tables, threshold: float = STRENGTH) -> DataF
 def composite_keys(tables: Tables, max_columns: int = 3, threshold: float = STRENGTH) -> DataFrame:
     """List the smallest column sets whose different combinations reach ``threshold`` of the rows.
 
-    Sets grow by one column per pass. A set is skipped if it holds a key, or if sketches show that it or
-    its parts have far too few values. All others are counted exactly.
+    Sets grow by one column per pass. A set is skipped if it holds a key, or if the exact counts of
+    its parts prove that it has too few combinations. All others are counted exactly.
     """
     cells = Cells({name: spread(df, len(tables) - 1) for name, df in tables.items()})
     row_count = {name: rows for name, rows, _ in count_rows(tables).collect() if rows > 0}
@@ -82,11 +78,16 @@ def composite_keys(tables: Tables, max_columns: int = 3, threshold: float = STRE
     for size in range(1, max_columns + 1):
         sets = [s for table in row_count for s in combinations(cells.by_table()[table], size)]
         sets = _without_supersets(sets, keys)
-        if size > 1:
-            at_most |= {s: min(at_most[(c,)] * at_most[_without(s, c)] for c in s) for s in sets}
-        estimates = _estimate_combinations(cells, still_possible(sets))
-        at_most |= {s: estimate * (1 + _SKETCH_MARGIN) for s, estimate in estimates.items()}
-        at_most |= _count_combinations(cells, still_possible(sets))
+        for s in sets if size > 1 else ():
+            at_most[s] = min(at_most.get(s, math.inf), *(at_most[(c,)] * at_most[_without(s, c)] for c in s))
+        group_sizes = _group_sizes(cells, still_possible(sets))
+        at_most |= {s: sum(groups for _, groups in sizes) for s, sizes in group_sizes.items()}
+        # One more column splits a group of n rows into at most n parts, and at most one per value.
+        for s, sizes in group_sizes.items():
+            for column in set(cells.by_table()[s[0].table]) - set(s):
+                wider = tuple(sorted((*s, column), key=lambda c: c.number))
+                bound = sum(groups * min(n, at_most[(column,)]) for n, groups in sizes)
+                at_most[wider] = min(bound, at_most.get(wider, bound))
         keys |= {s: at_most[s] / row_count[s[0].table] for s in still_possible(sets)}
 
     rows = [(s[0].table, _names(s), len(s), strength) for s, strength in keys.items()]
@@ -159,29 +160,20 @@ def _expand(cells: Cells, tasks: Sequence[tuple[str, str]], keep: Sequence[str]
     return union_all(expanded)
 
 
-def _estimate_combinations(cells: Cells, sets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
-    """Estimate each set's different combinations in one scan per table, without a shuffle."""
-    estimates = []
-    for table, columns in cells.by_table().items():
-        # Each column is hashed once, with its own seed, and a set's hash is the XOR of its columns'.
-        sketches = [
-            f"struct({n}, hll_sketch_estimate(hll_sketch_agg("
-            f"{' ^ '.join(f'_{column.number}' for column in some)}, {SKETCH_PRECISION})))"
-            for n, some in enumerate(sets)
-            if some[0].table == table
-        ]
-        if sketches:
-            hashes = [f"xxhash64({c.number}, {c.sql}) AS _{c.number}" for c in columns]
-            totals = cells.tables[table].selectExpr(*hashes).selectExpr(f"{array_of(sketches)} AS sets")
-            estimates.append(totals.selectExpr("inline(sets)"))
-    return {sets[n]: estimate for n, estimate in union_all(estimates).collect()} if sets else {}
+def _group_sizes(cells: Cells, sets: Sequence[ColumnSet]) -> dict[ColumnSet, list[tuple[int, int]]]:
+    """Count each set's combinations by their rows, as ``(at most n rows, combinations)``.
 
-
-def _count_combinations(cells: Cells, sets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
+    Sizes share a class if they differ by less than a fifth, which keeps the lists short.
+    """
     if not sets:
         return {}
     rows = _expand(cells, [(columns[0].table, f"{_texts(columns)} AS xs") for columns in sets])
-    return {sets[task]: count for task, count in rows.distinct().groupBy("task").count().collect()}
+    groups = rows.groupBy("task", "xs").agg(F.count("*").alias("n"))
+    classes = groups.groupBy("task", F.floor(4 * F.log2("n"))).agg(F.max("n"), F.count("*"))
+    sizes: dict[ColumnSet, list[tuple[int, int]]] = {columns: [] for columns in sets}
+    for task, _, n, combinations_of_size in classes.collect():
+        sizes[sets[task]].append((n, combinations_of_size))
+    return sizes
 
 
 def _dependency_strengths(

@@ -11,7 +11,7 @@ from starwright.functions.sql import quoted, struct_of
 from starwright.operators.rows import union_all
 from starwright.profiling.cells import Cells, Tables
 from starwright.profiling.columns import NULL_FIGURES, column_figures, column_statistics, length_histogram
-from starwright.profiling.dependencies import Dependencies, value_and_bit_counts
+from starwright.profiling.dependencies import Dependencies
 from starwright.profiling.values import ValueCounts
 from starwright.session import checkpoint, for_each
 
@@ -24,12 +24,12 @@ _NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\ufffe\uffff]"
 def profile_tables(tables: Tables) -> dict[str, DataFrame]:
     """Run every profile on every column, and return one long table per kind of finding.
 
-    The tables are read three times: for nulls and statistics, to count all values, and to count the
-    column pairs that those counts leave in doubt.
+    All values are counted once. The profiles of lengths, values, patterns and keys follow from those
+    counts, and only the column pairs that they leave in doubt are looked at again.
     """
     cells = Cells(tables)
-    figures, counts = for_each(cells.spark, checkpoint, [column_figures(tables), value_and_bit_counts(cells)])
-    values = ValueCounts(cells, counts.drop("ones"))
+    figures, counts = for_each(cells.spark, checkpoint, [column_figures(tables), cells.value_counts()])
+    values = ValueCounts(cells, counts)
     dependencies = Dependencies.from_counts(cells, counts).stored()
     return {
         "nulls": figures.select(*_COLUMN, *NULL_FIGURES),

@@ -67,19 +67,27 @@ def learn_rules(tables: Tables, max_rules: int = MAX_PATTERNS, coverage: float =
 
 
 def check_rules(tables: Tables, rules: DataFrame) -> DataFrame:
-    """Count, per column with rules, the non-null values that match none, and show the commonest."""
+    """Count, per text column that has values, those that match no rule, and show the commonest.
+
+    A column that had nothing to learn from has a ``rule_count`` of 0, and all its values are unmatched.
+    """
     cells = Cells(tables, StringType)
     # One row per column with a handful of regexes, so the schema bounds the broadcast.
     combined = F.broadcast(
-        rules.groupBy(*_COLUMN).agg(F.expr("array_join(collect_list(regex), '|') AS any_rule"))
+        rules.groupBy(*_COLUMN).agg(
+            F.expr("array_join(collect_list(regex), '|') AS any_rule"), F.expr("count(*) AS rules")
+        )
     )
     values = cells.named(cells.value_counts().where("value IS NOT NULL"), "value", "n")
     # Spark compiles a regex anew whenever it differs from the previous row's.
-    checked = values.join(combined, _COLUMN).sortWithinPartitions(*_COLUMN)
+    checked = values.join(combined, _COLUMN, "left").sortWithinPartitions(*_COLUMN)
     return (
-        checkpoint(checked.selectExpr(*_COLUMN, "n", "if(value RLIKE any_rule, NULL, value) AS misfit"))
+        checkpoint(
+            checked.selectExpr(*_COLUMN, "rules", "n", "if(value RLIKE any_rule, NULL, value) AS misfit")
+        )
         .groupBy(*_COLUMN)
         .agg(
+            F.expr("coalesce(max(rules), 0) AS rule_count"),
             F.expr("sum(n) AS checked_values"),
             F.expr("sum(if(misfit IS NULL, 0, n)) AS unmatched_values"),
             F.expr("min(if(misfit IS NULL, NULL, struct(-n, misfit))).misfit AS commonest_unmatched"),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import datetime
+from itertools import permutations
 from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
@@ -10,13 +12,14 @@ import pytest
 import regex
 
 from starwright import model
+from starwright.operators.columns import conform
 from starwright.profiling import columns, discovery, pruning, report, rules, sketches
 from starwright.profiling.dependencies import Dependencies, functional_dependencies
 from starwright.profiling.values import ValueCounts
 from starwright.queries import profiling
 from starwright.queries.shared_sql import STAGED
 from starwright.session import session_settings
-from starwright.sources.tables import SHOP_TABLES
+from starwright.sources.tables import SHOP_TABLES, SOURCE_TABLES
 from tests.compare import assert_rows, duckdb_over
 
 
@@ -99,6 +102,26 @@ def test_tables_without_text_or_with_one_column_can_be_profiled(spark, tmp_path)
     assert_rows(report.summarise(saved), [("t", "id", 3, 0, 3, 3, None, True, 0)])
 
 
+def test_the_screens_lose_no_dependency_of_a_wide_table(spark):
+    fillers = [f"id % 2 AS filler{n}" for n in range(64)]
+    named = [
+        "id div 3 AS x",
+        "if(id % 21 = 0, -id, x div 2) AS near",
+        "if(id % 18 = 0, -id, x) AS far",
+        "x % 7 AS few",
+    ]
+    wide = {
+        "t": spark.range(15_000).selectExpr(*fillers, *named),
+        "u": spark.range(9).selectExpr("id % 3 a", "-a b"),
+    }
+    every_pair = {
+        "t": list(permutations(["filler0", "x", "near", "far", "few"], 2)), "u": [("a", "b"), ("b", "a")]
+    }
+    expected = Dependencies.between(wide, every_pair).reaching().collect()
+    assert {("x", "near"), ("x", "few"), ("far", "x")} < {row[1:3] for row in expected}
+    assert_rows(functional_dependencies(wide).where("determinant NOT LIKE 'filler%'"), expected)
+
+
 def test_structure_that_only_combinations_show(spark):
     grid = {
         "t": spark.range(64).selectExpr(
@@ -142,7 +165,19 @@ def test_rules_accept_new_values_of_a_known_shape_only(table):
         "zip string, mode string", ("99999", "SEA (SLOW)"), ("725.0", "Rail"), ("725.0", None), ("1", "air")
     )
     checked = rules.check_rules({"t": later}, rules.learn_rules({"t": earlier}))
-    assert_rows(checked, [("t", "zip", 4, 3, "725.0"), ("t", "mode", 3, 1, "Rail")])
+    assert_rows(checked, [("t", "zip", 1, 4, 3, "725.0"), ("t", "mode", 2, 3, 1, "Rail")])
+
+
+def test_the_latest_run_is_checked_exactly_even_where_no_rule_was_learned(spark, table, tmp_path):
+    earlier = [(datetime(2016, 1, 1), f"{n:05d}", None) for n in range(40)]
+    latest = [(datetime(2016, 2, 1), code, city) for code, city in (("12345", "?"), ("1", "?"), (None, "!"))]
+    rows = table("run_at timestamp_ntz, customer_zipcode string, customer_city string", *earlier, *latest)
+    for name in profiling.TABLES_WITH_RUNS:
+        conform(rows, SOURCE_TABLES[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_rows(
+        profiling.check_latest_run_patterns(spark, str(tmp_path)).drop("table_name"),
+        [("customer_zipcode", 1, 2, 1, "1"), ("customer_city", 0, 3, 3, "?")],
+    )
 
 
 def test_rules_from_earlier_runs_hold_for_the_latest(spark, sample_folder):
