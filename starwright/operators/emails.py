@@ -12,6 +12,7 @@ from starwright.functions.text import name_key, strip
 from starwright.operators.joins import lookup
 from starwright.operators.rows import number_rows
 from starwright.operators.summaries import value_counts
+from starwright.session import checkpoint
 
 # The share of each customer segment that gets an email address, and the seed of the draw.
 SEGMENT_RATES = {"Corporate": 1.0, "Home Office": 1.0, "Consumer": 0.4}
@@ -43,10 +44,16 @@ def flag_shared(df: DataFrame, key: str, count: str = "key_count") -> DataFrame:
 
 
 def number_collisions(df: DataFrame, column: str, order_by: Sequence[str]) -> DataFrame:
-    """Leave the first use of each value alone and append 1, 2, ... to later ones."""
-    numbered = number_rows(df, order_by, "_use", within=[column])
-    suffix = F.expr("if(_use = 1, '', CAST(_use - 1 AS STRING))")
-    return numbered.withColumn(column, F.concat(column, suffix)).drop("_use")
+    """Leave the first use of each value alone and append 1, 2, ... to later ones. Nulls stay null.
+
+    Only the rows whose value occurs more than once are sorted.
+    """
+    rows = checkpoint(df)
+    collisions = checkpoint(value_counts(rows, column, "_uses").where("_uses > 1"))
+    marked = lookup(rows, collisions, [column])
+    numbered = number_rows(marked.where("_uses > 1"), order_by, "_use", within=[column])
+    suffixed = numbered.withColumn(column, F.concat(column, F.expr("if(_use = 1, '', string(_use - 1))")))
+    return marked.where("_uses IS NULL").unionByName(suffixed.drop("_use")).drop("_uses")
 
 
 def assign_emails(

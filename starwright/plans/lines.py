@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from starwright.functions.times import hours_between, normalise_mixed_dates
 from starwright.operators.entities import first_rows
 from starwright.operators.facts import COMPLETED, CREATED, HOURS, first_lines, latest_completions
 from starwright.operators.joins import lookup, translate_values
-from starwright.operators.rows import first_per_key, latest_per_key
+from starwright.operators.rows import first_per_key, latest_per_key, union_all
 
 LINE_ID = "order_item_id"
 
@@ -47,10 +45,16 @@ def translate_places(addresses: DataFrame, places: DataFrame) -> DataFrame:
 def assemble_lines(lines: DataFrame, *order_tables: DataFrame) -> DataFrame:
     """Add to each line the columns of tables that have one row per ``order_id``.
 
-    Each table is matched independently of the others. They are joined to each other first, so the
-    lines, which are the largest side and may crowd on one order, are shuffled only once.
+    Each table is matched independently of the others. They are stacked and grouped by order first, so
+    the lines, which are the largest side and may crowd on one order, are shuffled only once.
     """
-    by_order = reduce(lambda left, right: left.join(right, "order_id", "full"), order_tables)
+    by_order = union_all(order_tables, pad=True)
+    if len(order_tables) > 1:
+        values = [
+            F.first(name, ignorenulls=True).alias(name) for name in by_order.columns if name != "order_id"
+        ]
+        # No task holds two rows of an order, so grouping before the shuffle would reduce nothing.
+        by_order = by_order.repartition("order_id").groupBy("order_id").agg(*values)
     return lookup(lines, by_order, ["order_id"])
 
 
