@@ -6,6 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,9 @@ from starwright import model
 from starwright.functions.times import time_literal
 from starwright.operators.columns import conform
 from starwright.operators.constraints import refusals_as_errors
-from starwright.operators.rows import empty_table
+from starwright.operators.rows import empty_table, local_table
 from starwright.plans import exports, loading, preparation, reports, source_database, staging, updates
+from starwright.plans.cleaning import clean_staging
 from starwright.plans.inputs import Staging
 from starwright.plans.validation import run_totals
 from starwright.plans.warehouse import Warehouse
@@ -23,7 +25,9 @@ from starwright.profiling.report import profile_tables, summarise, write_profile
 from starwright.queries.catalog import all_queries
 from starwright.session import build_session
 from starwright.sources.database import Database
-from starwright.sources.landing import LANDING_FILES, RECORD_ORDER, read_landing_folder, sort_out
+from starwright.sources.delimited import SEQUENCE, read_extract
+from starwright.sources.delivery import Delivery, DeliveryFolder
+from starwright.sources.landing import LANDING_FILES, RECORD_ORDER, sorted_out
 from starwright.sources.parquet import replace_table
 from starwright.sources.tables import DATABASE_ENTITIES, SOURCE_TABLES, SourceTables
 from starwright.spec import DataQualityError, FileLayout
@@ -51,7 +55,6 @@ OPTIONS: dict[str, dict] = {
     "format": {"choices": ["xml", "json", "parquet"], "default": "xml"},
     "every": {"help": "keep polling at this interval, such as '1 minute', instead of stopping"},
     "strict": {"action": "store_true", "help": "fail on any rejected record, replacing nothing"},
-    "large": {"action": "store_true", "help": "--files holds only extracts, which may exceed 2 GB"},
     "prepared": {"action": "store_true", "help": "the files were written by the prepare command"},
     "report": {"choices": list(reports.WAREHOUSE_REPORTS)},
     "query": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -60,27 +63,29 @@ OPTIONS: dict[str, dict] = {
 
 def prepare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Split raw extract files into nine cleaned entities."""
-    if args.large:
-        return preparation.prepare_large_extract(spark, args.files, args.output, args.strict)
-    return preparation.prepare_sources(_landing(spark, args, ["extract"]), args.output, args.strict)
+    with _delivery(spark, args, ["extract"], default="extract") as files:
+        return preparation.prepare_sources(files, args.output, args.strict)
+
+
+def import_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store extract files as one Parquet table with inferred types, unchecked, ready to be profiled."""
+    extract = read_extract(spark, args.files, model.EXTRACT.columns).drop(SEQUENCE)
+    stored = replace_table(extract, f"{args.output}/extract")
+    return local_table(spark, stored.dtypes, "column_name string, inferred_type string")
 
 
 def bulk_load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the six CSV entities into typed tables that keep their constraints."""
-    outcomes = source_database.load_source_database(_landing(spark, args, DATABASE_ENTITIES), args.output)
+    with _delivery(spark, args, DATABASE_ENTITIES) as files:
+        outcomes = source_database.load_source_database(files, args.output)
     return outcomes.groupBy("entity", "outcome").count().orderBy("entity", "outcome")
 
 
 def stage(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the nine staging tables, taking six from tables if --sources or --jdbc-url is given."""
-    tables = {}
-    if args.jdbc_url:
-        database = Database(args.jdbc_url)
-        tables = {n: database.read_table(spark, n, model.ENTITIES[n].id) for n in DATABASE_ENTITIES}
-    elif args.sources:
-        tables = SourceTables(spark, args.sources).database_tables()
-    landing = _landing(spark, args, model.ENTITIES.keys() - tables.keys())
-    staged = staging.load_staging(landing, args.staging, tables, layouts=_layouts(args), strict=args.strict)
+    tables = _database_tables(spark, args)
+    with _delivery(spark, args, model.ENTITIES.keys() - tables.keys()) as files:
+        staged = staging.load_staging(files, args.staging, tables, layouts=_layouts(args), strict=args.strict)
     return staged.control_totals()
 
 
@@ -117,12 +122,13 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def stage_and_load(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Stage delivered files and load them into the warehouse as one run."""
-    warehouse = Warehouse(spark, args.warehouse)
-    landing, places = _landing(spark, args, model.ENTITIES), _places(spark, args)
-    loading.stage_then_load(
-        landing, places, args.staging, warehouse, args.run_at, _layouts(args), args.strict
-    )
+    """Do as the stage command, and load the result into the warehouse as one run."""
+    warehouse, tables = Warehouse(spark, args.warehouse), _database_tables(spark, args)
+    places = _places(spark, args)
+    with _delivery(spark, args, model.ENTITIES.keys() - tables.keys()) as files:
+        loading.stage_then_load(
+            files, places, args.staging, warehouse, args.run_at, tables, _layouts(args), args.strict
+        )
     return run_totals(warehouse)
 
 
@@ -157,9 +163,9 @@ def complete(spark: SparkSession, args: Namespace) -> None:
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
-    """Link fact lines to customers who reached the dimension after them."""
-    warehouse = Warehouse.existing(spark, args.warehouse)
-    updates.repair_customer_keys(warehouse.fact, warehouse.customers.read())
+    """Link fact lines to customers and products that came after them; with --sources, to locations too."""
+    sources = args.sources and clean_staging(Staging.from_sources(SourceTables(spark, args.sources)))
+    updates.repair_warehouse(Warehouse.existing(spark, args.warehouse), sources and sources.order_addresses)
 
 
 def follow_files(spark: SparkSession, args: Namespace) -> None:
@@ -186,21 +192,24 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
     return _kept(all_queries()[args.query](spark, args.sources), args.output, args.query)
 
 
+_STAGING_OPTIONS = ["sources", "jdbc-url", "prepared", "strict"]
+
 # Each command with its required and its optional options.
 COMMANDS = (
-    (prepare, ["files", "output"], ["large", "strict"]),
+    (prepare, ["files", "output"], ["strict"]),
+    (import_csv, ["files", "output"], []),
     (bulk_load, ["files", "output"], []),
-    (stage, ["files", "staging"], ["sources", "jdbc-url", "prepared", "strict"]),
+    (stage, ["files", "staging"], _STAGING_OPTIONS),
     (copy_tables, ["jdbc-url", "target-url"], []),
     (profile, ["tables", "output"], ["format"]),
     (export, ["tables", "output"], []),
     (export_workbooks, ["staging", "output"], []),
     (load, ["staging", "warehouse", "run-at"], ["places"]),
-    (stage_and_load, ["files", "staging", "warehouse", "run-at"], ["places", "prepared", "strict"]),
+    (stage_and_load, ["files", "staging", "warehouse", "run-at"], ["places", *_STAGING_OPTIONS]),
     (initial_load, ["sources", "warehouse"], []),
     (refresh, ["sources", "warehouse"], ["run-at"]),
     (complete, ["fact", "feed"], ["jdbc-url", "run-at"]),
-    (repair, ["warehouse"], []),
+    (repair, ["warehouse"], ["sources"]),
     (follow_files, ["inbox", "staging"], ["every"]),
     (follow_completions, ["inbox", "fact", "progress"], ["every"]),
     (report, ["report", "warehouse"], ["output"]),
@@ -237,11 +246,25 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _landing(spark: SparkSession, args: Namespace, entities: Collection[str]) -> DataFrame:
+def _delivery(
+    spark: SparkSession, args: Namespace, entities: Collection[str], default: str = ""
+) -> AbstractContextManager[Delivery]:
+    """Open ``--files``, which must hold a file of each entity."""
     if not args.files.rstrip("/").endswith(".parquet"):
-        return read_landing_folder(spark, args.files, model.FILE_LAYOUTS)
+        known = entities if default else model.FILE_LAYOUTS
+        return nullcontext(DeliveryFolder(spark, args.files, known, default))
     landing = spark.read.parquet(args.files)
-    return sort_out(landing, entities) if len(entities) > 1 else landing
+    delivered = landing.where(landing.entity.isin(*entities)).select("entity").distinct().collect()
+    if missing := set(entities) - {row.entity for row in delivered}:
+        raise FileNotFoundError(f"{args.files} has no file of {', '.join(sorted(missing))}")
+    return sorted_out(landing, entities) if len(entities) > 1 else nullcontext(landing)
+
+
+def _database_tables(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
+    if args.jdbc_url:
+        database = Database(args.jdbc_url)
+        return {name: database.read_table(spark, name, model.ENTITIES[name].id) for name in DATABASE_ENTITIES}
+    return SourceTables(spark, args.sources).database_tables() if args.sources else {}
 
 
 def _layouts(args: Namespace) -> dict[str, FileLayout]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.sql import quoted
 from starwright.functions.times import hours_between
+from starwright.operators.batches import BatchKeys
 from starwright.operators.rows import first_per_key
 
 CREATED = "accm_txn_create_time"
@@ -29,15 +30,10 @@ def first_lines(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame
     return first_per_key(rows.where(f"{quoted(key)} IS NOT NULL"), [key], order_by)
 
 
-def within_reach(fact: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Leave out the fact below the lowest id in ``rows``. Parquet then skips most old files unread."""
-    return fact.where(F.col(key) >= rows.agg(F.min(key)).scalar())
-
-
 def unloaded_lines(fact: DataFrame, rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """Give the first row of each id that ``fact`` does not hold yet."""
     # An anti join would be moved below the deduplication, where a hot id fills one task.
-    loaded = within_reach(fact, rows, key).selectExpr(quoted(key), "true AS _loaded")
+    loaded = BatchKeys(rows, key).narrow(fact).selectExpr(quoted(key), "true AS _loaded")
     lines = first_lines(rows, key, order_by).join(loaded, key, "left")
     return lines.where("_loaded IS NULL").drop("_loaded")
 
@@ -65,7 +61,8 @@ def _reports(feed: DataFrame, key: str) -> DataFrame:
 def newer_reports(fact: DataFrame, feed: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
     """Reduce a feed to the reports that would change a fact row, with that row's ``keep`` columns."""
     return (
-        within_reach(fact, feed, key)
+        BatchKeys(feed, key)
+        .narrow(fact)
         .join(_reports(feed, key), key)
         .where(_IS_NEWER)
         .selectExpr(

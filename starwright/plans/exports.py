@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright import model
-from starwright.operators.rows import sort_by_key, union_all
+from starwright.operators.rows import empty_table, sort_by_key, union_all
 from starwright.operators.summaries import null_cells, text_chars
-from starwright.session import for_each, session_of
+from starwright.session import for_each, scratch_folder, session_of
 from starwright.sources.delimited import count_out_of_order, read_written, write_delimited
-from starwright.sources.landing import decode_files, read_landing_folder, well_formed
-from starwright.sources.workbook_writer import write_workbooks
-from starwright.spec import TextFormat
+from starwright.sources.delivery import DeliveryFolder
+from starwright.sources.landing import record_schema, well_formed
+from starwright.sources.parquet import replace_table
+from starwright.sources.workbook_writer import fits_a_sheet, write_workbooks
+from starwright.spec import DataQualityError, TextFormat
 
 
 def export_sorted(
@@ -26,12 +28,24 @@ def export_sorted(
 
 
 def export_order_item_workbooks(order_items: DataFrame, order_by: Sequence[str], folder: str) -> DataFrame:
-    """Write order items as workbooks under ``<folder>/order_items``, and return them read back."""
-    layout = model.FILE_LAYOUTS["order_items"]
-    path = f"{folder}/order_items"
-    write_workbooks(order_items, layout.table.columns, order_by, path, layout.format.sheet)
-    files = read_landing_folder(order_items.sparkSession, path, ["order_items"])
-    return well_formed(decode_files(files, layout))
+    """Write order items as workbooks under ``<folder>/order_items``, and account for every one.
+
+    Returns the rows read back. Those that no sheet can hold go to ``<folder>/quarantine`` instead,
+    and are returned without ``file_id`` and ``record_no``.
+    """
+    spark, layout = order_items.sparkSession, model.FILE_LAYOUTS["order_items"]
+    columns, path = layout.table.columns, f"{folder}/order_items"
+    fits = fits_a_sheet(order_items, columns)
+    write_workbooks(order_items.where(fits), columns, order_by, path, layout.format.sheet)
+    quarantined = replace_table(order_items.where(~fits), f"{folder}/quarantine").select(*columns)
+
+    written = empty_table(spark, record_schema(layout.table))
+    if expected := order_items.where(fits).count():
+        files = DeliveryFolder(spark, path, ["order_items"])
+        written = well_formed(files.store_decoded(layout, scratch_folder(spark, "read-back")))
+        if written.count() != expected:
+            raise DataQualityError(f"the workbooks in {path} do not hold the {expected} rows written")
+    return written.unionByName(quarantined, allowMissingColumns=True)
 
 
 def export_entities(tables: Mapping[str, DataFrame], folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starwright import model
 from starwright.functions.times import time_literal
+from starwright.operators.batches import BatchKeys
 from starwright.operators.entities import first_rows
 from starwright.operators.joins import lookup
 from starwright.operators.rows import empty_table
@@ -103,6 +104,16 @@ class Staging:
             order_items=self.order_items.where(in_run),
         )
 
+    def for_its_lines(self) -> Staging:
+        """Narrow the three order tables to about those orders that the staged lines name."""
+        orders = BatchKeys(self.order_items, "order_id")
+        return replace(
+            self,
+            orders=orders.narrow(self.orders),
+            order_addresses=orders.narrow(self.order_addresses),
+            shipments=orders.narrow(self.shipments),
+        )
+
 
 def _source(name: str) -> str:
     return "place_lookup" if name == "places" else f"src_{name}"

@@ -23,19 +23,14 @@ from starwright.operators.dimensions import calendar_key, date_dimension, junk_m
 from starwright.operators.entities import first_rows
 from starwright.operators.facts import open_accumulating, unloaded_lines
 from starwright.operators.history import lookup_key
+from starwright.operators.rows import union_all
+from starwright.plans.cleaning import check_dropped_columns, clean_staging
 from starwright.plans.inputs import Staging
-from starwright.plans.lines import (
-    LINE_ID,
-    assemble_lines,
-    customer_snapshots,
-    product_snapshots,
-    timed_orders,
-    translate_places,
-)
-from starwright.plans.preparation import split_entities
+from starwright.plans.lines import LINE_ID, assemble_lines, customer_snapshots, product_snapshots
+from starwright.plans.preparation import decoded_extract, split_entities, write_entities
 from starwright.plans.runs import batch_number
 from starwright.plans.staging import load_staging
-from starwright.plans.validation import validate_warehouse
+from starwright.plans.validation import miscounted_lines, reconcile_counts, validate_warehouse
 from starwright.plans.warehouse import (
     DIM_CUSTOMER,
     DIM_PRODUCT,
@@ -45,29 +40,15 @@ from starwright.plans.warehouse import (
     Warehouse,
     fact_partition,
 )
-from starwright.session import run_together
+from starwright.session import checkpoint, run_together
+from starwright.sources.delivery import Delivery, DeliveryFolder
+from starwright.sources.landing import rejected, well_formed
 from starwright.sources.parquet import ParquetTable, replace_tables
 from starwright.spec import DataQualityError, FileLayout
 
 logger = logging.getLogger(__name__)
 
 
-def clean_staging(staging: Staging) -> Staging:
-    """Apply the fixes that profiling the sources calls for.
-
-    Order zip codes and product descriptions are mostly null, and the source's late flag only
-    repeats the delivery status, so those columns go. Places are put into English, and the three
-    order date formats become one ``order_time``.
-    """
-    return replace(
-        staging,
-        products=staging.products.drop("product_description"),
-        orders=timed_orders(staging.orders).drop("order_date"),
-        order_addresses=translate_places(staging.order_addresses.drop("order_zipcode"), staging.places),
-        shipments=staging.shipments.drop("late_delivery_risk"),
-    )
-
-
 def add_locations(dimension: ParquetTable, addresses: DataFrame) -> None:
     """Insert the places of translated addresses that the location dimension lacks."""
     offered = addresses.withColumnRenamed("run_at", "first_run_at")
@@ -113,22 +94,31 @@ def fact_rows(lines: DataFrame, cleaned: Staging, customers: DataFrame, products
     )
 
 
-def _load_dimensions(cleaned: Staging, warehouse: Warehouse, run_at: datetime) -> None:
+def _load_dimensions(staging: Staging, warehouse: Warehouse, run_at: datetime, is_first: bool) -> None:
+    cleaned = clean_staging(staging)
     customers = customer_snapshots(cleaned.customers, cleaned.customer_addresses)
     products = product_snapshots(cleaned.products, cleaned.categories)
-    earlier_runs = [other for other, _ in warehouse.log.completed() if other < run_at]
-    new_addresses = F.col("run_at") > time_literal(max(earlier_runs, default=datetime.min))
     loads = [
         partial(warehouse.customers.merge, customers, batch_number(run_at)),
         partial(warehouse.products.merge, products, batch_number(run_at)),
-        partial(add_locations, warehouse.locations, cleaned.order_addresses.where(new_addresses)),
+        partial(add_locations, warehouse.locations, cleaned.order_addresses),
         partial(add_shipment_kinds, warehouse.shipments, cleaned.shipments),
+        partial(_report_cleaning, staging, warehouse, run_at),
     ]
-    if not earlier_runs:
+    if is_first:
         loads.append(partial(warehouse.calendar.replace, date_dimension(warehouse.spark)))
     run_together(warehouse.spark, *loads)
 
 
+def _report_cleaning(staging: Staging, warehouse: Warehouse, run_at: datetime) -> None:
+    checks, batch = check_dropped_columns(staging), batch_number(run_at)
+    warehouse.cleaning_checks.publish(batch, checks.withColumn("run_at", time_literal(run_at)))
+    for check in warehouse.cleaning_checks.read_batches([batch]).where("NOT still_holds").collect():
+        logger.warning(
+            "%s is dropped, but is no longer %s (%.3f)", check.column_name, check.reason, check.measure
+        )
+
+
 def _load_facts(cleaned: Staging, warehouse: Warehouse) -> None:
     warehouse.fact.finish_updates()
     lines = unloaded_lines(warehouse.fact.read(), cleaned.order_items, LINE_ID, ["row_no"])
@@ -158,12 +148,19 @@ def _load(
         if other not in runs and (other, "facts") not in completed:
             raise DataQualityError(f"run {other} must be finished before run {runs[-1]}")
 
-    cleaned = clean_staging(staging)
+    # A later run works only on the addresses that are new and on the orders that its lines name.
+    previous = max((other for other, _ in completed if other < runs[0]), default=None)
+    needed = staging if previous is None else staging.for_its_lines()
     if pending("dimensions"):
-        _load_dimensions(cleaned, warehouse, runs[-1])
+        new_addresses = staging.order_addresses.where(
+            F.col("run_at") > time_literal(previous or datetime.min)
+        )
+        _load_dimensions(
+            replace(needed, order_addresses=new_addresses), warehouse, runs[-1], previous is None
+        )
         record("dimensions")
     if not dimensions_only:
-        _load_facts(cleaned, warehouse)
+        _load_facts(clean_staging(needed), warehouse)
         record("facts")
 
 
@@ -189,9 +186,10 @@ def load_run(staging: Staging, warehouse: Warehouse, run_at: datetime, dimension
 
 def refresh_warehouse(staging: Staging, warehouse: Warehouse) -> None:
     """Load, in order, every staged run that is new or unfinished, and validate the result."""
-    for run_at in staging.runs():
+    runs = staging.runs()
+    for run_at in runs:
         load_run(staging, warehouse, run_at)
-    validate_warehouse(warehouse, staging.order_items)
+    validate_warehouse(warehouse, staging.order_items, runs)
 
 
 def load_staged(
@@ -200,23 +198,48 @@ def load_staged(
     """Load the nine tables of the staging job as the run ``run_at``, and validate the result."""
     staging = Staging.from_staged(staged, places, run_at)
     _load(staging, warehouse, [run_at])
-    validate_warehouse(warehouse, staging.order_items)
+    validate_warehouse(warehouse, staging.order_items, [run_at])
 
 
 def stage_then_load(
-    landing: DataFrame,
+    files: Delivery,
     places: DataFrame,
     staging_folder: str,
     warehouse: Warehouse,
     run_at: datetime,
+    database_tables: Mapping[str, DataFrame] | None = None,
     layouts: Mapping[str, FileLayout] = model.FILE_LAYOUTS,
     strict: bool = False,
 ) -> None:
-    """Stage all nine entities from delivered files and, once all are stored, load them as one run."""
-    staged = load_staging(landing, staging_folder, layouts=layouts, strict=strict)
+    """Stage all nine entities from tables and files and, once all are stored, load them as one run."""
+    staged = load_staging(files, staging_folder, database_tables, layouts=layouts, strict=strict)
     load_staged(staged.tables, places, warehouse, run_at)
 
 
+def prepare_then_load(
+    files: Delivery, places: DataFrame, folder: str, warehouse: Warehouse, run_at: datetime
+) -> DataFrame:
+    """Take extract files through ``<folder>/entities`` and ``<folder>/staging`` into the warehouse.
+
+    Returns one row that reconciles the fact with the extract's well-formed records. It also counts
+    what each step rejected, and in ``lost_lines`` the extract's line ids that the fact lacks.
+    """
+    with decoded_extract(files) as decoded:
+        write_entities(decoded, f"{folder}/entities")
+        prepared = DeliveryFolder(files.sparkSession, f"{folder}/entities", model.ENTITIES)
+        staged = load_staging(prepared, f"{folder}/staging", layouts=model.PREPARED_LAYOUTS)
+        load_staged(staged.tables, places, warehouse, run_at)
+
+        extract, fact = well_formed(decoded), warehouse.fact.read()
+        losses = {
+            "extract_rejects": rejected(decoded),
+            "staging_rejects": union_all(staged.rejects.values()),
+            "lost_lines": miscounted_lines(extract, fact).where("fact_rows = 0"),
+        }
+        counts = {name: rows.agg(F.count("*")).scalar() for name, rows in losses.items()}
+        return checkpoint(reconcile_counts(extract, fact).withColumns(counts))
+
+
 def load_extract(extract: DataFrame, staging_folder: str, warehouse: Warehouse, run_at: datetime) -> None:
     """Load the orders, addresses, shipments and lines of a typed wide extract as one run.
 
@@ -229,4 +252,4 @@ def load_extract(extract: DataFrame, staging_folder: str, warehouse: Warehouse,
     items = extract.selectExpr("line_no AS row_no", *model.ORDER_ITEMS.columns).withColumns(this_run)
     staging = Staging.of(warehouse.spark, order_items=items, **staged)
     _load(staging, warehouse, [run_at])
-    validate_warehouse(warehouse, items)
+    validate_warehouse(warehouse, items, [run_at])

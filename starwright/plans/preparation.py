@@ -8,9 +8,10 @@ columns are computed after that step, once per entity row rather than once per l
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright import model
@@ -22,10 +23,11 @@ from starwright.operators.emails import assign_emails
 from starwright.operators.entities import first_rows
 from starwright.operators.rows import sort_by_key, union_all
 from starwright.operators.summaries import count_rows, null_cells, text_chars
-from starwright.session import for_each, scratch_folder
-from starwright.sources.delimited import SEQUENCE, read_delimited, read_written, write_delimited
-from starwright.sources.landing import RECORD_ORDER, decode_files, rejected, well_formed
-from starwright.sources.parquet import replace_table, replace_tables
+from starwright.session import for_each, temporary_folder
+from starwright.sources.delimited import read_written, write_delimited
+from starwright.sources.delivery import Delivery, store_decoded
+from starwright.sources.landing import RECORD_ORDER, rejected, well_formed
+from starwright.sources.parquet import replace_tables
 
 logger = logging.getLogger(__name__)
 
@@ -137,41 +139,35 @@ def invalid_order_dates(extract: DataFrame, order_by: Sequence[str]) -> DataFram
     return extract.where(invalid).select(*order_by, "order_id", "order_date")
 
 
-def prepare_sources(landing: DataFrame, output: str, strict: bool = False) -> DataFrame:
+def prepare_sources(files: Delivery, output: str, strict: bool = False) -> DataFrame:
     """Turn delivered extract files into one folder of delimited files per entity.
 
     Malformed records, unreadable files and invalid order dates are listed under
     ``<output>/quarantine``. If ``strict``, any of them stops the job before an entity is replaced.
     Returns control totals per entity, measured on the written files.
     """
-    decoded = _by_column(decode_files(landing, model.FILE_LAYOUTS["extract"]))
-    return _deliver(well_formed(decoded), rejected(decoded), RECORD_ORDER, output, strict)
+    with decoded_extract(files) as decoded:
+        return write_entities(decoded, output, strict)
 
 
-def prepare_large_extract(spark: SparkSession, path: str, output: str, strict: bool = False) -> DataFrame:
-    """Do as :func:`prepare_sources` for extract files too large for a landing table (over 2 GB)."""
-    checked = _by_column(read_delimited(spark, path, model.FILE_LAYOUTS["extract"]))
-    rejects = checked.where("error_kind IS NOT NULL").drop(*model.EXTRACT.columns)
-    return _deliver(well_formed(checked), rejects, [SEQUENCE], output, strict)
+@contextmanager
+def decoded_extract(files: Delivery) -> Iterator[DataFrame]:
+    """Keep the decoded extract as Parquet for a while, so that each entity reads only its own columns."""
+    with temporary_folder(files.sparkSession, "extract") as path:
+        yield store_decoded(files, model.FILE_LAYOUTS["extract"], path)
 
 
-def _by_column(extract: DataFrame) -> DataFrame:
-    """Store the parsed extract as Parquet, so that each entity reads only its own part of the 53."""
-    return replace_table(extract, scratch_folder(extract.sparkSession, "extract"))
-
-
-def _deliver(
-    extract: DataFrame, rejects: DataFrame, order_by: Sequence[str], output: str, strict: bool
-) -> DataFrame:
-    spark = extract.sparkSession
-    problems = {"records": rejects, "order_dates": invalid_order_dates(extract, order_by)}
+def write_entities(decoded: DataFrame, output: str, strict: bool = False) -> DataFrame:
+    """Do the work of :func:`prepare_sources` on an extract that is already decoded."""
+    spark, extract = decoded.sparkSession, well_formed(decoded)
+    problems = {"records": rejected(decoded), "order_dates": invalid_order_dates(extract, RECORD_ORDER)}
     quarantine = replace_tables(problems, f"{output}/quarantine")
     if strict:
         require_none(quarantine["records"].drop("raw_record"), "the extract cannot be read in full")
         require_none(quarantine["order_dates"], "invalid order date")
 
     def write(name: str) -> DataFrame:
-        entity = ENTITY_BUILDERS[name](extract, order_by)
+        entity = ENTITY_BUILDERS[name](extract, RECORD_ORDER)
         if name != "order_items":
             entity = sort_by_key(entity, entity.columns[:1])
         text_format = model.PREPARED_LAYOUTS[name].format

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starwright.operators.rows import union_all
 from starwright.sources import folders
 
+# The run of a delivery that does not say when it was received.
+UNDATED_RUN = datetime(1970, 1, 1)
+
 _MARKER_TIME = "%Y%m%dT%H%M%S.%f"
 
 
@@ -19,9 +22,14 @@ def runs_in(*tables: DataFrame) -> list[datetime]:
     return sorted(row.run_at for row in runs.collect())
 
 
+def last_received(landing: DataFrame) -> datetime:
+    """Return when the last file of a landing table arrived, as the time of the run that loads them."""
+    return landing.selectExpr("max(received_at)").first()[0] or UNDATED_RUN
+
+
 def batch_number(run_at: datetime) -> int:
     """Return the number under which a run stores its batches. Later runs have higher numbers."""
-    return (run_at - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+    return (run_at - UNDATED_RUN) // timedelta(microseconds=1)
 
 
 @dataclass(frozen=True)

@@ -12,8 +12,9 @@ from starwright.operators.columns import project
 from starwright.operators.constraints import any_null
 from starwright.operators.joins import lookup
 from starwright.operators.rows import first_per_key, union_all
-from starwright.session import checkpoint, for_each
-from starwright.sources.landing import RECORD_ORDER, decode_files
+from starwright.session import checkpoint, for_each, temporary_folder
+from starwright.sources.delivery import Delivery, store_decoded
+from starwright.sources.landing import RECORD_ORDER
 from starwright.sources.parquet import replace_tables
 from starwright.spec import TableSpec
 
@@ -21,13 +22,13 @@ from starwright.spec import TableSpec
 LOAD_CHAINS = (("departments", "categories", "products"), ("customers", "orders", "shipments"))
 
 
-def load_source_database(landing: DataFrame, folder: str) -> DataFrame:
+def load_source_database(files: Delivery, folder: str) -> DataFrame:
     """Recreate the six tables under ``folder`` from delivered files.
 
     Every record that is not loaded goes to ``<folder>/quarantine`` with its outcome. Returns
     ``file_id, record_no, entity, row_id, outcome`` for each record of a readable file.
     """
-    chains = for_each(landing.sparkSession, lambda chain: _check_chain(landing, chain), LOAD_CHAINS)
+    chains = for_each(files.sparkSession, lambda chain: _check_chain(files, chain), LOAD_CHAINS)
     outcomes = {name: records for chain in chains for name, records in chain.items()}
     tables = {}
     for name, records in outcomes.items():
@@ -45,15 +46,15 @@ def load_source_database(landing: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _check_chain(landing: DataFrame, chain: Sequence[str]) -> dict[str, DataFrame]:
-    layouts = [model.FILE_LAYOUTS[name] for name in chain]
-    decoded = for_each(
-        landing.sparkSession, lambda layout: checkpoint(decode_files(landing, layout)), layouts
-    )
-    outcomes: dict[str, DataFrame] = {}
-    for layout, records in zip(layouts, decoded):
-        parents = {name: rows.where("outcome = 'loaded'") for name, rows in outcomes.items()}
-        outcomes[layout.table.name] = checkpoint(record_outcomes(records, layout.table, parents))
+def _check_chain(files: Delivery, chain: Sequence[str]) -> dict[str, DataFrame]:
+    spark, outcomes = files.sparkSession, {}
+    with temporary_folder(spark, "records") as copies:
+        decoded = for_each(
+            spark, lambda name: store_decoded(files, model.FILE_LAYOUTS[name], f"{copies}/{name}"), chain
+        )
+        for name, records in zip(chain, decoded):
+            parents = {parent: rows.where("outcome = 'loaded'") for parent, rows in outcomes.items()}
+            outcomes[name] = checkpoint(record_outcomes(records, model.ENTITIES[name], parents))
     return outcomes
 
 

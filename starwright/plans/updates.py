@@ -1,16 +1,19 @@
-"""Changing stored fact rows: completions, and customers who arrived after their orders.
+"""Changing stored fact rows: completions, and members that reached their dimension after the lines.
 
 Each update first finds the rows that would change, reading only a few columns, and then rewrites
-just the order months that hold them. An update with nothing to change writes nothing.
+just the files that hold them. An update with nothing to change writes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.keys import UNKNOWN_KEY
+from starwright.functions.keys import UNKNOWN_KEY, surrogate_key
 from starwright.operators.constraints import require_none
+from starwright.operators.entities import first_rows
 from starwright.operators.facts import (
     CREATED,
     apply_completions,
@@ -20,9 +23,9 @@ from starwright.operators.facts import (
 )
 from starwright.operators.joins import lookup
 from starwright.plans.lines import LINE_ID, assemble_lines, order_headers, order_lines
-from starwright.plans.warehouse import FACT_PARTITION, fact_partition
+from starwright.plans.warehouse import FACT_PARTITION, LOCATION_COLUMNS, Warehouse, fact_partition
 from starwright.session import checkpoint
-from starwright.sources.parquet import PartitionedTable
+from starwright.sources.parquet import FILE, ROWS_PER_FILE, PartitionedTable
 
 
 def open_lines(order_items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -31,10 +34,10 @@ def open_lines(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     return open_accumulating(lines, F.col(CREATED))
 
 
-def store_fact(rows: DataFrame, path: str) -> PartitionedTable:
+def store_fact(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> PartitionedTable:
     """Store fact rows by order month, ready to be updated."""
     rows = rows.withColumn(FACT_PARTITION, fact_partition(F.col(CREATED)))
-    fact = PartitionedTable(rows.sparkSession, path, rows.schema)
+    fact = PartitionedTable(rows.sparkSession, path, rows.schema, rows_per_file)
     fact.replace(rows)
     return fact
 
@@ -44,38 +47,59 @@ def stored_fact(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, spark.read.parquet(path).schema)
 
 
-def write_completions(fact: PartitionedTable, feed: DataFrame) -> list[int]:
-    """Write the feed's completions onto the stored fact. Returns the months rewritten."""
+def write_completions(fact: PartitionedTable, feed: DataFrame) -> list[str]:
+    """Write the feed's completions onto the stored fact. Returns the files written."""
     fact.finish_updates()
-    news = checkpoint(newer_reports(fact.read(), feed, LINE_ID, keep=[FACT_PARTITION]))
+    news = checkpoint(newer_reports(fact.located(), feed, LINE_ID, keep=[FILE]))
     return fact.update(news, lambda rows: apply_completions(rows, news, LINE_ID))
 
 
 def update_completions(fact: PartitionedTable, feed: DataFrame) -> None:
     """Write the feed's completions, then check the rewritten rows' hours against their times."""
-    months = write_completions(fact, feed)
-    problems = check_completions(fact.read().where(F.col(FACT_PARTITION).isin(months)), LINE_ID)
+    problems = check_completions(fact.read_files(write_completions(fact, feed)), LINE_ID)
     require_none(problems.where("problem = 'mismatch'"), "stored hours disagree with the times")
 
 
-def repair_customer_keys(fact: PartitionedTable, customers: DataFrame) -> list[int]:
-    """Point lines without a customer key to their customer's first version, if there now is one.
+def first_customer_keys(customers: DataFrame) -> DataFrame:
+    """Give the key of each customer's first version, for :func:`repair_keys`."""
+    return customers.where("version_no = 1").selectExpr("customer_id AS order_customer_id", "customer_key")
+
 
-    Returns the months rewritten.
+def repair_keys(fact: PartitionedTable, known_keys: Sequence[DataFrame]) -> list[str]:
+    """Fill in keys of -1 that can be resolved by now, all in one update. Returns the files written.
+
+    Each table of ``known_keys`` has two of the fact's columns: one to match on, and the key.
     """
     fact.finish_updates()
-    first_versions = customers.where("version_no = 1").selectExpr(
-        "customer_id AS order_customer_id", "customer_key AS found_key"
-    )
-    unresolved = fact.read().where(F.col("customer_key") == UNKNOWN_KEY)
-    repairs = checkpoint(
-        lookup(unresolved, first_versions, ["order_customer_id"])
-        .where("found_key IS NOT NULL")
-        .select(LINE_ID, "found_key", FACT_PARTITION)
-    )
+    keys = [known.columns[1] for known in known_keys]
+    unresolved = fact.located().where(" OR ".join(f"{key} = {UNKNOWN_KEY}" for key in keys))
+    for known, key in zip(known_keys, keys):
+        found = known.withColumnRenamed(key, f"found_{key}")
+        unresolved = lookup(unresolved, found, known.columns[:1], where=F.col(key) == UNKNOWN_KEY)
+    found_keys = [f"found_{key}" for key in keys]
+    repairs = checkpoint(unresolved.dropna("all", subset=found_keys).select(LINE_ID, FILE, *found_keys))
 
     def repaired(rows: DataFrame) -> DataFrame:
-        found = rows.join(repairs.drop(FACT_PARTITION), LINE_ID, "left")
-        return found.withColumn("customer_key", F.coalesce("found_key", "customer_key"))
+        joined = rows.join(repairs.drop(FILE), LINE_ID, "left")
+        return joined.withColumns({key: F.coalesce(f"found_{key}", key) for key in keys})
 
     return fact.update(repairs, repaired)
+
+
+def repair_warehouse(warehouse: Warehouse, addresses: DataFrame | None = None) -> list[str]:
+    """Link lines to the first versions of customers and products that came after them.
+
+    Given the translated order ``addresses``, lines also get the location of their order's first
+    address, once a load has put it into the dimension.
+    """
+    products = warehouse.products.read().where("version_no = 1")
+    known_keys = [
+        first_customer_keys(warehouse.customers.read()),
+        products.selectExpr("product_card_id AS product_id_rfid", "product_key"),
+    ]
+    if addresses is not None:
+        keyed = addresses.withColumn("location_key", surrogate_key(LOCATION_COLUMNS))
+        firsts = first_rows(keyed, ["order_id", "location_key"], ["line_no"])
+        stored = lookup(firsts, warehouse.locations.read(), ["location_key"])
+        known_keys.append(stored.where("first_run_at IS NOT NULL").select(*firsts.columns))
+    return repair_keys(warehouse.fact, known_keys)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from starwright import model
 from starwright.functions.keys import UNKNOWN_KEY
 from starwright.functions.sql import array_of, literal, struct_of
 from starwright.functions.text import fold
+from starwright.functions.times import time_literal
 from starwright.operators.constraints import check_foreign_key, check_primary_key, require_none
-from starwright.operators.facts import COMPLETED, latest_completions, within_reach
+from starwright.operators.facts import COMPLETED, latest_completions
 from starwright.operators.joins import lookup
 from starwright.operators.rows import local_table, union_all
 from starwright.operators.summaries import total
@@ -190,11 +192,18 @@ def run_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def miscounted_lines(order_items: DataFrame, fact: DataFrame) -> DataFrame:
-    """List the line ids, staged or loaded, that the fact does not hold exactly once."""
-    staged = order_items.where(f"{LINE_ID} IS NOT NULL").selectExpr(LINE_ID, "0 AS n")
-    both = staged.unionByName(fact.selectExpr(LINE_ID, "1 AS n"))
-    return both.groupBy(LINE_ID).agg(F.sum("n").alias("fact_rows")).where("fact_rows <> 1")
+def miscounted_lines(
+    order_items: DataFrame, fact: DataFrame, other_runs: Collection[datetime] = ()
+) -> DataFrame:
+    """List the ids that the fact does not hold exactly once, and those it holds without a source.
+
+    A row loaded in one of ``other_runs`` needs no staged line, since theirs are no longer staged.
+    """
+    staged = order_items.where(f"{LINE_ID} IS NOT NULL").selectExpr(LINE_ID, "0 AS n", "true AS sourced")
+    from_other_run = F.col("loaded_at").isin(*map(time_literal, other_runs)).eqNullSafe(True)
+    both = staged.union(fact.select(LINE_ID, F.lit(1), from_other_run))
+    counted = both.groupBy(LINE_ID).agg(F.sum("n").alias("fact_rows"), F.max("sourced").alias("has_source"))
+    return counted.where("fact_rows <> 1 OR NOT has_source")
 
 
 def dangling_keys(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -222,11 +231,18 @@ def dangling_keys(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def validate_warehouse(warehouse: Warehouse, order_items: DataFrame) -> None:
-    """Raise unless the fact holds every staged line exactly once and their keys resolve."""
-    fact = within_reach(warehouse.fact.read(), order_items, LINE_ID)
+def validate_warehouse(
+    warehouse: Warehouse, order_items: DataFrame, runs: Collection[datetime] | None = None
+) -> None:
+    """Raise unless the whole fact matches the staged lines one to one, and all its keys resolve.
+
+    With ``runs``, the lines are those of these runs only, and rows of other logged runs may stay.
+    """
+    fact = warehouse.fact.read()
+    other_runs = set() if runs is None else {run_at for run_at, _ in warehouse.log.completed()} - set(runs)
+    miscounted = miscounted_lines(order_items, fact, other_runs)
     run_together(
         warehouse.spark,
-        lambda: require_none(miscounted_lines(order_items, fact), "a line is not in the fact exactly once"),
+        lambda: require_none(miscounted, "a line is not in the fact exactly once, or has no source"),
         lambda: require_none(dangling_keys(fact, warehouse), "a fact key has no dimension row"),
     )

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from starwright import model
-from starwright.model import bigint, integer, timestamp
+from starwright.model import bigint, integer, text, timestamp
 from starwright.operators import facts
+from starwright.operators.batches import BatchKeys
 from starwright.operators.constraints import refusals_as_errors, require_none
 from starwright.operators.dimensions import CALENDAR_SCHEMA, calendar_key
 from starwright.operators.history import HistorySpec, check_history, scd2_merge
 from starwright.operators.joins import flatten_hierarchy
 from starwright.plans.runs import LoadLog
 from starwright.sources.parquet import BatchTable, ParquetTable, PartitionedTable
-from starwright.spec import TableSpec
+from starwright.spec import Field, TableSpec
 
 # Passwords never enter the warehouse.
 DIM_CUSTOMER = HistorySpec(
@@ -77,6 +78,16 @@ FACT_ORDER_ITEM = TableSpec(
     ),
 )
 
+CLEANING_CHECKS = TableSpec(
+    "cleaning_checks",
+    (
+        timestamp("run_at"),
+        *map(text, ["table_name", "column_name", "reason"]),
+        Field("measure", DoubleType()),
+        Field("still_holds", BooleanType()),
+    ),
+)
+
 
 def fact_partition(order_time: Column) -> Column:
     """Give the order month as yyyyMM, or -1 outside the calendar, which bounds the partitions."""
@@ -117,7 +128,10 @@ class HistoryTable:
             raise ValueError(f"batch {batch} is older than the last merge, {published[-1]}")
 
         def audit(stored: DataFrame) -> None:
-            dimension = self._closed().unionByName(stored.drop("is_open"))
+            # Closed versions were sound when they were stored, so only a new key can clash with one.
+            opened = stored.where(F.col("recorded_at") >= snapshots.agg(F.min("run_at")).scalar())
+            clashing = BatchKeys(opened, self.spec.key).narrow(self._closed())
+            dimension = clashing.unionByName(stored.drop("is_open"))
             require_none(check_history(dimension, self.spec), "the merged dimension is unsound")
 
         merged = scd2_merge(self.current(), snapshots, self.spec)
@@ -139,6 +153,7 @@ class Warehouse:
         self.shipments = ParquetTable(spark, f"{folder}/dim_shipment", DIM_SHIPMENT.schema)
         self.calendar = ParquetTable(spark, f"{folder}/dim_date", CALENDAR_SCHEMA)
         self.fact = PartitionedTable(spark, f"{folder}/fact_order_item", FACT_ORDER_ITEM.schema)
+        self.cleaning_checks = BatchTable(spark, f"{folder}/cleaning_checks", CLEANING_CHECKS.schema)
         self.log = LoadLog(spark, f"{folder}/load_log")
 
     @classmethod

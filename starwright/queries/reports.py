@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.operators.history import build_history
 from starwright.operators.joins import translate_values
 from starwright.plans import lines as staged
 from starwright.plans import loading, reports
+from starwright.plans.runs import UNDATED_RUN
 from starwright.plans.warehouse import PRICE_HISTORY, SEGMENT_HISTORY, Warehouse
-from starwright.session import scratch_folder
+from starwright.session import scratch_folder, temporary_folder
 from starwright.sources.tables import SourceTables
 
 
@@ -36,7 +35,8 @@ def extract_to_star_report(spark: SparkSession, folder: str) -> DataFrame:
     """Split the wide extract, load a star schema from it, and report sales and lateness from that."""
     extract = SourceTables(spark, folder)["wide_extract"]
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    loading.load_extract(extract, scratch_folder(spark, "staging"), warehouse, datetime.now())
+    with temporary_folder(spark, "staging") as staging:
+        loading.load_extract(extract, staging, warehouse, UNDATED_RUN)
     return reports.sales_and_lateness(warehouse)
 
 

@@ -53,23 +53,23 @@ def infer_extract_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_malformed_records(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the files of all ten entities, and list each rejected record or file with its reason."""
-    landing = SourceTables(spark, folder).files_of(model.FILE_LAYOUTS)
-    staged = staging.load_staging(landing, scratch_folder(spark, "staging"), entities=model.FILE_LAYOUTS)
+    with SourceTables(spark, folder).files_of(model.FILE_LAYOUTS) as landing:
+        staged = staging.load_staging(landing, scratch_folder(spark, "staging"), entities=model.FILE_LAYOUTS)
     return union_all(staged.rejects.values()).drop("raw_record")
 
 
 def load_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Reload the nine staging tables from tables, text files and workbooks; gives control totals."""
     sources = SourceTables(spark, folder)
-    target = scratch_folder(spark, "staging")
-    staged = staging.load_staging(sources.files_of(FILE_ENTITIES), target, sources.database_tables())
+    with sources.files_of(FILE_ENTITIES) as landing:
+        staged = staging.load_staging(landing, scratch_folder(spark, "staging"), sources.database_tables())
     return staged.control_totals()
 
 
 def load_source_database(spark: SparkSession, folder: str) -> DataFrame:
     """Bulk-load the six CSV entities under their constraints; gives every record's outcome."""
-    landing = SourceTables(spark, folder).files_of(DATABASE_ENTITIES)
-    return source_database.load_source_database(landing, scratch_folder(spark, "source-database"))
+    with SourceTables(spark, folder).files_of(DATABASE_ENTITIES) as landing:
+        return source_database.load_source_database(landing, scratch_folder(spark, "source-database"))
 
 
 def append_checked_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,6 +95,6 @@ def export_order_addresses_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_order_item_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Export every line of the extract, in file order, as workbooks; gives the rows read back."""
+    """Export every line of the extract, in file order, as workbooks; gives each with its place there."""
     lines = SourceTables(spark, folder)["wide_extract"].select("line_no", *model.ORDER_ITEMS.columns)
     return exports.export_order_item_workbooks(lines, ["line_no"], scratch_folder(spark, "export"))

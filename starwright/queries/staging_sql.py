@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql.types import StringType
 
+from pyspark.sql.types import IntegralType
+
 from starwright import model
 from starwright.queries.shared_sql import first_rows
 from starwright.sources.tables import SOURCE_TABLES
@@ -70,8 +72,16 @@ SELECT row_number() OVER (ORDER BY order_id NULLS LAST) AS position, order_id,
 FROM {first_rows("src_order_addresses", "order_id")}
 """
 
+_FITS_A_CELL = [
+    f"abs({field.name}::HUGEINT) <= {2**53}"
+    if isinstance(field.type, IntegralType)
+    else f"isfinite({field.name})"
+    for field in model.ORDER_ITEMS.fields
+]
+
 EXPORTED_ORDER_ITEMS = f"""
 SELECT n // {ROWS_PER_WORKBOOK} + 1 AS file_id, n % {ROWS_PER_WORKBOOK} + 2 AS record_no,
        {", ".join(model.ORDER_ITEMS.columns)}
-FROM (SELECT *, row_number() OVER (ORDER BY line_no) - 1 AS n FROM wide_extract)
+FROM (SELECT *, if(fits, row_number() OVER (PARTITION BY fits ORDER BY line_no) - 1, NULL) AS n
+      FROM (SELECT *, least({", ".join(_FITS_A_CELL)}) AS fits FROM wide_extract))
 """

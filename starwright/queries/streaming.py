@@ -2,48 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from starwright.operators.history import VALIDITY, build_history
 from starwright.plans import updates
 from starwright.plans.warehouse import PRICE_HISTORY, SEGMENT_HISTORY, HistoryTable
 from starwright.queries.warehouse import ACCUMULATING_COLUMNS
-from starwright.session import checkpoint, run_together, scratch_folder
+from starwright.session import checkpoint, for_each, scratch_folder, temporary_folder
 from starwright.sources.tables import FILE_ENTITIES, SourceTables
 from starwright.streaming.facts import LineLoader, stream_completions, stream_history
-from starwright.streaming.inbox import replay
+from starwright.streaming.inbox import Replay, backfill
 from starwright.streaming.landing import LandingStager
 from starwright.streaming.monitors import DailyCompletions, OverdueLines
 
 FEED_ORDER = ["received_at", "order_item_id", "accm_txn_complete_time"]
 
 
-def _replayed(table: DataFrame, order_by: list[str]) -> DataFrame:
-    return replay(table, order_by, scratch_folder(table.sparkSession, "inbox")).stream()
+def _backfill(start_job: Callable[..., StreamingQuery], *tables: tuple[DataFrame, list[str]]) -> None:
+    """Run a job on streams of ``(table, order)`` pairs, which are laid out only for that long."""
+    spark = tables[0][0].sparkSession
+    with temporary_folder(spark, "replay") as folder:
+        replays = for_each(spark, lambda n: Replay(*tables[n], f"{folder}/{n}"), range(len(tables)))
+        backfill(start_job, *replays)
 
 
 def stream_completions_into_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Apply completions to the stored fact as they arrive; gives the fact once the feed ends."""
     sources, target = SourceTables(spark, folder), scratch_folder(spark, "completions")
     lines = updates.open_lines(sources["src_order_items"], sources["src_orders"])
-    fact, feed = run_together(
-        spark,
-        lambda: updates.store_fact(lines, f"{target}/fact"),
-        lambda: _replayed(sources["completion_feed"], FEED_ORDER),
-    )
-    stream_completions(feed, fact, target).awaitTermination()
+    fact = updates.store_fact(lines, f"{target}/fact")
+    _backfill(lambda feed: stream_completions(feed, fact, target), (sources["completion_feed"], FEED_ORDER))
     return fact.read().select(*ACCUMULATING_COLUMNS)
 
 
 def stream_lines_into_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Load arriving lines once each, with the price known in their run; gives the stored fact."""
     sources, loader = SourceTables(spark, folder), LineLoader(spark, scratch_folder(spark, "lines"))
-    items, prices = run_together(
-        spark,
-        lambda: _replayed(sources["src_order_items"], ["run_at", "row_no"]),
-        lambda: checkpoint(build_history(sources["src_products"], PRICE_HISTORY)),
+    prices = checkpoint(build_history(sources["src_products"], PRICE_HISTORY))
+    _backfill(
+        lambda items: loader.start(items, sources["src_orders"], sources["src_shipments"], prices),
+        (sources["src_order_items"], ["run_at", "row_no"]),
     )
-    loader.start(items, sources["src_orders"], sources["src_shipments"], prices).awaitTermination()
     return loader.fact.read().select(
         "order_item_id",
         "loaded_at",
@@ -59,35 +61,33 @@ def stream_customer_history(spark: SparkSession, folder: str) -> DataFrame:
     """Keep segment history current from a stream of snapshot rows; gives all stored versions."""
     target = scratch_folder(spark, "segments")
     history = HistoryTable(spark, f"{target}/history", SEGMENT_HISTORY)
-    snapshots = _replayed(SourceTables(spark, folder)["src_customers"], ["run_at", "customer_id"])
-    stream_history(snapshots, history, target).awaitTermination()
+    snapshots = SourceTables(spark, folder)["src_customers"]
+    _backfill(lambda rows: stream_history(rows, history, target), (snapshots, ["run_at", "customer_id"]))
     return history.read().select("customer_id", "version_no", *VALIDITY, "customer_segment", "customer_email")
 
 
 def stream_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stage text files and workbooks as they land; gives the load log."""
     landing = SourceTables(spark, folder)["landing_files"]
-    files = _replayed(landing.where(landing.entity.isin(*FILE_ENTITIES)), ["file_id"])
     stager = LandingStager(spark, scratch_folder(spark, "staging"))
-    stager.start(files).awaitTermination()
+    _backfill(stager.start, (landing.where(landing.entity.isin(*FILE_ENTITIES)), ["file_id"]))
     return stager.log.read()
 
 
 def stream_daily_completions(spark: SparkSession, folder: str) -> DataFrame:
     """Keep running counts of completion reports per day, late ones included."""
-    feed = _replayed(SourceTables(spark, folder)["completion_feed"], FEED_ORDER)
+    feed = SourceTables(spark, folder)["completion_feed"]
     monitor = DailyCompletions(spark, scratch_folder(spark, "daily-completions"))
-    monitor.start(feed, state_partitions=spark.sparkContext.defaultParallelism).awaitTermination()
+    _backfill(lambda rows: monitor.start(rows, spark.sparkContext.defaultParallelism), (feed, FEED_ORDER))
     return monitor.counts()
 
 
 def stream_overdue_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Match streams of lines and completions; gives the lines not completed within a week."""
     sources, monitor = SourceTables(spark, folder), OverdueLines(spark, scratch_folder(spark, "overdue"))
-    items, feed = run_together(
-        spark,
-        lambda: _replayed(sources["src_order_items"], ["row_no"]),
-        lambda: _replayed(sources["completion_feed"], FEED_ORDER),
+    _backfill(
+        lambda items, feed: monitor.start(items, feed, sources["src_orders"]),
+        (sources["src_order_items"], ["row_no"]),
+        (sources["completion_feed"], FEED_ORDER),
     )
-    monitor.start(items, feed, sources["src_orders"]).awaitTermination()
     return monitor.write_alerts()

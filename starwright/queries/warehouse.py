@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright import model
-from starwright.functions.keys import surrogate_key
+from starwright.functions.keys import UNKNOWN_KEY, surrogate_key
 from starwright.functions.times import time_literal
 from starwright.operators import dimensions, facts
 from starwright.operators.history import (
@@ -22,14 +22,12 @@ from starwright.operators.history import (
 from starwright.operators.joins import lookup
 from starwright.operators.summaries import value_counts
 from starwright.plans import lines as staged
-from starwright.plans import loading, preparation, updates, validation
+from starwright.plans import cleaning, loading, updates, validation
 from starwright.plans import warehouse as star
 from starwright.plans.inputs import Staging
-from starwright.plans.runs import runs_in
-from starwright.plans.staging import load_staging
+from starwright.plans.runs import last_received, runs_in
 from starwright.plans.warehouse import HistoryTable, Warehouse
-from starwright.session import scratch_folder
-from starwright.sources.landing import read_landing_folder
+from starwright.session import checkpoint, scratch_folder, temporary_folder
 from starwright.sources.parquet import ParquetTable, replace_table
 from starwright.sources.tables import SourceTables
 
@@ -104,11 +102,9 @@ def resume_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_then_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Go from raw delivered files through staging to the star schema; gives the loaded lines."""
-    sources = SourceTables(spark, folder)
-    landing, warehouse = sources.files_of(model.ENTITIES), _empty_warehouse(spark)
-    run_at = landing.agg(F.max("received_at")).first()[0] or datetime.now()
-    staging_folder = scratch_folder(spark, "staging")
-    loading.stage_then_load(landing, sources["place_lookup"], staging_folder, warehouse, run_at)
+    sources, warehouse = SourceTables(spark, folder), _empty_warehouse(spark)
+    with sources.files_of(model.ENTITIES) as landing, temporary_folder(spark, "staging") as staging:
+        loading.stage_then_load(landing, sources["place_lookup"], staging, warehouse, last_received(landing))
     return warehouse.lines().select(
         "order_item_id",
         "order_id",
@@ -125,15 +121,12 @@ def stage_then_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 def prepare_then_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole chain: raw extract files, entity files, staging, star schema.
 
-    Gives the reconciliation of the fact with the extract's well-formed records.
+    Gives the reconciliation of the fact with the extract's well-formed records, and each step's losses.
     """
-    sources, prepared = SourceTables(spark, folder), scratch_folder(spark, "sources")
-    preparation.prepare_sources(sources["landing_files"], prepared)
-    files = read_landing_folder(spark, prepared, model.ENTITIES)
-    tables = load_staging(files, scratch_folder(spark, "staging"), layouts=model.PREPARED_LAYOUTS).tables
-    warehouse = _empty_warehouse(spark)
-    loading.load_staged(tables, sources["place_lookup"], warehouse, datetime.now())
-    return validation.reconcile_counts(tables["order_items"], warehouse.fact.read())
+    sources, warehouse = SourceTables(spark, folder), _empty_warehouse(spark)
+    landing, places = sources["landing_files"].where("entity = 'extract'"), sources["place_lookup"]
+    with temporary_folder(spark, "chain") as steps:
+        return loading.prepare_then_load(landing, places, steps, warehouse, last_received(landing))
 
 
 def update_fact_completions(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,7 +277,7 @@ def repair_late_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
         lines, customers, history.spec, "order_customer_id", "loaded_at", since="recorded_at"
     )
     fact = updates.store_fact(keyed, scratch_folder(spark, "fact"))
-    updates.repair_customer_keys(fact, customers)
+    updates.repair_keys(fact, [updates.first_customer_keys(customers)])
 
     return (
         lookup(fact.read(), customers, ["customer_key"])
@@ -300,10 +293,40 @@ def repair_late_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repair_late_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Load run after run, then link the lines whose product or delivery address came later.
+
+    Gives every line that was loaded without one of the two, and what it points to now.
+    """
+    tables = ["products", "order_addresses", "order_items", "places"]
+    staging = Staging.from_sources(SourceTables(spark, folder), only=tables)
+    warehouse = _empty_warehouse(spark)
+    loading.refresh_warehouse(staging, warehouse)
+    gaps = warehouse.fact.read().selectExpr(
+        staged.LINE_ID, *(f"{name}_key = {UNKNOWN_KEY} AS lacked_{name}" for name in ("product", "location"))
+    )
+    gaps = checkpoint(gaps.where("lacked_product OR lacked_location"))
+    updates.repair_warehouse(warehouse, cleaning.clean_staging(staging).order_addresses)
+    validation.validate_warehouse(warehouse, staging.order_items)
+    return gaps.join(warehouse.lines(), staged.LINE_ID).selectExpr(
+        "order_item_id",
+        "loaded_at",
+        "if(lacked_product, product_card_id IS NOT NULL, NULL) AS product_repaired",
+        "if(lacked_product, product_price, NULL) AS product_price",
+        "if(lacked_location, first_run_at IS NOT NULL, NULL) AS location_repaired",
+        "if(lacked_location, order_country, NULL) AS order_country",
+    )
+
+
+def check_cleaning_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell whether the three columns that the load drops are still sparse or redundant."""
+    return cleaning.check_dropped_columns(Staging.from_sources(SourceTables(spark, folder)))
+
+
 def reconcile_fact_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Account for every source row in the fact, and count the lines that miss each dimension."""
     tables = ["customers", "products", "orders", "order_addresses", "order_items", "shipments"]
-    cleaned = loading.clean_staging(Staging.from_sources(SourceTables(spark, folder), only=tables))
+    cleaned = cleaning.clean_staging(Staging.from_sources(SourceTables(spark, folder), only=tables))
     fact = loading.fact_rows(
         staged.order_lines(cleaned.order_items),
         cleaned,

@@ -176,6 +176,46 @@ LEFT JOIN debuts ON debuts.customer_id = order_customer_id
 WHERE run_at IS NULL OR run_at > loaded_at
 """
 
+LATE_DIMENSION_REPAIRS = f"""
+WITH {STAGED},
+debuts AS (
+    SELECT product_card_id, min(run_at) AS product_run, first(product_price ORDER BY run_at) AS price
+    FROM src_products GROUP BY ALL
+),
+arrivals AS (SELECT order_id, min(run_at) AS address_run FROM src_order_addresses GROUP BY ALL),
+gaps AS (
+    SELECT *, (product_run <= loaded_at) IS NOT TRUE AS lacked_product,
+           (address_run <= loaded_at) IS NOT TRUE AS lacked_location
+    FROM first_deliveries
+    LEFT JOIN debuts ON product_card_id = product_id_rfid
+    LEFT JOIN arrivals USING (order_id)
+    LEFT JOIN addresses USING (order_id)
+)
+SELECT order_item_id, loaded_at,
+       if(lacked_product, product_run IS NOT NULL, NULL) AS product_repaired,
+       if(lacked_product, price, NULL) AS product_price,
+       if(lacked_location, address_run IS NOT NULL, NULL) AS location_repaired,
+       if(lacked_location, {translated("order_country")}, NULL) AS order_country
+FROM gaps WHERE lacked_product OR lacked_location
+"""
+
+CLEANING_CHECKS = """
+SELECT *, coalesce(measure >= if(reason = 'sparse', 0.85, 1), true) AS still_holds
+FROM (
+    SELECT 'products' AS table_name, 'product_description' AS column_name, 'sparse' AS reason,
+           avg((product_description IS NULL)::INT) AS measure
+    FROM src_products
+    UNION ALL
+    SELECT 'order_addresses', 'order_zipcode', 'sparse', avg((order_zipcode IS NULL)::INT)
+    FROM src_order_addresses
+    UNION ALL
+    SELECT 'shipments', 'late_delivery_risk', 'redundant', sum(agreeing) / sum(n)
+    FROM (SELECT max(n) AS agreeing, sum(n) AS n
+          FROM (SELECT delivery_status, late_delivery_risk, count(*) AS n FROM src_shipments GROUP BY ALL)
+          GROUP BY delivery_status)
+)
+"""
+
 FACT_RECONCILIATION = f"""
 WITH {STAGED},
 found AS (

@@ -13,6 +13,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from starwright.sources.folders import remove_own
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -73,6 +75,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Give a new path in the shared folder, and remove what was written there when the block ends."""
+    path = scratch_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        remove_own(spark, path)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)

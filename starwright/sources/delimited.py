@@ -1,7 +1,7 @@
 """Delimited text in folders, through Spark's own CSV reader and writer.
 
-These readers split files of any size across tasks. To have every record accounted for by file and
-line number instead, use :mod:`starwright.sources.landing`.
+To have every record of delivered files checked and accounted for by file and line number, use
+:mod:`starwright.sources.delivery` instead.
 """
 
 from __future__ import annotations
@@ -14,16 +14,12 @@ from pyspark.sql.types import StructType
 
 from starwright.functions.sql import quoted
 from starwright.operators.columns import rename_positional
-from starwright.sources.encodings import reader_encoding, restore_sql
-from starwright.sources.records import check_lines
-from starwright.spec import FileLayout, TextFormat
+from starwright.spec import TextFormat
 
 SEQUENCE = "_seq"
 RECORDS_PER_FILE = 2_000_000
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
-# Two Unicode noncharacters, which no text holds.
-_NO_SEPARATOR = "\ufdd0\ufdd1"
 # The id alone does not give file order, because Spark hands splits to tasks by size.
 _FILE_ORDER = (
     "struct(_metadata.file_path AS file, _metadata.file_block_start AS block,"
@@ -78,16 +74,6 @@ def read_written(
     return reader.csv(path).selectExpr("*", _FILE_ORDER)
 
 
-def read_delimited(spark: SparkSession, path: str, layout: FileLayout) -> DataFrame:
-    """Read and check one-line records, as :func:`check_lines` does, with their file order in ``_seq``."""
-    encoding = layout.format.encoding
-    # Unlike the text reader, the CSV reader skips headers and knows Latin-1.
-    whole_lines = _options(TextFormat(_NO_SEPARATOR, quoted=False))
-    reader = spark.read.schema("line string").options(**whole_lines, encoding=reader_encoding(encoding))
-    lines = reader.csv(path).selectExpr(_FILE_ORDER, f"{restore_sql('line', encoding)} AS raw_record")
-    return check_lines(lines, layout.table, layout.format)
-
-
 def read_extract(
     spark: SparkSession, path: str, names: Sequence[str], encoding: str = "ISO-8859-1"
 ) -> DataFrame:

@@ -19,19 +19,12 @@ def _is_utf8(encoding: str) -> bool:
 
 def _differences(encoding: str) -> dict[str, str]:
     """Map Latin-1 characters to what their byte means instead; empty where it means nothing."""
-    if _is_utf8(encoding):
-        return {}
     meanings = {chr(byte): bytes([byte]).decode(encoding, "ignore") for byte in range(256)}
     return {latin: meaning for latin, meaning in meanings.items() if latin != meaning}
 
 
-def reader_encoding(encoding: str) -> str:
-    """Return the encoding in which Spark should read the bytes, ahead of :func:`restore_sql`."""
-    return "UTF-8" if _is_utf8(encoding) else _LATIN_1
-
-
-def restore_sql(text: str, encoding: str) -> str:
-    """Return SQL that gives text read in :func:`reader_encoding` its true characters."""
+def _restore_sql(text: str, encoding: str) -> str:
+    """Return SQL that gives text read as Latin-1 its true characters."""
     swaps = {latin: meaning for latin, meaning in _differences(encoding).items() if meaning}
     if not swaps:
         return text
@@ -44,5 +37,5 @@ def decode_sql(content: str, encoding: str) -> str:
         return f"try_validate_utf8(CAST({content} AS STRING))"
     latin = f"decode({content}, '{_LATIN_1}')"
     unassigned = "".join(c for c, meaning in _differences(encoding).items() if not meaning)
-    text = restore_sql(latin, encoding)
+    text = _restore_sql(latin, encoding)
     return f"if({latin} RLIKE {literal(f'[{unassigned}]')}, NULL, {text})" if unassigned else text

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -9,7 +11,7 @@ from pyspark.sql import SparkSession
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Return Hadoop's file system and path objects for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -54,7 +56,24 @@ def remove_own(spark: SparkSession, path: str) -> None:
     file_system.delete(location, True)
 
 
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    """Set a file's modification time."""
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file a new path, which must be free, making the folders that lead to it."""
     file_system, location = _locate(spark, path)
-    file_system.setTimes(location, epoch_millis, -1)
+    destination = _locate(spark, target)[1]
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(location, destination):
+        raise OSError(f"cannot move {path} to {target}")
+
+
+def write_lines(spark: SparkSession, path: str, lines: Sequence[str]) -> None:
+    """Write a short list as a new text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as file:
+        file.write("\n".join(lines).encode())
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """Read back what :func:`write_lines` wrote."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as file:
+        return file.readAllBytes().decode().splitlines()

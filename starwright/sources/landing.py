@@ -6,20 +6,19 @@ the line or sheet row, with the header as 1. Together the two give the order of
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType, TimestampNTZType
 
 from starwright.functions.sql import literal, quoted
 from starwright.operators.columns import convert_fields, project
-from starwright.operators.rows import number_rows, spread
-from starwright.session import scratch_folder
+from starwright.operators.rows import spread
+from starwright.session import temporary_folder
 from starwright.sources.encodings import decode_sql
-from starwright.sources.parquet import replace_table
-from starwright.sources.records import check_lines, split_fields_sql
+from starwright.sources.records import check_lines, header_fits_sql, without_return_sql
 from starwright.sources.workbook import sheet_rows
 from starwright.spec import Field, FileLayout, TableSpec, TextFormat
 
@@ -46,36 +45,15 @@ REJECT_SCHEMA = TableSpec(
 UNREADABLE = "unreadable_file"
 
 
-def read_landing_folder(spark: SparkSession, folder: str, entities: Iterable[str]) -> DataFrame:
-    """Make a landing table of the files in a folder and its subfolders, numbered in path order.
-
-    A file belongs to the entity that starts its name, as in ``orders_0001.csv``, or else names its
-    folder, as in ``orders/part-0.csv``. Other files get an empty entity.
-    """
-    names = "|".join(map(re.escape, sorted(entities, key=len, reverse=True)))
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    # Filters on the metadata column skip the files of other entities without opening them.
-    files = reader.load(folder).select(
-        "path",
-        F.regexp_extract("_metadata.file_path", rf".*/({names})(?:[-_./][^/]*)?$", 1).alias("entity"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        "content",
-    )
-    # Stored, the list of paths has a known size, so Spark can join it without moving the contents.
-    ids = number_rows(files.select("path"), ["path"], "file_id")
-    stored_ids = replace_table(ids, scratch_folder(spark, "file-ids"))
-    return project(files.join(stored_ids, "path", "left"), LANDING_FILES.columns)
-
-
-def sort_out(landing: DataFrame, entities: Iterable[str]) -> DataFrame:
-    """Copy the files of some entities out of a mixed landing table, into one partition each.
+@contextmanager
+def sorted_out(landing: DataFrame, entities: Iterable[str]) -> Iterator[DataFrame]:
+    """Give a temporary copy of the files of some entities, with a partition for each.
 
     Every entity is decoded by a job of its own, and each would otherwise read all the files.
     """
-    spark, path = landing.sparkSession, scratch_folder(landing.sparkSession, "landing")
-    landing.where(F.col("entity").isin(*entities)).write.parquet(path, partitionBy="entity")
-    return spark.read.schema(landing.schema).parquet(path)
+    with temporary_folder(landing.sparkSession, "landing") as path:
+        landing.where(F.col("entity").isin(*entities)).write.parquet(path, partitionBy="entity")
+        yield landing.sparkSession.read.schema(landing.schema).parquet(path)
 
 
 def text_lines(files: DataFrame, layout: FileLayout) -> DataFrame:
@@ -85,12 +63,13 @@ def text_lines(files: DataFrame, layout: FileLayout) -> DataFrame:
     with ``record_no`` 0. The lines are shuffled, so a file that dwarfs the others is still parsed by
     many tasks.
     """
-    header = split_fields_sql(r"trim(LEADING '\ufeff' FROM substring_index(text, '\n', 1))", layout.format)
-    readable = f"size({header}) = {len(layout.table.fields)}"
-    lines = rf"if({readable}, split(replace(text, '\r\n', '\n'), '\n'), NULL)"
+    readable = header_fits_sql(r"substring_index(text, '\n', 1)", layout)
     return (
         files.selectExpr("file_id", f"{decode_sql('content', layout.format.encoding)} AS text")
-        .selectExpr("file_id", f"posexplode_outer({lines}) AS (position, raw_record)")
+        .selectExpr(
+            "file_id", rf"posexplode_outer(if({readable}, split(text, '\n'), NULL)) AS (position, line)"
+        )
+        .selectExpr("file_id", "position", f"{without_return_sql('line')} AS raw_record")
         .where("position IS NULL OR position > 0 AND raw_record <> ''")
         .selectExpr("file_id", "coalesce(position + 1L, 0) AS record_no", "raw_record")
         .hint("rebalance", *RECORD_ORDER)
@@ -119,7 +98,12 @@ def decode_files(landing: DataFrame, layout: FileLayout) -> DataFrame:
     if isinstance(layout.format, TextFormat):
         checked = check_lines(text_lines(files, layout), layout.table, layout.format)
     else:
-        checked = _checked_sheet_rows(spread(files), layout)
+        checked = _checked_sheet_rows(files, layout)
+    return as_decoded(checked, layout)
+
+
+def as_decoded(checked: DataFrame, layout: FileLayout) -> DataFrame:
+    """Bring numbered, checked records into one shape; record 0 marks an unreadable file."""
     return checked.selectExpr(
         *RECORD_ORDER,
         *map(quoted, layout.table.columns),

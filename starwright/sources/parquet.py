@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -15,6 +15,9 @@ from starwright.operators.rows import empty_table
 from starwright.session import for_each, session_of
 from starwright.sources import folders
 
+FILE = "_file"
+ROWS_PER_FILE = 1_000_000
+
 _OVERWRITE_MODE = "partitionOverwriteMode"
 
 
@@ -47,47 +50,78 @@ class ParquetTable:
 
 @dataclass(frozen=True)
 class PartitionedTable(ParquetTable):
-    """A table partitioned by its last column, whose rows can be changed a partition at a time."""
+    """A table partitioned by its last column, whose rows can be changed a file at a time.
+
+    Within a partition, each file of one write holds a range of the first column, the id, and at most
+    ``rows_per_file`` rows.
+    """
+
+    rows_per_file: int = ROWS_PER_FILE
 
     @property
     def partition_by(self) -> str:
         return self.schema.names[-1]
 
-    def update(self, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> list[int]:
-        """Pass the partitions that hold ``affected`` rows through ``change``; returns which those were.
+    def located(self) -> DataFrame:
+        """Read the table with the column ``FILE``, which :meth:`update` needs."""
+        rows = self.read()
+        stored = folders.exists(self.spark, self.path)
+        return rows.withColumn(
+            FILE, F.substring_index("_metadata.file_path", "/", -2) if stored else F.lit("")
+        )
+
+    def read_files(self, files: Sequence[str]) -> DataFrame:
+        """Read only some of the table's files."""
+        if not files:
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{file}" for file in files))
+
+    def update(self, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Pass the files that hold ``affected`` rows through ``change``, and return the new files.
 
-        ``change`` must keep every row in its partition. Spark replaces a partition by deleting it and
-        then moving the new one in. So the new rows are first saved beside the table, from where
-        :meth:`finish_updates` restores them if the application dies between those two steps.
+        These are written once, beside the table, and then take the place of the old ones, which are
+        kept under ``_replaced``. If the application dies meanwhile, :meth:`finish_updates` goes on.
         """
-        partitions = sorted(row[0] for row in affected.select(self.partition_by).distinct().collect())
-        if partitions:
-            saved = f"{self.path}/_updates/{uuid.uuid4().hex}"
-            changed = change(self.read().where(F.col(self.partition_by).isin(partitions)))
-            self._writer(changed).parquet(saved)
-            folders.create_marker(self.spark, f"{saved}.started")
-            self._move_in(saved)
-            folders.remove_own(self.spark, f"{saved}.started")
-            folders.remove_own(self.spark, saved)
-        return partitions
+        old_files = sorted(row[0] for row in affected.select(FILE).distinct().collect())
+        if not old_files:
+            return []
+        update = uuid.uuid4().hex
+        saved = f"{self.path}/_updates/{update}"
+        self._writer(change(self.read_files(old_files))).parquet(saved)
+        folders.write_lines(self.spark, f"{saved}/_replaces", old_files)
+        folders.create_marker(self.spark, f"{saved}.started")
+        new_files = self._swap(update)
+        folders.remove_own(self.spark, f"{saved}.started")
+        folders.remove_own(self.spark, saved)
+        return new_files
 
     def finish_updates(self) -> None:
         """Complete any update that was cut short. Jobs call this before they change the table."""
         names = folders.list_names(self.spark, f"{self.path}/_updates")
         for update, _, state in (name.partition(".") for name in names):
             if state == "started" and f"{update}.finished" not in names:
-                saved = f"{self.path}/_updates/{update}"
-                self._move_in(saved)
-                folders.create_marker(self.spark, f"{saved}.finished")
-
-    def _move_in(self, saved: str) -> None:
-        writer = self.spark.read.schema(self.schema).parquet(saved).write.partitionBy(self.partition_by)
-        writer.option(_OVERWRITE_MODE, "dynamic").parquet(self.path, "overwrite")
+                self._swap(update)
+                folders.create_marker(self.spark, f"{self.path}/_updates/{update}.finished")
+
+    def _swap(self, update: str) -> list[str]:
+        """Move out whichever old files are still in the table, and move in the remaining new ones."""
+        saved = f"{self.path}/_updates/{update}"
+        for file in folders.read_lines(self.spark, f"{saved}/_replaces"):
+            if folders.exists(self.spark, f"{self.path}/{file}"):
+                folders.move(self.spark, f"{self.path}/{file}", f"{self.path}/_replaced/{update}/{file}")
+        partitions = [name for name in folders.list_names(self.spark, saved) if "=" in name]
+        new_files = [
+            f"{p}/{name}" for p in partitions for name in folders.list_names(self.spark, f"{saved}/{p}")
+        ]
+        for file in new_files:
+            folders.move(self.spark, f"{saved}/{file}", f"{self.path}/{file}")
+        return new_files
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        rows = project(rows, self.schema.names).hint("rebalance", self.partition_by)
-        return rows.write.partitionBy(self.partition_by)
+        order = [self.partition_by, self.schema.names[0]]
+        rows = project(rows, self.schema.names).repartitionByRange(*order).sortWithinPartitions(*order)
+        return rows.write.partitionBy(self.partition_by).option("maxRecordsPerFile", self.rows_per_file)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from starwright.functions.sql import literal, quoted
 from starwright.operators.columns import ERROR_COLUMNS, convert_fields
-from starwright.spec import TableSpec, TextFormat
+from starwright.spec import FileLayout, TableSpec, TextFormat
 
 # Possessive quantifiers keep the regex engine from recursing on long fields.
 _INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
@@ -35,6 +35,17 @@ def split_fields_sql(line: str, text_format: TextFormat) -> str:
     )"""
 
 
+def without_return_sql(line: str) -> str:
+    """Return SQL that takes the carriage return of a CRLF off the end of a line."""
+    return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+
+
+def header_fits_sql(line: str, layout: FileLayout) -> str:
+    """Return SQL that tells whether a line, less any byte order mark, has a field for each column."""
+    fields = split_fields_sql(rf"trim(LEADING '\ufeff' FROM {line})", layout.format)
+    return f"size({fields}) = {len(layout.table.fields)}"
+
+
 def check_lines(lines: DataFrame, table: TableSpec, text_format: TextFormat) -> DataFrame:
     """Add the table's typed columns, by position, to rows that hold a line in ``raw_record``.
 

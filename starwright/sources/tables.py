@@ -8,13 +8,14 @@ snapshot per run; order addresses and order items as the rows that each run adds
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright import model
 from starwright.model import bigint, text, timestamp
-from starwright.sources.landing import LANDING_FILES, sort_out
+from starwright.sources.landing import LANDING_FILES, sorted_out
 from starwright.spec import TableSpec
 
 POSITION_COLUMNS = ("line_no", "row_no")
@@ -73,9 +74,9 @@ class SourceTables:
         """Read several tables, leaving out the columns in ``without``."""
         return {name: self[name].drop(*without) for name in names}
 
-    def files_of(self, entities: Iterable[str]) -> DataFrame:
-        """Read the landing files of several entities, passing over the landing table only once."""
-        return sort_out(self["landing_files"], entities)
+    def files_of(self, entities: Iterable[str]) -> AbstractContextManager[DataFrame]:
+        """Give the landing files of several entities for a ``with`` block, reading the table once."""
+        return sorted_out(self["landing_files"], entities)
 
     def database_tables(self) -> dict[str, DataFrame]:
         """Read the six entities that come from the source database, by entity name."""

@@ -6,8 +6,10 @@ Spark renders the rows as XML and cuts the table into workbooks; Python only zip
 from __future__ import annotations
 
 import io
+import math
 import string
 import sys
+import uuid
 import zipfile
 from collections.abc import Sequence
 from xml.sax.saxutils import escape, quoteattr
@@ -15,10 +17,12 @@ from xml.sax.saxutils import escape, quoteattr
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NumericType
 
 from starwright.functions.sql import quoted
+from starwright.operators.constraints import require_none
 from starwright.operators.rows import number_rows
 from starwright.sources import folders
 
@@ -35,6 +39,22 @@ _LINK_TYPES = "http://schemas.openxmlformats.org/officeDocument/2006/relationshi
 _PART_TYPES = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 
 
+def fits_a_sheet(table: DataFrame, columns: Sequence[str]) -> Column:
+    """Tell whether a row would be read back from a sheet as it is.
+
+    A sheet holds finite doubles, so no integer beyond 2^53, and a row without any value is no row.
+    """
+
+    def fits_a_cell(name: str) -> Column:
+        value, kind = F.col(quoted(name)), table.schema[name].dataType
+        if isinstance(kind, IntegralType):
+            return value.between(-(2**53), 2**53)
+        double = value.cast("double")
+        return (F.abs(double) < math.inf) & double.try_cast(kind).eqNullSafe(value)
+
+    return F.array_min(F.array(*map(fits_a_cell, columns))).eqNullSafe(True)
+
+
 def write_workbooks(
     table: DataFrame,
     columns: Sequence[str],
@@ -45,24 +65,27 @@ def write_workbooks(
 ) -> None:
     """Write numeric ``columns`` to a new folder, in order across the workbooks' names.
 
-    A null leaves its cell out, and NaN or infinity becomes an error cell. Readers take every number as
-    a double, so integers beyond 2^53 lose digits. A repeated task writes the same file again.
+    A null leaves its cell out. Nothing is written unless every row :func:`fits_a_sheet`. A workbook
+    gets its name only when it is complete, so a task that is lost or repeated leaves no broken one.
     """
-    if len(columns) > 26 or not all(isinstance(table.schema[c].dataType, NumericType) for c in columns):
-        raise ValueError("workbooks are written with at most 26 columns, all numeric")
+    if not all(isinstance(table.schema[c].dataType, NumericType) for c in columns):
+        raise ValueError("workbooks are written from numeric columns only")
     if not 0 < rows_per_workbook < MAX_SHEET_ROWS:
         raise ValueError(f"a sheet holds a header and up to {MAX_SHEET_ROWS - 1} rows")
+    require_none(table.where(~fits_a_sheet(table, columns)), "a row does not fit a sheet")
     target = folders.create_folder(table.sparkSession, folder)
     labels = "".join(f'<c t="inlineStr"><is><t>{escape(name)}</t></is></c>' for name in columns)
 
     def save(key: tuple, rows: pa.Table) -> pa.Table:
         sheet_data = f'<row r="1">{labels}</row>' + "".join(rows.sort_by("_row")["xml"].to_pylist())
-        file_system, path = FileSystem.from_uri(f"{target}/part-{key[0].as_py():09d}.xlsx")
-        with file_system.open_output_stream(path) as file:
+        file_system, root = FileSystem.from_uri(target)
+        attempt, path = f"{root}/_attempt-{uuid.uuid4().hex}", f"{root}/part-{key[0].as_py():09d}.xlsx"
+        with file_system.open_output_stream(attempt) as file:
             file.write(_pack(sheet, sheet_data))
+        file_system.move(attempt, path)
         return pa.table({"path": [path]})
 
-    cells = ", ".join(_cell_sql(letter, quoted(c)) for letter, c in zip(string.ascii_uppercase, columns))
+    cells = ", ".join(_cell_sql(_column_letters(n), quoted(c)) for n, c in enumerate(columns))
     (
         number_rows(table, order_by, "_number")
         .selectExpr("*", f"(_number - 1) % {rows_per_workbook} + 2 AS _row")
@@ -78,13 +101,14 @@ def write_workbooks(
     folders.create_marker(table.sparkSession, f"{folder}/_SUCCESS")
 
 
-def _cell_sql(letter: str, value: str) -> str:
-    start = f"""'<c r="{letter}', _row"""
-    return f"""CASE
-        WHEN {value} IS NULL THEN ''
-        WHEN abs(double({value})) < double('inf') THEN concat({start}, '"><v>', {value}, '</v></c>')
-        ELSE concat({start}, '" t="e"><v>#NUM!</v></c>')
-    END"""
+def _column_letters(position: int) -> str:
+    """Give ``A`` for 0 and ``AA`` for 26."""
+    before, last = divmod(position, len(string.ascii_uppercase))
+    return (_column_letters(before - 1) if before else "") + string.ascii_uppercase[last]
+
+
+def _cell_sql(letters: str, value: str) -> str:
+    return f"""coalesce(concat('<c r="{letters}', _row, '"><v>', {value}, '</v></c>'), '')"""
 
 
 def _link(kind: str, target: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starwright import model
+from starwright.operators.batches import BatchKeys
 from starwright.operators.facts import unloaded_lines
 from starwright.operators.history import lookup_as_of
 from starwright.plans.lines import LINE_ID, assemble_lines
@@ -67,17 +68,15 @@ class LineLoader:
     ) -> StreamingQuery:
         """Resolve a stream of lines against static orders, shipments and a product dimension."""
         prices = products.select("product_card_id", "recorded_at", "scd_end_date", "product_price")
+        order_tables = [
+            orders.select("order_id", "order_customer_id"), shipments.select("order_id", "shipping_mode")
+        ]
 
         def load(rows: DataFrame, batch: int) -> None:
             lines = unloaded_lines(self.fact.read(), rows, LINE_ID, ["run_at", "row_no"])
-            by_order = (
-                rows.select("order_id")
-                .distinct()
-                .join(orders.select("order_id", "order_customer_id"), "order_id", "left")
-                .join(shipments.select("order_id", "shipping_mode"), "order_id", "left")
-            )
+            by_order = map(BatchKeys(rows, "order_id").narrow, order_tables)
             resolved = lookup_as_of(
-                assemble_lines(lines, by_order).withColumnRenamed("run_at", "loaded_at"),
+                assemble_lines(lines, *by_order).withColumnRenamed("run_at", "loaded_at"),
                 prices,
                 {"product_id_rfid": "product_card_id"},
                 at="loaded_at",

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from starwright.sources import folders
 
-REPLAY_BATCHES = 3
+MIN_REPLAY_BATCHES = 3
 
 
 @dataclass(frozen=True)
@@ -32,19 +32,44 @@ class Inbox:
         return reader.schema(self.schema).parquet(self.folder)
 
 
-def replay(table: DataFrame, order_by: Sequence[str], folder: str, batches: int = REPLAY_BATCHES) -> Inbox:
-    """Lay a stored table out as a new inbox that delivers its rows in order, to backfill a job.
+class Replay:
+    """A stored table, cut into ranges of ``order_by`` that arrive in a new inbox one batch at a time.
 
-    Each batch is a range of ``order_by``, cut into enough files to occupy the whole cluster.
+    A file holds about as many bytes as a split of the table, and a batch at most one file per core.
     """
-    spark = table.sparkSession
-    ranges = batches * spark.sparkContext.defaultParallelism
-    table.repartitionByRange(ranges, *order_by).write.parquet(folder)
-    files = [name for name in folders.list_names(spark, folder) if name.startswith("part-")]
-    first_second = int(time.time()) - len(files)
-    for position, name in enumerate(files):
-        folders.set_modified(spark, f"{folder}/{name}", (first_second + position) * 1000)
-    return Inbox(spark, folder, table.schema, max(math.ceil(len(files) / batches), 1))
+
+    def __init__(
+        self, table: DataFrame, order_by: Sequence[str], folder: str, min_batches: int = MIN_REPLAY_BATCHES
+    ) -> None:
+        spark, self._waiting = table.sparkSession, f"{folder}/waiting"
+        cores = spark.sparkContext.defaultParallelism
+        ranges = max(min_batches * cores, table.rdd.getNumPartitions())
+        table.repartitionByRange(ranges, *order_by).write.parquet(self._waiting)
+        files = [name for name in folders.list_names(spark, self._waiting) if name.startswith("part-")]
+        self._batches = batched(files, min(math.ceil(len(files) / min_batches), cores))
+        folders.create_folder(spark, f"{folder}/inbox")
+        self._inbox = Inbox(spark, f"{folder}/inbox", table.schema, files_per_batch=len(files))
+
+    def stream(self) -> DataFrame:
+        """Read the batches delivered so far as a stream."""
+        return self._inbox.stream()
+
+    def deliver_next(self) -> bool:
+        """Move the next batch into the inbox. Tells whether there was one."""
+        batch = next(self._batches, ())
+        for name in batch:
+            folders.move(self._inbox.spark, f"{self._waiting}/{name}", f"{self._inbox.folder}/{name}")
+        return bool(batch)
+
+
+def backfill(start_job: Callable[..., StreamingQuery], *replays: Replay) -> None:
+    """Run a job on the streams of some replays until it has taken up all their batches.
+
+    A batch arrives only after the job has caught up with the one before. So the order does not rest
+    on file times, which object stores set as they please.
+    """
+    while sum(replay.deliver_next() for replay in replays):
+        start_job(*(replay.stream() for replay in replays)).awaitTermination()
 
 
 def start(

@@ -7,17 +7,18 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DateType
 
 from starwright.functions.times import time_literal
 from starwright.model import bigint, timestamp
-from starwright.operators.facts import COMPLETED, unloaded_lines, within_reach
+from starwright.operators.batches import BatchKeys
+from starwright.operators.facts import COMPLETED, unloaded_lines
 from starwright.operators.joins import lookup
 from starwright.plans.lines import LINE_ID, assemble_lines, timed_orders
-from starwright.session import session_settings
+from starwright.session import run_together, session_settings
 from starwright.sources.parquet import BatchTable, replace_table
 from starwright.spec import Field, TableSpec
 from starwright.streaming.inbox import start
@@ -40,6 +41,7 @@ _DEADLINES = TableSpec(
     "deadlines", (bigint(LINE_ID), bigint("order_id"), timestamp("order_time"), timestamp("due_time"))
 )
 _REPORTS = TableSpec("reports", (bigint(LINE_ID), timestamp(COMPLETED), Field("met", BooleanType())))
+_CLOCK = TableSpec("clock", (timestamp("received_at"),))
 
 
 class DailyCompletions:
@@ -93,14 +95,17 @@ class DailyCompletions:
 class OverdueLines:
     """Matches a stream of order lines with a stream of reports, whichever comes first.
 
-    The state is in two tables: every line's deadline, and per batch the lines that it showed to be
-    met together with the reports that still wait for their line.
+    The state only grows by what each batch brings: its lines' deadlines, the lines that it shows to be
+    met, and its reports that have no line yet. The clock is the latest ``received_at`` of the feed. A
+    batch raises an alert for each unmet line whose deadline the clock has newly passed.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
         self._deadlines = BatchTable(spark, f"{folder}/deadlines", _DEADLINES.schema)
         self._reports = BatchTable(spark, f"{folder}/reports", _REPORTS.schema, partition_by=("met",))
+        self._clock = BatchTable(spark, f"{folder}/clock", _CLOCK.schema)
+        self.raised = BatchTable(spark, f"{folder}/raised", _DEADLINES.schema)
 
     def start(
         self,
@@ -111,34 +116,59 @@ class OverdueLines:
         every: str | None = None,
     ) -> StreamingQuery:
         """Follow the two streams. Lines must arrive in ``row_no`` order; ``orders`` is static."""
-        deadlines = timed_orders(orders).selectExpr(
-            "order_id", "order_time", f"order_time + INTERVAL {due_after_hours} HOURS AS due_time"
-        )
 
-        def match(events: DataFrame, batch: int) -> None:
-            arrivals = events.where("row_no IS NOT NULL")
+        def note_deadlines(arrivals: DataFrame, batch: int) -> None:
+            deadlines = timed_orders(BatchKeys(arrivals, "order_id").narrow(orders)).selectExpr(
+                "order_id", "order_time", f"order_time + INTERVAL {due_after_hours} HOURS AS due_time"
+            )
             new_lines = unloaded_lines(self._deadlines.read(), arrivals, LINE_ID, ["row_no"])
             self._deadlines.publish(batch, assemble_lines(new_lines, deadlines))
-            self._reports.publish(batch, self._settle(events.select(LINE_ID, COMPLETED).dropna()))
+
+        def match(events: DataFrame, batch: int) -> None:
+            times = events.select("received_at").union(self._clock.read_latest())
+            run_together(
+                events.sparkSession,
+                lambda: note_deadlines(events.where("row_no IS NOT NULL"), batch),
+                lambda: self._clock.publish(batch, times.agg(F.max("received_at").alias("received_at"))),
+            )
+            self._reports.publish(batch, self._settle(events.select(LINE_ID, COMPLETED).dropna(), batch))
+            self.raised.publish(batch, self._unmet(self._newly_due(batch)))
 
         events = order_items.select(LINE_ID, "row_no", "order_id").unionByName(
-            feed.select(LINE_ID, COMPLETED), allowMissingColumns=True
+            feed.select(LINE_ID, COMPLETED, "received_at"), allowMissingColumns=True
         )
         return start(events, match, self.folder, every)
 
-    def _settle(self, reports: DataFrame) -> DataFrame:
-        """Keep the reports that meet their line's deadline or have no line yet; drop the rest."""
-        reports = reports.unionByName(self._reports.read_latest().where("NOT met").drop("met"))
-        lines = within_reach(self._deadlines.read(), reports, LINE_ID).withColumn("arrived", F.lit(True))
+    def open_alerts(self) -> DataFrame:
+        """Read the alerts raised so far, without those that a late report has since withdrawn."""
+        return self._unmet(self.raised.read())
+
+    def write_alerts(self, now: datetime | None = None) -> DataFrame:
+        """Store and return the lines not met by their deadline; without ``now``, all have passed."""
+        due = F.col("due_time").isNotNull() if now is None else F.col("due_time") < time_literal(now)
+        return replace_table(self._unmet(self._deadlines.read().where(due)), f"{self.folder}/alerts")
+
+    def _settle(self, reports: DataFrame, batch: int) -> DataFrame:
+        """Keep the new or waiting reports that meet a deadline, and the new ones that must wait."""
+        new_lines = BatchKeys(self._deadlines.read_batches([batch]), LINE_ID)
+        waiting = new_lines.narrow(self._reports.read().where("NOT met")).withColumnRenamed("met", "is_new")
+        reports = reports.withColumn("is_new", F.lit(True)).unionByName(waiting)
+        lines = BatchKeys(reports, LINE_ID).narrow(self._deadlines.read()).withColumn("arrived", F.lit(True))
         return (
             lookup(reports, lines, [LINE_ID])
-            .where(f"arrived IS NULL OR {COMPLETED} BETWEEN order_time AND due_time")
+            .where(f"is_new AND arrived IS NULL OR {COMPLETED} BETWEEN order_time AND due_time")
             .selectExpr(LINE_ID, COMPLETED, "arrived IS NOT NULL AS met")
         )
 
-    def write_alerts(self, now: datetime | None = None) -> DataFrame:
-        """Store and return the lines not met by their deadline; without ``now``, all have passed."""
-        due = F.col("due_time").isNotNull() if now is None else F.col("due_time") < time_literal(now)
-        met = self._reports.read().where("met").select(LINE_ID).distinct()
-        alerts = self._deadlines.read().where(due).join(met, LINE_ID, "left_anti")
-        return replace_table(alerts, f"{self.folder}/alerts")
+    def _newly_due(self, batch: int) -> DataFrame:
+        before, now = (self._time_of(number) for number in (batch - 1, batch))
+        earlier = self._deadlines.read_batches(list(range(batch))).where(F.col("due_time") >= before)
+        return earlier.union(self._deadlines.read_batches([batch])).where(F.col("due_time") < now)
+
+    def _time_of(self, batch: int) -> Column:
+        received = self._clock.read_batches([batch]).first()[0] if batch >= 0 else None
+        return time_literal(received or datetime.min)
+
+    def _unmet(self, lines: DataFrame) -> DataFrame:
+        met = BatchKeys(lines, LINE_ID).narrow(self._reports.read().where("met"))
+        return lines.join(met.select(LINE_ID).distinct(), LINE_ID, "left_anti")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from starwright.operators.rows import local_table
 from starwright.session import build_session
 from starwright.sources.database import Database
 from tests.odd_tables import write_odd_tables
+from tests.recording import Recording, record
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -41,6 +43,14 @@ def table(spark: SparkSession) -> Callable[..., DataFrame]:
     return lambda schema, *rows: local_table(spark, rows, schema)
 
 
+@pytest.fixture
+def recorded(
+    spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Callable[[], AbstractContextManager[Recording]]:
+    """Record what Spark runs: ``with recorded() as work: ...``."""
+    return lambda: record(spark, tmp_path_factory.mktemp("events"))
+
+
 @pytest.fixture
 def new_database(spark: SparkSession) -> Callable[[], Database]:
     """Make in-memory Derby databases inside Spark's own JVM. They need no server."""

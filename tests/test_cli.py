@@ -7,7 +7,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from starwright import cli
+from starwright import cli, model
 from starwright.operators.facts import COMPLETED
 from starwright.queries import reports_sql, warehouse_sql
 from starwright.sources.tables import SourceTables
@@ -49,30 +49,26 @@ def test_from_a_folder_of_extracts_to_a_warehouse(spark, run, odd_folder, tmp_pa
     assert stored_ids(spark, f"{tmp_path}/star/fact_order_item") == sorted(line_ids(odd_folder, "extract"))
 
 
-def test_large_extracts_give_the_same_entities(run, sample_folder, tmp_path):
+def test_an_extract_of_any_name_is_prepared_but_none_is_refused(spark, run, sample_folder, tmp_path):
     (tmp_path / "in").mkdir()
-    unreadable = {record.file_id for record in records(sample_folder, "extract") if record.record_no == 0}
-    for file in landing_files(sample_folder, "extract"):
-        if file["file_id"] not in unreadable:
-            (tmp_path / "in" / file["file_name"]).write_bytes(file["content"])
-    run(f"prepare --files {tmp_path}/in --output {tmp_path}/whole")
-    run(f"prepare --files {tmp_path}/in --output {tmp_path}/split --large")
+    assert cli.main(f"prepare --files {tmp_path}/in --output {tmp_path}/out".split()) == 1
+    assert not (tmp_path / "out").exists()
 
-    def contents(folder):
-        return [
-            line
-            for file in sorted((tmp_path / folder).glob("*/*.csv"))
-            for line in file.read_bytes().split(b"\n")[1:-1]
-        ]
-
-    assert contents("split") == contents("whole") != []
+    sound = [record for record in records(sample_folder, "extract") if record.error_kind is None]
+    [file] = [file for file in landing_files(sample_folder, "extract") if file["file_id"] == sound[0].file_id]
+    (tmp_path / "in" / "orders of june.csv").write_bytes(file["content"])
+    run(f"prepare --files {tmp_path}/in --output {tmp_path}/out")
+    items = spark.read.csv(f"{tmp_path}/out/order_items", header=True)
+    assert items.count() == sum(record.file_id == file["file_id"] for record in sound)
+    run(f"import-csv --files {tmp_path}/in --output {tmp_path}")
+    assert spark.read.parquet(f"{tmp_path}/extract").columns == model.EXTRACT.columns
 
 
 def test_reports_on_the_stored_warehouse_equal_those_on_staging(spark, run, odd_folder, tmp_path):
     assert cli.main(f"report --report backlog --warehouse {tmp_path}".split()) == 1
     run(f"initial-load --sources {odd_folder} --warehouse {tmp_path}")
     run(f"complete --fact {tmp_path}/fact_order_item --feed {odd_folder}/completion_feed.parquet")
-    run(f"repair --warehouse {tmp_path}")
+    run(f"repair --warehouse {tmp_path} --sources {odd_folder}")
     run(f"refresh --sources {odd_folder} --warehouse {tmp_path}")
     statements = {
         "sales-cube": reports_sql.SALES_CUBE,
@@ -96,8 +92,11 @@ def test_tables_and_the_feed_can_come_from_a_database(spark, run, new_database,
     run(f"copy-tables --jdbc-url {source.url} --target-url {target.url}")
     assert target.count_rows(spark, "stg_customers") == sources["src_customers"].count()
 
-    run(f"stage --files {odd_folder}/landing_files.parquet --jdbc-url {source.url} --staging {tmp_path}")
-    run(f"load --staging {tmp_path} --warehouse {tmp_path} --run-at 2018-01-01")
+    run(
+        f"stage-and-load --files {odd_folder}/landing_files.parquet --jdbc-url {source.url}"
+        f" --staging {tmp_path} --warehouse {tmp_path} --run-at 2018-01-01"
+    )
+    assert spark.read.parquet(f"{tmp_path}/orders").count() == sources["src_orders"].count()
     run(f"complete --fact {tmp_path}/fact_order_item --feed feed --jdbc-url {source.url}")
     latest = dict(sources["completion_feed"].groupBy("order_item_id").agg(F.max(COMPLETED)).collect())
     assert_rows(

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from starwright import model
+from starwright import model, session
 from starwright.plans import loading, preparation, source_database, staging, updates, validation
 from starwright.plans.inputs import Staging
 from starwright.plans.warehouse import Warehouse
 from starwright.queries import warehouse_sql
+from starwright.sources.delivery import DeliveryFolder
 from starwright.sources.parquet import BatchTable, PartitionedTable
 from starwright.sources.tables import SourceTables
 from starwright.spec import DataQualityError, TableSpec
@@ -69,6 +72,45 @@ def test_staging_replaces_its_tables_unless_strict_mode_refuses(spark, table, tm
     )
 
 
+def test_an_absent_or_failing_source_leaves_all_nine_tables_as_they_were(
+    spark, sources, odd_folder, tmp_path
+):
+    tables, target = sources.database_tables(), tmp_path / "staging"
+    staging.load_staging(sources["landing_files"], str(target), tables)
+
+    def staged_files():
+        return {name: data_files(target / name) for name in model.ENTITIES}
+
+    def refused(error, problem, contents, database_tables, strict=False):
+        folder = tmp_path / f"delivery-{problem}"
+        folder.mkdir()
+        for number, content in enumerate(contents):
+            (folder / f"categories_{number}.csv").write_bytes(content)
+        with pytest.raises(error, match=problem):
+            files = DeliveryFolder(spark, str(folder), model.FILE_LAYOUTS)
+            staging.load_staging(files, str(target), database_tables, strict=strict)
+        assert staged_files() == before
+
+    before, sound = staged_files(), b"id,name,parent\n1,Tents,2"
+    others = {
+        name: rows for name, rows in staging.read_staging(spark, str(target)).items() if name != "categories"
+    }
+    refused(FileNotFoundError, "no file of categories", [], others)
+    refused(DataQualityError, "no readable file", [b""], others)
+    refused(DataQualityError, "unreadable_file", [sound, b""], others, strict=True)
+    bad_ids = tables["orders"].withColumn("order_id", F.concat(F.lit("x"), "order_id"))
+    refused(Exception, "CAST_INVALID_INPUT", [sound], others | {"orders": bad_ids})
+
+
+def test_jobs_release_their_copies_of_the_sources(spark, sources, tmp_path, monkeypatch):
+    session.shared_folder(spark)
+    monkeypatch.setattr(session, "shared_folder", lambda _: f"{tmp_path}/shared")
+    with sources.files_of(["extract", "categories"]) as files:
+        preparation.prepare_sources(files, f"{tmp_path}/entities")
+        staging.load_staging(files, f"{tmp_path}/staging", entities=["categories"])
+    assert not list((tmp_path / "shared").iterdir())
+
+
 def test_a_failed_staging_never_starts_the_warehouse_load(spark, sources, tmp_path):
     warehouse = Warehouse(spark, f"{tmp_path}/star")
     with pytest.raises(DataQualityError):
@@ -145,18 +187,45 @@ def test_a_load_that_dies_is_finished_by_running_it_again(spark, sources, odd_fo
         loading.load_run(staged, warehouse, datetime(2016, 1, 1))
 
 
-def test_validation_finds_missing_lines_doubled_lines_and_dangling_keys(spark, sources, table, tmp_path):
-    warehouse, items = Warehouse(spark, str(tmp_path)), sources["src_order_items"]
+def test_validation_covers_the_whole_fact_in_both_directions(spark, sources, table, tmp_path):
+    warehouse, items = Warehouse(spark, str(tmp_path)), sources["src_order_items"].select("order_item_id")
     loading.load_warehouse(Staging.from_sources(sources), warehouse)
     assert "customer_password" not in spark.read.parquet(f"{tmp_path}/dim_customer").columns
-    with pytest.raises(DataQualityError, match="exactly once"):
-        validation.validate_warehouse(warehouse, table("order_item_id long", (999,)))
-
+    sound = warehouse.fact.read().checkpoint()
+    oldest, newest = (sound.orderBy(order("order_item_id")).limit(1) for order in (F.asc, F.desc))
+
+    def refused(fact, problem, *staged):
+        warehouse.fact.replace(fact)
+        with pytest.raises(DataQualityError, match=problem):
+            validation.validate_warehouse(warehouse, *staged)
+
+    later_run = newest, [datetime(2030, 1, 1)]
+    validation.validate_warehouse(warehouse, *later_run)
+    refused(sound, "'fact_rows': 0", items.union(table("order_item_id long", (999,))))
+    refused(sound.union(oldest.withColumn("order_item_id", F.lit(999))), "'has_source': False", items)
+    refused(sound, "'has_source': False", items.limit(0))
+    refused(sound.union(oldest), "'fact_rows': 2", *later_run)
+    refused(
+        sound.exceptAll(oldest).union(oldest.withColumn("customer_key", F.lit(5))), "customer_key", *later_run
+    )
     warehouse.locations.replace(warehouse.locations.read().limit(0).checkpoint())
-    with pytest.raises(DataQualityError, match="location_key"):
-        validation.validate_warehouse(warehouse, items)
-    warehouse.fact.append(warehouse.fact.read().where("order_item_id = 1"))
-    assert_rows(validation.miscounted_lines(items, warehouse.fact.read()), [(1, 2)])
+    refused(sound, "location_key", items)
+
+
+def test_a_load_reports_dropped_columns_that_have_come_to_matter(spark, sources, tmp_path, caplog):
+    staged, warehouse = Staging.from_sources(sources), Warehouse(spark, str(tmp_path))
+    changed = replace(
+        staged,
+        products=staged.products.withColumn("product_description", F.lit(None).cast("string")),
+        order_addresses=staged.order_addresses.withColumn("order_zipcode", F.lit("12345")),
+        shipments=staged.shipments.withColumn("late_delivery_risk", F.col("order_id") % 2),
+    )
+    loading.load_warehouse(changed, warehouse)
+    assert_rows(
+        warehouse.cleaning_checks.read().select("column_name", "still_holds"),
+        [("product_description", True), ("order_zipcode", False), ("late_delivery_risk", False)],
+    )
+    assert "order_zipcode is dropped, but is no longer sparse" in caplog.text
 
 
 def test_applying_the_feed_again_writes_nothing(sources, tmp_path):

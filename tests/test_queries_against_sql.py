@@ -20,6 +20,7 @@ from starwright.queries import (
     warehouse,
     warehouse_sql,
 )
+from starwright.session import session_settings
 from tests.compare import assert_matches_sql, duckdb_over
 
 STATEMENTS = {
@@ -75,6 +76,8 @@ STATEMENTS = {
     warehouse.lookup_versions_as_of_order: warehouse_sql.VERSIONS_AT_ORDER_TIME,
     warehouse.append_new_fact_lines: warehouse_sql.LINE_OUTCOMES,
     warehouse.repair_late_customer_keys: warehouse_sql.LATE_CUSTOMER_REPAIRS,
+    warehouse.repair_late_dimension_keys: warehouse_sql.LATE_DIMENSION_REPAIRS,
+    warehouse.check_cleaning_rules: warehouse_sql.CLEANING_CHECKS,
     warehouse.reconcile_fact_counts: warehouse_sql.FACT_RECONCILIATION,
     reports.extract_to_star_report: reports_sql.SALES_AND_LATENESS,
     reports.sales_cube: reports_sql.SALES_CUBE,
@@ -105,12 +108,17 @@ SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPytho
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, folder, query, capsys):
-    result = query(spark, folder)
-    assert_matches_sql(result, STATEMENTS[query], duckdb_over(folder))
-    result.explain()
+def test_query_matches_its_sql(spark, folder, query, recorded):
+    with recorded() as work:
+        assert_matches_sql(query(spark, folder), STATEMENTS[query], duckdb_over(folder))
+    assert not [operator for operator in SLOW_OPERATORS for plan in work.plans if operator in plan]
+
+
+def test_lines_are_assembled_without_a_full_outer_join(spark, sample_folder, capsys):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        warehouse.assemble_order_lines(spark, sample_folder).explain()
     plan = capsys.readouterr().out
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    assert "FullOuter" not in plan and plan.count("Exchange") <= 4
 
 
 @pytest.mark.parametrize("query", DIMENSIONS, ids=lambda query: query.__name__)

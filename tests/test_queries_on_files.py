@@ -9,9 +9,10 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from starwright import model
-from starwright.plans.preparation import DERIVED_COLUMNS
+from starwright.plans.preparation import DERIVED_COLUMNS, ENTITY_BUILDERS
 from starwright.queries import preparation, staging, streaming, warehouse
 from starwright.queries.shared_sql import STAGED, calendar_key
 from starwright.sources.tables import DATABASE_ENTITIES, FILE_ENTITIES
@@ -167,7 +168,40 @@ def test_chained_load_resolves_lines_against_the_first_records(spark, folder):
 
 
 def test_whole_chain_loses_no_line_of_the_extract(spark, sample_folder):
-    ids = [row["order_item_id"] for row in well_formed(sample_folder, "extract")]
-    totals = warehouse.prepare_then_load_warehouse(spark, sample_folder).first()
-    assert (totals.source_rows, totals.fact_rows) == (len(ids), len(set(ids) - {None}))
-    assert totals.fully_resolved > 0.95 * totals.fact_rows
+    extract = well_formed(sample_folder, "extract")
+    lines = [line for line_id, line in first_by(extract, "order_item_id").items() if line_id is not None]
+    orders = {
+        order_id: order for order_id, order in first_by(extract, "order_id").items() if order_id is not None
+    }
+    customers, products = (
+        {row[key] for row in extract} - {None} for key in ("customer_id", "product_card_id")
+    )
+    expected = {
+        "source_rows": len(extract),
+        "fact_rows": len(lines),
+        "no_customer": sum(
+            orders.get(x["order_id"], {}).get("order_customer_id") not in customers for x in lines
+        ),
+        "no_product": sum(line["product_id_rfid"] not in products for line in lines),
+        "no_shipment": sum(line["order_id"] is None for line in lines),
+        "extract_rejects": len(records(sample_folder, "extract")) - len(extract),
+        "lost_lines": 0,
+    }
+    totals = warehouse.prepare_then_load_warehouse(spark, sample_folder)
+    assert totals.select(*expected).first().asDict() == expected
+
+
+def test_whole_chain_shows_a_line_that_fails_between_extract_and_staging(spark, odd_folder, monkeypatch):
+    before = warehouse.prepare_then_load_warehouse(spark, odd_folder).first()
+    ids = [
+        row["order_item_id"] for row in well_formed(odd_folder, "extract") if row["order_item_id"] is not None
+    ]
+    # One line's quantity is spoilt on purpose, on its way into the entity files.
+    spoilt = F.expr(f"if(order_item_id = {ids[0]}, 'many', string(order_item_quantity))")
+    build = ENTITY_BUILDERS["order_items"]
+    monkeypatch.setitem(
+        ENTITY_BUILDERS, "order_items", lambda *a: build(*a).withColumn("order_item_quantity", spoilt)
+    )
+    after = warehouse.prepare_then_load_warehouse(spark, odd_folder).first()
+    assert (before.lost_lines, after.lost_lines, after.source_rows) == (0, 1, before.source_rows)
+    assert after.staging_rejects == before.staging_rejects + ids.count(ids[0])

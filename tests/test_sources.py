@@ -10,30 +10,45 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright import model
+from starwright.operators.columns import conform
 from starwright.plans import exports
 from starwright.plans.staging import read_staged_table, stage_database_tables
 from starwright.session import session_settings
-from starwright.sources import delimited, landing
+from starwright.sources import delimited, folders, landing
 from starwright.sources.database import Database
+from starwright.sources.delivery import DeliveryFolder
 from starwright.sources.parquet import BatchTable, PartitionedTable
 from starwright.sources.tables import SourceTables
 from starwright.sources.workbook_writer import write_workbooks
 from starwright.spec import DataQualityError, FileLayout, TableSpec, TextFormat, WorkbookFormat
+from tests.brute_force import landing_files
 from tests.compare import assert_rows
 from tests.workbooks import workbook
 
 TOWNS = TableSpec("towns", (model.bigint("id"), model.text("name")))
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "4096"}
 
 
-@pytest.fixture
-def decode(table):
+@pytest.fixture(params=["landing table", "folder"])
+def decode(request, spark, table, tmp_path_factory):
     """Decode files of towns into ``file_id, record_no, id, name`` rows and their rejects."""
 
+    def from_folder(layout, contents):
+        folder = tmp_path_factory.mktemp("delivery")
+        for number, content in enumerate(contents):
+            (folder / f"towns_{number}").write_bytes(content)
+        with session_settings(spark, SMALL_SPLITS):
+            decoded = DeliveryFolder(spark, str(folder), ["towns"]).store_decoded(layout, f"{folder}-decoded")
+        return decoded.withColumn("file_id", F.col("file_id") - 1)
+
+    def from_table(layout, contents):
+        rows = [(number, "towns", content) for number, content in enumerate(contents)]
+        return landing.decode_files(table("file_id long, entity string, content binary", *rows), layout)
+
     def run(file_format, *contents):
-        files = table(
-            "file_id long, entity string, content binary", *[(n, "towns", c) for n, c in enumerate(contents)]
+        decoded = (from_folder if request.param == "folder" else from_table)(
+            FileLayout(TOWNS, file_format), contents
         )
-        decoded = landing.decode_files(files, FileLayout(TOWNS, file_format))
         return landing.well_formed(decoded), landing.rejected(decoded).drop("entity")
 
     return run
@@ -60,14 +75,28 @@ def test_csv_quoting(decode):
 @pytest.mark.parametrize(
     ("encoding", "name"), [("UTF-8", "México 李"), ("ISO-8859-1", "México\x85"), ("windows-1252", "L’Ain €")]
 )
-def test_encodings(spark, decode, tmp_path, encoding, name):
-    content, text_format = f'id|name\r\n1|"{name}\r\n|\r\n'.encode(encoding), TextFormat(
-        "|", encoding, quoted=False
-    )
+def test_encodings(decode, encoding, name):
+    content = f'id|name\r\n1|"{name}\r\n|\r\n'.encode(encoding)
+    text_format = TextFormat("|", encoding, quoted=False)
     assert_rows(decode(text_format, content)[0], [(0, 2, 1, f'"{name}'), (0, 3, None, None)])
-    (tmp_path / "towns.txt").write_bytes(content)
-    rows = landing.well_formed(delimited.read_delimited(spark, str(tmp_path), FileLayout(TOWNS, text_format)))
-    assert_rows(rows.drop("_seq"), [(1, f'"{name}'), (None, None)])
+
+
+def test_small_splits_of_a_folder_give_what_the_landing_table_gives(spark, table, sample_folder, tmp_path):
+    for entity in ("extract", "customer_addresses"):
+        contents = [file["content"] for file in landing_files(sample_folder, entity)]
+        largest, layout = max(contents, key=len), model.FILE_LAYOUTS[entity]
+        one_field_short = largest.replace(layout.format.separator.encode(), b"", 1)
+        contents += [b"", one_field_short, largest + b"\x81", largest.replace(b"\n", b"\n\r\n\n")]
+        (tmp_path / "in" / entity).mkdir(parents=True)
+        for number, content in enumerate(contents):
+            (tmp_path / "in" / entity / f"{number:03d} é%.txt").write_bytes(content)
+        with session_settings(spark, SMALL_SPLITS):
+            files = DeliveryFolder(spark, f"{tmp_path}/in/{entity}", model.FILE_LAYOUTS)
+            decoded = files.store_decoded(layout, f"{tmp_path}/{entity}")
+        rows = [(number, entity, content) for number, content in enumerate(contents, start=1)]
+        expected = landing.decode_files(table("file_id long, entity string, content binary", *rows), layout)
+        assert len(largest) > 4096
+        assert_rows(decoded, expected.collect())
 
 
 def test_unreadable_text_files_have_no_records(decode):
@@ -118,33 +147,49 @@ def test_unreadable_workbooks_have_no_records(decode):
         workbook({"Other": [["id", "name"]]}),
         workbook({"Towns": [["id"], [1]]}),
         broken_late,
+        b"",
     ]
-    good, rejects = decode(WorkbookFormat("Towns"), *damaged)
+    good, rejects = decode(WorkbookFormat("Towns"), *damaged, workbook({"Towns": [["id", "name"]]}))
     assert good.isEmpty()
-    assert_rows(rejects, [(file_id, 0, "unreadable_file", None, None) for file_id in range(4)])
+    assert_rows(rejects, [(file_id, 0, "unreadable_file", None, None) for file_id in range(5)])
 
 
 def test_written_workbooks_read_back_in_order(spark, table, tmp_path):
-    sizes = TableSpec("sizes", (model.bigint("id"), model.double("a<b")))
-    rows = [(1, 1e-300), (2, None), (3, -2.5), (4, float("nan")), (2**53, 1e300)]
-    source, folder = table("id long, `a<b` double", *reversed(rows)), f"{tmp_path}/all é/sizes"
+    sizes = TableSpec("sizes", (model.bigint("id"), *(model.double(f"a<{n}") for n in range(30))))
+    rows = [(n, *[None] * 29, last) for n, last in ((1, 1e-300), (2, None), (3, -2.5), (2**53, 1e300))]
+    source, folder = table(sizes.schema.toDDL(), *reversed(rows)), f"{tmp_path}/all é/sizes"
     write_workbooks(source, sizes.columns, ["id"], folder, "R&D", rows_per_workbook=2)
-    files = landing.read_landing_folder(spark, folder, ["sizes"])
-    decoded = landing.decode_files(files, FileLayout(sizes, WorkbookFormat("R&D")))
-    expected = [(n // 2 + 1, n % 2 + 2, *row) for n, row in enumerate(rows) if row[0] != 4]
-    assert_rows(landing.well_formed(decoded), expected)
-    assert_rows(landing.rejected(decoded).select("raw_record"), [("4\t#NUM!",)])
+    layout = FileLayout(sizes, WorkbookFormat("R&D"))
+    decoded = DeliveryFolder(spark, folder, ["sizes"]).store_decoded(layout, f"{tmp_path}/decoded")
+    assert_rows(landing.well_formed(decoded), [(n // 2 + 1, n % 2 + 2, *row) for n, row in enumerate(rows)])
     with pytest.raises(FileExistsError):
         write_workbooks(source, sizes.columns, ["id"], folder, "R&D")
+    with pytest.raises(DataQualityError, match="does not fit a sheet"):
+        write_workbooks(source.selectExpr("id + 1 AS id"), ["id"], ["id"], f"{tmp_path}/other", "R&D")
 
 
-def test_landing_folder_names_entities_by_file_or_folder(spark, tmp_path):
-    for name in ("a/orders/part-0.csv", "b/order_items_7.xlsx", "c/orders.csv", "d/ordersheet.csv"):
-        (tmp_path / name).parent.mkdir(parents=True)
-        (tmp_path / name).write_text(name[0])
-    files = landing.read_landing_folder(spark, str(tmp_path), model.FILE_LAYOUTS)
-    expected = [(1, "orders", "a"), (2, "order_items", "b"), (3, "orders", "c"), (4, "", "d")]
-    assert_rows(files.selectExpr("file_id", "entity", "string(content)"), expected)
+def test_the_workbook_export_accounts_for_every_row(spark, table, tmp_path):
+    rows = [(1, 1, 2.5), (2, 2**53 + 1, 1.0), (3, 2**63 - 1, 1.0), (4, 4, float("nan")), (5, None, None)]
+    items = conform(
+        table("line_no long, order_item_id long, order_item_total double", *rows),
+        model.ORDER_ITEMS.extended(model.bigint("line_no")),
+    )
+    exported = exports.export_order_item_workbooks(items, ["line_no"], str(tmp_path))
+    assert_rows(
+        exported.select("order_item_id", "record_no"), [(1, 2), *((row[1], None) for row in rows[1:])]
+    )
+    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine").select("line_no"), [(2,), (3,), (4,), (5,)])
+
+
+def test_a_folder_names_entities_by_file_or_subfolder(spark, tmp_path):
+    folder = tmp_path / "towns" / "today"
+    for name in ("a/towns/part-0.csv", "b/towns_old_7.xlsx", "c/towns.csv", "d/townsfolk.csv"):
+        (folder / name).parent.mkdir(parents=True)
+        (folder / name).write_text(f"id,name\n1,{name[0]}")
+    files = DeliveryFolder(spark, str(folder), ["towns", "towns_old"])
+    decoded = files.store_decoded(FileLayout(TOWNS, TextFormat()), f"{tmp_path}/decoded")
+    assert_rows(decoded.select("file_id", "name"), [(1, "a"), (3, "c")])
+    assert files.ignored == [f"{folder}/d/townsfolk.csv"]
 
 
 def test_file_order_survives_many_files_and_splits(spark, tmp_path):
@@ -152,7 +197,7 @@ def test_file_order_survives_many_files_and_splits(spark, tmp_path):
         (tmp_path / name).write_bytes(
             ("Id,Town Name\n" + "".join(f"{n},Perú\n" for n in numbers)).encode("latin-1")
         )
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+    with session_settings(spark, SMALL_SPLITS):
         extract = delimited.read_extract(spark, str(tmp_path), ["id", "name"])
         assert extract.orderBy("_seq").drop("_seq").collect() == [(n, "Perú") for n in range(3500)]
     with pytest.raises(DataQualityError):
@@ -216,24 +261,29 @@ def increment(rows):
     return rows.withColumn("n", F.col("n") + 1)
 
 
-def test_an_update_rewrites_only_the_affected_partitions(counters, tmp_path):
+def test_an_update_rewrites_only_the_affected_files(counters, tmp_path):
     untouched = sorted((tmp_path / "month=1").iterdir())
-    assert counters.update(counters.read().where("month = 2"), increment) == [2]
+    written = counters.update(counters.located().where("month = 2"), increment)
+    assert_rows(counters.read_files(written), [(1, 2), (1, 2)])
     assert_rows(counters.read(), [(0, 1), (1, 2), (1, 2)])
     assert sorted((tmp_path / "month=1").iterdir()) == untouched
     assert not list((tmp_path / "_updates").iterdir())
 
 
-def test_an_update_that_died_while_swapping_partitions_is_finished_once(counters, tmp_path, monkeypatch):
-    def die_halfway(*_):
-        (tmp_path / "month=2").rename(tmp_path / "_lost")
-        raise ConnectionError
+@pytest.mark.parametrize("moves", range(4))
+def test_an_update_that_died_while_swapping_files_is_finished_once(counters, monkeypatch, moves):
+    move, remaining = folders.move, iter(range(moves))
+
+    def move_or_die(*arguments):
+        if next(remaining, None) is None:
+            raise ConnectionError
+        move(*arguments)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(PartitionedTable, "_move_in", die_halfway)
-        counters.update(counters.read(), increment)
+        patch.setattr(folders, "move", move_or_die)
+        counters.update(counters.located(), increment)
     counters.finish_updates()
-    counters.update(counters.read(), increment)
+    counters.update(counters.located(), increment)
     counters.finish_updates()
     assert_rows(counters.read(), [(2, 1), (2, 2), (2, 2)])
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 import pytest
@@ -25,10 +26,15 @@ def sources(spark, odd_folder):
 
 @pytest.fixture
 def stream(sources, tmp_path):
-    """Replay a source table in two batches."""
-    return lambda name, *order_by: inbox.replay(
-        sources[name], order_by, f"{tmp_path}/{name}", batches=2
-    ).stream()
+    """Replay a source table in two batches, with file times that run backwards."""
+
+    def replay(name, *order_by):
+        replayed = inbox.Replay(sources[name], order_by, f"{tmp_path}/{name}", min_batches=2)
+        for age, file in enumerate(sorted(tmp_path.glob(f"{name}/*/part-*"))):
+            os.utime(file, (0, 1_700_000_000 - 60 * age))
+        return replayed
+
+    return replay
 
 
 @pytest.fixture
@@ -40,12 +46,13 @@ def crash_and_restart(monkeypatch):
 
         return inbox.start(rows, handle_then_die, *args, **options)
 
-    def run(start_job):
+    def run(start_job, *replays):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost on purpose"):
             for module in (facts, landing, monitors):
                 patch.setattr(module, "start", start_doomed)
-            start_job().awaitTermination()
-        restarted = start_job()
+            inbox.backfill(start_job, *replays)
+        assert all([replay.deliver_next() for replay in replays])
+        restarted = start_job(*(replay.stream() for replay in replays))
         restarted.awaitTermination()
         assert [progress.batchId for progress in restarted.recentProgress] == [0, 1]
 
@@ -65,7 +72,7 @@ def test_completions_may_even_arrive_newest_first(
         updates.open_lines(sources["src_order_items"], sources["src_orders"]), f"{tmp_path}/fact"
     )
     feed = stream("completion_feed", F.desc("received_at"))
-    crash_and_restart(lambda: facts.stream_completions(feed, fact, str(tmp_path)))
+    crash_and_restart(lambda rows: facts.stream_completions(rows, fact, str(tmp_path)), feed)
     assert_stored(fact.read(), warehouse_sql.COMPLETED_FACT)
 
 
@@ -74,7 +81,9 @@ def test_lines_are_loaded_or_quarantined_once(
 ):
     loader, items = facts.LineLoader(spark, str(tmp_path)), stream("src_order_items", "run_at", "row_no")
     prices = build_history(sources["src_products"], PRICE_HISTORY)
-    crash_and_restart(lambda: loader.start(items, sources["src_orders"], sources["src_shipments"], prices))
+    crash_and_restart(
+        lambda rows: loader.start(rows, sources["src_orders"], sources["src_shipments"], prices), items
+    )
     assert_stored(loader.fact.read(), streaming_sql.RESOLVED_LINES)
     assert_stored(loader.quarantine.read(), "FROM src_order_items WHERE order_item_id IS NULL")
 
@@ -82,15 +91,13 @@ def test_lines_are_loaded_or_quarantined_once(
 def test_history_gets_no_version_twice(spark, stream, crash_and_restart, assert_stored, tmp_path):
     history = HistoryTable(spark, f"{tmp_path}/history", SEGMENT_HISTORY)
     snapshots = stream("src_customers", "run_at", "customer_id")
-    crash_and_restart(lambda: facts.stream_history(snapshots, history, str(tmp_path)))
+    crash_and_restart(lambda rows: facts.stream_history(rows, history, str(tmp_path)), snapshots)
     assert_stored(history.read(), streaming_sql.SEGMENT_VERSIONS)
 
 
 def test_no_file_is_staged_twice(spark, stream, crash_and_restart, odd_folder, tmp_path):
-    stager, files = landing.LandingStager(
-        spark, str(tmp_path), ["orders"]
-    ), stream("landing_files", "file_id")
-    crash_and_restart(lambda: stager.start(files))
+    stager = landing.LandingStager(spark, str(tmp_path), ["orders"])
+    crash_and_restart(stager.start, stream("landing_files", "file_id"))
     stored = stager.tables["orders"].read().unionByName(stager.quarantine.read(), allowMissingColumns=True)
     expected = [
         (record.file_id, record.record_no, record.error_kind) for record in records(odd_folder, "orders")
@@ -99,17 +106,37 @@ def test_no_file_is_staged_twice(spark, stream, crash_and_restart, odd_folder, t
 
 
 def test_daily_counts_keep_their_state(spark, stream, crash_and_restart, assert_stored, tmp_path):
-    monitor, feed = monitors.DailyCompletions(spark, str(tmp_path)), stream(
-        "completion_feed", F.desc("received_at")
-    )
-    crash_and_restart(lambda: monitor.start(feed, state_partitions=3))
+    monitor = monitors.DailyCompletions(spark, str(tmp_path))
+    feed = stream("completion_feed", F.desc("received_at"))
+    crash_and_restart(lambda rows: monitor.start(rows, state_partitions=3), feed)
     assert_stored(monitor.counts(), streaming_sql.DAILY_REPORT_COUNTS)
 
 
 def test_reports_wait_for_their_lines(spark, sources, stream, crash_and_restart, assert_stored, tmp_path):
     monitor = monitors.OverdueLines(spark, str(tmp_path))
     items, feed = stream("src_order_items", "row_no"), stream("completion_feed", "received_at")
-    crash_and_restart(lambda: monitor.start(items, feed, sources["src_orders"]))
+    crash_and_restart(lambda *streams: monitor.start(*streams, sources["src_orders"]), items, feed)
+    clock = "(SELECT max(received_at) FROM completion_feed)"
+    due_so_far = f"FROM ({streaming_sql.OVERDUE_LINES}) WHERE due_time < {clock}"
+    assert_stored(monitor.open_alerts(), due_so_far)
     assert_stored(monitor.write_alerts(), streaming_sql.OVERDUE_LINES)
     due_by_2017 = f"FROM ({streaming_sql.OVERDUE_LINES}) WHERE due_time < '2017-01-01'"
     assert_stored(monitor.write_alerts(now=datetime(2017, 1, 1)), due_by_2017)
+
+
+def test_an_alert_is_raised_while_the_stream_runs_and_withdrawn_by_a_late_report(spark, table, tmp_path):
+    orders = table("order_id long, order_date string", (1, "01/01/2015 00:00"), (2, "01/20/2015 00:00"))
+    items = table("row_no long, order_item_id long, order_id long", (1, 10, 1), (2, 11, 1), (3, 20, 2))
+    feed = table(
+        "order_item_id long, accm_txn_complete_time timestamp_ntz, received_at timestamp_ntz",
+        (10, datetime(2015, 1, 2), datetime(2015, 1, 10)),
+        (11, datetime(2015, 1, 3), datetime(2015, 3, 1)),
+    )
+    replays = inbox.Replay(items, ["row_no"], f"{tmp_path}/a", 1), inbox.Replay(
+        feed, ["received_at"], f"{tmp_path}/b"
+    )
+    monitor, history = monitors.OverdueLines(spark, str(tmp_path)), []
+    while sum(replay.deliver_next() for replay in replays):
+        monitor.start(*(replay.stream() for replay in replays), orders).awaitTermination()
+        history.append([row.order_item_id for row in monitor.open_alerts().collect()])
+    assert history == [[11], [20]]
