@@ -41,10 +41,12 @@ def _postings(texts: pa.Array) -> _Postings:
         numbers = np.repeat(np.arange(portion.start, portion.stop, dtype=np.uint64), words.counts)
         parts.append(words.hashes() >> _TEXT_BITS << _TEXT_BITS | numbers)
     keys = np.concatenate(parts)
+    parts.clear()
     keys.sort()
     firsts = np.flatnonzero(run_starts(keys))
     keys, counts = keys[firsts], np.diff(firsts, append=len(keys)).astype(np.float32)
-    return _Postings((keys >> _TEXT_BITS).view(np.int64), (keys & (1 << _TEXT_BITS) - 1).view(np.int64), counts)
+    numbers = keys.astype(np.int32) & (1 << _TEXT_BITS) - 1
+    return _Postings((keys >> _TEXT_BITS).view(np.int64), numbers, counts)
 
 
 @dataclass(frozen=True)
@@ -91,12 +93,12 @@ class InvertedIndex:
         opens = run_starts(postings.terms)
         shared = np.flatnonzero(~(opens & np.roll(opens, -1)))
         postings, opens = _Postings(*(column[shared] for column in postings)), opens[shared]
-        self.size, self.texts, self.terms = len(texts), postings.texts, np.cumsum(opens) - 1
+        self.size, self.texts, self.terms = len(texts), postings.texts, np.cumsum(opens, dtype=np.int32) - 1
         self.term_starts = np.flatnonzero(opens)
         self.term_lengths = np.diff(self.term_starts, append=len(opens))
         idf = statistics.idf(statistics.frequencies[postings.buckets[self.term_starts]])
         self.weights = idf[self.terms] * postings.counts * (K1 + 1) / (postings.counts + saturation[self.texts])
-        self.by_text = np.sort(self.texts << 32 | np.arange(len(opens))) & 0xFFFFFFFF
+        self.by_text = np.sort(self.texts.astype(np.int64) << 32 | np.arange(len(opens))).astype(np.int32)
         self.text_bounds = bounds_of(np.bincount(self.texts, minlength=len(texts)))
 
     def scores(self, text: int, query_terms: int) -> np.ndarray:

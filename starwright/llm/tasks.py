@@ -91,6 +91,8 @@ def regroup(batches: Batches, budget: int) -> Batches:
 
 
 def _batch_of(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
+    # Arrow's allocator would keep what this batch's work has freed, where NumPy cannot reuse it.
+    pa.default_memory_pool().release_unused()
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
         for column, field in zip(columns, schema, strict=True)

@@ -13,13 +13,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from starwright.llm.ragged import bounds_of, pack_bytes, unpack_bytes
+from starwright.llm.ragged import bounds_of, pack_bytes, portions, unpack_bytes
+from starwright.llm.tasks import byte_lengths
 
 TOKEN_ID = np.dtype("<u4")
 
 # The bytes with which UTF-8 begins the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _WORDS_PER_CALL = 512
+_PORTION_BYTES = 5 << 19
+_WORDS_PER_CHUNK = 1 << 18
 
 
 def vocabulary_file(name: str) -> str:
@@ -39,13 +42,17 @@ class DocumentEncoder:
         self.definition = Path(path).read_text(encoding="utf-8")
         self.end_id = end_id
         self.remembered_words = remembered_words
-        self._words = pa.array([], pa.large_binary())
-        self._word_ids = pa.array([], pa.large_binary())
+        self._remembered: list[pa.RecordBatch] = []
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts and each text's bounds in them. Null counts as empty."""
-        ids, bounds = self._by_words(texts) if self._keeps_words_apart else self._by_texts(texts)
-        return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+        encode_some = self._by_words if self._keeps_words_apart else self._by_texts
+        parts, lengths = [np.zeros(0, TOKEN_ID)], np.zeros(len(texts), np.int64)
+        for some in portions(byte_lengths(texts), _PORTION_BYTES):
+            ids, bounds = encode_some(texts[some])
+            parts.append(np.insert(ids, bounds[1:], self.end_id))
+            lengths[some] = np.diff(bounds) + 1
+        return np.concatenate(parts), bounds_of(lengths)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -107,15 +114,24 @@ class DocumentEncoder:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """Return the ids of distinct words, encoding those that have not been met before."""
-        met_again = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[met_again[met_again >= 0]] = np.flatnonzero(met_again >= 0)
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(words.take(new))])
-        self._words = pa.concat_arrays([self._words, words.take(new)])[: self.remembered_words]
-        self._word_ids = word_ids[: self.remembered_words]
-        return word_ids.take(places)
+        places, word_ids, is_new = [], [], np.ones(len(words), bool)
+        for chunk in self._remembered:
+            found = pc.index_in(chunk["word"], value_set=words)
+            places.append(found.drop_null().to_numpy())
+            word_ids.append(chunk["ids"].filter(found.is_valid()))
+            is_new[places[-1]] = False
+        new = pa.record_batch({"word": words.filter(is_new), "ids": self._encode_words(words.filter(is_new))})
+        self._remember(new)
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate([*places, np.flatnonzero(is_new)])] = np.arange(len(words))
+        return pa.concat_arrays([*word_ids, new["ids"]]).take(order)
+
+    def _remember(self, new: pa.RecordBatch) -> None:
+        """Keep words while there is room. Only the last chunk is ever copied."""
+        if (room := self.remembered_words - sum(map(len, self._remembered))) > 0:
+            is_open = self._remembered and len(self._remembered[-1]) < _WORDS_PER_CHUNK
+            earlier = [self._remembered.pop()] if is_open else []
+            self._remembered.append(pa.concat_batches([*earlier, new[:room]]))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         strings, found = words.cast(pa.large_string()), [np.zeros(0, TOKEN_ID)]
