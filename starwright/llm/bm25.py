@@ -10,7 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starwright.llm.ragged import bounds_of, portions, ranges, run_starts
-from starwright.llm.tasks import PORTION_BYTES, Batches, byte_lengths, longer_tasks, sum_over_partitions, text_portions
+from starwright.llm.tasks import (
+    PORTION_BYTES,
+    Batches,
+    byte_lengths,
+    longer_tasks,
+    sum_over_partitions,
+    text_portions,
+)
 from starwright.llm.words import plain_words
 
 K1, B = 1.2, 0.75
@@ -97,7 +104,9 @@ class InvertedIndex:
         self.term_starts = np.flatnonzero(opens)
         self.term_lengths = np.diff(self.term_starts, append=len(opens))
         idf = statistics.idf(statistics.frequencies[postings.buckets[self.term_starts]])
-        self.weights = idf[self.terms] * postings.counts * (K1 + 1) / (postings.counts + saturation[self.texts])
+        self.weights = idf[self.terms] * postings.counts * (K1 + 1) / (
+            postings.counts + saturation[self.texts]
+        )
         self.by_text = np.sort(self.texts.astype(np.int64) << 32 | np.arange(len(opens))).astype(np.int32)
         self.text_bounds = bounds_of(np.bincount(self.texts, minlength=len(texts)))
 

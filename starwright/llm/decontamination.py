@@ -47,7 +47,11 @@ class LeakRule:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), rank: int = 64, block_bytes: int = 8 << 20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: LeakRule = LeakRule(),
+    rank: int = 64,
+    block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Add ``contaminated``, and ``leaks``: ``(item_id, cosine, overlap, answer_found)`` by item id.
 
@@ -74,7 +78,9 @@ def find_leaks(
         block = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == number).toArrow()
         searched = _search(stored(searched, "leaks") if number else searched, _ItemBlock(block, space, rule))
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in _ADDED_COLUMNS]
-    return searched.select(*kept, (F.size("leaks") > 0).alias("contaminated"), F.sort_array("leaks").alias("leaks"))
+    return searched.select(
+        *kept, (F.size("leaks") > 0).alias("contaminated"), F.sort_array("leaks").alias("leaks")
+    )
 
 
 def common_subsequence(item: np.ndarray, weights: np.ndarray, text: np.ndarray) -> float:
@@ -87,7 +93,9 @@ def common_subsequence(item: np.ndarray, weights: np.ndarray, text: np.ndarray)
 
 def _search(searched: DataFrame, block: _ItemBlock) -> DataFrame:
     shared = share(searched.sparkSession, block)
-    found = annotate(searched.select("*", "row.text"), lambda texts: shared.value.search(texts), f"found {_LEAKS}")
+    found = annotate(
+        searched.select("*", "row.text"), lambda texts: shared.value.search(texts), f"found {_LEAKS}"
+    )
     return found.select("row", F.concat("leaks", "found").alias("leaks"))
 
 
@@ -122,7 +130,9 @@ class _ItemBlock:
             if (match := self._match(item, region)) is not None:
                 evidence, item_id = (*match, cosine), self.item_ids[item]
                 leaks[text][item_id] = max(evidence, leaks[text].get(item_id, evidence))
-        return [[[(i, cosine, overlap, found) for i, (overlap, found, cosine) in each.items()] for each in leaks]]
+        return [
+            [[(i, cosine, overlap, found) for i, (overlap, found, cosine) in each.items()] for each in leaks]
+        ]
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Yield passages, item passages and their latent cosines, rechecked on the TF-IDF vectors."""
@@ -159,8 +169,8 @@ class _ItemBlock:
         answer = self.answers[self.answer_bounds[item] : self.answer_bounds[item + 1]]
         answer = answer if len(answer) else words[-max(len(words) // 4, self.rule.min_words) :]
         weights = self.idf[np.maximum(words.astype(np.uint16), 1)].astype(float)
-        common, answer_found = common_subsequence(words, weights, region), answer.tobytes() in region.tobytes()
-        overlap = round(common / weights.sum(), 6)
+        common = common_subsequence(words, weights, region)
+        overlap, answer_found = round(common / weights.sum(), 6), answer.tobytes() in region.tobytes()
         enough = overlap >= (self.rule.overlap_with_answer if answer_found else self.rule.overlap)
         beyond_chance = common >= self.least_evidence or words.tobytes() in region.tobytes()
         return (overlap, answer_found) if enough and beyond_chance else None

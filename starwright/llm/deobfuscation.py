@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from starwright.llm.ragged import bounds_of, owners, pack_bytes, portions, ranges, run_starts, unpack_bytes
-from starwright.llm.tasks import Batches, longer_tasks, sum_over_partitions, text_portions
+from starwright.llm.tasks import Batches, longer_tasks, sum_over_partitions, text_portions, whole_text
 from starwright.llm.words import GOLDEN_RATIO, SPACE, Words, spaced_words
 
 # The letters that a digit, a sign or a Cyrillic look-alike may stand for.
@@ -66,7 +66,9 @@ class _Spans(NamedTuple):
     def mix_scripts(self) -> np.ndarray:
         """Tell which spans hold both Latin letters and characters that may stand for them."""
         latin = (self.characters >= ord("a")) & (self.characters <= ord("z"))
-        return self.have(latin) & self.have(np.isin(self.characters, [ord(written) for written in STANDS_FOR]))
+        return self.have(latin) & self.have(
+            np.isin(self.characters, [ord(written) for written in STANDS_FOR])
+        )
 
 
 @dataclass(frozen=True)
@@ -78,20 +80,22 @@ class CharacterModel:
     @classmethod
     def of(cls, docs: DataFrame) -> CharacterModel:
         """Count the undisguised words and numbers of every whole text."""
-        texts = longer_tasks(docs.select(docs["text"].cast("string")))
-        return cls(sum_over_partitions(texts, _count_grams, 1 << _TABLE_BITS))
+        return cls(
+            sum_over_partitions(longer_tasks(docs.select(whole_text())), _count_grams, 1 << _TABLE_BITS)
+        )
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """Return the likeliest original of each text, as lower-case words that each end in a space.
 
         An ordinary word without a doubled letter stays as it is, as does a span without letters.
-        The model's
-        context starts afresh every 4,096 characters of one span. Null becomes the empty text.
+        The context starts afresh every 4,096 characters of one span. Null becomes the empty text.
         """
         spans = _spans(texts)
         is_letter = _in_categories(spans.characters, "LM")
         ambiguous = spans.have(is_letter) & spans.have(~is_letter | spans.repeats()) | spans.mix_scripts()
-        decoded = self._decode(spans.characters[np.repeat(ambiguous, spans.lengths)], spans.lengths[ambiguous])
+        decoded = self._decode(
+            spans.characters[np.repeat(ambiguous, spans.lengths)], spans.lengths[ambiguous]
+        )
         data, bounds = unpack_bytes(spans.strings)
         plain = pack_bytes(np.insert(data, bounds[1:], SPACE), bounds + np.arange(len(bounds)))
         data, bounds = unpack_bytes(pc.replace_with_mask(plain, ambiguous, decoded).take(spans.codes))
@@ -102,17 +106,22 @@ class CharacterModel:
         probabilities = np.full(len(grams), 2.0**-_SYMBOL_BITS, np.float32)
         for order in range(1, _ORDER + 1):
             seen, context = (self.counts[slots] for slots in _slots(grams, order))
-            probabilities = (np.minimum(seen, context) + _BACKOFF_WEIGHT * probabilities) / (context + _BACKOFF_WEIGHT)
+            probabilities = np.minimum(seen, context) + _BACKOFF_WEIGHT * probabilities
+            probabilities /= context + _BACKOFF_WEIGHT
         return -np.log(np.maximum(probabilities, 1e-30))
 
     def _decode(self, characters: np.ndarray, lengths: np.ndarray) -> pa.Array:
         """Decode non-empty spans, each closed by a space."""
         span_bounds = bounds_of(lengths)
         cuts = np.union1d(span_bounds[1:], np.flatnonzero(ranges(1, lengths) % _LONGEST_LATTICE == 0) + 1)
-        characters, bounds = np.insert(characters, cuts, SPACE), np.append(0, cuts + np.arange(1, len(cuts) + 1))
+        characters, bounds = np.insert(characters, cuts, SPACE), np.append(
+            0, cuts + np.arange(1, len(cuts) + 1)
+        )
         for some in portions(np.diff(bounds), _CHARACTERS_PER_DECODING):
             low, high = bounds[some.start], bounds[some.stop]
-            characters[low:high] = self._viterbi(characters[low:high], bounds[some.start : some.stop + 1] - low)
+            characters[low:high] = self._viterbi(
+                characters[low:high], bounds[some.start : some.stop + 1] - low
+            )
         encoded = characters[characters != _DROPPED].tobytes().decode("utf-32-le").encode()
         byte_bounds = bounds_of(np.searchsorted([1, 0x80, 0x800, 0x10000], characters, side="right"))
         span_bounds = span_bounds + np.searchsorted(cuts, span_bounds, side="right")
@@ -152,14 +161,17 @@ class CharacterModel:
 
 def _spans(texts: pa.Array) -> _Spans:
     words = spaced_words(pc.utf8_lower(texts))
-    surplus = words.ends - words.starts - np.searchsorted([0, 0xC0, 0xE0, 0xF0], words.data[words.starts], "right")
+    surplus = words.ends - words.starts - np.searchsorted(
+        [0, 0xC0, 0xE0, 0xF0], words.data[words.starts], "right"
+    )
     closes_run = (surplus == 0) | ((surplus == 1) & np.isin(words.data[words.ends - 1], list(b".,;:?!")))
     joined = np.zeros(len(surplus) + 1, bool)
     joined[1:-1] = (surplus[:-1] == 0) & closes_run[1:]
     joined[words.bounds] = False
     joined &= np.roll(joined, 1) | np.roll(joined, -1)
     text_bounds = bounds_of(~joined)[words.bounds]
-    distinct, codes = Words(words.data, words.starts[~joined[:-1]], words.ends[~joined[1:]], text_bounds).distinct()
+    starts, ends = words.starts[~joined[:-1]], words.ends[~joined[1:]]
+    distinct, codes = Words(words.data, starts, ends, text_bounds).distinct()
 
     strings = pc.utf8_trim(distinct.view(pa.large_string()), _OUTER_PUNCTUATION)
     characters = np.frombuffer(unpack_bytes(strings)[0].tobytes().decode().encode("utf-32-le"), "<i4")
@@ -188,8 +200,12 @@ def _readings(characters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, n
         np.inf,
     )
     noise[bounds[1:] - 1] = np.inf
-    readings = np.column_stack([np.where(in_word, characters, SPACE), substitutes, np.full_like(characters, _DROPPED)])
-    costs = np.column_stack([np.zeros(len(characters)), np.where(substitutes, SUBSTITUTION_COST, np.inf), noise])
+    readings = np.column_stack(
+        [np.where(in_word, characters, SPACE), substitutes, np.full_like(characters, _DROPPED)]
+    )
+    costs = np.column_stack(
+        [np.zeros(len(characters)), np.where(substitutes, SUBSTITUTION_COST, np.inf), noise]
+    )
     return readings, costs
 
 
@@ -217,7 +233,9 @@ def _count_grams(batches: Batches) -> np.ndarray:
         is_number = ~spans.have(~_in_categories(spans.characters, "N"))
         plain = (is_word | is_number) & ~spans.mix_scripts() & (spans.lengths > 0)
         lengths = spans.lengths[plain]
-        symbols = _symbols(np.insert(spans.characters[np.repeat(plain, spans.lengths)], np.cumsum(lengths), SPACE))
+        symbols = _symbols(
+            np.insert(spans.characters[np.repeat(plain, spans.lengths)], np.cumsum(lengths), SPACE)
+        )
 
         grams, places = symbols.astype(np.int64), ranges(0, lengths + 1)
         for back in range(1, _ORDER):

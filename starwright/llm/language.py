@@ -21,12 +21,13 @@ from starwright.llm.tasks import (
     Batches,
     Columns,
     annotate,
+    intermediates,
     map_partitions,
     regroup,
     sample_per_label,
     share,
-    stored,
     sum_over_partitions,
+    whole_text,
 )
 from starwright.llm.words import plain_words
 
@@ -67,21 +68,25 @@ def train_language_models(
     Rows without a language, or without a letter in their text, teach nothing. Repeated texts count
     once. With no usable row, no language is learned.
     """
-    labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string"))
+    labelled = docs.select(
+        F.col("lang").cast("string"), whole_text(), F.xxhash64("text").alias("fingerprint")
+    )
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    labelled = labelled.withColumn("fingerprint", F.xxhash64("text"))
-    chosen = stored(sample_per_label(labelled, "lang", "fingerprint", texts_per_language), "language-sample")
-    languages = sorted(row.lang for row in chosen.select("lang").distinct().collect())
-    sample = labelled.join(F.broadcast(chosen), ["lang", "fingerprint"]).select("lang", "text").distinct()
-    words = map_partitions(sample, _count_words, "lang string, word binary, n long")
-    words = stored(words.groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
-
     uniform = trie.is_piece / trie.is_piece.sum()
-    models = LanguageModels(trie, languages, np.tile(uniform, (len(languages), 1)))
-    for _ in range(iterations):
-        counts = _expected_piece_counts(words, models)
-        shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-        models = LanguageModels(trie, languages, (1 - _UNSEEN_SHARE) * shares + _UNSEEN_SHARE * uniform)
+    with intermediates(docs.sparkSession) as store:
+        chosen = store(
+            sample_per_label(store(labelled.drop("text")), "lang", "fingerprint", texts_per_language)
+        )
+        languages = sorted(row.lang for row in chosen.select("lang").distinct().collect())
+        sample = labelled.join(F.broadcast(chosen), ["lang", "fingerprint"]).select("lang", "text").distinct()
+        words = map_partitions(sample, _count_words, "lang string, word binary, n long")
+        words = store(words.groupBy("lang", "word").agg(F.sum("n").alias("n")))
+
+        models = LanguageModels(trie, languages, np.tile(uniform, (len(languages), 1)))
+        for _ in range(iterations):
+            counts = _expected_piece_counts(words, models)
+            shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+            models = LanguageModels(trie, languages, (1 - _UNSEEN_SHARE) * shares + _UNSEEN_SHARE * uniform)
     return models
 
 

@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from starwright.llm.ragged import bounds_of, owners, ranges
-from starwright.llm.tasks import Batches, longer_tasks, share, sum_over_partitions, text_portions
+from starwright.llm.tasks import Batches, longer_tasks, share, sum_over_partitions, text_portions, whole_text
 from starwright.llm.words import plain_words
 
 # Words are hashed to this many terms. Term 0 pads short passages and has no weight.
@@ -75,7 +75,9 @@ class LatentSpace:
     singular_values: np.ndarray
 
 
-def fit_latent_space(tables: Sequence[DataFrame], rank: int, power_iterations: int = 0, seed: int = 0) -> LatentSpace:
+def fit_latent_space(
+    tables: Sequence[DataFrame], rank: int, power_iterations: int = 0, seed: int = 0
+) -> LatentSpace:
     """Factor the unit TF-IDF vectors of all passages of all texts; each table weighs the same.
 
     With the passages as the rows of A, every task adds its share of AᵀAΩ for a random Ω, and the
@@ -83,8 +85,10 @@ def fit_latent_space(tables: Sequence[DataFrame], rank: int, power_iterations: i
     semidefinite matrix from streaming data", 2017). That takes one pass after the one that counts
     terms, and one more for each power iteration. A is never stored or shuffled.
     """
-    tables = [longer_tasks(table.select(table["text"].cast("string"))) for table in tables]
-    frequencies = np.array([sum_over_partitions(table, _count_passages, TERMS, np.float64) for table in tables])
+    tables = [longer_tasks(table.select(whole_text())) for table in tables]
+    frequencies = np.array(
+        [sum_over_partitions(table, _count_passages, TERMS, np.float64) for table in tables]
+    )
     sizes = frequencies[:, 0]
     idf = np.log((sizes.sum() + 1) / (frequencies.sum(axis=0) + 0.5)).astype(np.float32)
     idf[0] = 0

@@ -7,13 +7,14 @@ on the few lines around it only, so a shared passage is cut alike wherever it st
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.expressions import let
-from starwright.llm.tasks import broadcast_if_few, stored
+from starwright.llm.tasks import broadcast_if_few, intermediates, stored
 from starwright.operators.joins import lookup
 
 _ADDED_COLUMNS = ("removed_chunks", "removed_lines")
@@ -77,9 +78,13 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) ->
     occurrences = (
         keyed.select("document", F.posexplode(chunks).alias("number", "chunk"))
         .where(F.col("chunk").rlike(r"\A\s*+[^\n]++\s++\S"))
-        .select(F.struct("document", "number").alias("place"), F.xxhash64("chunk").alias("fingerprint"), "chunk")
+        .select(
+            F.struct("document", "number").alias("place"), F.xxhash64("chunk").alias("fingerprint"), "chunk"
+        )
     )
-    removals = _later_copies(occurrences).groupBy("place.document").agg(F.collect_set("place.number").alias("gone"))
+    with intermediates(docs.sparkSession) as store:
+        copies = _later_copies(occurrences, store).groupBy("place.document")
+        removals = stored(copies.agg(F.collect_set("place.number").alias("gone")), "repeated-chunks")
 
     def without_copies(parts: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "gone")
@@ -88,7 +93,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) ->
 
     untouched = _outcome(F.col("row.text"), F.lit(0), F.lit(0))
     outcome = F.when(F.isnull("gone"), untouched).otherwise(let(chunks, without_copies))
-    removals = broadcast_if_few(stored(removals, "repeated-chunks"), F.size("gone") + 3)
+    removals = broadcast_if_few(removals, F.size("gone") + 3)
     cleaned = lookup(keyed, removals, ["document"]).select("row", F.inline(F.array(outcome)))
     columns = [
         F.col("text") if name.lower() == "text" else F.col("row")[name].alias(name)
@@ -98,14 +103,13 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) ->
     return cleaned.select(*columns, *_ADDED_COLUMNS)
 
 
-def _later_copies(occurrences: DataFrame) -> DataFrame:
+def _later_copies(occurrences: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Return the ``place`` of every occurrence whose ``chunk`` has the bytes of an earlier one."""
-    places = stored(occurrences.drop("chunk"), "chunk-fingerprints")
-    repeated = stored(places.groupBy("fingerprint").count().where("count > 1").drop("count"), "chunk-repeats")
-    repeated = broadcast_if_few(repeated)
+    places = store(occurrences.drop("chunk"))
+    repeated = broadcast_if_few(store(places.groupBy("fingerprint").count().where("count > 1").drop("count")))
     suspects = occurrences.join(repeated, "fingerprint", "left_semi")
     originals = suspects.groupBy(F.col("chunk").cast("binary")).agg(F.min("place").alias("place"))
-    return places.join(repeated, "fingerprint", "left_semi").join(originals.select("place"), "place", "left_anti")
+    return places.join(repeated, "fingerprint", "left_semi").join(originals, "place", "left_anti")
 
 
 def _outcome(text: Column, chunks: Column, lines: Column) -> Column:

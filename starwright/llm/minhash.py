@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
@@ -71,8 +70,12 @@ class Similarity:
     def sketch(self, texts: pa.Array) -> Columns:
         """Return the size, a 128-bit fingerprint and the signature of each text's set of shingles."""
         words = spaced_words(texts)
-        members, bounds = self._sets(words, words.hashes(), lambda head, word: mix(head * GOLDEN_RATIO + word))
-        fingerprints = [hashlib.blake2b(members[low:high], digest_size=16).digest() for low, high in pairwise(bounds)]
+        members, bounds = self._sets(
+            words, words.hashes(), lambda head, word: mix(head * GOLDEN_RATIO + word)
+        )
+        fingerprints = [
+            hashlib.blake2b(members[low:high], digest_size=16).digest() for low, high in pairwise(bounds)
+        ]
 
         filled = np.flatnonzero(np.diff(bounds))
         values, starts = members.astype(np.uint32) | 1, bounds[filled]
@@ -92,7 +95,9 @@ class Similarity:
                 break
         return np.bincount(alive, minlength=len(left)) > 0
 
-    def exact_test(self, texts: pa.Array, groups: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    def exact_test(
+        self, texts: pa.Array, groups: np.ndarray
+    ) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
         """Return a test of pairs on their full sets, with shingles numbered by their bytes, not hashed.
 
         Both texts of a pair are in one group, and in one call a group's pairs share their left text.
@@ -110,7 +115,8 @@ class Similarity:
             found = in_left[members[ranges(bounds[right], sizes[right])]]
             in_left[marked] = False
             common = np.add.reduceat(found, bounds_of(sizes[right])[:-1], dtype=np.int64)
-            return common * threshold.denominator >= (sizes[left] + sizes[right] - common) * threshold.numerator
+            union = sizes[left] + sizes[right] - common
+            return common * threshold.denominator >= union * threshold.numerator
 
         return alike
 

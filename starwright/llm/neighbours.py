@@ -41,7 +41,9 @@ class PartitionedIndex:
         return len(self.router.hidden_weights)
 
 
-def build_index(vectors: DataFrame, sample_size: int = 16_384, partitions: int | None = None) -> PartitionedIndex:
+def build_index(
+    vectors: DataFrame, sample_size: int = 16_384, partitions: int | None = None
+) -> PartitionedIndex:
     """Learn partitions from at most ``sample_size`` vectors, and assign every vector to one.
 
     By default there are half as many partitions as the square root of the number of vectors, as far
@@ -58,7 +60,9 @@ def build_index(vectors: DataFrame, sample_size: int = 16_384, partitions: int |
         for batch in batches:
             yield *batch.columns, shared.value.logits(_matrix(batch, dimensions)).argmax(axis=1)
 
-    rows = stored(map_partitions(usable, assign, "vec_id long, embedding array<double>, partition int"), "index")
+    rows = stored(
+        map_partitions(usable, assign, "vec_id long, embedding array<double>, partition int"), "index"
+    )
     return PartitionedIndex(rows, router, _partition_sizes(rows, len(router.output_biases)))
 
 
@@ -90,14 +94,24 @@ def nearest_neighbours(
             order = np.argsort(-shared.value.logits(_matrix(batch, dimensions)), axis=1)
             seen_before = np.cumsum(sizes[order], axis=1) - sizes[order]
             visited = ((np.arange(len(sizes)) < probes) | (seen_before <= k)) & (sizes[order] > 0)
-            yield *batch.columns, pa.LargeListArray.from_arrays(bounds_of(visited.sum(axis=1)), order[visited])
+            yield *batch.columns, pa.LargeListArray.from_arrays(
+                bounds_of(visited.sum(axis=1)), order[visited]
+            )
 
-    routes = stored(map_partitions(queries, route, "vec_id long, embedding array<double>, route array<int>"), "routes")
+    routes = stored(
+        map_partitions(queries, route, "vec_id long, embedding array<double>, route array<int>"), "routes"
+    )
     visits = routes.select("vec_id", "embedding", F.explode("route").alias("partition"))
-    row_blocks, query_blocks = _blocks(sizes, tile_rows), _blocks(_partition_sizes(visits, len(sizes)), tile_rows)
+    row_blocks, query_blocks = _blocks(sizes, tile_rows), _blocks(
+        _partition_sizes(visits, len(sizes)), tile_rows
+    )
     tile = ["partition", "row_block", "query_block"]
-    visits = visits.withColumns({"query_block": _own_block(query_blocks), "row_block": _every_block(row_blocks)})
-    rows = index.rows.withColumns({"row_block": _own_block(row_blocks), "query_block": _every_block(query_blocks)})
+    visits = visits.withColumns(
+        {"query_block": _own_block(query_blocks), "row_block": _every_block(row_blocks)}
+    )
+    rows = index.rows.withColumns(
+        {"row_block": _own_block(row_blocks), "query_block": _every_block(query_blocks)}
+    )
 
     def compare(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         return _best_matches(visitors, residents, dimensions, k)
@@ -124,7 +138,9 @@ def recall_by_probes(index: PartitionedIndex, queries: pa.Table, k: int) -> np.n
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
-    rows = rows.where(F.isnotnull("vec_id") & finite & F.exists("embedding", lambda component: component != 0))
+    rows = rows.where(
+        F.isnotnull("vec_id") & finite & F.exists("embedding", lambda component: component != 0)
+    )
     return first_per_key(rows, ["vec_id"], [F.xxhash64("embedding")])
 
 
@@ -180,7 +196,9 @@ def _best_matches(queries: pa.Table, rows: pa.Table | pa.RecordBatch, dimensions
     return pa.table(columns, names=["query_id", "vec_id", "score", "partition"])
 
 
-def _shortlist(query_ids: np.ndarray, asked: np.ndarray, row_ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+def _shortlist(
+    query_ids: np.ndarray, asked: np.ndarray, row_ids: np.ndarray, vectors: np.ndarray, k: int
+) -> np.ndarray:
     """Return the query and row numbers of the pairs within rounding error of a query's best ``k``."""
     # Among copies of one vector, only the lowest ids can be ranked.
     copies = np.unique(vectors, axis=0, return_inverse=True)[1].ravel()
@@ -193,6 +211,8 @@ def _shortlist(query_ids: np.ndarray, asked: np.ndarray, row_ids: np.ndarray, ve
         rough = np.where(others, asked[some] @ vectors.T, -np.inf)
         last = max(len(eligible) - k, 0)
         slack = 1e-12 * np.abs(asked[some]).sum(axis=1) * np.abs(vectors).max()
-        query, row = np.nonzero(others & (rough >= (np.partition(rough, last, axis=1)[:, last] - slack)[:, None]))
+        query, row = np.nonzero(
+            others & (rough >= (np.partition(rough, last, axis=1)[:, last] - slack)[:, None])
+        )
         pairs.append(np.array([first + query, eligible[row]]))
     return np.hstack(pairs)

@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 
 from starwright.llm.bm25 import BUCKET_BITS, CorpusStatistics, InvertedIndex
 from starwright.llm.ragged import pack_bytes
-from starwright.llm.tasks import Batches, Columns, annotate, map_partitions, regroup, share
+from starwright.llm.tasks import Batches, Columns, annotate, map_partitions, regroup, share, whole_text
 from starwright.llm.tokenizing import TOKEN_ID, DocumentEncoder
 from starwright.llm.words import plain_words
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
+# Beyond this many shards, a task packs several of them, one after another.
+_MAX_TASKS = 100_000
+
 
 def pack_documents(
     docs: DataFrame,
@@ -44,29 +47,30 @@ def pack_documents(
     the end id, and a long one spans several sequences. Ties between neighbours go to the lower id.
     Other columns are ignored, and an empty table gives no pieces.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = docs.select(F.col("doc_id").cast("long"), whole_text())
     corpus = CorpusStatistics.of(rows)
     statistics, shared_encoder = share(docs.sparkSession, corpus), share(docs.sparkSession, encoder)
     shards = max(1, math.ceil(corpus.size / shard_bytes))
 
-    def pack_shard(batches: Batches) -> Iterator[Columns]:
+    def pack_shards(batches: Batches) -> Iterator[Columns]:
         first_sequence = TaskContext.get().partitionId() << 32
         for batch in regroup(batches, shard_bytes * 3 // 2):
             ids, bounds = shared_encoder.value.encode(batch["text"])
             lengths = np.diff(bounds)
             retrieve = partial(InvertedIndex(batch["text"], statistics.value).scores, query_terms=query_terms)
             doc, start, length, place = np.array(sorted(fill_windows(lengths.tolist(), retrieve, window))).T
-            sequence, offset = np.divmod(place, window)
+            sequence, offset = first_sequence + place // window, place % window
             piece_ids = pack_bytes(ids, np.append(bounds[doc] + start, len(ids)))
-            yield batch["doc_id"].take(doc), start, length, lengths[doc], first_sequence + sequence, offset, piece_ids
-            first_sequence += sequence.max() + 1
+            yield batch["doc_id"].take(doc), start, length, lengths[doc], sequence, offset, piece_ids
+            first_sequence = sequence.max() + 1
 
     # Documents with the same topic term meet in a shard. A term that could fill much of one is salted.
     routed = annotate(rows, lambda texts: _topic_terms(texts, statistics.value), "topic long, holders double")
     salts = F.floor(F.col("holders") * shards / max(corpus.documents, 1)) + 1
-    shard = F.pmod(F.xxhash64("topic", F.pmod(F.xxhash64("doc_id", "text"), salts)), F.lit(shards)).cast("int")
-    sharded = routed.repartitionById(shards, shard).sortWithinPartitions("doc_id", "text")
-    return map_partitions(sharded.select("doc_id", "text"), pack_shard, PIECES)
+    salted = F.xxhash64("topic", F.pmod(F.xxhash64("doc_id", "text"), salts))
+    sharded = routed.select("doc_id", "text", F.pmod(salted, F.lit(shards)).cast("int").alias("shard"))
+    sharded = sharded.repartitionById(min(shards, _MAX_TASKS), "shard")
+    return map_partitions(sharded.sortWithinPartitions("shard", "doc_id", "text"), pack_shards, PIECES)
 
 
 def fill_windows(
@@ -99,7 +103,9 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024) -> DataFrame:
     padded_length = F.when(F.bit_count(length) == 1, length).otherwise(window).cast("int")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     padded = F.rpad(ids, padded_length * TOKEN_ID.itemsize, F.lit(b"\0"))
-    return sequences.select("sequence_id", "n_tokens", F.col("pieces.doc_id").alias("doc_ids"), padded.alias("ids"))
+    return sequences.select(
+        "sequence_id", "n_tokens", F.col("pieces.doc_id").alias("doc_ids"), padded.alias("ids")
+    )
 
 
 def _topic_terms(texts: pa.Array, statistics: CorpusStatistics) -> Columns:
@@ -118,4 +124,4 @@ def _topic_terms(texts: pa.Array, statistics: CorpusStatistics) -> Columns:
     ranked = draws.view(np.int32).astype(np.int64) << BUCKET_BITS | buckets
     topics, has_words = np.full(len(texts), -1), words.counts > 0
     topics[has_words] = np.minimum.reduceat(ranked, words.bounds[:-1][has_words]) % (1 << BUCKET_BITS)
-    return topics, np.where(has_words, statistics.frequencies[topics], statistics.documents).astype(np.float64)
+    return topics, np.where(has_words, statistics.frequencies[topics], statistics.documents)

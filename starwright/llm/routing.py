@@ -77,7 +77,9 @@ def neighbour_graph(points: np.ndarray) -> np.ndarray:
     return graph
 
 
-def partition_graph(points: np.ndarray, graph: np.ndarray, partitions: int, random: np.random.Generator) -> np.ndarray:
+def partition_graph(
+    points: np.ndarray, graph: np.ndarray, partitions: int, random: np.random.Generator
+) -> np.ndarray:
     """Cut the graph into parts at most 5% above the mean size, keeping many edges inside them.
 
     Balanced k-means gives a start. Label propagation under the same size limit then moves points to
@@ -88,7 +90,9 @@ def partition_graph(points: np.ndarray, graph: np.ndarray, partitions: int, rand
     for _ in range(5):
         nearness = points @ centres.T
         parts = _assign(nearness, capacity)
-        centres = directions(np.array([points[parts == part].sum(axis=0, dtype=float) for part in range(partitions)]))
+        centres = directions(
+            np.array([points[parts == part].sum(axis=0, dtype=float) for part in range(partitions)])
+        )
     for _ in range(8):
         votes = _votes(graph, parts, partitions) + nearness / 2
         np.add.at(votes, (graph, parts[:, None]), 1)

@@ -27,7 +27,8 @@ class PieceTrie:
     """
 
     def __init__(self, pieces: Iterable[bytes]) -> None:
-        usable = set(filter(_WORD_PIECE.fullmatch, [*pieces, *(bytes([byte]) for byte in range(256))])) - {b""}
+        single_bytes = (bytes([byte]) for byte in range(256))
+        usable = set(filter(_WORD_PIECE.fullmatch, [*pieces, *single_bytes])) - {b""}
         self.spellings = sorted({piece[:end] for piece in usable for end in range(len(piece) + 1)})
         node_of = {spelling: node for node, spelling in enumerate(self.spellings)}
         self.is_piece = np.array([spelling in usable for spelling in self.spellings])

@@ -46,7 +46,9 @@ def encode(ids: np.ndarray) -> CodedIds:
     escapes = np.flatnonzero(codes == ESCAPE)
     blocks = np.arange(0, len(ids) + BLOCK_IDS, BLOCK_IDS)
     words = _pack(codes, starts, selectors[starts])
-    return CodedIds(words, np.searchsorted(starts, blocks), np.searchsorted(escapes, blocks), ranked, ids[escapes])
+    return CodedIds(
+        words, np.searchsorted(starts, blocks), np.searchsorted(escapes, blocks), ranked, ids[escapes]
+    )
 
 
 def decode(coded: CodedIds, start: int, stop: int) -> np.ndarray:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 from typing import Any
 
 import numpy as np
@@ -18,7 +20,8 @@ from pyspark.sql.types import StructType
 from starwright.llm.expressions import with_fields
 from starwright.llm.ragged import portions
 from starwright.operators.rows import top_k_per_group
-from starwright.session import scratch_folder
+from starwright.session import scratch_folder, temporary_folder
+from starwright.sources.parquet import replace_table
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[Any]
@@ -46,11 +49,22 @@ def share(spark: SparkSession, model: Any) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(model))
 
 
+def whole_text() -> Column:
+    """Give the ``text`` column as Arrow needs it: any bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back: compressed, and safe from executor loss."""
-    path = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return replace_table(df, scratch_folder(df.sparkSession, purpose))
+
+
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like :func:`stored`, for tables that are removed when the block ends."""
+    with temporary_folder(spark, "intermediates") as folder:
+        numbers = count()
+        yield lambda df: replace_table(df, f"{folder}/{next(numbers)}")
 
 
 def broadcast_if_few(table: DataFrame, keys_in_row: Column | int = 1) -> DataFrame:
@@ -121,7 +135,7 @@ def annotate(
         parts = [_batch_of(measure(texts[part]), fields) for part in portions(byte_lengths(texts), budget)]
         return pa.concat_batches(parts).to_struct_array() if parts else pa.array([], pa.struct(fields))
 
-    return with_fields(docs, F.arrow_udf(measure_batch, struct)(F.col("text").cast("string")), struct.names)
+    return with_fields(docs, F.arrow_udf(measure_batch, struct)(whole_text()), struct.names)
 
 
 def sum_over_partitions(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starwright.llm.ragged import pack_bytes, portions
 from starwright.llm.simple8b import CodedIds, decode, encode
-from starwright.llm.tasks import Batches, Columns, map_partitions, regroup, share
+from starwright.llm.tasks import Batches, Columns, map_partitions, regroup, share, whole_text
 from starwright.llm.tokenizing import DocumentEncoder
 from starwright.session import checkpoint
 from starwright.sources.folders import create_folder, qualified
@@ -77,7 +77,9 @@ class Shard:
         return cls(doc_ids, sections.pop("doc_bounds"), CodedIds(**sections))
 
 
-def write_token_files(docs: DataFrame, folder: str, encoder: DocumentEncoder, shard_bytes: int = 6 << 20) -> None:
+def write_token_files(
+    docs: DataFrame, folder: str, encoder: DocumentEncoder, shard_bytes: int = 6 << 20
+) -> None:
     """Encode every text and write the ids to a new ``folder``, a shard per ``shard_bytes`` of text.
 
     Every row is one document, however long, and lies in one shard. A null or empty text is just
@@ -104,13 +106,15 @@ def write_token_files(docs: DataFrame, folder: str, encoder: DocumentEncoder, sh
 
     # The hash spreads the texts of one frequent id, or of none, over several ranges.
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = docs.select(F.col("doc_id").cast("long"), whole_text())
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     schema = "part int, file string, start long, n_tokens long, n_documents long"
     shards = checkpoint(map_partitions(ordered, write_shards, schema))
     # One row per shuffle partition, which bounds both the window and the broadcast.
     parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("total"))
-    parts = parts.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
+    parts = parts.select(
+        "part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before")
+    )
     manifest = shards.join(F.broadcast(parts), "part").withColumn("start", F.col("before") + F.col("start"))
     manifest.drop("part", "before").write.parquet(f"{folder}/manifest")
 

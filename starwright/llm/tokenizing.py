@@ -137,7 +137,9 @@ class DocumentEncoder:
         strings, found = words.cast(pa.large_string()), [np.zeros(0, TOKEN_ID)]
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = strings[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            [encoding] = self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
+            [encoding] = self._tokenizer.encode_batch_fast(
+                [some], is_pretokenized=True, add_special_tokens=False
+            )
             found.append(np.array(encoding.ids, TOKEN_ID))
         ids = np.concatenate(found)
         return pack_bytes(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), unpack_bytes(words)[1]))

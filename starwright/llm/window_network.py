@@ -30,7 +30,9 @@ class WindowNetwork:
         self.class_of = owners(np.diff(self.class_bounds)).astype(np.uint16)
         self.reach, self.edge, classes = reach, tokens, len(self.class_bounds) - 1
         # The hidden layer has a constant last unit, so the last column of an output layer is its bias.
-        self.shapes = [(tokens + 1, width), (2 * reach * width, hidden), (classes, hidden + 1), (tokens, hidden + 1)]
+        self.shapes = [
+            (tokens + 1, width), (2 * reach * width, hidden), (classes, hidden + 1), (tokens, hidden + 1)
+        ]
         self.parameters = np.zeros(sum(map(math.prod, self.shapes)), np.float32)
 
         random = np.random.default_rng(0)
@@ -96,7 +98,9 @@ class WindowNetwork:
         hidden[:, :-1] = np.tanh(inputs @ hidden_weights)
         return context, inputs, hidden
 
-    def _choices(self, flat: np.ndarray, targets: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    def _choices(
+        self, flat: np.ndarray, targets: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Yield the rows, weights and right answers of each softmax, for targets ordered by class."""
         *_, class_weights, token_weights = self._views(flat)
         classes = self.class_of[targets]

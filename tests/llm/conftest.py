@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 
 import pytest
@@ -45,7 +46,7 @@ def added_columns(odd_docs) -> Callable[..., dict]:
         kept = [name for name in odd_docs.columns if name not in added]
         assert result.columns == [*kept, *added]
         rows = [row.asDict() for row in result.collect()]
-        assert sorted(repr((row["doc_id"], row["text"], row["lang"])) for row in rows) == sorted(map(repr, ODD_ROWS))
+        assert Counter((row["doc_id"], row["text"], row["lang"]) for row in rows) == Counter(ODD_ROWS)
         assert all(row[name] == "mine" for row in rows for name in kept[3:])
         return {row["text"]: tuple(row[name] for name in added) for row in rows}
 

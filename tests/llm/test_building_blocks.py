@@ -37,9 +37,17 @@ def test_plain_words_ignore_case_and_punctuation_in_any_script():
     assert spelled(plain_words(texts, digits=False))[0][-1] == b"x"
 
 
+def test_bytes_that_are_not_utf8_reach_the_tasks_as_replacement_characters(spark):
+    # The text is corrupted on purpose.
+    docs = spark.sql("SELECT CAST(x'61ff62' AS STRING) AS text")
+    assert tasks.annotate(docs, lambda texts: [texts.to_pylist()], "seen string").first().seen == "a\ufffdb"
+
+
 def test_running_totals(table):
     lists = [list(range(3, 3 + size)) for size in (0, 1, 2, 7, 8, 9, 1000)]
-    totals = table("numbers array<int>", *[(each,) for each in lists]).select(running_totals(F.col("numbers")))
+    totals = table("numbers array<int>", *[(each,) for each in lists]).select(
+        running_totals(F.col("numbers"))
+    )
     assert [row[0] for row in totals.collect()] == [list(accumulate(each)) for each in lists]
 
 

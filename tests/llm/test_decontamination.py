@@ -26,7 +26,10 @@ def around(text, seed):
 
 
 def leaked_ids(docs, benchmark, **options):
-    return [row[1] for row in sorted(find_leaks(docs, benchmark, **options).select("doc_id", "leaks.item_id").collect())]
+    return [
+        row[1]
+        for row in sorted(find_leaks(docs, benchmark, **options).select("doc_id", "leaks.item_id").collect())
+    ]
 
 
 @settings(deadline=None, database=None)
@@ -59,10 +62,14 @@ def test_singular_values_match_a_dense_factorisation(documents, rank, power_iter
 def test_copies_and_paraphrases_are_found_and_nothing_else(documents, table, options):
     items = [prose(seed, (8, 15, 40, 60, 200)[seed % 5]) for seed in range(150)]
     copies = [around(item.upper().replace(" ", ",\n"), n) for n, item in enumerate(items)]
-    paraphrases = [around(reworded(item, 0.2, n).replace(" ", " well ", 3), n) for n, item in enumerate(items)]
+    paraphrases = [
+        around(reworded(item, 0.2, n).replace(" ", " well ", 3), n) for n, item in enumerate(items)
+    ]
     jumbled = [around(" ".join(reversed(item.split())), n) for n, item in enumerate(items)]
     clean = [prose(5000 + seed, 600) for seed in range(150)]
-    found = leaked_ids(documents(*copies, *paraphrases, *jumbled, *clean), table(ITEMS, *enumerate(items)), **options)
+    found = leaked_ids(
+        documents(*copies, *paraphrases, *jumbled, *clean), table(ITEMS, *enumerate(items)), **options
+    )
     assert found[:150] == [[n] for n in range(150)]
     # What is left of an item of eight frequent words may be no more than chance gives.
     assert all(ids == [n] or (ids == [] and n % 5 == 0) for n, ids in enumerate(found[150:300]))
@@ -71,7 +78,9 @@ def test_copies_and_paraphrases_are_found_and_nothing_else(documents, table, opt
 
 def test_the_answer_tips_a_loose_paraphrase(documents, table):
     question = prose(1, 40)
-    loose, benchmark = reworded(question, 0.45, 1), table(f"{ITEMS}, answer string", (7, question, "Forty-two tons"))
+    loose, benchmark = reworded(question, 0.45, 1), table(
+        f"{ITEMS}, answer string", (7, question, "Forty-two tons")
+    )
     texts = [f"{loose} forty two tons", f"{loose} nine tons", "forty two tons", prose(2, 50_000)]
     found = find_leaks(documents(*(around(text, n) for n, text in enumerate(texts))), benchmark)
     assert_rows(found.where("contaminated").select("doc_id", "leaks.answer_found"), [(0, [True])])
@@ -79,9 +88,13 @@ def test_the_answer_tips_a_loose_paraphrase(documents, table):
 
 def test_odd_rows_on_both_sides(odd_docs, table, added_columns):
     last_line = prose(399, 500)
-    benchmark = table(ITEMS, (1, None), (2, ""), (3, "Word"), (None, prose(5, 30)), (4, last_line), (4, last_line))
+    benchmark = table(
+        ITEMS, (1, None), (2, ""), (3, "Word"), (None, prose(5, 30)), (4, last_line), (4, last_line)
+    )
     found = added_columns(find_leaks(odd_docs, benchmark), "contaminated", "leaks")
-    flagged = {len(text.split()): [leak.item_id for leak in leaks] for text, (hit, leaks) in found.items() if hit}
+    flagged = {
+        len(text.split()): [leak.item_id for leak in leaks] for text, (hit, leaks) in found.items() if hit
+    }
     assert flagged == {60: [None], 150_000: [4]}
 
 
@@ -91,10 +104,16 @@ def test_no_documents_or_no_items(no_docs, documents, table):
 
 
 def test_the_sample_has_exactly_its_literal_copies(spark, sample_folder):
-    docs, items = (pq.read_table(f"{sample_folder}/{name}.parquet").to_pylist() for name in ("documents", "benchmark"))
+    docs, items = (
+        pq.read_table(f"{sample_folder}/{name}.parquet").to_pylist() for name in ("documents", "benchmark")
+    )
     literal = {
-        doc["doc_id"]: [item["item_id"] for item in items if " ".join(item["text"].split()) in " ".join(doc["text"].split())]
+        doc["doc_id"]: [
+            item["item_id"]
+            for item in items if " ".join(item["text"].split()) in " ".join(doc["text"].split())
+        ]
         for doc in docs
     }
     assert any(literal.values())
-    assert dict(queries.benchmark_leaks(spark, sample_folder).select("doc_id", "item_ids").collect()) == literal
+    found = queries.benchmark_leaks(spark, sample_folder)
+    assert dict(found.select("doc_id", "item_ids").collect()) == literal

@@ -41,7 +41,8 @@ def test_expected_counts_weigh_all_segmentations():
         weights = np.array([PROBABILITIES[0, nodes].prod() for nodes in ways])
         for nodes, share in zip(ways, weights / weights.sum()):
             np.add.at(expected, nodes, count * share)
-    assert Lattice(TRIE, pa.array(WORDS)).expected_counts(PROBABILITIES[0], occurrences) == pytest.approx(expected)
+    found = Lattice(TRIE, pa.array(WORDS)).expected_counts(PROBABILITIES[0], occurrences)
+    assert found == pytest.approx(expected)
 
 
 def test_a_very_long_word_does_not_underflow():
@@ -52,8 +53,12 @@ def test_a_very_long_word_does_not_underflow():
 
 def test_short_texts_and_the_far_end_of_a_long_one(table, documents):
     rows = [(prose(seed, 50, language), language) for language in SYLLABLES for seed in range(40)]
-    models = train_language_models(table("text string, lang string", *rows), queries.multilingual_pieces(), 10)
-    texts = [prose(99, 2, language).upper() for language in SYLLABLES] + [f"{prose(1, 5000)} {prose(1, 20_000, 'de')}"]
+    models = train_language_models(
+        table("text string, lang string", *rows), queries.multilingual_pieces(), 10
+    )
+    texts = [prose(99, 2, language).upper() for language in SYLLABLES] + [
+        f"{prose(1, 5000)} {prose(1, 20_000, 'de')}"
+    ]
     found = sorted(identify_languages(documents(*texts), models).collect())
     assert [row.lang_pred for row in found] == [*SYLLABLES, "de"]
 
@@ -74,5 +79,6 @@ def test_nothing_to_learn_from(no_docs, documents):
 def test_accuracy_on_the_held_out_sample(spark, sample_folder):
     docs = queries.read_table(spark, sample_folder, "documents").select("doc_id", "lang")
     found = queries.predicted_languages(spark, sample_folder).join(docs, "doc_id").toPandas()
-    assert len(found) == docs.count() and found.score.between(0, 1).all() and 0.2 < found.held_out.mean() < 0.3
+    assert len(found) == docs.count() and found.score.between(0, 1).all()
+    assert 0.2 < found.held_out.mean() < 0.3
     assert (found.lang == found.lang_pred)[found.held_out].mean() >= 0.99

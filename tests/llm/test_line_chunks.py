@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starwright.llm import line_chunks as chunking
 from starwright.llm import queries, tasks
 from starwright.llm.line_chunks import line_chunks, remove_repeated_chunks
-from starwright.session import session_settings
+from starwright.session import checkpoint, session_settings
 from tests.compare import assert_rows
 from tests.llm.corpus import CLASHING_COLUMNS, ODD_ROWS
 
@@ -59,11 +59,13 @@ def test_only_the_first_copy_of_a_passage_stays(spark, documents, monkeypatch, b
 def test_equal_fingerprints_with_other_bytes_are_no_copies(table):
     schema = "place int, fingerprint long, chunk string"
     occurrences = table(schema, (1, 7, "a\nb"), (2, 7, "c\nd"), (3, 7, "a\nb"), (4, 8, "e\nf"))
-    assert_rows(chunking._later_copies(occurrences).select("place"), [(3,)])
+    assert_rows(chunking._later_copies(occurrences, checkpoint).select("place"), [(3,)])
 
 
 def test_ties_null_ids_and_repeated_rows(table):
-    docs = table("doc_id long, text string", (None, "a\nb"), (2, "a\nb"), (2, "a\nb"), (3, "a\nb"), (None, "c\nd"))
+    docs = table(
+        "doc_id long, text string", (None, "a\nb"), (2, "a\nb"), (2, "a\nb"), (3, "a\nb"), (None, "c\nd")
+    )
     expected = [(None, ""), (2, "a\nb"), (2, "a\nb"), (3, ""), (None, "c\nd")]
     assert_rows(remove_repeated_chunks(docs).select("doc_id", "text"), expected)
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from starwright.llm import queries
+from starwright.llm import packing, queries
 from starwright.llm.bm25 import CorpusStatistics, InvertedIndex
 from starwright.llm.packing import assemble_sequences, fill_windows, pack_documents
 from tests.llm.corpus import ODD_ROWS, prose
@@ -48,16 +48,19 @@ def test_the_rest_of_a_cut_neighbour_seeds_the_next_window():
 
 
 def test_documents_on_one_topic_share_sequences(documents):
-    texts = [f"{prose(n, 10)} {' '.join(f'topic{n % 20}term{term}' for term in range(8))}" for n in range(400)]
-    pieces = pack_documents(documents(*texts), queries.standard_encoder(), window=256, shard_bytes=20_000).collect()
-    ordered = sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset))
+    texts = [
+        f"{prose(n, 10)} {' '.join(f'topic{n % 20}term{term}' for term in range(8))}" for n in range(400)
+    ]
+    pieces = pack_documents(documents(*texts), queries.standard_encoder(), window=256, shard_bytes=20_000)
+    ordered = sorted(pieces.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
     same_topic = [a.doc_id % 20 == b.doc_id % 20 for a, b in zip(ordered, ordered[1:]) if b.offset]
     assert np.mean(same_topic) > 12 * (1 / 20)
-    assert len({piece.sequence_id >> 32 for piece in pieces}) > 2
+    assert len({piece.sequence_id >> 32 for piece in ordered}) > 2
 
 
-def test_odd_rows_are_packed_whole(odd_docs, plain_ids):
-    pieces = pack_documents(odd_docs, queries.standard_encoder(), window=100, shard_bytes=300_000).collect()
+def test_odd_rows_are_packed_whole(odd_docs, plain_ids, monkeypatch):
+    monkeypatch.setattr(packing, "_MAX_TASKS", 3)
+    pieces = pack_documents(odd_docs, queries.standard_encoder(), window=100, shard_bytes=500).collect()
     assert max(sequence_lengths(pieces)) == 100
     found = Counter(
         (piece.doc_id, piece.doc_tokens, place, token)

@@ -32,7 +32,9 @@ def is_valid(kind, span):
 
 def base_spans(text):
     matches = [(kind, m) for kind, pattern in BASE_PATTERNS.items() for m in re.finditer(pattern, text or "")]
-    return sorted(((kind, *m.span()) for kind, m in matches if is_valid(kind, m[0])), key=lambda span: span[1])
+    return sorted(
+        ((kind, *m.span()) for kind, m in matches if is_valid(kind, m[0])), key=lambda span: span[1]
+    )
 
 
 def spans_by_text(docs):
@@ -40,7 +42,9 @@ def spans_by_text(docs):
 
 
 def test_base_spans_in_a_jumble_of_near_misses(documents):
-    pieces = [*"0159 .-+@_(a😀\n", "255.", "256.", "0.0.", "a@b.c", "4111111111111111", "+49 30 ", "1234567", "00000"]
+    pieces = [
+        *"0159 .-+@_(a😀\n", "255.", "256.", "0.0.", "a@b.c", "4111111111111111", "+49 30 ", "1234567", "00000"
+    ]
     chance = random.Random(1)
     texts = ["".join(chance.choices(pieces, k=40)) for _ in range(1500)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.1.1.1", "0000000000000001.2.3.4", "1.1.1." + "9" * 30]
@@ -67,7 +71,13 @@ def test_checksums_and_context_decide_the_further_kinds(documents):
 
 
 def test_very_long_runs_and_very_many_spans(documents):
-    runs = ["a" * 500_000 + " @", "1" * 500_000, "1 " * 250_000, "x@" + "y." * 200_000 + "z", "é 1.2.3.4 " * 20_000]
+    runs = [
+        "a" * 500_000 + " @",
+        "1" * 500_000,
+        "1 " * 250_000,
+        "x@" + "y." * 200_000 + "z",
+        "é 1.2.3.4 " * 20_000,
+    ]
     found = spans_by_text(documents(*runs))
     assert [len(found[text]) for text in runs] == [0, 0, 0, 1, 20_000]
     assert found[runs[-1]][-1][:3] == ("ip", 199_992, 199_999)
@@ -88,5 +98,7 @@ def test_digests_of_the_sample(spark, sample_folder):
     for row in pq.read_table(f"{sample_folder}/documents.parquet").to_pylist():
         spans = base_spans(row["text"])
         digest = hashlib.sha256(",".join(":".join(map(str, span)) for span in spans).encode()).hexdigest()
-        expected.append((row["doc_id"], *(sum(span[0] == kind for span in spans) for kind in BASE_PATTERNS), digest))
+        expected.append(
+            (row["doc_id"], *(sum(span[0] == kind for span in spans) for kind in BASE_PATTERNS), digest)
+        )
     assert_rows(queries.personal_data_spans(spark, sample_folder).drop("spans"), expected)

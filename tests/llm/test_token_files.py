@@ -46,7 +46,8 @@ def test_other_kinds_of_tokenizer_encode_whole_texts():
 @given(st.lists(st.tuples(st.integers(0, 17), st.integers(0, 1500)), max_size=8), st.data())
 def test_any_range_of_ids_is_decoded(runs, data):
     random = np.random.default_rng(0)
-    ids = np.concatenate([[], *(random.integers(2**bits, size=size) for bits, size in runs)]).astype(np.uint32)
+    parts = [random.integers(2**bits, size=size) for bits, size in runs]
+    ids = np.concatenate([[], *parts]).astype(np.uint32)
     start = data.draw(st.integers(0, len(ids)))
     stop = data.draw(st.integers(start, len(ids)))
     coded = simple8b.encode(ids)
