@@ -7,7 +7,7 @@ friendly words can drown an insult.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -22,11 +22,11 @@ from starwright.llm.tasks import (
     Batches,
     Columns,
     annotate,
+    intermediates,
     map_partitions,
     regroup,
     sample_per_label,
     share,
-    stored,
 )
 from starwright.llm.training import Adam
 from starwright.llm.words import Words, plain_words
@@ -55,35 +55,38 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, documents_per_label: int = 10_000, cues: int = 4096
+    docs: DataFrame, labels: DataFrame, documents_per_label: int = 10_000
 ) -> ToxicityModel:
     """Fit the character model to all of ``docs``, and the classifier to a sample of the labelled ones.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Up to ``documents_per_label`` whole documents of
-    each label are used, weighted back to the labels' true shares. Every word of them is counted, and
-    the ``cues`` most significant signs of toxicity enter the regression.
+    each label are used, weighted back to the labels' true shares. Every word or stem that is clearly
+    more frequent in the toxic ones becomes a cue and enters the regression.
 
     Labels that are null, lack an id or have no document are ignored. A document labelled both ways
     is toxic, and of rows that share an id one counts. With no labels at all, every text scores 0.25.
     """
     characters = CharacterModel.of(docs)
-    verdicts = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
+    shared = share(docs.sparkSession, characters)
+    verdicts = labels.selectExpr("doc_id", "int(int(toxic) > 0) AS toxic").dropna()
     verdicts = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    verdicts = stored(verdicts.join(docs.select("doc_id").distinct(), "doc_id"), "toxicity-labels")
-    chosen = F.broadcast(sample_per_label(verdicts, "toxic", "doc_id", documents_per_label))
-    sample = first_per_key(docs.select("doc_id", "text").join(chosen, "doc_id"), ["doc_id"], ["text"])
-    restorer = share(docs.sparkSession, characters)
-    sample = annotate(sample, lambda texts: [restorer.value.restore(texts)], "text string", PORTION_BYTES)
-    sample = stored(sample, "toxicity-sample")
-
-    evidence = _select_cues(sample, cues)
-    selected = pd.Index(evidence["feature"].to_numpy())
-    schema = "passages array<int>, cues array<int>, counts array<int>"
-    examples = annotate(sample, lambda texts: _find_cues(texts, selected), schema)
-    examples = examples.drop("text").toArrow().sort_by("doc_id")
-    totals = dict(verdicts.groupBy("toxic").count().collect())
-    weights, bias = _fit_regression(examples, evidence, np.array([totals.get(0, 0), totals.get(1, 0)]))
-    return ToxicityModel(characters, selected, weights, bias)
+    with intermediates(docs.sparkSession) as store:
+        verdicts = store(verdicts.join(docs.select("doc_id").distinct(), "doc_id"))
+        totals = dict(verdicts.groupBy("toxic").count().collect())
+        chosen = F.broadcast(sample_per_label(verdicts, "toxic", "doc_id", documents_per_label))
+        sample = first_per_key(docs.select("doc_id", "text").join(chosen, "doc_id"), ["doc_id"], ["text"])
+        sample = store(
+            annotate(sample, lambda texts: [shared.value.restore(texts)], "text string", PORTION_BYTES)
+        )
+
+        evidence = _select_cues(sample, store)
+        cues = pd.Index(evidence["feature"].to_numpy())
+        schema = "passages array<int>, cues array<int>, counts array<int>"
+        examples = annotate(sample, lambda texts: _find_cues(texts, cues), schema).drop("text").toArrow()
+    label_totals = np.array([totals.get(0, 0), totals.get(1, 0)])
+    return ToxicityModel(
+        characters, cues, *_fit_regression(examples.sort_by("doc_id"), evidence, label_totals)
+    )
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -149,14 +152,18 @@ def _count_holders(batches: Batches) -> Iterator[Columns]:
         yield features[starts].view(np.int64), toxic, np.diff(starts, append=len(features))
 
 
-def _select_cues(sample: DataFrame, limit: int) -> pa.Table:
-    """Rank features by how far their share of toxic holders is above chance, in standard errors."""
-    chance = sample.agg(F.avg("toxic")).first()[0] or 0.0
-    counts = map_partitions(sample.select("text", "toxic"), _count_holders, "feature long, toxic long, holders long")
-    counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("holders").alias("holders"))
-    excess = (F.col("toxic") - chance * F.col("holders")) / F.sqrt("holders")
-    best = counts.where((F.col("toxic") > 1) & (excess > 0)).orderBy(excess.desc(), "feature").limit(limit)
-    return best.toArrow()
+def _select_cues(sample: DataFrame, store: Callable[[DataFrame], DataFrame]) -> pa.Table:
+    """Keep the features that several toxic texts hold, at twice the odds of chance or more.
+
+    Chance is the toxic share among the holders of all features, which allows for longer toxic texts.
+    """
+    schema = "feature long, toxic long, holders long"
+    counts = map_partitions(sample.select("text", "toxic"), _count_holders, schema).groupBy("feature")
+    counts = store(counts.agg(F.sum("toxic").alias("toxic"), F.sum("holders").alias("holders")))
+    chance = counts.selectExpr("sum(toxic) / (sum(holders) + 1)").first()[0] or 0.0
+    toxic, holders = F.col("toxic"), F.col("holders")
+    strong = toxic * (1 - chance) >= 2 * (holders - toxic) * chance
+    return counts.where((toxic > 1) & strong).toArrow().sort_by("feature")
 
 
 def _cautious_log_ratios(evidence: pa.Table, sampled: np.ndarray) -> np.ndarray:
@@ -167,7 +174,9 @@ def _cautious_log_ratios(evidence: pa.Table, sampled: np.ndarray) -> np.ndarray:
     return np.log(np.maximum(least_in_toxic / most_in_clean, 1))
 
 
-def _fit_regression(examples: pa.Table, evidence: pa.Table, label_totals: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit_regression(
+    examples: pa.Table, evidence: pa.Table, label_totals: np.ndarray
+) -> tuple[np.ndarray, float]:
     """Minimise the log loss by projected gradient steps, with weights drawn to 0 and to their log ratios.
 
     Without the second pull, insults that mostly come in company would each be too weak to count alone.

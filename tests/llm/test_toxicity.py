@@ -30,8 +30,12 @@ LABELS = "doc_id long, toxic int"
 
 @pytest.fixture(scope="module")
 def model(documents, table):
-    texts = [f"{prose(n, 40)} {INSULTS[n // 5 % 4] if n % 5 == 0 else 'a good book'} in 2024" for n in range(400)]
-    return train_toxicity_model(documents(*texts), table(LABELS, *[(n, int(n % 5 == 0)) for n in range(400)]), 200)
+    texts = [
+        f"{prose(n, 40)} {INSULTS[n // 5 % 4] if n % 5 == 0 else 'a good book'} in 2024" for n in range(400)
+    ]
+    return train_toxicity_model(
+        documents(*texts), table(LABELS, *[(n, int(n % 5 == 0)) for n in range(400)]), 200
+    )
 
 
 def restored(model, *texts):
@@ -51,7 +55,10 @@ def test_the_decoder_finds_the_cheapest_of_all_paths(model, written):
     readings, costs = deobfuscation._readings(characters, np.array([0, len(characters)]))
 
     def word_cost(word):
-        grams = [sum(ord(c) << 12 * back for back, c in enumerate(f"{word} "[end::-1][:5])) for end in range(len(word) + 1)]
+        grams = [
+            sum(ord(c) << 12 * back for back, c in enumerate(f"{word} "[end::-1][:5]))
+            for end in range(len(word) + 1)
+        ]
         return model.characters.costs(np.array(grams)).sum()
 
     paths = []
@@ -76,7 +83,9 @@ def test_insults_at_the_far_end_of_a_long_text_count(model, documents):
 
 def test_odd_rows_and_odd_labels(odd_docs, table, added_columns):
     labels = table(LABELS, (1, 0), (2, None), (None, 1), (5, 0), (5, 1), (6, 1), (7, 0), (11, 0), (99, 1))
-    found = added_columns(score_toxicity(odd_docs, train_toxicity_model(odd_docs, labels)), "restored", "toxicity")
+    found = added_columns(
+        score_toxicity(odd_docs, train_toxicity_model(odd_docs, labels)), "restored", "toxicity"
+    )
     assert all(0 <= score <= 1 for _, score in found.values())
     assert found[None] == found[""] and found[""][1] < 0.5 < found[prose(5, 60)][1]
 
@@ -89,7 +98,8 @@ def test_nothing_to_learn_from(no_docs, documents, table):
 
 def test_accuracy_on_the_held_out_sample(spark, large_sample_folder):
     labels = queries.read_table(spark, large_sample_folder, "labels")
-    found = queries.toxicity_scores(spark, large_sample_folder).join(labels, "doc_id").where("held_out").toPandas()
+    found = queries.toxicity_scores(spark, large_sample_folder).where("held_out")
+    found = found.join(labels, "doc_id").toPandas()
     assert (found.predicted == (found.score >= 0.5)).all()
     assert found.predicted[found.toxic == 1].mean() >= 0.88
     assert found.predicted[found.toxic == 0].mean() <= 0.005
