@@ -17,65 +17,79 @@ from pyspark.sql import functions as F
 
 from starwright.llm.minhash import Similarity
 from starwright.llm.ragged import unpack_bytes
-from starwright.llm.tasks import annotate, broadcast_if_few, stored
+from starwright.llm.tasks import annotate, broadcast_if_few, intermediates, stored, whole_text
 from starwright.llm.tiles import PairTest, link_within_groups
 from starwright.operators.joins import lookup
 from starwright.operators.rows import first_per_key
 
+# The work in a tile can grow with the square of its texts, however short they are.
+_BLOCK_TEXTS = 64
+
 
 def near_duplicate_components(
-    docs: DataFrame, similarity: Similarity = Similarity(), tile_signatures: int = 8192, tile_bytes: int = 3 << 20
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_signatures: int = 256,
+    block_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Return ``doc_id, n_shingles, component_id, kept`` for each document.
 
     ``component_id`` is the lowest id that a chain of alike texts reaches, and only that document is
     kept. Words are cut at ASCII white space, with A-Z lower-cased, and texts of any length count
-    whole. The tile sizes bound what a task holds and do not change the result.
+    whole. The block sizes bound what a task holds and do not change the result.
 
     A text that is null or has no word is linked with nothing. Rows that share an id are one
     document, whose text is the one with the lowest hash. A row without an id cannot be referred to:
     it has no component and is kept. Other columns are ignored, and an empty table stays empty.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     texts = texts.withColumns({"text_hash": F.xxhash64("text"), "bytes": F.octet_length("text")})
     sketched = annotate(texts, similarity.sketch, "n_shingles long, fingerprint binary, signature binary")
-    sketches = stored(sketched.drop("text"), "minhash-sketches")
-    documents = first_per_key(sketches.where(F.isnotnull("doc_id")), ["doc_id"], ["text_hash"])
-    classes = first_per_key(documents.where("n_shingles > 0"), ["fingerprint"], ["doc_id"])
-    classes = stored(classes.withColumnRenamed("doc_id", "node"), "minhash-classes")
-
-    suspects = stored(_suspects(classes, similarity, tile_signatures), "minhash-suspects")
-    wanted = broadcast_if_few(suspects.select(F.col("node").alias("doc_id"), "text_hash"))
-    their_texts = texts.join(wanted, ["doc_id", "text_hash"], "left_semi").selectExpr("doc_id AS node", "text")
-    payloads = stored(their_texts.distinct().join(suspects.select("node", "signature"), "node"), "minhash-texts")
-    members = suspects.selectExpr("group", "node", f"bytes + {similarity.hashes} AS weight")
-    roots = link_within_groups(members, payloads, partial(_verified, similarity), tile_bytes)
-
-    components = lookup(classes, roots, ["node"]).select("fingerprint", F.coalesce("root", "node").alias("lowest"))
-    placed = lookup(documents, components, ["fingerprint"])
-    component = F.coalesce("lowest", "doc_id")
-    return placed.unionByName(sketches.where(F.isnull("doc_id")), allowMissingColumns=True).select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    with intermediates(docs.sparkSession) as store:
+        sketches = store(sketched.drop("text"))
+        documents = first_per_key(sketches.where(F.isnotnull("doc_id")), ["doc_id"], ["text_hash"])
+        classes = first_per_key(documents.where("n_shingles > 0"), ["fingerprint"], ["doc_id"])
+        classes = store(classes.withColumnRenamed("doc_id", "node"))
+
+        suspects = store(_suspects(classes, similarity, block_signatures))
+        weight = F.greatest("bytes", F.lit(block_bytes // _BLOCK_TEXTS)).alias("weight")
+        members, payloads = suspects.select("group", "node", weight), store(_with_texts(suspects, texts))
+        roots = link_within_groups(members, payloads, partial(_verified, similarity), block_bytes)
+
+        lowest = lookup(classes, roots, ["node"]).selectExpr("fingerprint", "coalesce(root, node) AS lowest")
+        placed = lookup(documents, lowest, ["fingerprint"])
+        placed = placed.unionByName(sketches.where(F.isnull("doc_id")), allowMissingColumns=True)
+        components = placed.selectExpr("doc_id", "n_shingles", "coalesce(lowest, doc_id) AS component_id")
+        return stored(components.selectExpr("*", "component_id <=> doc_id AS kept"), "near-duplicates")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Return one whole row for each document that ``near_duplicate_components`` keeps."""
-    dropped = near_duplicate_components(docs, similarity).where(~F.col("kept")).select("doc_id")
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    """Return one whole row for each document that :func:`near_duplicate_components` keeps."""
+    dropped = near_duplicate_components(docs, similarity).where(~F.col("kept")).select("doc_id", "kept")
+    rows = docs.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), F.struct("*").alias("row"))
     documents = first_per_key(rows.where(F.isnotnull("doc_id")), ["doc_id"], ["text_hash"])
-    return documents.join(dropped, "doc_id", "left_anti").union(rows.where(F.isnull("doc_id"))).select("row.*")
+    # An anti join would be moved below the choice of one row per id, where a hot id fills one task.
+    kept = documents.join(dropped, "doc_id", "left").where(F.isnull("kept")).drop("kept")
+    return kept.union(rows.where(F.isnull("doc_id"))).select("row.*")
 
 
-def _suspects(classes: DataFrame, similarity: Similarity, tile_signatures: int) -> DataFrame:
+def _suspects(classes: DataFrame, similarity: Similarity, block_signatures: int) -> DataFrame:
     """Return the classes that have a surviving candidate, with the ``group`` that such pairs form."""
     bands, width = similarity.banding
-    keys = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(bands)]
+    keys = [F.xxhash64(F.lit(n), F.substring("signature", n * width + 1, width)) for n in range(bands)]
     buckets = classes.select(F.explode(F.array(*keys)).alias("group"), "node", F.lit(1).alias("weight"))
     signatures = classes.select("node", "signature")
-    roots = link_within_groups(buckets, signatures, partial(_plausible, similarity), tile_signatures)
-    groups = roots.select(F.explode(F.array("node", "root")).alias("node"), F.col("root").alias("group"))
-    return groups.distinct().join(classes, "node")
+    roots = link_within_groups(buckets, signatures, partial(_plausible, similarity), block_signatures)
+    ends = roots.select(F.explode(F.array("node", "root")).alias("node"), "root")
+    return ends.groupBy("node").agg(F.min("root").alias("group")).join(classes, "node")
+
+
+def _with_texts(suspects: DataFrame, texts: DataFrame) -> DataFrame:
+    """Return ``node, text, signature`` for each suspect."""
+    wanted = broadcast_if_few(suspects.select("node", "text_hash"))
+    found = texts.withColumnRenamed("doc_id", "node").join(wanted, ["node", "text_hash"], "left_semi")
+    once = first_per_key(found, ["node"], ["text_hash"]).select("node", "text")
+    return once.join(suspects.select("node", "signature"), "node")
 
 
 def _plausible(similarity: Similarity, rows: pa.RecordBatch, tiles: np.ndarray) -> PairTest:

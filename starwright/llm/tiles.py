@@ -14,69 +14,100 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.ragged import portions, run_starts
-from starwright.llm.tasks import Batches, Columns, map_partitions, stored
+from starwright.llm.tasks import Batches, Columns, intermediates, map_partitions
 from starwright.operators.joins import lookup
 from starwright.operators.linking import connected_components
+from starwright.operators.rows import first_per_key
 
 # Tells which pairs of row numbers are linked. In one call, a tile's pairs share their left row.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 # Makes the test for a batch of rows, given the number of each row's tile.
 TestMaker = Callable[[pa.RecordBatch, np.ndarray], PairTest]
 
+_FLOODED = "group long, node long, weight long, label long, in_main boolean"
 
-def link_within_groups(members: DataFrame, payloads: DataFrame, make_test: TestMaker, capacity: int) -> DataFrame:
+
+def link_within_groups(
+    members: DataFrame, payloads: DataFrame, make_test: TestMaker, capacity: int
+) -> DataFrame:
     """Return ``node, root`` for every node that links lead from to a lower one, the root being lowest.
 
     ``members`` has ``group, node, weight``, and ``payloads`` has one row per ``node`` with whatever
-    the test reads. A group that weighs up to ``capacity`` is one tile. A heavier one is first cut
-    into random tiles, in two different ways, which joins up a mass of similar members in linear
-    time. Only the members left outside its heaviest component then meet all others, so no link
-    that would join two components is missed.
+    the test reads. A group that weighs up to ``capacity`` is one tile.
+
+    A heavier group is cut into random blocks, and one of them, the anchors, forms a tile with each
+    of the others. That joins a mass of similar members to the anchors' main component in linear
+    time. Only the strays left outside it then meet all other members, so no link that would join
+    two components is missed.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("n"), F.ceil(F.sum("weight") / capacity).alias("blocks"))
-    shared = lookup(members, sizes.where("n > 1").drop("n"), ["group"]).where(F.isnotnull("blocks"))
-    members = stored(shared, "group-members")
 
-    def links(tiled: DataFrame) -> DataFrame:
-        rows = lookup(tiled.select("tile", "node", "label", "weight"), payloads, ["node"])
+    def flood(tiled: DataFrame) -> DataFrame:
+        rows = lookup(tiled.select("tile", "group", "node", "weight", "label", "anchor"), payloads, ["node"])
         rows = rows.repartition("tile").sortWithinPartitions("tile", "label", "node")
-        return map_partitions(rows, lambda batches: _links(batches, make_test, capacity), "node long, other long")
-
-    cuts = members.withColumn("cut", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))))
-    tile = F.xxhash64("group", "cut", _block(F.col("blocks"), F.col("cut")))
-    roots = connected_components(links(cuts.withColumns({"tile": tile, "label": F.col("node")})))
-
-    heavy = members.where("blocks > 1")
-    if heavy.isEmpty():
-        return roots
-    labelled = stored(lookup(heavy, roots, ["node"]).withColumn("label", F.coalesce("root", "node")), "heavy-groups")
-    return connected_components(links(_stray_tiles(labelled, capacity)).union(roots))
-
-
-def _block(blocks: Column, cut: Column) -> Column:
-    return F.pmod(F.xxhash64("group", "node", cut), blocks)
+        return map_partitions(rows, lambda batches: _flood_tiles(batches, make_test, capacity), _FLOODED)
+
+    with intermediates(members.sparkSession) as store:
+        flooded = store(flood(_first_tiles(members, capacity)))
+        heavy = flooded.where(F.isnotnull("group"))
+        if heavy.where("NOT in_main").count():
+            flooded = flooded.union(flood(_stray_tiles(heavy, capacity)))
+        return connected_components(flooded.selectExpr("node", "label AS other"))
+
+
+def _first_tiles(members: DataFrame, capacity: int) -> DataFrame:
+    """Tile the groups of several members. ``group`` stays set on one row per member of a heavy one."""
+    sizes = members.groupBy("group").agg(
+        F.count("*").alias("size"),
+        F.bit_xor(F.xxhash64("node")).alias("roster"),
+        F.ceil(F.sum("weight") / capacity).alias("blocks"),
+    )
+    # Groups with the same members would find the same links.
+    groups = first_per_key(sizes.where("size > 1"), ["size", "roster"], ["group"])
+    own, last = _block(F.col("blocks"), seed=1), F.col("blocks") - 1
+    anchor = (own == 0) & (last > 0)
+    partners = F.when(anchor, F.sequence(F.lit(1), last)).otherwise(F.array(own))
+    paired = lookup(members, groups, ["group"]).where(last >= 0).withColumn("partner", F.explode(partners))
+    return paired.withColumns(
+        {
+            "tile": F.xxhash64("group", "partner"),
+            "group": F.when((last > 0) & (F.col("partner") == F.greatest(own, F.lit(1))), F.col("group")),
+            "label": F.col("node"),
+            "anchor": anchor,
+        }
+    )
 
 
-def _stray_tiles(labelled: DataFrame, capacity: int) -> DataFrame:
+def _stray_tiles(heavy: DataFrame, capacity: int) -> DataFrame:
     """Pair each block of strays with every block of its group. The strays' blocks are numbered first."""
-    components = labelled.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
-    layout = components.groupBy("group").agg(
-        F.max(F.struct("weight", "label"))["label"].alias("main"),
-        F.ceil(F.max("weight") / capacity).alias("main_blocks"),
-        F.ceil((F.sum("weight") - F.max("weight")) / capacity).alias("stray_blocks"),
+    in_main, strays, mains = F.col("in_main"), F.col("stray_blocks"), F.col("main_blocks")
+    layout = heavy.groupBy("group").agg(
+        F.ceil(F.sum(F.col("weight") * in_main.cast("int")) / capacity).alias("main_blocks"),
+        F.ceil(F.sum(F.col("weight") * (~in_main).cast("int")) / capacity).alias("stray_blocks"),
     )
-    is_stray, strays, mains = F.col("label") != F.col("main"), F.col("stray_blocks"), F.col("main_blocks")
-    own = F.when(is_stray, _block(strays, F.lit(0))).otherwise(strays + _block(mains, F.lit(0)))
-    partners = F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)
-    paired = lookup(labelled, layout, ["group"]).where(strays > 0).withColumn("partner", F.explode(partners))
-    return paired.withColumn("tile", F.xxhash64("group", F.least(own, "partner"), F.greatest(own, "partner")))
+    own = F.when(in_main, strays + _block(mains, seed=2)).otherwise(_block(strays, seed=2))
+    partners = F.sequence(F.lit(0), F.when(in_main, strays).otherwise(strays + mains) - 1)
+    paired = lookup(heavy, layout, ["group"]).where(strays > 0).withColumn("partner", F.explode(partners))
+    tile = F.xxhash64("group", F.least(own, "partner"), F.greatest(own, "partner"))
+    return paired.withColumns({"tile": tile, "anchor": F.lit(False)})
+
 
+def _block(blocks: Column, seed: int) -> Column:
+    return F.pmod(F.xxhash64("group", "node", F.lit(seed)), blocks)
 
-def _links(batches: Batches, make_test: TestMaker, capacity: int) -> Iterator[Columns]:
+
+def _flood_tiles(batches: Batches, make_test: TestMaker, capacity: int) -> Iterator[Columns]:
+    """Give each row the label of a row in its component; a group's main component has one label."""
     for rows in _whole_tiles(batches, capacity):
         labels, tiles = rows["label"].to_numpy(), np.cumsum(run_starts(rows["tile"].to_numpy())) - 1
-        lowest = labels[_flood(tiles, labels, make_test(rows, tiles))]
-        yield labels[labels != lowest], lowest[labels != lowest]
+        test, anchors = make_test(rows, tiles), np.flatnonzero(rows["anchor"])
+        # The anchors are flooded alone first, so that all their tiles agree on the main component.
+        firsts = _flood(anchors, tiles, labels, test)
+        sizes = np.bincount(firsts[anchors], minlength=len(tiles))
+        main = np.lexsort((-sizes, tiles))[run_starts(tiles)][tiles]
+
+        firsts = _flood(np.arange(len(tiles)), tiles, labels[firsts], test)
+        in_main = (firsts == firsts[main]) & (sizes[main] > 0)
+        yield rows["group"], rows["node"], rows["weight"], labels[np.where(in_main, main, firsts)], in_main
 
 
 def _whole_tiles(batches: Batches, capacity: int) -> Batches:
@@ -92,14 +123,14 @@ def _whole_tiles(batches: Batches, capacity: int) -> Batches:
     yield from rest
 
 
-def _flood(tiles: np.ndarray, labels: np.ndarray, test: PairTest) -> np.ndarray:
-    """Return the first row of each row's component. Rows with equal labels are linked already.
+def _flood(waiting: np.ndarray, tiles: np.ndarray, labels: np.ndarray, test: PairTest) -> np.ndarray:
+    """Return the first row of each row's component among ``waiting``. Equal labels are linked already.
 
     All tiles advance together. In each step one row per tile, the pivot, is tested against the rows
     not reached yet. The pivot is a reached row while there is one, and else starts a new component.
     """
     count = len(tiles)
-    firsts, waiting, reached = np.arange(count), np.arange(count), np.zeros(count, bool)
+    firsts, reached = np.arange(count), np.zeros(count, bool)
     while len(waiting):
         starts = np.flatnonzero(run_starts(tiles[waiting]))
         pivots = np.minimum.reduceat(waiting + count * ~reached[waiting], starts) % count

@@ -18,7 +18,9 @@ from tests.llm.corpus import prose, reworded
 
 def all_pairs(texts, size):
     lists = [text.encode().lower().split() for text in texts]
-    sets = [{tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, 1))} - {()} for words in lists]
+    sets = [
+        {tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, 1))} - {()} for words in lists
+    ]
     lowest = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         if sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
@@ -41,7 +43,7 @@ def hard_cases():
 
 
 @pytest.mark.parametrize(
-    ("shingle_words", "tiles"), [(2, {}), (5, {}), (2, {"tile_signatures": 16, "tile_bytes": 30_000})]
+    ("shingle_words", "tiles"), [(2, {}), (5, {}), (2, {"block_signatures": 16, "block_bytes": 30_000})]
 )
 def test_components_equal_those_of_all_pairs(documents, shingle_words, tiles):
     found = near_duplicate_components(documents(*hard_cases()), Similarity(shingle_words), **tiles)
@@ -54,7 +56,8 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones(common, few
     texts = [numbered(f"p{pair}w", shift, shift + 100 - own) for pair in range(1000) for shift in (0, own)]
     signatures = unpack_bytes(similarity.sketch(pa.array(texts))[2])[0].reshape(len(texts), -1)
     assert (signatures[::2] == signatures[1::2]).mean() == pytest.approx(common / 100, abs=0.01)
-    assert fewest <= similarity.survives(signatures, np.arange(0, 2000, 2), np.arange(1, 2000, 2)).mean() <= most
+    survivors = similarity.survives(signatures, np.arange(0, 2000, 2), np.arange(1, 2000, 2))
+    assert fewest <= survivors.mean() <= most
 
 
 def test_a_lower_miss_probability_prunes_less():
