@@ -1,12 +1,14 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., "Masked language model scoring", 2020).
 
 Every token is masked in turn and predicted from both sides, and the log probabilities are summed.
-Tokens are lower-cased words. The network knows the most frequent ones, and one more token for all
-the rare ones; which rare word it is then follows from the corpus counts.
+Tokens are the runs between white space, with A-Z lower-cased. The network knows the most frequent
+ones and has one more output for all the rare ones; which rare token it is then follows from the
+exact counts of the whole corpus.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from copy import deepcopy
 from dataclasses import dataclass
@@ -28,14 +30,15 @@ from starwright.llm.tasks import (
     stored,
     sum_over_partitions,
     text_portions,
+    whole_text,
 )
 from starwright.llm.training import Adam
 from starwright.llm.window_network import WindowNetwork
-from starwright.llm.words import plain_words
+from starwright.llm.words import spaced_words
+from starwright.operators.joins import lookup
 
 RARE = 0
 
-_RARE_BUCKETS = 1 << 20
 _COUNTING_BYTES = 4 << 20
 _TOKENS_PER_PASS = 1 << 14
 
@@ -51,104 +54,108 @@ class Schedule:
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """The frequent words' hashes, the network, and the log share of a rare word by hash bucket."""
+class Predictor:
+    """The hashes of the frequent tokens, and the network over them."""
 
     vocabulary: pd.Index
     network: WindowNetwork
-    rare_log_shares: np.ndarray
 
-    def tokens(self, hashes: np.ndarray) -> np.ndarray:
-        """Number the frequent words from 1, and all others as ``RARE``."""
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """Number the frequent tokens from 1, and all others as ``RARE``."""
         return self.vocabulary.get_indexer(hashes.view(np.int64)) + 1
 
     def score(self, texts: pa.Array) -> Columns:
-        """Return each text's number of tokens, pseudo-log-likelihood and pseudo-perplexity."""
-        words = plain_words(texts)
-        hashes = words.hashes()
-        stream, places = self.network.pad(self.tokens(hashes), words.counts)
-        scores = np.where(stream[places] == RARE, self.rare_log_shares[hashes % _RARE_BUCKETS], 0).astype(float)
+        """Return each text's number of tokens, the sum of the network's scores, and its rare tokens."""
+        words = spaced_words(texts)
+        hashes = words.hashes().view(np.int64)
+        stream, places = self.network.pad(self.numbers(hashes), words.counts)
+        scores = np.zeros(len(places))
         for first in range(0, len(places), _TOKENS_PER_PASS):
             some = slice(first, first + _TOKENS_PER_PASS)
-            scores[some] += self.network.log_probabilities(stream, places[some])
-        totals = np.bincount(words.text_numbers, scores, len(texts)).astype(float)
-        return words.counts, totals, pa.array(np.exp(-totals / np.maximum(words.counts, 1)), mask=words.counts == 0)
+            scores[some] = self.network.log_probabilities(stream, places[some])
+        rare = np.flatnonzero(stream[places] == RARE)
+        rare_lists = pa.LargeListArray.from_arrays(np.searchsorted(rare, words.bounds), hashes[rare])
+        return words.counts, np.bincount(words.text_numbers, scores, len(texts)), rare_lists
+
+
+@dataclass(frozen=True)
+class MaskedModel:
+    """A predictor of fixed size, and a stored table with the count ``n`` of every ``token`` in the corpus."""
+
+    predictor: Predictor
+    counts: DataFrame
+    rare_total: int
 
 
 def train_masked_model(
-    docs: DataFrame, frequent_words: int = 16_383, reach: int = 2, schedule: Schedule = Schedule()
+    docs: DataFrame, frequent_tokens: int = 16_383, reach: int = 2, schedule: Schedule = Schedule()
 ) -> MaskedModel:
-    """Count the words of all documents, then train the network on all of them.
+    """Count the tokens of all documents, then train the network on all of them.
 
     In each epoch every partition trains its own copy, and the copies are averaged by the tokens they
     saw. The masks depend only on the partition and the epoch, so a lost task is simply run again.
-    Null and empty texts teach nothing; without any word, all words are equally rare.
+    Null and empty texts teach nothing; without any token, all tokens are equally rare.
     """
-    texts = docs.select(F.col("text").cast("string"))
-    counts = map_partitions(texts, _count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = stored(counts, "word-counts")
-    frequent = longer_tasks(counts).orderBy(F.desc("n"), "word").limit(frequent_words).toArrow()
-    vocabulary = pd.Index(frequent["word"].to_numpy())
-
-    types, occurrences = _rare_counts(counts, vocabulary)
-    rare_total = occurrences.sum(dtype=float) + 1
-    # A word that the corpus lacks counts like one that it has once.
-    rare_log_shares = np.log(np.maximum(occurrences, 1) / np.maximum(types, 1) / np.float32(rare_total + 1))
-    network = WindowNetwork(np.append(rare_total, frequent["n"].to_numpy()), reach)
-    model = MaskedModel(vocabulary, network, rare_log_shares)
+    texts = docs.select(whole_text())
+    counts = map_partitions(texts, _count_tokens, "token long, n long")
+    counts = stored(counts.groupBy("token").agg(F.sum("n").alias("n")), "token-counts")
+    frequent = longer_tasks(counts).orderBy(F.desc("n"), "token").limit(frequent_tokens).toArrow()
+    frequencies = frequent["n"].to_numpy()
+    # Two more sightings leave some probability for tokens that the corpus lacks.
+    rare_total = (counts.agg(F.sum("n")).first()[0] or 0) - int(frequencies.sum()) + 2
+
+    network = WindowNetwork(np.append(rare_total, frequencies), reach)
+    predictor = Predictor(pd.Index(frequent["token"].to_numpy()), network)
     for epoch in range(schedule.epochs):
-        network.parameters += _average_step(texts, model, schedule, epoch)
-    return model
+        network.parameters += _average_step(texts, predictor, schedule, epoch)
+    return MaskedModel(predictor, counts, rare_total)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """Add ``n_tokens``, ``pseudo_log_likelihood`` (in nats) and ``pseudo_perplexity``, over whole texts.
+    """Return ``doc_id, n_tokens, pseudo_log_likelihood, pseudo_perplexity`` for each row, in nats.
 
-    A text that is null or has no word gets 0, 0 and null. Each row is scored on its own, so equal
-    texts score alike, null and repeated ids need no care, and an empty table stays empty. Other
-    columns are kept, except those with the three new names.
+    Texts of any length are scored whole, and a token that the corpus lacks counts like one that it
+    has once. A text that is null or has no token gets 0, 0 and null. Each row is scored on its own,
+    whether its id is null or repeated. Other columns are ignored, and an empty table stays empty.
     """
-    shared = share(docs.sparkSession, model)
-    schema = "n_tokens long, pseudo_log_likelihood double, pseudo_perplexity double"
-    return annotate(docs, lambda texts: shared.value.score(texts), schema)
-
-
-def _count_words(batches: Batches) -> Iterator[Columns]:
+    shared = share(docs.sparkSession, model.predictor)
+    schema = "n_tokens long, by_network double, rare array<long>"
+    scored = annotate(docs.select("doc_id", "text"), lambda texts: shared.value.score(texts), schema)
+    scored = stored(scored.drop("text").withColumn("row", F.monotonically_increasing_id()), "network-scores")
+
+    rare = lookup(scored.select("row", F.explode("rare").alias("token")), model.counts, ["token"])
+    repeats = rare.where("n > 1").groupBy("row").agg(F.sum(F.log("n")).alias("log_counts"))
+    by_counts = F.coalesce("log_counts", F.lit(0)) - F.col("n_rare") * math.log(model.rare_total)
+    total = F.col("by_network") + by_counts
+    return scored.withColumn("n_rare", F.size("rare")).join(repeats, "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        total.alias("pseudo_log_likelihood"),
+        F.exp(F.try_divide(-total, "n_tokens")).alias("pseudo_perplexity"),
+    )
+
+
+def _count_tokens(batches: Batches) -> Iterator[Columns]:
     for texts in text_portions(batches, _COUNTING_BYTES):
-        yield np.unique(plain_words(texts).hashes().view(np.int64), return_counts=True)
-
-
-def _rare_counts(counts: DataFrame, vocabulary: pd.Index) -> np.ndarray:
-    """Return, by hash bucket, the number of distinct rare words and of their occurrences."""
-
-    def add_up(batches: Batches) -> np.ndarray:
-        totals = np.zeros((2, _RARE_BUCKETS))
-        for batch in batches:
-            rare = batch.filter(vocabulary.get_indexer(batch["word"].to_numpy()) < 0)
-            buckets = rare["word"].to_numpy() % _RARE_BUCKETS
-            np.add.at(totals[0], buckets, 1.0)
-            np.add.at(totals[1], buckets, rare["n"].to_numpy().astype(float))
-        return totals
-
-    return sum_over_partitions(longer_tasks(counts), add_up, 2 * _RARE_BUCKETS).reshape(2, -1)
+        yield np.unique(spaced_words(texts).hashes().view(np.int64), return_counts=True)
 
 
-def _average_step(texts: DataFrame, model: MaskedModel, schedule: Schedule, epoch: int) -> np.ndarray:
+def _average_step(texts: DataFrame, predictor: Predictor, schedule: Schedule, epoch: int) -> np.ndarray:
     """Train one copy per partition for an epoch, and return the weighted mean of their changes."""
-    shared = share(texts.sparkSession, model)
+    shared = share(texts.sparkSession, predictor)
 
     def train_copy(batches: Batches) -> np.ndarray:
         random = np.random.default_rng([epoch, TaskContext.get().partitionId()])
         network, seen = deepcopy(shared.value.network), 0
         # A large epsilon keeps the few sightings of a rare token from moving it at full speed.
         optimiser = Adam([network.parameters], schedule.learning_rate, epsilon=0.01)
-        for words in map(plain_words, text_portions(batches)):
-            stream, places = network.pad(shared.value.tokens(words.hashes()), words.counts)
+        for words in map(spaced_words, text_portions(batches)):
+            stream, places = network.pad(shared.value.numbers(words.hashes()), words.counts)
             masked = random.permutation(places[random.random(len(places)) < schedule.mask_rate])
             for first in range(0, len(masked), schedule.batch):
                 optimiser.step([network.gradient(stream, masked[first : first + schedule.batch])])
             seen += len(masked)
         return np.append(network.parameters - shared.value.network.parameters, 1) * seen
 
-    totals = sum_over_partitions(texts, train_copy, len(model.network.parameters) + 1)
+    totals = sum_over_partitions(texts, train_copy, len(predictor.network.parameters) + 1)
     return totals[:-1] / max(totals[-1], 1)

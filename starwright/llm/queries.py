@@ -64,14 +64,20 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, and give each one's place and checksum as read back."""
     output = scratch_folder(spark, "tokens")
     write_token_files(read_table(spark, folder, "documents"), output, standard_encoder())
-    return read_token_files(spark, output).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_token_files(spark, output).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for every document which benchmark items it holds, and how much of the best-covered one."""
-    searched = find_leaks(_documents(spark, folder).select("doc_id", "text"), read_table(spark, folder, "benchmark"))
+    searched = find_leaks(
+        _documents(spark, folder).select("doc_id", "text"), read_table(spark, folder, "benchmark")
+    )
     overlap = F.coalesce(F.array_max("leaks.overlap"), F.lit(0.0))
-    return searched.select("doc_id", "contaminated", overlap.alias("overlap"), F.col("leaks.item_id").alias("item_ids"))
+    return searched.select(
+        "doc_id", "contaminated", overlap.alias("overlap"), F.col("leaks.item_id").alias("item_ids")
+    )
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +88,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+        )
 
     return find_personal_data(_documents(spark, folder)).select(
         "doc_id",
@@ -120,11 +128,12 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every document's language, learning from three quarters of them."""
     docs, held_out = _documents(spark, folder), _in_fold(2, folds=4)
     identified = identify_languages(docs, train_language_models(docs.where(~held_out), multilingual_pieces()))
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+    return identified.select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
 
 
 def pseudo_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Train a masked language model on all documents, and score each of them with it."""
     docs = _documents(spark, folder)
-    scored = score_documents(docs, train_masked_model(docs))
-    return scored.select("doc_id", "n_tokens", "pseudo_log_likelihood", "pseudo_perplexity")
+    return score_documents(docs, train_masked_model(docs))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,7 +12,8 @@ import pytest
 from starwright.llm import queries
 from starwright.llm.pseudo_likelihood import Schedule, score_documents, train_masked_model
 from starwright.llm.window_network import WindowNetwork
-from tests.llm.corpus import prose
+from tests.compare import assert_rows
+from tests.llm.corpus import ODD_ROWS, prose
 
 TOKENS = 40
 
@@ -57,31 +60,45 @@ def test_held_out_sentences_beat_their_own_words_shuffled(documents):
     model = train_masked_model(corpus, schedule=Schedule(epochs=4, mask_rate=1, batch=64, learning_rate=0.01))
     words = " ".join(sentences(999, 40)).split()
     texts = [" ".join(words), " ".join(random.Random(0).sample(words, len(words))), prose(1, 120)]
-    fluent, shuffled, foreign = (row.pseudo_perplexity for row in sorted(score_documents(documents(*texts), model).collect()))
+    fluent, shuffled, foreign = (
+        row.pseudo_perplexity for row in sorted(score_documents(documents(*texts), model).collect())
+    )
     assert fluent < 3 and 90 < shuffled < foreign
 
 
 def test_rare_words_are_told_apart_by_their_counts(documents):
-    model = train_masked_model(documents("the " * 100 + "seldom " * 8 + "once"), frequent_words=1)
-    seldom, once, never = (row[3] for row in sorted(score_documents(documents("seldom", "once", "never"), model).collect()))
+    model = train_masked_model(documents("the " * 100 + "seldom " * 8 + "once"), frequent_tokens=1)
+    seldom, once, never = (
+        row[2] for row in sorted(score_documents(documents("seldom", "once", "never"), model).collect())
+    )
     assert (seldom - once, once - never) == pytest.approx((np.log(8), 0), abs=1e-5)
 
 
-def test_odd_rows(odd_docs, added_columns):
-    scored = score_documents(odd_docs, train_masked_model(odd_docs))
-    found = added_columns(scored, "n_tokens", "pseudo_log_likelihood", "pseudo_perplexity")
-    assert found[None] == found[""] == (0, 0.0, None)
-    tokens, total, perplexity = max(found.values(), key=lambda scores: scores[0])
-    assert tokens == 150_000 and perplexity == pytest.approx(np.exp(-total / tokens))
+def test_an_untrained_network_scores_odd_rows_as_the_unigram_model(odd_docs):
+    texts = [(doc_id, (text or "").encode().lower().split()) for doc_id, text, _ in ODD_ROWS]
+    counts, expected = Counter(token for _, tokens in texts for token in tokens), []
+    size = counts.total() + 2
+    for doc_id, tokens in texts:
+        total = sum(math.log(counts[token] / size) for token in tokens)
+        expected.append((doc_id, len(tokens), total, math.exp(-total / len(tokens)) if tokens else None))
+
+    model = train_masked_model(odd_docs, frequent_tokens=300, schedule=Schedule(learning_rate=0))
+    found, expected = (
+        sorted(rows, key=lambda row: (str(row[0]), row[2]))
+        for rows in (score_documents(odd_docs, model).collect(), expected)
+    )
+    np.testing.assert_allclose(np.array(found, float), np.array(expected, float), rtol=1e-4)
 
 
 def test_nothing_to_learn_from(no_docs, documents):
     model = train_masked_model(no_docs)
     assert score_documents(no_docs, model).collect() == []
-    assert score_documents(documents("two words"), model).first()[2:] == pytest.approx((2, 2 * np.log(0.5), 2))
+    assert_rows(score_documents(documents("two words"), model), [(0, 2, 2 * math.log(0.5), 2.0)])
 
 
-def test_every_document_of_the_sample_is_scored(spark, sample_folder):
+def test_junk_in_the_sample_is_more_surprising_than_prose(spark, sample_folder):
     scored = queries.pseudo_likelihoods(spark, sample_folder).toPandas()
     assert len(scored) == scored.doc_id.nunique() == 1000
-    assert ((scored.pseudo_log_likelihood < 0) == (scored.n_tokens > 0)).all()
+    labelled = scored.merge(queries.read_table(spark, sample_folder, "labels").toPandas())
+    junk, good = labelled.groupby("quality").pseudo_perplexity.median()
+    assert junk > good
