@@ -21,7 +21,7 @@ TOKEN_ID = np.dtype("<u4")
 # The bytes with which UTF-8 begins the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _WORDS_PER_CALL = 512
-_PORTION_BYTES = 5 << 19
+_PORTION_BYTES = 4 << 20
 _WORDS_PER_CHUNK = 1 << 18
 
 
@@ -74,7 +74,8 @@ class DocumentEncoder:
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
             and all(
-                token["content"].isascii() and token["content"].split() == [token["content"]]
+                token["content"].isascii()
+                and token["content"].split() == [token["content"]]
                 and not (token["lstrip"] or token["rstrip"])
                 for token in settings["added_tokens"]
             )
@@ -101,11 +102,16 @@ class DocumentEncoder:
         lists = [each.ids for each in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(lists), TOKEN_ID), bounds_of([len(ids) for ids in lists])
 
-    def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, text_bounds = unpack_bytes(texts)
+    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        """Mark the places that no token spans: before a space or line feed that a word follows."""
         gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[gaps] = self._opens_word[data[gaps + 1]]
+        is_cut[gaps] = self._opens_word[data[1:][gaps]]
+        return is_cut
+
+    def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, text_bounds = unpack_bytes(texts)
+        is_cut = self._safe_cuts(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = pack_bytes(data, cuts).dictionary_encode()
@@ -134,12 +140,13 @@ class DocumentEncoder:
             self._remembered.append(pa.concat_batches([*earlier, new[:room]]))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        strings, found = words.cast(pa.large_string()), [np.zeros(0, TOKEN_ID)]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = strings[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            [encoding] = self._tokenizer.encode_batch_fast(
-                [some], is_pretokenized=True, add_special_tokens=False
-            )
+        """Encode words in runs, which is faster than one by one, and cut the ids apart by their bytes."""
+        data, bounds = unpack_bytes(words)
+        opens_run = ~self._safe_cuts(data)[bounds]
+        opens_run[:-1] |= (np.diff(bounds) == 1) | (np.arange(len(words)) % _WORDS_PER_CALL == 0)
+        found = [np.zeros(0, TOKEN_ID)]
+        for run in pack_bytes(data, bounds[opens_run]).view(pa.large_string()).to_pylist():
+            [encoding] = self._tokenizer.encode_batch_fast([run], add_special_tokens=False)
             found.append(np.array(encoding.ids, TOKEN_ID))
         ids = np.concatenate(found)
-        return pack_bytes(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), unpack_bytes(words)[1]))
+        return pack_bytes(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
