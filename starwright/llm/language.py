@@ -29,11 +29,15 @@ from starwright.llm.tasks import (
     sum_over_partitions,
     whole_text,
 )
+from starwright.llm.training import softmax
 from starwright.llm.words import plain_words
 
 UNDETERMINED = "und"
 
+# Each language spreads this much of its probability evenly over all pieces.
 _UNSEEN_SHARE = 1e-3
+# The unknown language spreads more, so it wins where a text mostly has pieces that no language has shown.
+_UNKNOWN_SHARE = 1e-2
 # Each distinct word of a portion is segmented once, so larger portions save work.
 _PORTION_BYTES = 3 << 20
 
@@ -47,16 +51,20 @@ class LanguageModels:
     probabilities: np.ndarray
 
     def identify(self, texts: pa.Array) -> Columns:
-        """Return the likeliest language of each text, and its posterior under equal priors."""
+        """Return the likeliest language of each text, and its posterior under equal priors.
+
+        One more model, in which all pieces are equally likely, stands for every language not learned.
+        """
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         words = plain_words(texts, digits=False)
-        distinct, codes = words.distinct()
-        by_word, owners = Lattice(self.trie, distinct).log_likelihoods(self.probabilities), words.text_numbers
-        by_text = np.array([np.bincount(owners, row[codes], len(texts)) for row in by_word])
-        posterior = 1 / np.exp(by_text - by_text.max(axis=0)).sum(axis=0)
+        (distinct, codes), owners = words.distinct(), words.text_numbers
+        models = np.vstack([self.probabilities, _UNKNOWN_SHARE * self.trie.uniform])
+        by_word = Lattice(self.trie, distinct).log_likelihoods(models)
+        by_text = np.array([np.bincount(owners, row[codes], len(texts)) for row in by_word], float)
+        posterior = softmax(by_text.T)[:, :-1].max(axis=1)
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-        best = np.where(has_letter, by_text.argmax(axis=0), len(self.languages))
+        best = np.where(has_letter, by_text[:-1].argmax(axis=0), len(self.languages))
         return pa.array([*self.languages, UNDETERMINED]).take(best), posterior * has_letter
 
 
@@ -72,7 +80,6 @@ def train_language_models(
         F.col("lang").cast("string"), whole_text(), F.xxhash64("text").alias("fingerprint")
     )
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    uniform = trie.is_piece / trie.is_piece.sum()
     with intermediates(docs.sparkSession) as store:
         chosen = store(
             sample_per_label(store(labelled.drop("text")), "lang", "fingerprint", texts_per_language)
@@ -82,21 +89,23 @@ def train_language_models(
         words = map_partitions(sample, _count_words, "lang string, word binary, n long")
         words = store(words.groupBy("lang", "word").agg(F.sum("n").alias("n")))
 
-        models = LanguageModels(trie, languages, np.tile(uniform, (len(languages), 1)))
+        models = LanguageModels(trie, languages, np.tile(trie.uniform, (len(languages), 1)))
         for _ in range(iterations):
             counts = _expected_piece_counts(words, models)
             shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-            models = LanguageModels(trie, languages, (1 - _UNSEEN_SHARE) * shares + _UNSEEN_SHARE * uniform)
+            models = LanguageModels(
+                trie, languages, (1 - _UNSEEN_SHARE) * shares + _UNSEEN_SHARE * trie.uniform
+            )
     return models
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Add ``lang_pred`` and ``lang_score``, its probability, judging by the whole text alone.
 
-    A text that is null or has no letter gets ``und`` and 0, as does every text if no language was
-    learned. Ties go to the language that sorts first. Each row is judged on its own, so repeated
-    rows and null ids need no care, and an empty table stays empty. Other columns are kept, except
-    those with the two new names.
+    A text unlike all learned languages gets the nearest of them with a low score. One that is null
+    or has no letter gets ``und`` and 0, as does every text if no language was learned. Ties go to the
+    language that sorts first. Each row is judged on its own, so repeated rows and null ids need no
+    care, and an empty table stays empty. Other columns are kept, except those with the two new names.
     """
     shared = share(docs.sparkSession, models)
     schema = "lang_pred string, lang_score double"

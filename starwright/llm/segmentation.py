@@ -32,6 +32,7 @@ class PieceTrie:
         self.spellings = sorted({piece[:end] for piece in usable for end in range(len(piece) + 1)})
         node_of = {spelling: node for node, spelling in enumerate(self.spellings)}
         self.is_piece = np.array([spelling in usable for spelling in self.spellings])
+        self.uniform = self.is_piece / self.is_piece.sum()
         self.depths = np.array([len(spelling) for spelling in self.spellings])
         self._edges = pd.Index([-1, *(node_of[each[:-1]] * 256 + each[-1] for each in self.spellings[1:])])
 

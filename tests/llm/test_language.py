@@ -61,6 +61,8 @@ def test_short_texts_and_the_far_end_of_a_long_one(table, documents):
     ]
     found = sorted(identify_languages(documents(*texts), models).collect())
     assert [row.lang_pred for row in found] == [*SYLLABLES, "de"]
+    unknown = identify_languages(documents("Καλημέρα σε όλους", "今日は良い天気です"), models).collect()
+    assert max(row.lang_score for row in unknown) < 0.5 and min(row.lang_score for row in found) > 0.99
 
 
 def test_odd_rows(odd_docs, added_columns):
