@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.latent import STRIDE, LatentSpace, Passages, fit_latent_space
-from starwright.llm.tasks import Columns, annotate, share, stored
+from starwright.llm.tasks import Columns, annotate, share, stored, whole_text
 from starwright.llm.words import plain_words
 
-_LEAKS = "array<struct<item_id: long, cosine: double, overlap: double, answer_found: boolean>>"
+_LEAKS = "array<struct<item_id: long, overlap: double, answer_found: boolean, cosine: double>>"
 _ADDED_COLUMNS = ("leaks", "contaminated")
 _ITEM_STRIDE = 2 * STRIDE
 _ITEM_PASSAGES_PER_PRODUCT = 256
@@ -36,7 +36,7 @@ class LeakRule:
     ``overlap_with_answer`` if the answer stands there word for word. Short of a word-for-word copy,
     the common words must also weigh as much as ``min_evidence`` words that stand nowhere else, which
     chance does not achieve. Items of fewer than ``min_words`` words are never matched. A passage is a
-    candidate if its cosine is at least ``candidate_cosine`` times what a copy would have.
+    candidate if its cosine is at least ``candidate_cosine`` times what a copy would give it.
     """
 
     overlap: float = 0.6
@@ -53,7 +53,7 @@ def find_leaks(
     rank: int = 64,
     block_bytes: int = 8 << 20,
 ) -> DataFrame:
-    """Add ``contaminated``, and ``leaks``: ``(item_id, cosine, overlap, answer_found)`` by item id.
+    """Add ``contaminated``, and ``leaks``: ``(item_id, overlap, answer_found, cosine)`` by item id.
 
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``. Where there is no answer, the last
     quarter of the item stands in for it. Items are broadcast in blocks of about ``block_bytes``, one
@@ -64,10 +64,8 @@ def find_leaks(
     an id, null included, give one leak: the best. An empty benchmark flags nothing, and an empty
     corpus stays empty. Other columns of ``docs`` are kept, except those with the two new names.
     """
-    answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
-    items = benchmark.select(
-        F.col("item_id").cast("long"), F.col("text").cast("string"), answer.cast("string").alias("answer")
-    )
+    answer = (F.col("answer") if "answer" in benchmark.columns else F.lit(None)).cast("string")
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text(), answer.alias("answer"))
     items = stored(items.where(F.isnotnull("text")).distinct(), "benchmark-items")
     space = fit_latent_space([docs, items], rank)
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text", "answer")))).first()[0] or 1
@@ -112,14 +110,13 @@ class _ItemBlock:
         passages = Passages(self.words, words.counts, _ITEM_STRIDE)
         usable = words.counts[passages.texts] >= rule.min_words
         self.items, self.terms = passages.texts[usable], passages.terms[:, usable]
-        self.norms = passages.norms(self.idf)[usable]
         latent = passages.times(self.projection)[usable]
-        self.directions = latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-20)
-        length_ratios = np.count_nonzero(self.terms, axis=0) / (2 * STRIDE)
-        copy_cosines = np.sqrt(np.minimum(length_ratios, 1 / length_ratios))
-        self.least_cosines = (rule.candidate_cosine * copy_cosines).astype(np.float32)
-        # The latent space holds only part of an item, which lowers its copies' cosines in proportion.
-        self.least_latent_cosines = self.least_cosines * np.linalg.norm(latent, axis=1) / self.norms
+        latent_norms = np.linalg.norm(latent, axis=1)
+        self.directions = latent / np.maximum(latent_norms, 1e-20)[:, None]
+        # A copy's cosine is the item's length over the passage's, times the share of the item that fits.
+        fitting = np.minimum(2 * STRIDE / np.count_nonzero(self.terms, axis=0), 1).astype(np.float32)
+        self.least_projections = rule.candidate_cosine * fitting * latent_norms
+        self.least_products = rule.candidate_cosine * fitting * np.square(passages.norms(self.idf)[usable])
 
     def search(self, texts: pa.Array) -> Columns:
         """Return the list of leaks in each text."""
@@ -128,27 +125,25 @@ class _ItemBlock:
         for (text, item, low, high), cosine in self._regions(Passages(hashes, words.counts)).items():
             region = hashes[words.bounds[text] : words.bounds[text + 1]][low:high]
             if (match := self._match(item, region)) is not None:
-                evidence, item_id = (*match, cosine), self.item_ids[item]
-                leaks[text][item_id] = max(evidence, leaks[text].get(item_id, evidence))
-        return [
-            [[(i, cosine, overlap, found) for i, (overlap, found, cosine) in each.items()] for each in leaks]
-        ]
+                leak = (self.item_ids[item], *match, cosine)
+                leaks[text][leak[0]] = max(leak, leaks[text].get(leak[0], leak))
+        return [[list(by_item.values()) for by_item in leaks]]
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Yield passages, item passages and their latent cosines, rechecked on the TF-IDF vectors."""
-        norms = passages.norms(self.idf)
-        latent = passages.times(self.projection) / norms[:, None]
+        latent, norms = passages.times(self.projection), passages.norms(self.idf)
         for first in range(0, len(self.items), _ITEM_PASSAGES_PER_PRODUCT):
             some = slice(first, first + _ITEM_PASSAGES_PER_PRODUCT)
-            cosines = latent @ self.directions[some].T
-            hits = np.flatnonzero(cosines >= self.least_latent_cosines[some])
+            # Both cosines have the passage's length as their divisor, so it is left out to compare them.
+            projections = latent @ self.directions[some].T
+            hits = np.flatnonzero(projections >= self.least_projections[some])
             for step in range(0, len(hits), _CANDIDATES_PER_STEP):
-                own, theirs = np.divmod(hits[step : step + _CANDIDATES_PER_STEP], cosines.shape[1])
+                own, theirs = np.divmod(hits[step : step + _CANDIDATES_PER_STEP], projections.shape[1])
                 terms, others = passages.terms[:, own], first + theirs
                 repeats = (terms == self.terms[:, others][:, None]).sum(axis=0, dtype=np.uint8)
                 products = (repeats * np.square(self.idf[terms])).sum(axis=0)
-                real = products >= self.least_cosines[others] * norms[own] * self.norms[others]
-                yield own[real], others[real], cosines[own[real], theirs[real]]
+                real = products >= self.least_products[others]
+                yield own[real], others[real], (projections[own, theirs] / norms[own])[real]
 
     def _regions(self, passages: Passages) -> dict[tuple[int, int, int, int], float]:
         """Widen candidates by an item's length either way, on a grid, so that neighbours coincide."""

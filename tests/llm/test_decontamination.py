@@ -76,11 +76,17 @@ def test_copies_and_paraphrases_are_found_and_nothing_else(documents, table, opt
     assert found[300:] == [[]] * 300
 
 
+def test_an_item_is_found_although_its_many_copies_make_its_words_common(documents, table):
+    item = prose(1, 6)
+    texts = [f"{prose(n, n % 40)} {item if n % 3 else ''} {prose(900 + n, 20)}" for n in range(2, 600)]
+    found = leaked_ids(documents(*texts), table(ITEMS, (7, item), (8, prose(0, 50))))
+    assert found == [[7] if n % 3 else [] for n in range(2, 600)]
+
+
 def test_the_answer_tips_a_loose_paraphrase(documents, table):
     question = prose(1, 40)
-    loose, benchmark = reworded(question, 0.45, 1), table(
-        f"{ITEMS}, answer string", (7, question, "Forty-two tons")
-    )
+    loose = " other ".join(question.split()[::2])
+    benchmark = table(f"{ITEMS}, answer string", (7, question, "Forty-two tons"))
     texts = [f"{loose} forty two tons", f"{loose} nine tons", "forty two tons", prose(2, 50_000)]
     found = find_leaks(documents(*(around(text, n) for n, text in enumerate(texts))), benchmark)
     assert_rows(found.where("contaminated").select("doc_id", "leaks.answer_found"), [(0, [True])])
