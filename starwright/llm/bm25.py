@@ -104,9 +104,8 @@ class InvertedIndex:
         self.term_starts = np.flatnonzero(opens)
         self.term_lengths = np.diff(self.term_starts, append=len(opens))
         idf = statistics.idf(statistics.frequencies[postings.buckets[self.term_starts]])
-        self.weights = idf[self.terms] * postings.counts * (K1 + 1) / (
-            postings.counts + saturation[self.texts]
-        )
+        saturated_counts = postings.counts * (K1 + 1) / (postings.counts + saturation[self.texts])
+        self.weights = idf[self.terms] * saturated_counts
         self.by_text = np.sort(self.texts.astype(np.int64) << 32 | np.arange(len(opens))).astype(np.int32)
         self.text_bounds = bounds_of(np.bincount(self.texts, minlength=len(texts)))
 

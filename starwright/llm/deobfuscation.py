@@ -43,6 +43,9 @@ _DROPPED = 0
 _OUTER_PUNCTUATION = ".,;:?\"'()[]{}"
 _LONGEST_LATTICE = 4096
 _CHARACTERS_PER_DECODING = 1 << 17
+# The lowest first byte, and the lowest code point, of a character of one to four bytes.
+_UTF8_LEAD_BYTES = [0, 0xC0, 0xE0, 0xF0]
+_UTF8_CODE_POINTS = [1, 0x80, 0x800, 0x10000]
 
 
 class _Spans(NamedTuple):
@@ -66,9 +69,7 @@ class _Spans(NamedTuple):
     def mix_scripts(self) -> np.ndarray:
         """Tell which spans hold both Latin letters and characters that may stand for them."""
         latin = (self.characters >= ord("a")) & (self.characters <= ord("z"))
-        return self.have(latin) & self.have(
-            np.isin(self.characters, [ord(written) for written in STANDS_FOR])
-        )
+        return self.have(latin) & self.have(np.isin(self.characters, list(map(ord, STANDS_FOR))))
 
 
 @dataclass(frozen=True)
@@ -114,16 +115,15 @@ class CharacterModel:
         """Decode non-empty spans, each closed by a space."""
         span_bounds = bounds_of(lengths)
         cuts = np.union1d(span_bounds[1:], np.flatnonzero(ranges(1, lengths) % _LONGEST_LATTICE == 0) + 1)
-        characters, bounds = np.insert(characters, cuts, SPACE), np.append(
-            0, cuts + np.arange(1, len(cuts) + 1)
-        )
+        characters = np.insert(characters, cuts, SPACE)
+        bounds = np.append(0, cuts + np.arange(1, len(cuts) + 1))
         for some in portions(np.diff(bounds), _CHARACTERS_PER_DECODING):
             low, high = bounds[some.start], bounds[some.stop]
             characters[low:high] = self._viterbi(
                 characters[low:high], bounds[some.start : some.stop + 1] - low
             )
         encoded = characters[characters != _DROPPED].tobytes().decode("utf-32-le").encode()
-        byte_bounds = bounds_of(np.searchsorted([1, 0x80, 0x800, 0x10000], characters, side="right"))
+        byte_bounds = bounds_of(np.searchsorted(_UTF8_CODE_POINTS, characters, side="right"))
         span_bounds = span_bounds + np.searchsorted(cuts, span_bounds, side="right")
         return pack_bytes(np.frombuffer(encoded, np.uint8), byte_bounds[span_bounds])
 
@@ -160,10 +160,10 @@ class CharacterModel:
 
 
 def _spans(texts: pa.Array) -> _Spans:
+    """Cut texts into spans. ``joined`` marks the words that continue a run of lone characters."""
     words = spaced_words(pc.utf8_lower(texts))
-    surplus = words.ends - words.starts - np.searchsorted(
-        [0, 0xC0, 0xE0, 0xF0], words.data[words.starts], "right"
-    )
+    first_character_bytes = np.searchsorted(_UTF8_LEAD_BYTES, words.data[words.starts], side="right")
+    surplus = words.ends - words.starts - first_character_bytes
     closes_run = (surplus == 0) | ((surplus == 1) & np.isin(words.data[words.ends - 1], list(b".,;:?!")))
     joined = np.zeros(len(surplus) + 1, bool)
     joined[1:-1] = (surplus[:-1] == 0) & closes_run[1:]
@@ -226,6 +226,7 @@ def _slots(grams: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_grams(batches: Batches) -> np.ndarray:
+    """Count the 1- to 5-grams, and their contexts, in the spans that show no sign of disguise."""
     counts = np.zeros(1 << _TABLE_BITS, np.float32)
     for spans in map(_spans, text_portions(batches, PORTION_BYTES)):
         repeats = spans.repeats()

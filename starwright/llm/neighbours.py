@@ -8,6 +8,7 @@ lengths are compared as if padded with zeros.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,9 +20,12 @@ from pyspark.sql import functions as F
 
 from starwright.llm.ragged import bounds_of, owners, places_in_runs, ranges
 from starwright.llm.routing import Router, learn_router
-from starwright.llm.tasks import Batches, Columns, map_partitions, share, stored
+from starwright.llm.tasks import Batches, Columns, intermediates, map_partitions, share, stored
 from starwright.operators.rows import first_per_key, top_k_per_group
 
+logger = logging.getLogger(__name__)
+
+_VECTORS = "vec_id long, embedding array<double>"
 _MATCHES = "query_id long, vec_id long, score double, partition int"
 _QUERIES_PER_PRODUCT = 256
 _SAMPLE_PER_PARTITION = 256
@@ -49,20 +53,19 @@ def build_index(
     By default there are half as many partitions as the square root of the number of vectors, as far
     as ``sample_size`` allows 256 examples of each.
     """
-    usable = stored(_usable(vectors), "vectors")
-    count, dimensions = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    sample = _matrix(_sample(usable, count, sample_size), dimensions) if count else np.ones((1, 1))
-    partitions = partitions or min(math.isqrt(count) // 2, sample_size // _SAMPLE_PER_PARTITION)
-    router = learn_router(sample, min(max(partitions, 1), len(sample)))
-    shared = share(vectors.sparkSession, router)
-
-    def assign(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            yield *batch.columns, shared.value.logits(_matrix(batch, dimensions)).argmax(axis=1)
-
-    rows = stored(
-        map_partitions(usable, assign, "vec_id long, embedding array<double>, partition int"), "index"
-    )
+    with intermediates(vectors.sparkSession) as store:
+        usable = store(_usable(vectors))
+        count, dimensions = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
+        sample = _matrix(_sample(usable, count, sample_size), dimensions) if count else np.ones((1, 1))
+        partitions = partitions or min(math.isqrt(count) // 2, sample_size // _SAMPLE_PER_PARTITION)
+        router = learn_router(sample, min(max(partitions, 1), len(sample)))
+        shared = share(vectors.sparkSession, router)
+
+        def assign(batches: Batches) -> Iterator[Columns]:
+            for batch in batches:
+                yield *batch.columns, shared.value.logits(_matrix(batch, dimensions)).argmax(axis=1)
+
+        rows = stored(map_partitions(usable, assign, f"{_VECTORS}, partition int"), "vector-index")
     return PartitionedIndex(rows, router, _partition_sizes(rows, len(router.output_biases)))
 
 
@@ -84,27 +87,15 @@ def nearest_neighbours(
     A partition's rows and visitors are both cut into blocks of about ``tile_rows``, and a task
     compares one block of each, so neither a crowded partition nor a popular one overloads it.
     """
-    queries = stored(_usable(queries), "query-vectors")
-    curve = recall_by_probes(index, _sample(queries, queries.count(), calibration_queries), k)
-    probes, dimensions, sizes = int(np.searchsorted(curve, recall)) + 1, index.dimensions, index.sizes
-    shared = share(queries.sparkSession, index.router)
-
-    def route(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            order = np.argsort(-shared.value.logits(_matrix(batch, dimensions)), axis=1)
-            seen_before = np.cumsum(sizes[order], axis=1) - sizes[order]
-            visited = ((np.arange(len(sizes)) < probes) | (seen_before <= k)) & (sizes[order] > 0)
-            yield *batch.columns, pa.LargeListArray.from_arrays(
-                bounds_of(visited.sum(axis=1)), order[visited]
-            )
-
-    routes = stored(
-        map_partitions(queries, route, "vec_id long, embedding array<double>, route array<int>"), "routes"
-    )
+    with intermediates(queries.sparkSession) as store:
+        queries = store(_usable(queries))
+        curve = recall_by_probes(index, _sample(queries, queries.count(), calibration_queries), k)
+        probes = int(np.searchsorted(curve, recall)) + 1
+        logger.info("probing %d of %d partitions for a recall of %.3f", probes, len(curve), curve[probes - 1])
+        routes = stored(_routes(index, queries, probes, k), "routes")
     visits = routes.select("vec_id", "embedding", F.explode("route").alias("partition"))
-    row_blocks, query_blocks = _blocks(sizes, tile_rows), _blocks(
-        _partition_sizes(visits, len(sizes)), tile_rows
-    )
+    row_blocks, dimensions = _blocks(index.sizes, tile_rows), index.dimensions
+    query_blocks = _blocks(_partition_sizes(visits, len(curve)), tile_rows)
     tile = ["partition", "row_block", "query_block"]
     visits = visits.withColumns(
         {"query_block": _own_block(query_blocks), "row_block": _every_block(row_blocks)}
@@ -135,6 +126,21 @@ def recall_by_probes(index: PartitionedIndex, queries: pa.Table, k: int) -> np.n
     return np.cumsum(np.bincount(found_at, minlength=len(index.sizes))) / len(found_at)
 
 
+def _routes(index: PartitionedIndex, queries: DataFrame, probes: int, k: int) -> DataFrame:
+    """Add each query's ``route``: its likeliest partitions, and further ones until they hold ``k`` others."""
+    shared, dimensions, sizes = share(queries.sparkSession, index.router), index.dimensions, index.sizes
+
+    def route(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            order = np.argsort(-shared.value.logits(_matrix(batch, dimensions)), axis=1)
+            seen_before = np.cumsum(sizes[order], axis=1) - sizes[order]
+            visited = ((np.arange(len(sizes)) < probes) | (seen_before <= k)) & (sizes[order] > 0)
+            bounds = bounds_of(visited.sum(axis=1))
+            yield *batch.columns, pa.LargeListArray.from_arrays(bounds, order[visited])
+
+    return map_partitions(queries, route, f"{_VECTORS}, route array<int>")
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
@@ -211,8 +217,7 @@ def _shortlist(
         rough = np.where(others, asked[some] @ vectors.T, -np.inf)
         last = max(len(eligible) - k, 0)
         slack = 1e-12 * np.abs(asked[some]).sum(axis=1) * np.abs(vectors).max()
-        query, row = np.nonzero(
-            others & (rough >= (np.partition(rough, last, axis=1)[:, last] - slack)[:, None])
-        )
+        least = np.partition(rough, last, axis=1)[:, last] - slack
+        query, row = np.nonzero(others & (rough >= least[:, None]))
         pairs.append(np.array([first + query, eligible[row]]))
     return np.hstack(pairs)

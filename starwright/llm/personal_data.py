@@ -186,7 +186,6 @@ def _score(recogniser: Recogniser, before: Column, after: Column) -> Column:
     def mentions(words: str) -> Column:
         return nearby.rlike(rf"(?iU)\b(?:{words})\b").cast("int")
 
-    score = recogniser.score + CONTEXT_WEIGHT * (
-        mentions(recogniser.supporting) - mentions(recogniser.opposing)
-    )
+    balance = mentions(recogniser.supporting) - mentions(recogniser.opposing)
+    score = recogniser.score + CONTEXT_WEIGHT * balance
     return F.round(F.greatest(F.lit(0.0), F.least(F.lit(1.0), score)), 4)

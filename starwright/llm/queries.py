@@ -137,3 +137,17 @@ def pseudo_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Train a masked language model on all documents, and score each of them with it."""
     docs = _documents(spark, folder)
     return score_documents(docs, train_masked_model(docs))
+
+
+ALL_QUERIES = (
+    predicted_languages,
+    texts_without_repeated_chunks,
+    near_duplicate_classes,
+    benchmark_leaks,
+    personal_data_spans,
+    toxicity_scores,
+    pseudo_likelihoods,
+    packed_pieces,
+    token_file_digests,
+    embedding_neighbours,
+)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starwright.llm import line_chunks as chunking
 from starwright.llm import queries, tasks
+from starwright.llm.__main__ import main
 from starwright.llm.line_chunks import line_chunks, remove_repeated_chunks
 from starwright.session import checkpoint, session_settings
 from tests.compare import assert_rows
@@ -82,7 +83,8 @@ def test_a_text_of_very_many_lines(documents):
     assert_rows(found, [(0, len(text), 0), (1, 0, 200_000)])
 
 
-def test_the_sample(spark, sample_folder):
+def test_the_sample_from_the_command_line(spark, sample_folder, tmp_path):
     expected = one_by_one(queries.read_table(spark, sample_folder, "documents"))
     assert any(removed for *_, removed in expected)
-    assert_rows(queries.texts_without_repeated_chunks(spark, sample_folder), expected)
+    main(["texts-without-repeated-chunks", "--tables", sample_folder, "--output", f"{tmp_path}/out"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
