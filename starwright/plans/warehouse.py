@@ -14,7 +14,9 @@ from starwright.operators.constraints import refusals_as_errors, require_none
 from starwright.operators.dimensions import CALENDAR_SCHEMA, calendar_key
 from starwright.operators.history import HistorySpec, check_history, scd2_merge
 from starwright.operators.joins import flatten_hierarchy
+from starwright.operators.rows import empty_table, first_per_key, union_all
 from starwright.plans.runs import LoadLog
+from starwright.sources import folders
 from starwright.sources.parquet import BatchTable, ParquetTable, PartitionedTable
 from starwright.spec import Field, TableSpec
 
@@ -97,8 +99,9 @@ def fact_partition(order_time: Column) -> Column:
 class HistoryTable:
     """A stored Type 2 dimension.
 
-    Each merge publishes one batch, holding the versions that it closed and all open ones. So closed
-    history is never rewritten, and a merge that fails or is stopped leaves the dimension as it was.
+    Each merge publishes one batch, holding the versions that it closed and the open ones: all of them,
+    or after a partial merge only those of its members. So closed history is never rewritten, and a
+    merge that fails or is stopped leaves the dimension as it was.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: HistorySpec) -> None:
@@ -106,18 +109,29 @@ class HistoryTable:
         schema = StructType([*spec.schema, StructField("is_open", BooleanType())])
         self._merges = BatchTable(spark, path, schema, partition_by=("is_open",))
 
-    def current(self) -> DataFrame:
-        """Read the open versions."""
-        return self._merges.read_latest().where("is_open").drop("is_open")
+    def current(self, members: BatchKeys | None = None) -> DataFrame:
+        """Read the open versions, or at least those of some ``members``."""
+        parts = []
+        for age, batch in enumerate(reversed(self._merges.batches())):
+            part = self._merges.read_batches([batch]).where("is_open").drop("is_open")
+            parts.append((part if members is None else members.narrow(part)).withColumn("_age", F.lit(age)))
+            if not folders.exists(self._merges.spark, self._partial_marker(batch)):
+                break
+        if not parts:
+            return empty_table(self._merges.spark, self.spec.schema)
+        latest = parts[0] if len(parts) == 1 else first_per_key(union_all(parts), [self.spec.id], ["_age"])
+        return latest.drop("_age")
 
     def read(self) -> DataFrame:
         """Read all versions."""
         return self._closed().unionByName(self.current())
 
-    def merge(self, snapshots: DataFrame, batch: int | None = None) -> None:
+    def merge(self, snapshots: DataFrame, batch: int | None = None, partial: bool = False) -> None:
         """Merge snapshot rows, and publish the result if its keys and open versions are sound.
 
-        ``batch`` must rise from merge to merge, and makes the call safe to repeat.
+        ``batch`` must rise from merge to merge, and makes the call safe to repeat. A ``partial`` merge
+        reads and writes only the members in ``snapshots``, whose ids must be integers. Each one adds to
+        the cost of reading, until the next whole merge.
         """
         published = self._merges.batches()
         if batch is None:
@@ -134,10 +148,16 @@ class HistoryTable:
             dimension = clashing.unionByName(stored.drop("is_open"))
             require_none(check_history(dimension, self.spec), "the merged dimension is unsound")
 
-        merged = scd2_merge(self.current(), snapshots, self.spec)
+        if partial:
+            folders.create_marker(self._merges.spark, self._partial_marker(batch))
+        members = BatchKeys(snapshots, self.spec.id) if partial else None
+        merged = scd2_merge(self.current(members), snapshots, self.spec)
         with refusals_as_errors():
             self._merges.publish(batch, merged.selectExpr("*", "scd_end_date IS NULL AS is_open"), audit)
 
+    def _partial_marker(self, batch: int) -> str:
+        return f"{self._merges.path}/_partial/{batch}"
+
     def _closed(self) -> DataFrame:
         return self._merges.read().where("NOT is_open").drop("is_open")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegralType
 
 from starwright import model
 from starwright.operators.batches import BatchKeys
@@ -18,6 +19,8 @@ from starwright.sources.parquet import BatchTable, PartitionedTable
 from starwright.sources.tables import SOURCE_TABLES
 from starwright.streaming.inbox import start
 
+BATCHES_PER_WHOLE_MERGE = 16
+
 STREAMED_LINES = model.ORDER_ITEMS.extended(
     model.timestamp("loaded_at"),
     *model.ORDERS.pick("order_customer_id"),
@@ -43,8 +46,14 @@ def stream_history(
     """Merge each batch of snapshot rows, which must arrive in ``run_at`` order, into a dimension.
 
     A batch may hold several runs or part of one. The stream must be the dimension's only writer.
+    Most batches touch only their own members; now and then one gathers all open versions again.
     """
-    return start(snapshots, history.merge, folder, every)
+    has_integer_ids = isinstance(history.spec.natural_key.type, IntegralType)
+
+    def merge(rows: DataFrame, batch: int) -> None:
+        history.merge(rows, batch, partial=has_integer_ids and batch % BATCHES_PER_WHOLE_MERGE > 0)
+
+    return start(snapshots, merge, folder, every)
 
 
 class LineLoader:

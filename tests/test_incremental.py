@@ -13,10 +13,10 @@ from starwright.operators.columns import conform
 from starwright.operators.facts import COMPLETED, open_accumulating
 from starwright.plans import loading, updates
 from starwright.plans.inputs import Staging
-from starwright.plans.warehouse import PRICE_HISTORY, Warehouse
+from starwright.plans.warehouse import PRICE_HISTORY, SEGMENT_HISTORY, HistoryTable, Warehouse
 from starwright.sources.parquet import replace_table
 from starwright.sources.tables import SOURCE_TABLES
-from starwright.streaming.facts import LineLoader
+from starwright.streaming.facts import LineLoader, stream_history
 from starwright.streaming.inbox import Inbox
 from starwright.streaming.monitors import OverdueLines
 from tests.compare import assert_rows
@@ -35,11 +35,15 @@ def source(spark, tmp_path):
         ids = spark.range(HISTORY + 2 * (name in ("src_orders", "src_shipments")))
         ids = ids if run_at == FIRST else spark.range(HISTORY + 2).where(F.col("id").isin(LATE_IDS))
         rows = ids.selectExpr(
-            *(f"id AS {column}" for column in ("order_id", "order_item_id", "order_customer_id")),
+            *(
+                f"id AS {column}"
+                for column in ("order_id", "order_item_id", "order_customer_id", "customer_id")
+            ),
             *(f"id + {HISTORY * run_at.month} AS {column}" for column in ("row_no", "line_no")),
             *(f"TIMESTAMP_NTZ '{run_at}' AS {column}" for column in ("run_at", "received_at", COMPLETED)),
             "'12/31/2015 10:00' AS order_date",
             "'Same Day' AS shipping_mode",
+            f"'{run_at:%B}' AS customer_segment",
         )
         conform(rows, SOURCE_TABLES[name]).write.parquet(f"{tmp_path}/{name}", mode="append")
         return spark.read.parquet(f"{tmp_path}/{name}")
@@ -103,3 +107,16 @@ def test_a_small_batch_of_a_stream_does_not_process_the_history(spark, source, r
             monitor.start(items, feed, orders, due_after_hours=1).awaitTermination()
     assert work.rows_shuffled < 100 and work.rows_written < 100
     assert loader.fact.read().count() == monitor.open_alerts().count() == HISTORY + 2
+
+
+def test_a_small_batch_of_snapshots_touches_only_its_members(spark, source, recorded, tmp_path):
+    history = HistoryTable(spark, f"{tmp_path}/history", SEGMENT_HISTORY)
+    for run_at in (FIRST, SECOND):
+        snapshots = source("src_customers", run_at)
+        with recorded() as work:
+            stream_history(inbox(spark, tmp_path, "src_customers"), history, str(tmp_path)).awaitTermination()
+    assert work.rows_shuffled < 100 and work.rows_written == 4
+    for _ in range(2):
+        assert_rows(history.current().groupBy("version_no").count(), [(1, HISTORY + 1), (2, 1)])
+        assert history.read().count() == HISTORY + 3
+        history.merge(snapshots.limit(0))

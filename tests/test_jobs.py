@@ -140,9 +140,8 @@ def test_a_refused_batch_adds_nothing_and_a_repeated_one_nothing_more(spark, tab
         (3, RUNS[1], None),
         (4, RUNS[2], 1),
     )
-    stored, rules = BatchTable(spark, str(tmp_path), rows.schema), TableSpec(
-        "t", (model.bigint("id", required=True),)
-    )
+    stored = BatchTable(spark, str(tmp_path), rows.schema)
+    rules = TableSpec("t", (model.bigint("id", required=True),))
     for _ in range(2):
         assert_rows(
             staging.append_checked_batches(rows, rules, stored),

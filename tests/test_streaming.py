@@ -132,9 +132,10 @@ def test_an_alert_is_raised_while_the_stream_runs_and_withdrawn_by_a_late_report
         (10, datetime(2015, 1, 2), datetime(2015, 1, 10)),
         (11, datetime(2015, 1, 3), datetime(2015, 3, 1)),
     )
-    replays = inbox.Replay(items, ["row_no"], f"{tmp_path}/a", 1), inbox.Replay(
-        feed, ["received_at"], f"{tmp_path}/b"
-    )
+    replays = [
+        inbox.Replay(items, ["row_no"], f"{tmp_path}/items", min_batches=1),
+        inbox.Replay(feed, ["received_at"], f"{tmp_path}/feed"),
+    ]
     monitor, history = monitors.OverdueLines(spark, str(tmp_path)), []
     while sum(replay.deliver_next() for replay in replays):
         monitor.start(*(replay.stream() for replay in replays), orders).awaitTermination()
