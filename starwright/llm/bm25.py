@@ -74,7 +74,7 @@ class CorpusStatistics:
             for texts in text_portions(batches):
                 postings = _postings(texts)
                 np.add.at(totals, postings.buckets, np.float32(1))
-                totals[-3:] += len(texts), postings.counts.sum(), byte_lengths(texts).sum() + len(texts)
+                totals[-3:] += len(texts), postings.counts.sum(), byte_lengths(texts).sum()
             return totals
 
         totals = sum_over_partitions(longer_tasks(docs.select("text")), count, (1 << BUCKET_BITS) + 3)

@@ -41,7 +41,7 @@ _TABLE_BITS = 22
 _BACKOFF_WEIGHT = 8.0
 _DROPPED = 0
 _OUTER_PUNCTUATION = ".,;:?\"'()[]{}"
-_LONGEST_LATTICE = 4096
+_LONGEST_LATTICE = 1024
 _CHARACTERS_PER_DECODING = 1 << 17
 # The lowest first byte, and the lowest code point, of a character of one to four bytes.
 _UTF8_LEAD_BYTES = [0, 0xC0, 0xE0, 0xF0]
@@ -89,7 +89,7 @@ class CharacterModel:
         """Return the likeliest original of each text, as lower-case words that each end in a space.
 
         An ordinary word without a doubled letter stays as it is, as does a span without letters.
-        The context starts afresh every 4,096 characters of one span. Null becomes the empty text.
+        The context starts afresh every 1,024 characters of one span. Null becomes the empty text.
         """
         spans = _spans(texts)
         is_letter = _in_categories(spans.characters, "LM")

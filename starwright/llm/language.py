@@ -30,7 +30,7 @@ from starwright.llm.tasks import (
     whole_text,
 )
 from starwright.llm.training import softmax
-from starwright.llm.words import plain_words
+from starwright.llm.words import Words, plain_words
 
 UNDETERMINED = "und"
 
@@ -40,6 +40,8 @@ _UNSEEN_SHARE = 1e-3
 _UNKNOWN_SHARE = 1e-2
 # Each distinct word of a portion is segmented once, so larger portions save work.
 _PORTION_BYTES = 3 << 20
+# The forward pass takes a step per byte of the longest word, so a longer run of letters counts as several.
+_LONGEST_WORD = 1024
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ class LanguageModels:
         """
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        words = plain_words(texts, digits=False)
+        words = _words(texts)
         (distinct, codes), owners = words.distinct(), words.text_numbers
         models = np.vstack([self.probabilities, _UNKNOWN_SHARE * self.trie.uniform])
         by_word = Lattice(self.trie, distinct).log_likelihoods(models)
@@ -112,6 +114,10 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     return annotate(docs, lambda texts: shared.value.identify(texts), schema, _PORTION_BYTES)
 
 
+def _words(texts: pa.Array) -> Words:
+    return plain_words(texts, digits=False).no_longer_than(_LONGEST_WORD)
+
+
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
     for language in batch["lang"].unique().to_pylist():
         yield language, batch.filter(pc.equal(batch["lang"], language))
@@ -120,7 +126,7 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
 def _count_words(batches: Batches) -> Iterator[Columns]:
     for batch in regroup(batches, _PORTION_BYTES):
         for language, rows in _by_language(batch):
-            distinct, codes = plain_words(rows["text"], digits=False).distinct()
+            distinct, codes = _words(rows["text"]).distinct()
             yield pa.repeat(language, len(distinct)), distinct, np.bincount(codes)
 
 

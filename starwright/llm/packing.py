@@ -27,6 +27,8 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 
 # Beyond this many shards, a task packs several of them, one after another.
 _MAX_TASKS = 100_000
+# Every retrieval ranks a whole shard, so even an empty document takes up this much of one.
+_ROW_BYTES = 256
 
 
 def pack_documents(
@@ -50,11 +52,11 @@ def pack_documents(
     rows = docs.select(F.col("doc_id").cast("long"), whole_text())
     corpus = CorpusStatistics.of(rows)
     statistics, shared_encoder = share(docs.sparkSession, corpus), share(docs.sparkSession, encoder)
-    shards = max(1, math.ceil(corpus.size / shard_bytes))
+    shards = max(1, math.ceil((corpus.size + _ROW_BYTES * corpus.documents) / shard_bytes))
 
     def pack_shards(batches: Batches) -> Iterator[Columns]:
         first_sequence = TaskContext.get().partitionId() << 32
-        for batch in regroup(batches, shard_bytes * 3 // 2):
+        for batch in regroup(batches, shard_bytes * 3 // 2, _ROW_BYTES):
             ids, bounds = shared_encoder.value.encode(batch["text"])
             lengths = np.diff(bounds)
             retrieve = partial(InvertedIndex(batch["text"], statistics.value).scores, query_terms=query_terms)

@@ -88,12 +88,12 @@ def text_portions(batches: Batches, budget: int = PORTION_BYTES) -> Iterator[pa.
             yield batch["text"][portion]
 
 
-def regroup(batches: Batches, budget: int) -> Batches:
-    """Cut and join batches so that each holds about ``budget`` bytes of ``text``, in the same order."""
+def regroup(batches: Batches, budget: int, row_bytes: int = 1) -> Batches:
+    """Cut and join batches to about ``budget`` bytes each, a row being its text plus ``row_bytes``."""
     waiting, filled = [], 0
     for batch in batches:
         while batch.num_rows:
-            totals = filled + np.cumsum(byte_lengths(batch["text"]) + 1)
+            totals = filled + np.cumsum(byte_lengths(batch["text"]) + row_bytes)
             taken = min(int(np.searchsorted(totals, budget)) + 1, batch.num_rows)
             waiting.append(batch[:taken])
             batch, filled = batch[taken:], totals[taken - 1]

@@ -34,14 +34,14 @@ class DocumentEncoder:
     """Encodes whole texts, without the tokenizer's own framing tokens, and appends ``end_id`` to each.
 
     A byte-level tokenizer never merges across the white space before a word. So texts are cut
-    there, and the ids of up to ``remembered_words`` words are kept for reuse. The result equals
+    there, and up to ``cache_bytes`` of words and their ids are kept for reuse. The result equals
     that of encoding each text in one piece, which is what any other kind of tokenizer gets.
     """
 
-    def __init__(self, path: str, end_id: int = 0, remembered_words: int = 1_000_000) -> None:
+    def __init__(self, path: str, end_id: int = 0, cache_bytes: int = 44 << 20) -> None:
         self.definition = Path(path).read_text(encoding="utf-8")
         self.end_id = end_id
-        self.remembered_words = remembered_words
+        self.cache_bytes = cache_bytes
         self._remembered: list[pa.RecordBatch] = []
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -134,10 +134,10 @@ class DocumentEncoder:
 
     def _remember(self, new: pa.RecordBatch) -> None:
         """Keep words while there is room. Only the last chunk is ever copied."""
-        if (room := self.remembered_words - sum(map(len, self._remembered))) > 0:
+        if sum(chunk.nbytes for chunk in [*self._remembered, new]) <= self.cache_bytes:
             is_open = self._remembered and len(self._remembered[-1]) < _WORDS_PER_CHUNK
             earlier = [self._remembered.pop()] if is_open else []
-            self._remembered.append(pa.concat_batches([*earlier, new[:room]]))
+            self._remembered.append(pa.concat_batches([*earlier, new]))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode words in runs, which is faster than one by one, and cut the ids apart by their bytes."""

@@ -60,6 +60,13 @@ class Words:
         """The text that each word belongs to."""
         return owners(self.counts)
 
+    def no_longer_than(self, limit: int) -> Words:
+        """Cut every word of more than ``limit`` bytes into several."""
+        parts = -((self.starts - self.ends) // limit)
+        starts = np.repeat(self.starts, parts) + limit * ranges(0, parts)
+        ends = np.minimum(np.repeat(self.ends, parts), starts + limit)
+        return Words(self.data, starts, ends, bounds_of(parts)[self.bounds])
+
     def distinct(self) -> tuple[pa.Array, np.ndarray]:
         """Return the distinct words as bytes, and each word's place among them."""
         edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))

@@ -51,7 +51,7 @@ def test_documents_on_one_topic_share_sequences(documents):
     texts = [
         f"{prose(n, 10)} {' '.join(f'topic{n % 20}term{term}' for term in range(8))}" for n in range(400)
     ]
-    pieces = pack_documents(documents(*texts), queries.standard_encoder(), window=256, shard_bytes=20_000)
+    pieces = pack_documents(documents(*texts), queries.standard_encoder(), window=256, shard_bytes=48_000)
     ordered = sorted(pieces.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
     same_topic = [a.doc_id % 20 == b.doc_id % 20 for a, b in zip(ordered, ordered[1:]) if b.offset]
     assert np.mean(same_topic) > 12 * (1 / 20)

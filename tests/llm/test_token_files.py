@@ -26,7 +26,7 @@ AWKWARD_PIECES = [" ", " ", "\n", "\t", "\r", "\x1c", "\x85", " ", " ", "　"
 
 @cache
 def forgetful_encoder():
-    return DocumentEncoder(vocabulary_file("byte_bpe_50k.json"), remembered_words=50)
+    return DocumentEncoder(vocabulary_file("byte_bpe_50k.json"), cache_bytes=3000)
 
 
 @settings(deadline=None, database=None, max_examples=400)
