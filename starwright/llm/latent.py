@@ -89,8 +89,8 @@ def fit_latent_space(
     frequencies = np.array(
         [sum_over_partitions(table, _count_passages, TERMS, np.float64) for table in tables]
     )
-    sizes = frequencies[:, 0]
-    idf = np.log((sizes.sum() + 1) / (frequencies.sum(axis=0) + 0.5)).astype(np.float32)
+    sizes = frequencies[:, 0].tolist()
+    idf = np.log((sum(sizes) + 1) / (frequencies.sum(axis=0) + 0.5)).astype(np.float32)
     idf[0] = 0
 
     def gram_times(probe: np.ndarray) -> np.ndarray:
@@ -102,16 +102,22 @@ def fit_latent_space(
     for _ in range(power_iterations):
         probe = np.linalg.qr(gram_times(probe))[0].astype(np.float32)
     sketch = gram_times(probe)
-    factor, _ = _whitened(sketch, probe.T @ sketch)
-    basis, singular_values = _whitened(factor, factor.T @ factor)
-    return LatentSpace(idf, np.ascontiguousarray(basis[:, :rank], np.float32), singular_values[:rank])
+    to_factor, _ = _inverse_root(_inner_products(probe, sketch))
+    to_basis, singular_values = _inverse_root(to_factor.T @ _inner_products(sketch, sketch) @ to_factor)
+    basis = sketch @ (to_factor @ to_basis[:, :rank]).astype(np.float32)
+    return LatentSpace(idf, basis, singular_values[:rank])
 
 
-def _whitened(matrix: np.ndarray, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Divide ``matrix`` by the square root of ``gram``, leaving out directions that are mere rounding."""
+def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Return ``left.T @ right`` in double precision, without a full copy of either in that precision."""
+    return sum(a.T.astype(float) @ b for a, b in zip(np.vsplit(left, 16), np.vsplit(right, 16)))
+
+
+def _inverse_root(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return W with ``W.T @ gram @ W = I``, and the roots of the eigenvalues above rounding error."""
     values, vectors = np.linalg.eigh(gram)
     kept = np.flatnonzero(values > 1e-6 * values.max(initial=0))[::-1]
-    return matrix @ (vectors[:, kept] / np.sqrt(values[kept])), np.sqrt(values[kept])
+    return vectors[:, kept] / np.sqrt(values[kept]), np.sqrt(values[kept])
 
 
 def _passages(batches: Batches) -> Iterator[Passages]:
