@@ -46,13 +46,14 @@ def pack_documents(
     sequence ids are unique but not consecutive.
 
     Every row is one document, even with a null or repeated ``doc_id``. A null or empty text is just
-    the end id, and a long one spans several sequences. Ties between neighbours go to the lower id.
+    the end id, and a long one spans several sequences. Ties between neighbours go by a fixed order.
     Other columns are ignored, and an empty table gives no pieces.
     """
     rows = docs.select(F.col("doc_id").cast("long"), whole_text())
     corpus = CorpusStatistics.of(rows)
     statistics, shared_encoder = share(docs.sparkSession, corpus), share(docs.sparkSession, encoder)
-    shards = max(1, math.ceil((corpus.size + _ROW_BYTES * corpus.documents) / shard_bytes))
+    shards = math.ceil((corpus.size + _ROW_BYTES * corpus.documents) / shard_bytes)
+    tasks = min(max(shards, 1), _MAX_TASKS)
 
     def pack_shards(batches: Batches) -> Iterator[Columns]:
         first_sequence = TaskContext.get().partitionId() << 32
@@ -66,13 +67,16 @@ def pack_documents(
             yield batch["doc_id"].take(doc), start, length, lengths[doc], sequence, offset, piece_ids
             first_sequence = sequence.max() + 1
 
-    # Documents with the same topic term meet in a shard. A term that could fill much of one is salted.
+    # Documents with the same topic term meet in a shard. A term that could fill a whole task is salted.
+    # In a large corpus every bucket holds many rare terms, so only what exceeds that counts.
     routed = annotate(rows, lambda texts: _topic_terms(texts, statistics.value), "topic long, holders double")
-    salts = F.floor(F.col("holders") * shards / max(corpus.documents, 1)) + 1
-    salted = F.xxhash64("topic", F.pmod(F.xxhash64("doc_id", "text"), salts))
-    sharded = routed.select("doc_id", "text", F.pmod(salted, F.lit(shards)).cast("int").alias("shard"))
-    sharded = sharded.repartitionById(min(shards, _MAX_TASKS), "shard")
-    return map_partitions(sharded.sortWithinPartitions("shard", "doc_id", "text"), pack_shards, PIECES)
+    holders = F.greatest(F.col("holders") - 2 * float(np.median(corpus.frequencies)), F.lit(0))
+    salts = F.floor(holders * tasks / max(corpus.documents, 1)) + 1
+    key = F.xxhash64("topic", F.pmod(F.xxhash64("doc_id", "text"), salts)).alias("key")
+    dealt = routed.select("doc_id", "text", key).repartitionById(
+        tasks, F.pmod("key", F.lit(tasks)).cast("int")
+    )
+    return map_partitions(dealt.sortWithinPartitions("key", "doc_id", "text"), pack_shards, PIECES)
 
 
 def fill_windows(
@@ -118,12 +122,13 @@ def _topic_terms(texts: pa.Array, statistics: CorpusStatistics) -> Columns:
     """
     words = plain_words(texts)
     hashes = words.hashes()
-    buckets = (hashes >> (64 - BUCKET_BITS)).view(np.int64)
-    frequencies = statistics.frequencies[buckets]
+    terms = (hashes >> 32).view(np.int64)
+    frequencies = statistics.frequencies[terms >> 32 - BUCKET_BITS]
     draws = hashes.astype(np.uint32).astype(np.float32) / np.square(statistics.idf(frequencies))
     draws[frequencies < 2] = np.inf
-    # Positive floats order like their bits, so one minimum finds the lowest draw and its bucket.
-    ranked = draws.view(np.int32).astype(np.int64) << BUCKET_BITS | buckets
+    # Positive floats order like their bits, so one minimum finds the lowest draw and its term.
+    ranked = draws.view(np.int32).astype(np.int64) << 32 | terms
     topics, has_words = np.full(len(texts), -1), words.counts > 0
-    topics[has_words] = np.minimum.reduceat(ranked, words.bounds[:-1][has_words]) % (1 << BUCKET_BITS)
-    return topics, np.where(has_words, statistics.frequencies[topics], statistics.documents)
+    topics[has_words] = np.minimum.reduceat(ranked, words.bounds[:-1][has_words])
+    holders = statistics.frequencies[topics.astype(np.uint32) >> 32 - BUCKET_BITS]
+    return topics, np.where(has_words, holders, statistics.documents)

@@ -127,7 +127,8 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     repeats = rare.where("n > 1").groupBy("row").agg(F.sum(F.log("n")).alias("log_counts"))
     by_counts = F.coalesce("log_counts", F.lit(0)) - F.col("n_rare") * math.log(model.rare_total)
     total = F.col("by_network") + by_counts
-    return scored.withColumn("n_rare", F.size("rare")).join(repeats, "row", "left").select(
+    joined = scored.withColumn("n_rare", F.size("rare")).join(repeats, "row", "left")
+    return joined.select(
         "doc_id",
         "n_tokens",
         total.alias("pseudo_log_likelihood"),

@@ -64,16 +64,14 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, and give each one's place and checksum as read back."""
     output = scratch_folder(spark, "tokens")
     write_token_files(read_table(spark, folder, "documents"), output, standard_encoder())
-    return read_token_files(spark, output).select(
-        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
-    )
+    read_back = read_token_files(spark, output)
+    return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for every document which benchmark items it holds, and how much of the best-covered one."""
-    searched = find_leaks(
-        _documents(spark, folder).select("doc_id", "text"), read_table(spark, folder, "benchmark")
-    )
+    docs = _documents(spark, folder).select("doc_id", "text")
+    searched = find_leaks(docs, read_table(spark, folder, "benchmark"))
     overlap = F.coalesce(F.array_max("leaks.overlap"), F.lit(0.0))
     return searched.select(
         "doc_id", "contaminated", overlap.alias("overlap"), F.col("leaks.item_id").alias("item_ids")
@@ -88,9 +86,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(
-            F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
-        )
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     return find_personal_data(_documents(spark, folder)).select(
         "doc_id",

@@ -184,7 +184,7 @@ def longer_tasks(df: DataFrame, factor: int = 4) -> DataFrame:
 def sample_per_label(df: DataFrame, label: str, key: str, bound: int) -> DataFrame:
     """Return up to ``bound`` distinct ``key`` values per ``label``, the same ones on every run.
 
-    A hash filter thins each label to about twice the bound before any key is shuffled.
+    A hash filter thins each label to about twice the bound before its keys meet in one task.
     """
     drawn = df.select(label, key, (F.xxhash64(key) / 2.0**64 + 0.5).alias("draw"))
     sizes = drawn.groupBy(label).agg(F.count_distinct("draw")).collect()
