@@ -52,8 +52,8 @@ def pack_documents(
     rows = docs.select(F.col("doc_id").cast("long"), whole_text())
     corpus = CorpusStatistics.of(rows)
     statistics, shared_encoder = share(docs.sparkSession, corpus), share(docs.sparkSession, encoder)
-    shards = math.ceil((corpus.size + _ROW_BYTES * corpus.documents) / shard_bytes)
-    tasks = min(max(shards, 1), _MAX_TASKS)
+    total_bytes = corpus.size + _ROW_BYTES * max(corpus.documents, 1)
+    tasks = min(math.ceil(total_bytes / shard_bytes), _MAX_TASKS)
 
     def pack_shards(batches: Batches) -> Iterator[Columns]:
         first_sequence = TaskContext.get().partitionId() << 32
@@ -67,11 +67,12 @@ def pack_documents(
             yield batch["doc_id"].take(doc), start, length, lengths[doc], sequence, offset, piece_ids
             first_sequence = sequence.max() + 1
 
-    # Documents with the same topic term meet in a shard. A term that could fill a whole task is salted.
+    # Documents with the same topic term meet in a shard. A term that could fill half a task is salted.
     # In a large corpus every bucket holds many rare terms, so only what exceeds that counts.
     routed = annotate(rows, lambda texts: _topic_terms(texts, statistics.value), "topic long, holders double")
     holders = F.greatest(F.col("holders") - 2 * float(np.median(corpus.frequencies)), F.lit(0))
-    salts = F.floor(holders * tasks / max(corpus.documents, 1)) + 1
+    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+    salts = F.floor(2 * holders * row_bytes / (total_bytes / tasks)) + 1
     key = F.xxhash64("topic", F.pmod(F.xxhash64("doc_id", "text"), salts)).alias("key")
     dealt = routed.select("doc_id", "text", key).repartitionById(
         tasks, F.pmod("key", F.lit(tasks)).cast("int")
