@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from copy import deepcopy
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -34,7 +34,7 @@ from starwright.llm.tasks import (
 )
 from starwright.llm.training import Adam
 from starwright.llm.window_network import WindowNetwork
-from starwright.llm.words import spaced_words
+from starwright.llm.words import Words, spaced_words
 from starwright.operators.joins import lookup
 
 RARE = 0
@@ -64,6 +64,15 @@ class Predictor:
         """Number the frequent tokens from 1, and all others as ``RARE``."""
         return self.vocabulary.get_indexer(hashes.view(np.int64)) + 1
 
+    def numbers_around(self, words: Words, chosen: np.ndarray) -> np.ndarray:
+        """Number only the tokens in the windows of the ``chosen`` ones, leaving the rest at 0."""
+        numbers, reach = np.zeros(len(words.starts), np.int32), self.network.reach
+        np.put(numbers, chosen[:, None] + np.arange(-reach, reach + 1), 1, mode="clip")
+        near = np.flatnonzero(numbers > 0)
+        in_windows = replace(words, starts=words.starts[near], ends=words.ends[near])
+        numbers[near] = self.numbers(in_windows.hashes())
+        return numbers
+
     def score(self, texts: pa.Array) -> Columns:
         """Return each text's number of tokens, the sum of the network's scores, and its rare tokens."""
         words = spaced_words(texts)
@@ -151,8 +160,9 @@ def _average_step(texts: DataFrame, predictor: Predictor, schedule: Schedule, ep
         # A large epsilon keeps the few sightings of a rare token from moving it at full speed.
         optimiser = Adam([network.parameters], schedule.learning_rate, epsilon=0.01)
         for words in map(spaced_words, text_portions(batches)):
-            stream, places = network.pad(shared.value.numbers(words.hashes()), words.counts)
-            masked = random.permutation(places[random.random(len(places)) < schedule.mask_rate])
+            chosen = np.flatnonzero(random.random(len(words.starts)) < schedule.mask_rate)
+            stream, places = network.pad(shared.value.numbers_around(words, chosen), words.counts)
+            masked = random.permutation(places[chosen])
             for first in range(0, len(masked), schedule.batch):
                 optimiser.step([network.gradient(stream, masked[first : first + schedule.batch])])
             seen += len(masked)

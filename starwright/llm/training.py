@@ -9,10 +9,10 @@ import numpy as np
 _SLICE = 1 << 15
 
 
-def softmax(logits: np.ndarray) -> np.ndarray:
-    """Turn each row of logits into probabilities."""
-    weights = np.exp(logits - logits.max(axis=1, keepdims=True))
-    weights /= weights.sum(axis=1, keepdims=True)
+def softmax(logits: np.ndarray, axis: int = 1) -> np.ndarray:
+    """Turn logits into probabilities that add up to 1 along ``axis``."""
+    weights = np.exp(logits - logits.max(axis=axis, keepdims=True))
+    weights /= weights.sum(axis=axis, keepdims=True)
     return weights
 
 

@@ -70,10 +70,10 @@ class WindowNetwork:
         gradient, hidden_error = np.zeros_like(self.parameters), np.zeros_like(hidden)
         choices = (self._choices(flat, stream[places]) for flat in (self.parameters, gradient))
         for (rows, weights, targets), (_, of_weights, _) in zip(*choices):
-            error = softmax(hidden[rows] @ weights.T)
-            error[np.arange(len(targets)), targets] -= 1
-            of_weights += error.T @ hidden[rows]
-            hidden_error[rows] += error @ weights
+            error = softmax(weights @ hidden[rows].T, axis=0)
+            error[targets, np.arange(len(targets))] -= 1
+            of_weights += error @ hidden[rows]
+            hidden_error[rows] += error.T @ weights
 
         hidden_error = (hidden_error * (1 - np.square(hidden)))[:, :-1]
         (embeddings, hidden_weights, *_), of_layers = self._views(self.parameters), self._views(gradient)
