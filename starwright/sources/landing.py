@@ -43,6 +43,7 @@ REJECT_SCHEMA = TableSpec(
     ),
 ).schema
 UNREADABLE = "unreadable_file"
+SPLIT_BYTES = 128 << 20
 
 
 @contextmanager
@@ -60,9 +61,18 @@ def text_lines(files: DataFrame, layout: FileLayout) -> DataFrame:
     """Cut text files into ``file_id, record_no, raw_record``, without headers and empty lines.
 
     A file that cannot be decoded, or whose header has the wrong number of fields, gives a single row
-    with ``record_no`` 0. The lines are shuffled, so a file that dwarfs the others is still parsed by
-    many tasks.
+    with ``record_no`` 0. Lines stay in the task that reads them. Only those of a file larger than a
+    split, or of a table too small to occupy the cores, are shuffled so that many tasks parse them.
     """
+    spark = files.sparkSession
+    if files.isStreaming or files.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism:
+        return _cut_into_lines(files, layout).hint("rebalance", *RECORD_ORDER)
+    is_large = F.coalesce(F.length("content"), F.lit(0)) > SPLIT_BYTES
+    shared_out = _cut_into_lines(files.where(is_large), layout).hint("rebalance", *RECORD_ORDER)
+    return _cut_into_lines(files.where(~is_large), layout).union(shared_out)
+
+
+def _cut_into_lines(files: DataFrame, layout: FileLayout) -> DataFrame:
     readable = header_fits_sql(r"substring_index(text, '\n', 1)", layout)
     return (
         files.selectExpr("file_id", f"{decode_sql('content', layout.format.encoding)} AS text")
@@ -72,7 +82,6 @@ def text_lines(files: DataFrame, layout: FileLayout) -> DataFrame:
         .selectExpr("file_id", "position", f"{without_return_sql('line')} AS raw_record")
         .where("position IS NULL OR position > 0 AND raw_record <> ''")
         .selectExpr("file_id", "coalesce(position + 1L, 0) AS record_no", "raw_record")
-        .hint("rebalance", *RECORD_ORDER)
     )
 
 

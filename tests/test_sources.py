@@ -54,6 +54,21 @@ def decode(request, spark, table, tmp_path_factory):
     return run
 
 
+def test_a_large_landing_table_shuffles_only_its_large_files(spark, recorded, monkeypatch):
+    monkeypatch.setattr(landing, "SPLIT_BYTES", 1000)
+    count = 3 * spark.sparkContext.defaultParallelism
+    text = r"concat('id,name', repeat('\n1,Ulm', CASE id WHEN 0 THEN 500 WHEN 1 THEN NULL ELSE 20 END))"
+    files = spark.range(0, count, 1, count).selectExpr(
+        "id AS file_id", "'towns' AS entity", f"binary({text}) AS content"
+    )
+    with recorded() as work:
+        decoded = landing.decode_files(files, FileLayout(TOWNS, TextFormat())).collect()
+    lines = {0: range(2, 502), 1: [0]}
+    expected = [(file, line) for file in range(count) for line in lines.get(file, range(2, 22))]
+    assert sorted((row.file_id, row.record_no) for row in decoded) == expected
+    assert work.rows_shuffled == 500
+
+
 def test_csv_quoting(decode):
     long_text = 'a,""' * 20_000
     lines = [
