@@ -20,6 +20,11 @@ class BatchKeys:
         self.key = key
         self.keys = batch.select(key).dropna()
 
+    @property
+    def ranges(self) -> list[list[int]]:
+        """A few ``[low, high]`` ranges that hold all the ids."""
+        return self._ranges[0]
+
     def narrow(self, table: DataFrame) -> DataFrame:
         """Keep every row of a stored table that has one of the ids, and few others.
 

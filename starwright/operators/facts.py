@@ -32,8 +32,13 @@ def first_lines(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame
 
 def unloaded_lines(fact: DataFrame, rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """Give the first row of each id that ``fact`` does not hold yet."""
+    return lines_not_in(BatchKeys(rows, key).narrow(fact), rows, key, order_by)
+
+
+def lines_not_in(known: DataFrame, rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """Do as :func:`unloaded_lines`, given the part of the fact that may hold the ids of ``rows``."""
     # An anti join would be moved below the deduplication, where a hot id fills one task.
-    loaded = BatchKeys(rows, key).narrow(fact).selectExpr(quoted(key), "true AS _loaded")
+    loaded = known.selectExpr(quoted(key), "true AS _loaded")
     lines = first_lines(rows, key, order_by).join(loaded, key, "left")
     return lines.where("_loaded IS NULL").drop("_loaded")
 

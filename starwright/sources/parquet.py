@@ -153,6 +153,10 @@ class BatchTable:
         """Return the published batch numbers, ascending."""
         return sorted(map(int, folders.list_names(self.spark, f"{self.path}/_published")))
 
+    def is_published(self, batch: int) -> bool:
+        """Tell whether one batch is published, without listing the others."""
+        return folders.exists(self.spark, self._marker(batch))
+
     def read(self) -> DataFrame:
         """Read all published batches."""
         return self.read_batches(self.batches())
@@ -171,14 +175,16 @@ class BatchTable:
 
     def publish(self, batch: int, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> None:
         """Write a batch, let ``audit`` inspect it as stored, and publish it unless that raises."""
-        marker = f"{self.path}/_published/{batch}"
-        if folders.exists(self.spark, marker):
+        if self.is_published(batch):
             return
         writer = project(rows, self.schema.names).write.partitionBy(*self.partition_by)
         writer.option(_OVERWRITE_MODE, "static").parquet(self._folder(batch), "overwrite")
         if audit is not None:
             audit(self.read_batches([batch]))
-        folders.create_marker(self.spark, marker)
+        folders.create_marker(self.spark, self._marker(batch))
+
+    def _marker(self, batch: int) -> str:
+        return f"{self.path}/_published/{batch}"
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"

@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegralType
 
 from starwright import model
 from starwright.operators.batches import BatchKeys
-from starwright.operators.facts import unloaded_lines
+from starwright.operators.facts import lines_not_in
 from starwright.operators.history import lookup_as_of
 from starwright.plans.lines import LINE_ID, assemble_lines
 from starwright.plans.updates import write_completions
@@ -18,6 +18,7 @@ from starwright.session import run_together
 from starwright.sources.parquet import BatchTable, PartitionedTable
 from starwright.sources.tables import SOURCE_TABLES
 from starwright.streaming.inbox import start
+from starwright.streaming.ranges import RangedBatches
 
 BATCHES_PER_WHOLE_MERGE = 16
 
@@ -64,7 +65,7 @@ class LineLoader:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.fact = BatchTable(spark, f"{folder}/fact", STREAMED_LINES.schema)
+        self.fact = RangedBatches(spark, f"{folder}/fact", STREAMED_LINES.schema, ranges={LINE_ID: LINE_ID})
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", SOURCE_TABLES["src_order_items"].schema)
 
     def start(
@@ -82,7 +83,8 @@ class LineLoader:
         ]
 
         def load(rows: DataFrame, batch: int) -> None:
-            lines = unloaded_lines(self.fact.read(), rows, LINE_ID, ["run_at", "row_no"])
+            loaded = self.fact.matching(BatchKeys(rows, LINE_ID))
+            lines = lines_not_in(loaded, rows, LINE_ID, ["run_at", "row_no"])
             by_order = map(BatchKeys(rows, "order_id").narrow, order_tables)
             resolved = lookup_as_of(
                 assemble_lines(lines, *by_order).withColumnRenamed("run_at", "loaded_at"),

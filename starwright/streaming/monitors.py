@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DateType
@@ -15,13 +15,14 @@ from pyspark.sql.types import BooleanType, DateType
 from starwright.functions.times import time_literal
 from starwright.model import bigint, timestamp
 from starwright.operators.batches import BatchKeys
-from starwright.operators.facts import COMPLETED, unloaded_lines
+from starwright.operators.facts import COMPLETED, lines_not_in
 from starwright.operators.joins import lookup
 from starwright.plans.lines import LINE_ID, assemble_lines, timed_orders
 from starwright.session import run_together, session_settings
 from starwright.sources.parquet import BatchTable, replace_table
 from starwright.spec import Field, TableSpec
 from starwright.streaming.inbox import start
+from starwright.streaming.ranges import RangedBatches
 
 LATE_AFTER_HOURS = 48
 DUE_AFTER_HOURS = 168
@@ -43,6 +44,11 @@ _DEADLINES = TableSpec(
 _REPORTS = TableSpec("reports", (bigint(LINE_ID), timestamp(COMPLETED), Field("met", BooleanType())))
 _CLOCK = TableSpec("clock", (timestamp("received_at"),))
 
+_REPORT_KEY = [LINE_ID, COMPLETED]
+_BY_LINE = {LINE_ID: LINE_ID}
+# Days are numbered as by ``datetime.toordinal``.
+_BY_LINE_AND_DAY = {**_BY_LINE, "due_day": "datediff(due_time, DATE '0001-01-01') + 1"}
+
 
 class DailyCompletions:
     """Running counts of different completion reports, and of late ones, per day of completion."""
@@ -64,32 +70,38 @@ class DailyCompletions:
     ) -> StreamingQuery:
         """Count a stream of feed rows. The first start fixes ``state_partitions`` for good.
 
-        A report is late if none of its rows came in time. So each row is sighted once as a report
-        and, if in time, once more as a timely one; the difference does not depend on arrival order.
+        A report is late if none of its rows came in time. The state has one entry per report, with
+        the numbers of its rows and of its timely ones. Less the batch's own rows, these tell how the
+        report was counted before, so the counts do not depend on the order of arrival.
         """
         in_time = f"received_at <= {COMPLETED} + INTERVAL {late_after_hours} HOURS"
-        counts = (
-            feed.dropna(subset=[LINE_ID, COMPLETED])
-            .selectExpr(
-                LINE_ID, COMPLETED, f"explode(if({in_time}, array(false, true), array(false))) AS timely"
-            )
-            .dropDuplicates()
-            .groupBy(F.to_date(COMPLETED).alias("completion_date"))
-            .agg(
-                F.expr("count_if(NOT timely) AS reports"),
-                F.expr("count_if(NOT timely) - count_if(timely) AS late_reports"),
-            )
+        rows = feed.dropna(subset=_REPORT_KEY).selectExpr(*_REPORT_KEY, f"({in_time}) IS TRUE AS timely")
+        totals = rows.groupBy(*_REPORT_KEY).agg(
+            F.expr("count(*) AS all_rows"), F.expr("count_if(timely) AS timely_rows")
         )
+        totals_and_rows = totals.unionByName(rows, allowMissingColumns=True)
         settings = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(state_partitions)}
         with session_settings(feed.sparkSession, settings):
-            return start(counts, self._store, self.folder, every, output_mode="complete")
+            return start(totals_and_rows, self._store, self.folder, every, output_mode="update")
 
-    def _store(self, counts: DataFrame, batch: int) -> None:
-        if batch in self._counts.batches():
+    def _store(self, totals_and_rows: DataFrame, batch: int) -> None:
+        if self._counts.is_published(batch):
             # A repeated batch has nothing to publish, but must run for Spark to save its state.
-            counts.write.format("noop").mode("overwrite").save()
-        else:
-            self._counts.publish(batch, counts)
+            totals_and_rows.write.format("noop").mode("overwrite").save()
+            return
+        reports = totals_and_rows.groupBy(*_REPORT_KEY).agg(
+            F.expr("max(all_rows) = count(timely) AS is_new"),
+            F.expr("max(timely_rows) = 0 AS is_late"),
+            F.expr("max(timely_rows) = count_if(timely) AS lacked_timely_row"),
+        )
+        changes = reports.selectExpr(
+            f"to_date({COMPLETED}) AS completion_date",
+            "bigint(is_new) AS reports",
+            "bigint(is_late) - bigint(NOT is_new AND lacked_timely_row) AS late_reports",
+        )
+        earlier = self._counts.read_batches([batch - 1] if batch else [])
+        days = changes.unionByName(earlier).groupBy("completion_date")
+        self._counts.publish(batch, days.agg(*(F.sum(n).alias(n) for n in ("reports", "late_reports"))))
 
 
 class OverdueLines:
@@ -102,8 +114,12 @@ class OverdueLines:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self._deadlines = BatchTable(spark, f"{folder}/deadlines", _DEADLINES.schema)
-        self._reports = BatchTable(spark, f"{folder}/reports", _REPORTS.schema, partition_by=("met",))
+        self._deadlines = RangedBatches(
+            spark, f"{folder}/deadlines", _DEADLINES.schema, ranges=_BY_LINE_AND_DAY
+        )
+        self._reports = RangedBatches(
+            spark, f"{folder}/reports", _REPORTS.schema, partition_by=("met",), ranges=_BY_LINE
+        )
         self._clock = BatchTable(spark, f"{folder}/clock", _CLOCK.schema)
         self.raised = BatchTable(spark, f"{folder}/raised", _DEADLINES.schema)
 
@@ -121,7 +137,8 @@ class OverdueLines:
             deadlines = timed_orders(BatchKeys(arrivals, "order_id").narrow(orders)).selectExpr(
                 "order_id", "order_time", f"order_time + INTERVAL {due_after_hours} HOURS AS due_time"
             )
-            new_lines = unloaded_lines(self._deadlines.read(), arrivals, LINE_ID, ["row_no"])
+            known = self._deadlines.matching(BatchKeys(arrivals, LINE_ID))
+            new_lines = lines_not_in(known, arrivals, LINE_ID, ["row_no"])
             self._deadlines.publish(batch, assemble_lines(new_lines, deadlines))
 
         def match(events: DataFrame, batch: int) -> None:
@@ -151,9 +168,9 @@ class OverdueLines:
     def _settle(self, reports: DataFrame, batch: int) -> DataFrame:
         """Keep the new or waiting reports that meet a deadline, and the new ones that must wait."""
         new_lines = BatchKeys(self._deadlines.read_batches([batch]), LINE_ID)
-        waiting = new_lines.narrow(self._reports.read().where("NOT met")).withColumnRenamed("met", "is_new")
+        waiting = self._reports.matching(new_lines).where("NOT met").withColumnRenamed("met", "is_new")
         reports = reports.withColumn("is_new", F.lit(True)).unionByName(waiting)
-        lines = BatchKeys(reports, LINE_ID).narrow(self._deadlines.read()).withColumn("arrived", F.lit(True))
+        lines = self._deadlines.matching(BatchKeys(reports, LINE_ID)).withColumn("arrived", F.lit(True))
         return (
             lookup(reports, lines, [LINE_ID])
             .where(f"is_new AND arrived IS NULL OR {COMPLETED} BETWEEN order_time AND due_time")
@@ -162,13 +179,16 @@ class OverdueLines:
 
     def _newly_due(self, batch: int) -> DataFrame:
         before, now = (self._time_of(number) for number in (batch - 1, batch))
-        earlier = self._deadlines.read_batches(list(range(batch))).where(F.col("due_time") >= before)
-        return earlier.union(self._deadlines.read_batches([batch])).where(F.col("due_time") < now)
+        in_reach = self._deadlines.overlapping("due_day", [(before.toordinal(), now.toordinal())])
+        earlier = self._deadlines.read_batches([number for number in in_reach if number < batch])
+        pending = earlier.where(F.col("due_time") >= time_literal(before))
+        lines = pending.union(self._deadlines.read_batches([batch]))
+        return lines.where(F.col("due_time") < time_literal(now))
 
-    def _time_of(self, batch: int) -> Column:
+    def _time_of(self, batch: int) -> datetime:
         received = self._clock.read_batches([batch]).first()[0] if batch >= 0 else None
-        return time_literal(received or datetime.min)
+        return received or datetime.min
 
     def _unmet(self, lines: DataFrame) -> DataFrame:
-        met = BatchKeys(lines, LINE_ID).narrow(self._reports.read().where("met"))
+        met = self._reports.matching(BatchKeys(lines, LINE_ID)).where("met")
         return lines.join(met.select(LINE_ID).distinct(), LINE_ID, "left_anti")

@@ -14,11 +14,12 @@ from starwright.operators.facts import COMPLETED, open_accumulating
 from starwright.plans import loading, updates
 from starwright.plans.inputs import Staging
 from starwright.plans.warehouse import PRICE_HISTORY, SEGMENT_HISTORY, HistoryTable, Warehouse
-from starwright.sources.parquet import replace_table
+from starwright.sources.parquet import BatchTable, replace_table
 from starwright.sources.tables import SOURCE_TABLES
 from starwright.streaming.facts import LineLoader, stream_history
 from starwright.streaming.inbox import Inbox
 from starwright.streaming.monitors import OverdueLines
+from starwright.streaming.ranges import RangedBatches
 from tests.compare import assert_rows
 
 HISTORY = 50_000
@@ -67,6 +68,22 @@ def test_only_the_files_with_a_batchs_ids_are_read(spark, table, recorded, tmp_p
     assert BatchKeys(batch, "id").narrow(stored).count() == 10
 
 
+def test_only_the_batches_with_a_batchs_ids_are_opened(spark, table, tmp_path):
+    def ids(*values):
+        return table("id long", *((value,) for value in values))
+
+    stored = RangedBatches(spark, str(tmp_path), ids().schema, ranges={"id": "id"})
+    for batch, rows in enumerate([ids(-(2**63), -5), ids(1, 9), ids(None), ids(), ids(10, 19), ids(10)]):
+        stored.publish(batch, rows)
+    # Batch 5 stops just before it is published, and batch 6 comes from a writer that notes no ranges.
+    (tmp_path / "_published" / "5").unlink()
+    BatchTable(spark, stored.path, stored.schema).publish(6, ids(30, 31))
+
+    found = stored.matching(BatchKeys(ids(-5, 10, 30, None), "id"))
+    assert_rows(found, [(-5,), (10,), (30,)])
+    assert {file.split("/")[-2] for file in found.inputFiles()} == {"batch=0", "batch=4", "batch=6"}
+
+
 def test_one_late_report_rewrites_one_file_once(spark, table, recorded, tmp_path):
     lines = spark.range(HISTORY).repartition(5).selectExpr("id AS order_item_id")
     lines = open_accumulating(lines, F.expr(f"TIMESTAMP_NTZ '{FIRST}'"))

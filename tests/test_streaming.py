@@ -112,6 +112,20 @@ def test_daily_counts_keep_their_state(spark, stream, crash_and_restart, assert_
     assert_stored(monitor.counts(), streaming_sql.DAILY_REPORT_COUNTS)
 
 
+def test_a_timely_row_withdraws_a_late_count_and_adds_no_state(spark, table, tmp_path):
+    done, in_time, late = datetime(2015, 1, 1), datetime(2015, 1, 3), datetime(2015, 2, 1)
+    schema = "order_item_id long, accm_txn_complete_time timestamp_ntz, received_at timestamp_ntz"
+    monitor, history = monitors.DailyCompletions(spark, str(tmp_path)), []
+    for receipts in ([late, late], [in_time, late, in_time], [in_time, late]):
+        feed = table(schema, *((1, done, received) for received in receipts))
+        feed.write.parquet(f"{tmp_path}/feed", mode="append")
+        job = monitor.start(inbox.Inbox(spark, f"{tmp_path}/feed", feed.schema).stream(), state_partitions=2)
+        job.awaitTermination()
+        assert [state.numRowsTotal for state in job.lastProgress.stateOperators] == [1]
+        history += [tuple(row) for row in monitor.counts().collect()]
+    assert history == [(done.date(), 1, 1), (done.date(), 1, 0), (done.date(), 1, 0)]
+
+
 def test_reports_wait_for_their_lines(spark, sources, stream, crash_and_restart, assert_stored, tmp_path):
     monitor = monitors.OverdueLines(spark, str(tmp_path))
     items, feed = stream("src_order_items", "row_no"), stream("completion_feed", "received_at")
