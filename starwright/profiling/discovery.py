@@ -19,6 +19,9 @@ from starwright.session import checkpoint
 
 ColumnSet = tuple[ProfiledColumn, ...]
 
+# A slice of the combinations holds this many times the repeats that a whole key may have.
+_SLICE_PER_ALLOWANCE = 3
+
 
 def inclusion_dependencies(tables: Tables, threshold: float = STRENGTH) -> DataFrame:
     """List the pairs of id columns in different tables where one nearly lies within the other.
@@ -64,9 +67,10 @@ def composite_keys(tables: Tables, max_columns: int = 3, threshold: float = STRE
     """List the smallest column sets whose different combinations reach ``threshold`` of the rows.
 
     Sets grow by one column per pass. A set is skipped if it holds a key, or if the exact counts of
-    its parts prove that it has too few combinations. All others are counted exactly.
+    its parts prove that it has too few combinations. One of the widest sets, which bound no others, is
+    also skipped if a slice of its combinations alone repeats too often. All others are counted exactly.
     """
-    cells = Cells({name: spread(df, len(tables) - 1) for name, df in tables.items()})
+    cells = Cells({name: spread(df) for name, df in tables.items()})
     row_count = {name: rows for name, rows, _ in count_rows(tables).collect() if rows > 0}
     # An upper bound on each set's combinations, which every step below tightens until it is exact.
     at_most: dict[ColumnSet, float] = {}
@@ -80,6 +84,10 @@ def composite_keys(tables: Tables, max_columns: int = 3, threshold: float = STRE
         sets = _without_supersets(sets, keys)
         for s in sets if size > 1 else ():
             at_most[s] = min(at_most.get(s, math.inf), *(at_most[(c,)] * at_most[_without(s, c)] for c in s))
+        if size == max_columns:
+            share = _SLICE_PER_ALLOWANCE * max(1 - threshold, 0.01)
+            for s, repeats in _repeats_in_slice(cells, still_possible(sets), share).items():
+                at_most[s] = min(at_most.get(s, math.inf), row_count[s[0].table] - repeats)
         group_sizes = _group_sizes(cells, still_possible(sets))
         at_most |= {s: sum(groups for _, groups in sizes) for s, sizes in group_sizes.items()}
         # One more column splits a group of n rows into at most n parts, and at most one per value.
@@ -160,6 +168,32 @@ def _expand(cells: Cells, tasks: Sequence[tuple[str, str]], keep: Sequence[str]
     return union_all(expanded)
 
 
+def _combination_counts(cells: Cells, sets: Sequence[ColumnSet]) -> DataFrame:
+    """Count the rows ``n`` of each ``task, x0, x1, ...``, for sets of one size numbered by ``task``.
+
+    Values are picked from an array of the row's texts, so the generated code does not grow with the sets.
+    """
+    values, expanded = [f"x{n}" for n in range(len(sets[0]))], []
+    for table, columns in cells.by_table().items():
+        own = [(n, *map(columns.index, s)) for n, s in enumerate(sets) if s[0].table == table]
+        if own:
+            tasks = f"inline({array_of(f'struct{task}' for task in own)}) AS (task, {', '.join(values)})"
+            texts = cells.tables[table].selectExpr(f"{array_of(map(as_text, columns))} AS texts")
+            rows = texts.selectExpr("texts", tasks)
+            expanded.append(rows.selectExpr("task", *(f"texts[{x}] AS {x}" for x in values)))
+    return union_all(expanded).groupBy("task", *values).agg(F.count("*").alias("n"))
+
+
+def _repeats_in_slice(cells: Cells, sets: Sequence[ColumnSet], share: float) -> dict[ColumnSet, int]:
+    """Count the surplus rows of a ``share`` of each set's combinations. Only those are shuffled."""
+    if not sets:
+        return {}
+    groups = _combination_counts(cells, sets)
+    draw = F.xxhash64(*groups.drop("n").columns) / 2.0**64 + 0.5
+    repeats = groups.where(draw < share).groupBy("task").agg(F.expr("sum(n - 1)"))
+    return {sets[task]: surplus for task, surplus in repeats.collect()}
+
+
 def _group_sizes(cells: Cells, sets: Sequence[ColumnSet]) -> dict[ColumnSet, list[tuple[int, int]]]:
     """Count each set's combinations by their rows, as ``(at most n rows, combinations)``.
 
@@ -167,8 +201,7 @@ def _group_sizes(cells: Cells, sets: Sequence[ColumnSet]) -> dict[ColumnSet, lis
     """
     if not sets:
         return {}
-    rows = _expand(cells, [(columns[0].table, f"{_texts(columns)} AS xs") for columns in sets])
-    groups = rows.groupBy("task", "xs").agg(F.count("*").alias("n"))
+    groups = _combination_counts(cells, sets)
     classes = groups.groupBy("task", F.floor(4 * F.log2("n"))).agg(F.max("n"), F.count("*"))
     sizes: dict[ColumnSet, list[tuple[int, int]]] = {columns: [] for columns in sets}
     for task, _, n, combinations_of_size in classes.collect():

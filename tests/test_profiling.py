@@ -122,6 +122,21 @@ def test_the_screens_lose_no_dependency_of_a_wide_table(spark):
     assert_rows(functional_dependencies(wide).where("determinant NOT LIKE 'filler%'"), expected)
 
 
+def test_a_slice_of_the_combinations_rules_out_weak_keys_only(spark, recorded):
+    tasks = spark.sparkContext.defaultParallelism
+
+    def pairs(different):
+        numbers = spark.range(0, 10_000, 1, tasks)
+        return {"t": numbers.selectExpr(f"id % {different} % 97 AS a", f"id % {different} % 101 AS b")}
+
+    assert_rows(discovery.composite_keys(pairs(9500), max_columns=2), [("t", "a,b", 2, 0.95)])
+    assert discovery.composite_keys(pairs(9499), max_columns=2).isEmpty()
+    with recorded() as work:
+        assert discovery.composite_keys(pairs(5000), max_columns=2).isEmpty()
+    single_values = (97 + 101) * tasks
+    assert 0 < work.rows_shuffled - single_values < 2000
+
+
 def test_structure_that_only_combinations_show(spark):
     grid = {
         "t": spark.range(64).selectExpr(
