@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import closing
 from typing import Any
+from urllib.parse import urlencode, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -30,12 +31,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def create_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder that must not exist yet, and return its full URI."""
+    """Create a folder that must not exist yet, and return its :func:`arrow_uri`."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(f"{path} already exists")
     file_system.mkdirs(location)
-    return qualified(spark, path)
+    return arrow_uri(spark, qualified(spark, path))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -44,6 +45,26 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def arrow_uri(spark: SparkSession, uri: str) -> str:
+    """Spell a full URI so that tasks can open it with ``pyarrow.fs``, which does not know ``s3a``.
+
+    The session's endpoint and region for the bucket are carried over. Credentials are not: tasks take
+    them from their environment or the machine's role.
+    """
+    parts = urlsplit(uri)
+    if parts.scheme != "s3a":
+        return uri
+    hadoop = spark._jsc.hadoopConfiguration()
+
+    def setting(name: str) -> str:
+        return hadoop.get(f"fs.s3a.bucket.{parts.netloc}.{name}") or hadoop.get(f"fs.s3a.{name}") or ""
+
+    protocol, _, host = setting("endpoint").rpartition("://")
+    options = {"scheme": protocol, "endpoint_override": host, "region": setting("endpoint.region")}
+    query = urlencode({name: value for name, value in options.items() if value})
+    return parts._replace(scheme="s3", query=query).geturl()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless it is already there."""
     file_system, location = _locate(spark, path)

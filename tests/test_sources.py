@@ -7,6 +7,7 @@ from decimal import Decimal
 from itertools import product
 
 import pytest
+from pyarrow.fs import FileSystem
 from pyspark.sql import functions as F
 
 from starwright import model
@@ -69,6 +70,20 @@ def test_a_large_landing_table_shuffles_only_its_large_files(spark, recorded, mo
     assert work.rows_shuffled == 500
 
 
+def test_tasks_can_open_a_folder_that_hadoop_names(spark, monkeypatch):
+    monkeypatch.setenv("AWS_EC2_METADATA_DISABLED", "true")
+    # The bucket and its address are made up for the test, and nothing connects to them.
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.s3a.bucket.lake.endpoint", "http://store.example:9000")
+    hadoop.set("fs.s3a.bucket.lake.endpoint.region", "eu-west-1")
+    uri = folders.arrow_uri(spark, "s3a://lake/order%20items")
+    store, root = FileSystem.from_uri(uri)
+    assert (store.type_name, store.region, root) == ("s3", "eu-west-1", "lake/order items")
+    assert "scheme=http&endpoint_override=store.example%3A9000" in uri
+    assert folders.arrow_uri(spark, "s3a://other/x") == "s3://other/x"
+    assert folders.arrow_uri(spark, "hdfs://name:8020/x") == "hdfs://name:8020/x"
+
+
 def test_csv_quoting(decode):
     long_text = 'a,""' * 20_000
     lines = [
