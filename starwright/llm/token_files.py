@@ -24,7 +24,7 @@ from starwright.llm.simple8b import CodedIds, decode, encode
 from starwright.llm.tasks import Batches, Columns, map_partitions, regroup, share, whole_text
 from starwright.llm.tokenizing import DocumentEncoder
 from starwright.session import checkpoint
-from starwright.sources.folders import create_folder, qualified
+from starwright.sources.folders import arrow_uri, create_folder, qualified
 
 MAGIC = b"S8BTOK01"
 SECTIONS = {
@@ -125,7 +125,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all earlier documents. ``ids`` holds little-endian unsigned 32-bit
     numbers. A damaged or missing shard fails the read.
     """
-    uri = qualified(spark, folder)
+    uri = arrow_uri(spark, qualified(spark, folder))
 
     def read_shards(batches: Batches) -> Iterator[Columns]:
         store, root = FileSystem.from_uri(uri)
