@@ -3,6 +3,9 @@
 Texts are cut into chunks where a rolling hash over the line hashes has a local minimum (Bjørner,
 Blass and Gurevich, "Content-dependent chunking for differential compression", 2010). A cut depends
 on the few lines around it only, so a shared passage is cut alike wherever it stands.
+
+Those cuts seldom fall on the edges of a passage. So every window of two non-blank lines is also
+counted over the whole corpus, and further cuts go where runs of repeated windows begin and end.
 """
 
 from __future__ import annotations
@@ -28,6 +31,17 @@ def line_chunks(text: Column, window: int = 2, reach: int = 1) -> Column:
     unless the whole text is shorter.
     """
 
+    def cut(lines: Column) -> Column:
+        def chunk(ends: Column, i: Column) -> Column:
+            return _joined(lines, F.coalesce(F.get(ends, i - 1), F.lit(0)), ends[i])
+
+        ends = _chunk_ends(lines, window, reach)
+        return let(ends, lambda ends: F.transform(ends, lambda _, i: chunk(ends, i)))
+
+    return F.when(text.isNotNull(), let(F.split(text, "\n"), cut))
+
+
+def _chunk_ends(lines: Column, window: int, reach: int) -> Column:
     def roll(hashes: Column) -> Column:
         def cyclic_polynomial(latest: Column, i: Column) -> Column:
             earlier = (_rotate(F.coalesce(F.get(hashes, i - age), F.lit(0)), age) for age in range(1, window))
@@ -43,26 +57,16 @@ def line_chunks(text: Column, window: int = 2, reach: int = 1) -> Column:
 
         return F.filter(F.sequence(F.lit(1), F.size(rolled)), ends_chunk)
 
-    def join_lines(lines: Column, ends: Column) -> Column:
-        def chunk(end: Column, i: Column) -> Column:
-            start = F.coalesce(F.get(ends, i - 1), F.lit(0))
-            return F.array_join(F.slice(lines, start + 1, end - start), "\n")
-
-        return F.transform(ends, chunk)
-
-    def cut(lines: Column) -> Column:
-        rolled = let(F.transform(lines, lambda line: F.xxhash64(line)), roll)
-        return let(let(rolled, chunk_ends), lambda ends: join_lines(lines, ends))
-
-    return F.when(text.isNotNull(), let(F.split(text, "\n"), cut))
+    return let(let(F.transform(lines, lambda line: F.xxhash64(line)), roll), chunk_ends)
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) -> DataFrame:
-    """Remove from ``text`` every copy but the first of each chunk with two or more non-blank lines.
+    """Remove from ``text`` every copy but the first of each run of two or more non-blank lines.
 
     First means lowest ``doc_id`` (null last), then earliest in the text. Fingerprints find the
-    chunks that may repeat; only those are shuffled and compared byte by byte, after each task has
-    reduced its own copies to one.
+    windows that may repeat; only those are shuffled and compared byte by byte, after each task has
+    reduced its own copies to one. Blank lines go if they are inside a run, or all that is left.
+    ``window`` and ``reach`` decide how many chunks a run counts as, not which lines go.
 
     Returns every row, with ``removed_chunks`` and ``removed_lines`` added in place of any columns of
     those names. Null, empty and one-line texts stay as they are, and a text that loses every line
@@ -74,25 +78,31 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) ->
         F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).alias("document"),
         F.struct("*").alias("row"),
     )
-    chunks = line_chunks(F.col("row.text"), window, reach)
-    occurrences = (
-        keyed.select("document", F.posexplode(chunks).alias("number", "chunk"))
-        .where(F.col("chunk").rlike(r"\A\s*+[^\n]++\s++\S"))
-        .select(
-            F.struct("document", "number").alias("place"), F.xxhash64("chunk").alias("fingerprint"), "chunk"
-        )
+    lines = F.split("row.text", "\n")
+    occurrences = keyed.select("document", F.inline(let(lines, _line_pairs))).select(
+        F.struct("document", "span").alias("place"), F.xxhash64("chunk").alias("fingerprint"), "chunk"
     )
     with intermediates(docs.sparkSession) as store:
         copies = _later_copies(occurrences, store).groupBy("place.document")
-        removals = stored(copies.agg(F.collect_set("place.number").alias("gone")), "repeated-chunks")
+        removals = stored(copies.agg(F.sort_array(F.collect_set("place.span")).alias("gone")), "repeats")
+
+    def without_copies(lines: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+
+        def keep_only(kept: Column) -> Column:
+            # A removed chunk ends at a content-defined cut, or at the one before a line that stays.
+            cuts = F.array_union(_chunk_ends(lines, window, reach), kept)
+            ends = F.transform(F.array_except(numbers, kept), lambda i: i + 1)
+            text = F.array_join(F.transform(kept, lambda i: lines[i]), "\n")
+            return _outcome(text, F.size(F.array_intersect(ends, cuts)), F.size(ends))
 
-    def without_copies(parts: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "gone")
-        lines = F.aggregate("gone", F.lit(0), lambda total, i: total + F.size(F.split(parts[i], "\n")))
-        return _outcome(F.array_join(F.transform(kept, lambda i: parts[i]), "\n"), F.size("gone"), lines)
+        def unless_blank(rest: Column) -> Column:
+            return F.when(F.exists(rest, lambda i: lines[i].rlike(r"\S")), rest).otherwise(F.array())
+
+        return let(let(F.array_except(numbers, _copied_lines(lines, F.col("gone"))), unless_blank), keep_only)
 
     untouched = _outcome(F.col("row.text"), F.lit(0), F.lit(0))
-    outcome = F.when(F.isnull("gone"), untouched).otherwise(let(chunks, without_copies))
+    outcome = F.when(F.isnull("gone"), untouched).otherwise(let(lines, without_copies))
     removals = broadcast_if_few(removals, F.size("gone") + 3)
     cleaned = lookup(keyed, removals, ["document"]).select("row", F.inline(F.array(outcome)))
     columns = [
@@ -103,6 +113,39 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) ->
     return cleaned.select(*columns, *_ADDED_COLUMNS)
 
 
+def _line_pairs(lines: Column) -> Column:
+    """Return the ``span`` and the text, ``chunk``, of the window from each non-blank line to the next."""
+
+    def pairs(filled: Column) -> Column:
+        def pair(last: Column, i: Column) -> Column:
+            span = F.struct(filled[i].alias("start"), (last + 1).alias("end"))
+            return F.struct(span.alias("span"), _joined(lines, filled[i], last + 1).alias("chunk"))
+
+        return F.transform(F.slice(filled, 2, F.size(filled)), pair)
+
+    return let(F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: lines[i].rlike(r"\S")), pairs)
+
+
+def _copied_lines(lines: Column, spans: Column) -> Column:
+    """Return the numbers of the lines in the sorted ``spans`` of later copies.
+
+    Where one line stands three times in a row, a window overlaps its own first copy, which must stay.
+    """
+
+    def stands_apart(span: Column, i: Column) -> Column:
+        start, end = span["start"], span["end"]
+        before = F.greatest(2 * start + 1 - end, F.lit(0))
+        follows_copy = F.get(spans, i - 1)["end"].eqNullSafe(start + 1)
+        return follows_copy | (_joined(lines, before, start + 1) != _joined(lines, start, end))
+
+    apart = F.filter(spans, stands_apart)
+    return F.flatten(F.transform(apart, lambda span: F.sequence(span["start"], span["end"] - 1)))
+
+
+def _joined(lines: Column, start: Column, end: Column) -> Column:
+    return F.array_join(F.slice(lines, start + 1, end - start), "\n")
+
+
 def _later_copies(occurrences: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Return the ``place`` of every occurrence whose ``chunk`` has the bytes of an earlier one."""
     places = store(occurrences.drop("chunk"))

@@ -1,7 +1,9 @@
-"""Content-defined line chunks, and their removal against a plain dictionary of seen chunks."""
+"""Content-defined line chunks, and their removal against a plain dictionary of seen runs of lines."""
 
 from __future__ import annotations
 
+from itertools import accumulate, pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,14 +25,18 @@ def chunked(docs):
 
 
 def one_by_one(docs):
-    seen, results = set(), []
-    for doc_id, _, chunks in chunked(docs):
-        kept, gone = [], []
-        for chunk in chunks:
-            several = sum(bool(line.strip()) for line in chunk.split("\n")) > 1
-            (gone if several and chunk in seen else kept).append(chunk)
-            seen.add(chunk)
-        results.append((doc_id, "\n".join(kept), len(gone), sum(chunk.count("\n") + 1 for chunk in gone)))
+    seen, results = {}, []
+    for doc_id, text, chunks in chunked(docs):
+        parts, gone = text.split("\n"), set()
+        filled = [n for n, line in enumerate(parts) if line.strip()]
+        for first, last in pairwise(filled):
+            if seen.setdefault(tuple(parts[first : last + 1]), (doc_id, last)) < (doc_id, first):
+                gone.update(range(first, last + 1))
+        if gone and gone.issuperset(filled):
+            gone = set(range(len(parts)))
+        cuts = set(accumulate(chunk.count("\n") + 1 for chunk in chunks))
+        kept = "\n".join(line for n, line in enumerate(parts) if n not in gone)
+        results.append((doc_id, kept, sum(n + 1 in cuts or n + 1 not in gone for n in gone), len(gone)))
     return results
 
 
@@ -52,11 +58,38 @@ def test_only_the_first_copy_of_a_passage_stays(spark, documents, monkeypatch, b
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         found = sorted(remove_repeated_chunks(docs).collect())
     assert found == one_by_one(docs)
-    assert found[0].text == texts[0] and found[60].text == "" and found[61].removed_lines > 15
-    assert all(30 <= row.removed_lines <= 40 for row in found[1:60])
+    assert found[0].text == texts[0] and found[60].text == "" and found[61].removed_lines == 30
+    assert all(row.removed_lines == 40 for row in found[1:60])
     assert [row.removed_lines for row in found[62:]] == [0] * 4
 
 
+def test_short_passages_go_whole_in_any_surroundings(documents):
+    texts, expected = [], []
+    for size in range(2, 7):
+        for n in range(12):
+            before, after = lines(f"before {size} {n}", n % 4 + 1), lines(f"after {size} {n}", n % 3 + 1)
+            texts.append(f"{before}\n{lines(f'shared {size}', size)}\n{after}")
+            expected.append((f"{before}\n{after}", size) if n else (texts[-1], 0))
+    found = sorted(remove_repeated_chunks(documents(*texts)).collect())
+    assert [(row.text, row.removed_lines) for row in found] == expected
+
+
+def test_blank_lines_and_copies_that_overlap(documents):
+    cases = [
+        ("a\n\nb", "a\n\nb"),
+        ("x\na\n\nb\n\ny", "x\n\ny"),
+        ("\n\na\n\nb\n", ""),
+        ("a\nb", "a\nb"),
+        ("c\nc\nc", "c\nc\nc"),
+        ("c\nc\nc", ""),
+        ("d\nd\nd\nd\nd", "d\nd"),
+    ]
+    docs = documents(*(text for text, _ in cases))
+    found = sorted(remove_repeated_chunks(docs).collect())
+    assert [row.text for row in found] == [kept for _, kept in cases]
+    assert found == one_by_one(docs)
+
+
 def test_equal_fingerprints_with_other_bytes_are_no_copies(table):
     schema = "place int, fingerprint long, chunk string"
     occurrences = table(schema, (1, 7, "a\nb"), (2, 7, "c\nd"), (3, 7, "a\nb"), (4, 8, "e\nf"))
