@@ -1,4 +1,4 @@
-"""BM25 statistics of a whole corpus, and the inverted index of one shard of it."""
+"""BM25 statistics of a whole corpus, and the inverted indexes of its shards."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starwright.llm.ragged import bounds_of, portions, ranges, run_starts
+from starwright.llm.ragged import bounds_of, owners, portions, ranges, run_starts
 from starwright.llm.tasks import (
     PORTION_BYTES,
     Batches,
@@ -28,6 +28,10 @@ BUCKET_BITS = 22
 # A posting is sorted as one number: the upper bits of the word's hash, then the text's number.
 _TEXT_BITS = 24
 
+# Terms in more than this share of a shard's texts are faster to score by a matrix product.
+_DENSE_SHARE = 1 / 20
+_CELLS_PER_STEP = 1 << 20
+
 
 class _Postings(NamedTuple):
     """How often each term stands in each text, ordered by term."""
@@ -85,35 +89,90 @@ class CorpusStatistics:
         return np.log1p((np.maximum(self.documents - frequencies, 0) + 0.5) / (frequencies + 0.5))
 
 
-class InvertedIndex:
-    """The texts of one shard, searched with the statistics of the whole corpus.
+class Queries(NamedTuple):
+    """Text ``t`` asks for the ``terms`` with the numbers ``numbers[bounds[t]:bounds[t + 1]]``."""
 
-    A term that only one of the texts holds can match nothing, and is not indexed.
-    """
+    terms: np.ndarray
+    numbers: np.ndarray
+    bounds: np.ndarray
 
-    def __init__(self, texts: pa.Array, statistics: CorpusStatistics) -> None:
+
+class TermLists(NamedTuple):
+    """For each of the sorted ``terms``, the ``texts`` of a shard that hold it and its BM25 ``weights``."""
+
+    size: int
+    terms: np.ndarray
+    lengths: np.ndarray
+    texts: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, statistics: CorpusStatistics) -> TermLists:
+        """Index some texts. A term that only one document of the corpus holds can match nothing."""
         postings = _postings(texts)
         lengths = np.bincount(postings.texts, postings.counts, len(texts))
         relative_lengths = lengths * statistics.documents / max(statistics.words, 1)
         saturation = (K1 * (1 - B + B * relative_lengths)).astype(np.float32)
 
-        opens = run_starts(postings.terms)
-        shared = np.flatnonzero(~(opens & np.roll(opens, -1)))
-        postings, opens = _Postings(*(column[shared] for column in postings)), opens[shared]
-        self.size, self.texts, self.terms = len(texts), postings.texts, np.cumsum(opens, dtype=np.int32) - 1
-        self.term_starts = np.flatnonzero(opens)
-        self.term_lengths = np.diff(self.term_starts, append=len(opens))
-        idf = statistics.idf(statistics.frequencies[postings.buckets[self.term_starts]])
-        saturated_counts = postings.counts * (K1 + 1) / (postings.counts + saturation[self.texts])
-        self.weights = idf[self.terms] * saturated_counts
-        self.by_text = np.sort(self.texts.astype(np.int64) << 32 | np.arange(len(opens))).astype(np.int32)
-        self.text_bounds = bounds_of(np.bincount(self.texts, minlength=len(texts)))
-
-    def scores(self, text: int, query_terms: int) -> np.ndarray:
-        """Score every text against a query of the weightiest terms of one of them."""
-        own = self.by_text[self.text_bounds[text] : self.text_bounds[text + 1]]
-        if len(own) > query_terms:
-            own = own[self.weights[own].argpartition(-query_terms)[-query_terms:]]
-        terms = self.terms[own]
-        hits = ranges(self.term_starts[terms], self.term_lengths[terms])
-        return np.bincount(self.texts[hits], self.weights[hits], self.size)
+        frequencies = statistics.frequencies[postings.buckets]
+        shared = np.flatnonzero(frequencies > 1)
+        terms, numbers, counts = (column[shared] for column in postings)
+        weights = statistics.idf(frequencies[shared]) * counts * (K1 + 1) / (counts + saturation[numbers])
+        starts = np.flatnonzero(run_starts(terms))
+        holders = np.diff(starts, append=len(terms)).astype(np.int32)
+        numbers = numbers.astype(np.min_scalar_type(len(texts)))
+        return cls(len(texts), terms[starts], holders, numbers, weights)
+
+    def queries(self) -> Queries:
+        """Make a query of all the terms of each text."""
+        numbers = owners(self.lengths).astype(np.int32)[np.argsort(self.texts, kind="stable")]
+        return Queries(self.terms, numbers, bounds_of(np.bincount(self.texts, minlength=self.size)))
+
+    def best_matches(self, queries: Queries, own: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """Return each query's highest score and the first text that has it.
+
+        If the queries are the shard's ``own``, a text does not match itself.
+        """
+        starts, dense = bounds_of(self.lengths)[:-1], self.lengths > max(self.size * _DENSE_SHARE, 1)
+        matrix = np.zeros((dense.sum(), self.size), np.float32)
+        hits = ranges(starts[dense], self.lengths[dense])
+        matrix[owners(self.lengths[dense]), self.texts[hits]] = self.weights[hits]
+
+        # Each term of the queries has a row of the matrix, a range of postings, or neither.
+        _, asked, held = np.intersect1d(queries.terms, self.terms, assume_unique=True, return_indices=True)
+        rows, (firsts, lengths) = np.full(len(queries.terms), -1), np.zeros((2, len(queries.terms)), int)
+        rows[asked] = np.where(dense, np.cumsum(dense) - 1, -1)[held]
+        firsts[asked], lengths[asked] = starts[held], np.where(dense, 0, self.lengths)[held]
+
+        counts = np.diff(queries.bounds)
+        cells = np.diff(bounds_of(lengths[queries.numbers])[queries.bounds]) + sum(matrix.shape)
+        highest, best = np.zeros(len(counts), np.float32), np.zeros(len(counts), int)
+        for some in portions(cells, _CELLS_PER_STEP):
+            terms = queries.numbers[queries.bounds[some.start] : queries.bounds[some.stop]].astype(np.intp)
+            askers, holders = owners(counts[some]), lengths[terms]
+            wanted = np.zeros((len(counts[some]), len(matrix) + 1), np.float32)
+            wanted[askers, rows[terms]] = 1
+            scores = wanted[:, :-1] @ matrix
+            hits = ranges(firsts[terms], holders)
+            places = np.repeat(askers * self.size, holders)
+            places += self.texts.take(hits)
+            # An unpickled array has its own copy of the type, with which ``at`` is many times slower.
+            np.add.at(scores.ravel(), places, self.weights.take(hits).view(np.float32))
+            if own:
+                np.fill_diagonal(scores[:, some], 0)
+            highest[some], best[some] = scores.max(axis=1), scores.argmax(axis=1)
+        return highest, best
+
+
+class InvertedIndex:
+    """The texts of one shard, searched one at a time with the statistics of the whole corpus."""
+
+    def __init__(self, texts: pa.Array, statistics: CorpusStatistics) -> None:
+        self.lists = TermLists.of(texts, statistics)
+        self.queries, self.starts = self.lists.queries(), bounds_of(self.lists.lengths)
+
+    def scores(self, text: int) -> np.ndarray:
+        """Score every text against a query of all the terms of one of them."""
+        terms = self.queries.numbers[self.queries.bounds[text] : self.queries.bounds[text + 1]]
+        hits = ranges(self.starts[terms], self.lists.lengths[terms])
+        return np.bincount(self.lists.texts[hits], self.lists.weights[hits], self.lists.size)

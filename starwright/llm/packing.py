@@ -1,34 +1,45 @@
 """Packing related documents into training sequences, by BM25 retrieval.
 
 After Zhao et al., "Analysing the impact of sequence composition on language model pre-training"
-(2024). The index is sharded by document. Each document is indexed and used in exactly one shard,
-so shards never compete for a neighbour, and the corpus is shuffled only once.
+(2024). Every document first finds its best neighbour in the whole corpus, and the shards that are
+packed are formed from those links. Each document is used in exactly one shard, so shards never
+compete for a neighbour.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.bm25 import BUCKET_BITS, CorpusStatistics, InvertedIndex
-from starwright.llm.ragged import pack_bytes
-from starwright.llm.tasks import Batches, Columns, annotate, map_partitions, regroup, share, whole_text
+from starwright.llm.bm25 import CorpusStatistics, InvertedIndex
+from starwright.llm.ragged import pack_bytes, run_starts
+from starwright.llm.related import ROW_BYTES, best_neighbours, linked_groups
+from starwright.llm.tasks import (
+    Batches,
+    Columns,
+    broadcast_if_few,
+    byte_lengths,
+    intermediates,
+    map_partitions,
+    regroup,
+    share,
+    stored,
+    whole_text,
+)
 from starwright.llm.tokenizing import TOKEN_ID, DocumentEncoder
-from starwright.llm.words import plain_words
+from starwright.operators.joins import lookup
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 # Beyond this many shards, a task packs several of them, one after another.
 _MAX_TASKS = 100_000
-# Every retrieval ranks a whole shard, so even an empty document takes up this much of one.
-_ROW_BYTES = 256
 
 
 def pack_documents(
@@ -36,48 +47,44 @@ def pack_documents(
     encoder: DocumentEncoder,
     window: int = 1024,
     shard_bytes: int = 6 << 20,
-    query_terms: int = 32,
 ) -> DataFrame:
     """Cut all documents into pieces that fill sequences of ``window`` ids; one row per piece.
 
-    A seed opens a sequence, and its best unused neighbours in the shard follow. The one that does
-    not fit is cut, and its rest seeds the next sequence. So only the last sequence of a shard, which
-    holds about ``shard_bytes`` of text, has room left. ``ids`` are little-endian 32-bit numbers, and
-    sequence ids are unique but not consecutive.
+    A seed opens a sequence, and its best unused neighbours in the shard follow. The shard holds its
+    best neighbour of the whole corpus, unless more documents are linked with them than a shard takes.
+    The one that does not fit is cut, and its rest seeds the next sequence. So only the last sequence
+    of a shard, which holds about ``shard_bytes`` of text, has room left. ``ids`` are little-endian
+    32-bit numbers, and sequence ids are unique but not consecutive.
 
     Every row is one document, even with a null or repeated ``doc_id``. A null or empty text is just
     the end id, and a long one spans several sequences. Ties between neighbours go by a fixed order.
     Other columns are ignored, and an empty table gives no pieces.
     """
     rows = docs.select(F.col("doc_id").cast("long"), whole_text())
+    rows = rows.withColumn("node", F.xxhash64("doc_id", "text"))
     corpus = CorpusStatistics.of(rows)
     statistics, shared_encoder = share(docs.sparkSession, corpus), share(docs.sparkSession, encoder)
-    total_bytes = corpus.size + _ROW_BYTES * max(corpus.documents, 1)
+    total_bytes = corpus.size + ROW_BYTES * max(corpus.documents, 1)
     tasks = min(math.ceil(total_bytes / shard_bytes), _MAX_TASKS)
 
     def pack_shards(batches: Batches) -> Iterator[Columns]:
         first_sequence = TaskContext.get().partitionId() << 32
-        for batch in regroup(batches, shard_bytes * 3 // 2, _ROW_BYTES):
+        for batch in _whole_groups(batches, shard_bytes * 3 // 2):
             ids, bounds = shared_encoder.value.encode(batch["text"])
             lengths = np.diff(bounds)
-            retrieve = partial(InvertedIndex(batch["text"], statistics.value).scores, query_terms=query_terms)
+            retrieve = InvertedIndex(batch["text"], statistics.value).scores
             doc, start, length, place = np.array(sorted(fill_windows(lengths.tolist(), retrieve, window))).T
             sequence, offset = first_sequence + place // window, place % window
             piece_ids = pack_bytes(ids, np.append(bounds[doc] + start, len(ids)))
             yield batch["doc_id"].take(doc), start, length, lengths[doc], sequence, offset, piece_ids
             first_sequence = sequence.max() + 1
 
-    # Documents with the same topic term meet in a shard. A term that could fill half a task is salted.
-    # In a large corpus every bucket holds many rare terms, so only what exceeds that counts.
-    routed = annotate(rows, lambda texts: _topic_terms(texts, statistics.value), "topic long, holders double")
-    holders = F.greatest(F.col("holders") - 2 * float(np.median(corpus.frequencies)), F.lit(0))
-    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
-    salts = F.floor(2 * holders * row_bytes / (total_bytes / tasks)) + 1
-    key = F.xxhash64("topic", F.pmod(F.xxhash64("doc_id", "text"), salts)).alias("key")
-    dealt = routed.select("doc_id", "text", key).repartitionById(
-        tasks, F.pmod("key", F.lit(tasks)).cast("int")
-    )
-    return map_partitions(dealt.sortWithinPartitions("key", "doc_id", "text"), pack_shards, PIECES)
+    if total_bytes > shard_bytes:
+        grouped = lookup(rows, broadcast_if_few(_groups(rows, statistics, shard_bytes)), ["node"])
+    else:
+        grouped = rows.withColumn("group", F.lit(0))
+    dealt = grouped.repartitionById(tasks, F.pmod("group", F.lit(tasks)).cast("int"))
+    return map_partitions(dealt.sortWithinPartitions("group", "node", "doc_id", "text"), pack_shards, PIECES)
 
 
 def fill_windows(
@@ -115,21 +122,30 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024) -> DataFrame:
     )
 
 
-def _topic_terms(texts: pa.Array, statistics: CorpusStatistics) -> Columns:
-    """Draw one term per text by weighted MinHash, so that similar texts tend to draw the same one.
+def _groups(rows: DataFrame, statistics: Broadcast, shard_bytes: int) -> DataFrame:
+    """Return a stored table with the ``group`` of every ``node``."""
+    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
+    sizes = rows.groupBy("node").agg(F.sum(row_bytes).alias("bytes"))
+    with intermediates(rows.sparkSession) as store:
+        links = best_neighbours(rows, statistics, shard_bytes, store).join(sizes, "node")
+        return stored(linked_groups(links, shard_bytes, store), "packing-groups")
 
-    Rare terms are favoured, but one that no other document holds is drawn last. Also returns how
-    many documents hold the term; texts without words count as sharing theirs with all.
-    """
-    words = plain_words(texts)
-    hashes = words.hashes()
-    terms = (hashes >> 32).view(np.int64)
-    frequencies = statistics.frequencies[terms >> 32 - BUCKET_BITS]
-    draws = hashes.astype(np.uint32).astype(np.float32) / np.square(statistics.idf(frequencies))
-    draws[frequencies < 2] = np.inf
-    # Positive floats order like their bits, so one minimum finds the lowest draw and its term.
-    ranked = draws.view(np.int32).astype(np.int64) << 32 | terms
-    topics, has_words = np.full(len(texts), -1), words.counts > 0
-    topics[has_words] = np.minimum.reduceat(ranked, words.bounds[:-1][has_words])
-    holders = statistics.frequencies[topics.astype(np.uint32) >> 32 - BUCKET_BITS]
-    return topics, np.where(has_words, holders, statistics.documents)
+
+def _whole_groups(batches: Batches, budget: int) -> Batches:
+    """Gather rows sorted by ``group`` into shards of up to ``budget`` bytes, cutting only larger groups."""
+    runs = (
+        batch[low:high]
+        for batch in batches
+        for low, high in pairwise([*np.flatnonzero(run_starts(batch["group"].to_numpy())), len(batch)])
+    )
+    waiting, filled = [], 0
+    for _, group in groupby(runs, lambda run: run["group"][0].as_py()):
+        for part in regroup(group, budget, ROW_BYTES):
+            size = byte_lengths(part["text"]).sum() + ROW_BYTES * len(part)
+            if waiting and filled + size > budget:
+                yield pa.concat_batches(waiting)
+                waiting, filled = [], 0
+            waiting.append(part)
+            filled += size
+    if waiting:
+        yield pa.concat_batches(waiting)

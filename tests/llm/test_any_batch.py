@@ -7,8 +7,8 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from starwright.llm import decontamination, packing, queries
-from starwright.llm.bm25 import CorpusStatistics
+from starwright.llm import decontamination, queries
+from starwright.llm.bm25 import CorpusStatistics, TermLists
 from starwright.llm.language import train_language_models
 from starwright.llm.latent import fit_latent_space
 from starwright.llm.minhash import Similarity
@@ -28,13 +28,14 @@ def measures(table):
     items = pa.table({"item_id": [1], "text": [ITEM], "answer": [""]})
     block = decontamination._ItemBlock(items, fit_latent_space([docs], 64), decontamination.LeakRule())
     statistics, toxicity = CorpusStatistics.of(docs), train_toxicity_model(docs, docs)
+    shard = TermLists.of(pa.array([row[1] for row in rows]), statistics)
     return [
         Similarity().sketch,
         train_language_models(docs, queries.multilingual_pieces()).identify,
         train_masked_model(docs).predictor.score,
         lambda texts: [toxicity.characters.restore(texts), toxicity.score(texts)],
         lambda texts: [[len(leaks) for leaks in block.search(texts)[0]]],
-        lambda texts: packing._topic_terms(texts, statistics),
+        lambda texts: shard.best_matches(TermLists.of(texts, statistics).queries()),
     ]
 
 

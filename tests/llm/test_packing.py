@@ -14,6 +14,8 @@ import pytest
 from starwright.llm import packing, queries
 from starwright.llm.bm25 import CorpusStatistics, InvertedIndex
 from starwright.llm.packing import assemble_sequences, fill_windows, pack_documents
+from starwright.llm.related import best_neighbours, linked_groups
+from starwright.llm.tasks import intermediates, share
 from tests.llm.corpus import ODD_ROWS, prose
 
 
@@ -38,7 +40,44 @@ def test_scores_are_bm25_with_the_statistics_of_the_whole_corpus(documents):
 
     index = InvertedIndex(pa.array(texts[:6]), CorpusStatistics.of(documents(*texts)))
     expected = [sum(weight(word, count) for word in counts[5]) for count in counts[:5]]
-    assert index.scores(5, query_terms=1000)[:5] == pytest.approx(expected, rel=1e-5)
+    assert index.scores(5)[:5] == pytest.approx(expected, rel=1e-5)
+
+
+def test_the_search_over_shards_equals_one_over_the_whole_corpus(spark, documents):
+    texts = [*(prose(seed, 30 + seed) for seed in range(200)), None, "unheard"]
+    rows = documents(*texts).withColumnRenamed("doc_id", "node")
+    statistics = CorpusStatistics.of(rows)
+    whole = InvertedIndex(pa.array(texts), statistics)
+    scores = np.array([whole.scores(n) for n in range(200)])
+    np.fill_diagonal(scores, 0)
+    with intermediates(spark) as store:
+        found = sorted(best_neighbours(rows, share(spark, statistics), 5_000, store).collect())
+    assert found == [*enumerate(scores.argmax(axis=1)), (200, 200), (201, 201)]
+
+
+def test_groups_follow_chains_and_cycles_and_large_trees_are_cut(spark, table):
+    chain = [(n, n + 1 if n < 9 else 7, 1) for n in range(10)]
+    star = [(n, 100, 1) for n in range(100, 130)]
+    links = table("node long, neighbour long, bytes long", *chain, *star)
+    with intermediates(spark) as store:
+        groups = dict(linked_groups(links, 10, store).collect())
+    assert len({groups[n] for n in range(10)}) == 1
+    assert list(Counter(groups.values()).values()) == [10] * 4
+
+
+def test_best_neighbours_meet_however_many_shards_there_are(documents):
+    def words(name, count):
+        return " ".join(f"{name}word{n}" for n in range(count))
+
+    # The 36 rarest words of a text lead to two others, but the 60 words of its team weigh more.
+    texts = [
+        f"{words(f'team{n % 40}', 60)} {words(f'rare{n}', 18)} {words(f'rare{(n + 1) % 120}', 18)}"
+        for n in range(120)
+    ]
+    pieces = pack_documents(documents(*texts), queries.standard_encoder(), window=9_000, shard_bytes=6_000)
+    sequences = dict(pieces.select("doc_id", "sequence_id").collect())
+    assert len(set(sequences.values())) >= 20
+    assert all(sequences[n] == sequences[n % 40] for n in range(120))
 
 
 def test_the_rest_of_a_cut_neighbour_seeds_the_next_window():
