@@ -2,7 +2,7 @@
 
 Passages of the documents are compared with the items by their cosine in a latent semantic space.
 A candidate is confirmed by the longest common subsequence of the item and the text around the
-passage, and by whether the item's answer stands there.
+passage, and by whether the item's answer stands there; or by a long word-for-word excerpt.
 """
 
 from __future__ import annotations
@@ -37,6 +37,9 @@ class LeakRule:
     the common words must also weigh as much as ``min_evidence`` words that stand nowhere else, which
     chance does not achieve. Items of fewer than ``min_words`` words are never matched. A passage is a
     candidate if its cosine is at least ``candidate_cosine`` times what a copy would give it.
+
+    An excerpt of ``excerpt_words`` consecutive words, by default the length of a passage, is a leak
+    however small a share of the item it is, provided that it weighs as much as ``min_evidence``.
     """
 
     overlap: float = 0.6
@@ -44,6 +47,7 @@ class LeakRule:
     min_evidence: float = 2.0
     min_words: int = 5
     candidate_cosine: float = 0.35
+    excerpt_words: int = 2 * STRIDE
 
 
 def find_leaks(
@@ -89,6 +93,16 @@ def common_subsequence(item: np.ndarray, weights: np.ndarray, text: np.ndarray)
     return best[-1]
 
 
+def common_run(item: np.ndarray, weights: np.ndarray, text: np.ndarray, min_words: int) -> float:
+    """Return the largest weight of ``min_words`` or more consecutive words of ``item`` that ``text`` has."""
+    totals, lengths, best = np.append(0, np.cumsum(weights)), np.zeros(len(text) + 1, int), 0.0
+    for end, word in enumerate(item, 1):
+        lengths[1:] = (lengths[:-1] + 1) * (text == word)
+        if (longest := lengths.max()) >= min_words:
+            best = max(best, totals[end] - totals[end - longest])
+    return best
+
+
 def _search(searched: DataFrame, block: _ItemBlock) -> DataFrame:
     shared = share(searched.sparkSession, block)
     found = annotate(
@@ -168,4 +182,7 @@ class _ItemBlock:
         overlap, answer_found = round(common / weights.sum(), 6), answer.tobytes() in region.tobytes()
         enough = overlap >= (self.rule.overlap_with_answer if answer_found else self.rule.overlap)
         beyond_chance = common >= self.least_evidence or words.tobytes() in region.tobytes()
-        return (overlap, answer_found) if enough and beyond_chance else None
+        leaked = beyond_chance and (
+            enough or common_run(words, weights, region, self.rule.excerpt_words) >= self.least_evidence
+        )
+        return (overlap, answer_found) if leaked else None

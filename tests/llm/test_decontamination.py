@@ -83,6 +83,16 @@ def test_an_item_is_found_although_its_many_copies_make_its_words_common(documen
     assert found == [[7] if n % 3 else [] for n in range(2, 600)]
 
 
+def test_long_excerpts_of_long_items_are_found(documents, table):
+    items = [prose(seed, 200).split() for seed in range(60)]
+    halves = [words[:100] for words in items]
+    passages = [words[n : n + 32] for n, words in enumerate(items)]
+    phrases = [words[n : n + 8] for n, words in enumerate(items)]
+    texts = [around(" ".join(words), n) for n, words in enumerate([*halves, *passages, *phrases])]
+    found = leaked_ids(documents(*texts), table(ITEMS, *enumerate(map(" ".join, items))))
+    assert found == [[n] for n in range(60)] * 2 + [[]] * 60
+
+
 def test_the_answer_tips_a_loose_paraphrase(documents, table):
     question = prose(1, 40)
     loose = " other ".join(question.split()[::2])
