@@ -19,6 +19,7 @@ class Recording:
     rows_read: int = 0
     rows_shuffled: int = 0
     rows_written: int = 0
+    bytes_shuffled: int = 0
 
     def add(self, event: dict) -> None:
         if event["Event"].endswith("SQLExecutionStart"):
@@ -27,6 +28,7 @@ class Recording:
             self.rows_read += metrics["Input Metrics"]["Records Read"]
             self.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             self.rows_written += metrics["Output Metrics"]["Records Written"]
+            self.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
 
 
 @contextmanager

@@ -13,7 +13,7 @@ import regex
 
 from starwright import model
 from starwright.operators.columns import conform
-from starwright.profiling import columns, discovery, pruning, report, rules, sketches
+from starwright.profiling import columns, dependencies, discovery, pruning, report, rules, sketches
 from starwright.profiling.dependencies import Dependencies, functional_dependencies
 from starwright.profiling.values import ValueCounts
 from starwright.queries import profiling
@@ -122,6 +122,27 @@ def test_the_screens_lose_no_dependency_of_a_wide_table(spark):
     assert_rows(functional_dependencies(wide).where("determinant NOT LIKE 'filler%'"), expected)
 
 
+def test_a_near_key_shuffles_only_the_rows_of_its_repeated_values(spark, recorded):
+    texts = [f"sha2(string(pmod(xxhash64(id, {n}), 200)), 512) AS text{n}" for n in range(2)]
+    rows = spark.range(0, 60_000, 1, spark.sparkContext.defaultParallelism)
+    with recorded() as work:
+        found = functional_dependencies({"t": rows.selectExpr("greatest(id, 1) AS x", *texts)})
+        assert_rows(found, [("t", "x", f"text{n}", 59_999 / 60_000, 1) for n in range(2)])
+    assert work.bytes_shuffled < 80 * 60_000
+
+
+@pytest.mark.parametrize("rows_per_part", [3, 100])
+def test_exceptions_keep_values_that_look_like_separators_or_nulls(table, monkeypatch, rows_per_part):
+    monkeypatch.setattr(dependencies, "_ROWS_PER_PART", rows_per_part)
+    # The last two are corrupted texts, made up for the test.
+    odd = [None, b"", b"#", b"|", b"#7C", b"a|", b"\xfe", b"\xff"]
+    rows = table("x int, y binary, z string", *[(None, y, "|") for y in [b"a", b"a", *odd]], (1, b"b", None))
+    tables = {"t": rows.selectExpr("x", "string(y) AS y", "z")}
+    found = Dependencies.between(tables, {"t": [("x", "y"), ("x", "z")]}).violations(threshold=0)
+    found = found.selectExpr("dependent", "x", "binary(y)", "expected_y", "n").collect()
+    assert Counter(map(tuple, found)) == Counter(("y", None, y, "a", 1) for y in odd)
+
+
 def test_a_slice_of_the_combinations_rules_out_weak_keys_only(spark, recorded):
     tasks = spark.sparkContext.defaultParallelism
 
