@@ -55,6 +55,19 @@ def test_the_search_over_shards_equals_one_over_the_whole_corpus(spark, document
     assert found == [*enumerate(scores.argmax(axis=1)), (200, 200), (201, 201)]
 
 
+def test_the_search_never_opens_more_than_one_shard_per_file(spark, documents):
+    rows = documents(*(prose(seed, 60) for seed in range(40))).withColumnRenamed("doc_id", "node").coalesce(1)
+    with intermediates(spark) as store:
+        tables = []
+
+        def keep(df):
+            tables.append(store(df))
+            return tables[-1]
+
+        best_neighbours(rows, share(spark, CorpusStatistics.of(rows)), 5_000, keep)
+        assert len(tables[0].inputFiles()) == tables[0].count() > 2
+
+
 def test_groups_follow_chains_and_cycles_and_large_trees_are_cut(spark, table):
     chain = [(n, n + 1 if n < 9 else 7, 1) for n in range(10)]
     star = [(n, 100, 1) for n in range(100, 130)]
