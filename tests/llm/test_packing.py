@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 import zlib
 from collections import Counter
 
@@ -11,8 +12,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from starwright.llm import packing, queries
-from starwright.llm.bm25 import CorpusStatistics, InvertedIndex
+from starwright.llm import packing, queries, related
+from starwright.llm.bm25 import CorpusStatistics, InvertedIndex, TermLists
 from starwright.llm.packing import assemble_sequences, fill_windows, pack_documents
 from starwright.llm.related import best_neighbours, linked_groups
 from starwright.llm.tasks import intermediates, share
@@ -68,6 +69,24 @@ def test_the_search_never_opens_more_than_one_shard_per_file(spark, documents):
         assert len(tables[0].inputFiles()) == tables[0].count() > 2
 
 
+def test_a_shard_is_unpacked_once_for_all_that_ask_it(documents, monkeypatch):
+    texts = [prose(seed % 6, 40) for seed in range(12)]
+    statistics, load, loaded = CorpusStatistics.of(documents(*texts)), related._load, []
+    shards = [
+        pickle.dumps((np.arange(n, n + 3), *TermLists.of(pa.array(texts[n : n + 3]), statistics)))
+        for n in range(0, 12, 3)
+    ]
+    pairs = [
+        pa.record_batch({"shard": [shard], "number": [number], "asking": [asking]})
+        for shard in shards
+        for number, asking in enumerate(shards)
+    ]
+    monkeypatch.setattr(related, "_load", lambda shard: loaded.append(shard) or load(shard))
+    neighbours = np.concatenate([found for _, _, found in related._search(iter(pairs))])
+    assert neighbours.tolist() == [(n + 6) % 12 for n in range(12)]
+    assert len(loaded) == 2 * len(shards)
+
+
 def test_groups_follow_chains_and_cycles_and_large_trees_are_cut(spark, table):
     chain = [(n, n + 1 if n < 9 else 7, 1) for n in range(10)]
     star = [(n, 100, 1) for n in range(100, 130)]
