@@ -8,7 +8,8 @@ language model together. Costs are negative natural logarithms of probabilities.
 from __future__ import annotations
 
 import unicodedata
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from starwright.llm.ragged import bounds_of, owners, pack_bytes, portions, ranges, run_starts, unpack_bytes
-from starwright.llm.tasks import Batches, longer_tasks, sum_over_partitions, text_portions, whole_text
+from starwright.llm.tasks import (
+    Batches,
+    byte_lengths,
+    longer_tasks,
+    sum_over_partitions,
+    text_portions,
+    whole_text,
+)
 from starwright.llm.words import GOLDEN_RATIO, SPACE, Words, spaced_words
 
 # The letters that a digit, a sign or a Cyrillic look-alike may stand for.
@@ -42,7 +50,9 @@ _BACKOFF_WEIGHT = 8.0
 _DROPPED = 0
 _OUTER_PUNCTUATION = ".,;:?\"'()[]{}"
 _LONGEST_LATTICE = 1024
+# A lattice has two characters or more, so its number fits the sixteen bits that a state leaves free.
 _CHARACTERS_PER_DECODING = 1 << 17
+_REMEMBERED_BYTES = 12 << 20
 # The lowest first byte, and the lowest code point, of a character of one to four bytes.
 _UTF8_LEAD_BYTES = [0, 0xC0, 0xE0, 0xF0]
 _UTF8_CODE_POINTS = [1, 0x80, 0x800, 0x10000]
@@ -72,11 +82,36 @@ class _Spans(NamedTuple):
         return self.have(latin) & self.have(np.isin(self.characters, list(map(ord, STANDS_FOR))))
 
 
+class _RecentSpans:
+    """The spans that a worker met last, most recent first, and what they were decoded to."""
+
+    def __init__(self) -> None:
+        self.spans = self.decoded = pa.array([], pa.large_binary())
+
+    def look_up(self, spans: pa.Array, decode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """Return the originals of distinct spans, decoding those that are not remembered."""
+        spans = spans.view(pa.large_binary())
+        found = pc.index_in(self.spans, value_set=spans).fill_null(-1).to_numpy()
+        places = np.full(len(spans), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        is_new = places < 0
+        places[is_new] = len(self.spans) + np.arange(is_new.sum())
+        decoded = pa.concat_arrays([self.decoded, decode(spans.filter(is_new))]).take(places)
+
+        self.spans = pa.concat_arrays([spans, self.spans.filter(found < 0)])
+        self.decoded = pa.concat_arrays([decoded, self.decoded.filter(found < 0)])
+        sizes = np.cumsum(byte_lengths(self.spans) + byte_lengths(self.decoded) + 16)
+        kept = np.searchsorted(sizes, _REMEMBERED_BYTES)
+        self.spans, self.decoded = self.spans[:kept], self.decoded[:kept]
+        return decoded
+
+
 @dataclass(frozen=True)
 class CharacterModel:
     """Interpolated 5-grams of the characters within words, counted in a hash table of fixed size."""
 
     counts: np.ndarray
+    _recent: _RecentSpans = field(default_factory=_RecentSpans, init=False, repr=False, compare=False)
 
     @classmethod
     def of(cls, docs: DataFrame) -> CharacterModel:
@@ -94,9 +129,7 @@ class CharacterModel:
         spans = _spans(texts)
         is_letter = _in_categories(spans.characters, "LM")
         ambiguous = spans.have(is_letter) & spans.have(~is_letter | spans.repeats()) | spans.mix_scripts()
-        decoded = self._decode(
-            spans.characters[np.repeat(ambiguous, spans.lengths)], spans.lengths[ambiguous]
-        )
+        decoded = self._recent.look_up(spans.strings.filter(ambiguous), self._decode)
         data, bounds = unpack_bytes(spans.strings)
         plain = pack_bytes(np.insert(data, bounds[1:], SPACE), bounds + np.arange(len(bounds)))
         data, bounds = unpack_bytes(pc.replace_with_mask(plain, ambiguous, decoded).take(spans.codes))
@@ -106,13 +139,14 @@ class CharacterModel:
         """Return the cost of the last symbol of each 5-gram, given those before it."""
         probabilities = np.full(len(grams), 2.0**-_SYMBOL_BITS, np.float32)
         for order in range(1, _ORDER + 1):
-            seen, context = (self.counts[slots] for slots in _slots(grams, order))
+            seen, context = (self.counts.take(slots) for slots in _slots(grams, order))
             probabilities = np.minimum(seen, context) + _BACKOFF_WEIGHT * probabilities
             probabilities /= context + _BACKOFF_WEIGHT
         return -np.log(np.maximum(probabilities, 1e-30))
 
-    def _decode(self, characters: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    def _decode(self, spans: pa.Array) -> pa.Array:
         """Decode non-empty spans, each closed by a space."""
+        characters, lengths = _code_points(spans.view(pa.large_string()))
         span_bounds = bounds_of(lengths)
         cuts = np.union1d(span_bounds[1:], np.flatnonzero(ranges(1, lengths) % _LONGEST_LATTICE == 0) + 1)
         characters = np.insert(characters, cuts, SPACE)
@@ -133,22 +167,23 @@ class CharacterModel:
         A state is the last four symbols of the current word, so each lattice ends in a single path.
         """
         readings, channel = _readings(characters, bounds)
+        possible = np.isfinite(channel)
+        readings, channel, choices = readings[possible], channel[possible], possible.sum(axis=1)
+        first_choices = bounds_of(choices)
         order = np.argsort(-np.diff(bounds), kind="stable")
         starts, lengths = bounds[order], np.diff(bounds)[order]
         lattices, states, totals = np.arange(len(order)), np.zeros(len(order), np.int64), np.zeros(len(order))
         trail = []
         for step, unfinished in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
             places = starts[lattices[: np.searchsorted(lattices, unfinished)]] + step
-            parents, options = np.nonzero(np.isfinite(channel[places]))
-            places, lattices, states = places[parents], lattices[parents], states[parents]
-            read = readings[places, options]
+            parents, options = owners(choices[places]), ranges(first_choices[places], choices[places])
+            lattices, states, read = lattices[parents], states[parents], readings[options]
             silent = (read == _DROPPED) | ((read == SPACE) & (states == 0))
             grams = states << _SYMBOL_BITS | _symbols(read)
-            totals = totals[parents] + channel[places, options] + self.costs(grams) * ~silent
+            totals = totals[parents] + channel[options] + self.costs(grams) * ~silent
             states = np.where(silent, states, _last_symbols(grams, _ORDER - 1) * (read != SPACE))
 
-            ranked = np.lexsort((totals, states, lattices))
-            best = ranked[run_starts(lattices[ranked], states[ranked])]
+            best = _cheapest((lattices << _SYMBOL_BITS * (_ORDER - 1) | states).view(np.uint64), totals)
             lattices, states, totals = lattices[best], states[best], totals[best]
             trail.append((unfinished, parents[best].astype(np.int32), read[best] * ~silent[best]))
 
@@ -159,6 +194,16 @@ class CharacterModel:
         return result
 
 
+def _cheapest(keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Return where each key first has its lowest total, in the order of the keys."""
+    ranked = np.argsort(keys, kind="stable")
+    runs, totals = np.cumsum(run_starts(keys[ranked])) - 1, totals[ranked]
+    lowest = np.full(runs[-1] + 1, np.inf)
+    np.minimum.at(lowest, runs, totals)
+    reaching = np.flatnonzero(totals == lowest[runs])
+    return ranked[reaching[run_starts(runs[reaching])]]
+
+
 def _spans(texts: pa.Array) -> _Spans:
     """Cut texts into spans. ``joined`` marks the words that continue a run of lone characters."""
     words = spaced_words(pc.utf8_lower(texts))
@@ -174,11 +219,16 @@ def _spans(texts: pa.Array) -> _Spans:
     distinct, codes = Words(words.data, starts, ends, text_bounds).distinct()
 
     strings = pc.utf8_trim(distinct.view(pa.large_string()), _OUTER_PUNCTUATION)
-    characters = np.frombuffer(unpack_bytes(strings)[0].tobytes().decode().encode("utf-32-le"), "<i4")
-    lengths = pc.utf8_length(strings).to_numpy()
+    characters, lengths = _code_points(strings)
     return _Spans(strings, characters, lengths, owners(lengths), codes, text_bounds)
 
 
+def _code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the characters of all strings, and how many each has."""
+    characters = np.frombuffer(unpack_bytes(strings)[0].tobytes().decode().encode("utf-32-le"), "<i4")
+    return characters, pc.utf8_length(strings).to_numpy()
+
+
 def _in_categories(characters: np.ndarray, categories: str) -> np.ndarray:
     """Mark the characters whose Unicode category begins with one of the given letters."""
     marks = np.bincount(characters) > 0

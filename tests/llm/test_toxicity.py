@@ -69,6 +69,26 @@ def test_the_decoder_finds_the_cheapest_of_all_paths(model, written):
     assert restored(model, written) == [min(paths)[1]]
 
 
+def test_recent_spans_are_not_decoded_again(model, monkeypatch):
+    readings, decoded = deobfuscation._readings, []
+
+    def watched(characters, bounds):
+        decoded.extend("".join(map(chr, characters)).split())
+        return readings(characters, bounds)
+
+    monkeypatch.setattr(deobfuscation, "_readings", watched)
+    assert restored(model, "l0ser 5tupid") == ["loser stupid"]
+    assert restored(model, "5tupid", "idi0t l0ser") == ["stupid", "idiot loser"]
+    assert decoded == ["l0ser", "5tupid", "idi0t"]
+
+
+def test_forgetting_spans_changes_no_text(model, monkeypatch):
+    monkeypatch.setattr(deobfuscation, "_REMEMBERED_BYTES", 100)
+    for written in (list(DISGUISES), list(DISGUISES)[::-1], list(DISGUISES)[::2]):
+        assert restored(model, *written) == [DISGUISES[text] for text in written]
+        assert 0 < len(model.characters._recent.spans) < 4
+
+
 def test_disguised_insults_score_like_plain_ones(model, documents):
     texts = [f"{prose(900, 30)} {word}" for word in (*DISGUISES, *DISGUISES.values(), "a g00d b o o k")]
     scores = [row.toxicity for row in sorted(score_toxicity(documents(*texts), model).collect())]
