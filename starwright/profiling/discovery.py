@@ -3,24 +3,32 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from starwright.functions.sql import array_of
+from starwright.functions.sql import array_of, packed_items
 from starwright.operators.rows import local_table, spread, union_all
 from starwright.operators.summaries import count_rows
 from starwright.profiling.cells import Cells, ProfiledColumn, Tables, as_text
 from starwright.profiling.values import STRENGTH
-from starwright.session import checkpoint
+from starwright.session import COMPILABLE_METHODS_ONLY, checkpoint, session_settings
 
 ColumnSet = tuple[ProfiledColumn, ...]
+# Each set's combinations by their rows, as ``(at most n rows, combinations)``.
+GroupSizes = dict[ColumnSet, list[tuple[int, int]]]
 
 # A slice of the combinations holds this many times the repeats that a whole key may have.
 _SLICE_PER_ALLOWANCE = 3
+# Group sizes share a class if they differ by less than a fifth, which keeps their lists short.
+_SIZE_CLASS = "floor(4 * log2(n))"
+_COMBINATIONS_PER_TASK = 500_000
+# A value with more rows than this is too common for one task. The second number bounds their list.
+_COMMON_ROWS = 20_000
+_COMMON_VALUES_PER_COLUMN = 1000
 
 
 def inclusion_dependencies(tables: Tables, threshold: float = STRENGTH) -> DataFrame:
@@ -70,8 +78,9 @@ def composite_keys(tables: Tables, max_columns: int = 3, threshold: float = STRE
     its parts prove that it has too few combinations. One of the widest sets, which bound no others, is
     also skipped if a slice of its combinations alone repeats too often. All others are counted exactly.
     """
-    cells = Cells({name: spread(df) for name, df in tables.items()})
+    cells = Cells({name: spread(df, len(tables) - 1) for name, df in tables.items()})
     row_count = {name: rows for name, rows, _ in count_rows(tables).collect() if rows > 0}
+    counter = _CombinationCounter(cells, row_count)
     # An upper bound on each set's combinations, which every step below tightens until it is exact.
     at_most: dict[ColumnSet, float] = {}
     keys: dict[ColumnSet, float] = {}
@@ -84,11 +93,11 @@ def composite_keys(tables: Tables, max_columns: int = 3, threshold: float = STRE
         sets = _without_supersets(sets, keys)
         for s in sets if size > 1 else ():
             at_most[s] = min(at_most.get(s, math.inf), *(at_most[(c,)] * at_most[_without(s, c)] for c in s))
-        if size == max_columns:
+        if 1 < size == max_columns:
             share = _SLICE_PER_ALLOWANCE * max(1 - threshold, 0.01)
-            for s, repeats in _repeats_in_slice(cells, still_possible(sets), share).items():
+            for s, repeats in counter.repeats_in_slice(still_possible(sets), share).items():
                 at_most[s] = min(at_most.get(s, math.inf), row_count[s[0].table] - repeats)
-        group_sizes = _group_sizes(cells, still_possible(sets))
+        group_sizes = counter.group_sizes(still_possible(sets)) if size > 1 else counter.single_columns
         at_most |= {s: sum(groups for _, groups in sizes) for s, sizes in group_sizes.items()}
         # One more column splits a group of n rows into at most n parts, and at most one per value.
         for s, sizes in group_sizes.items():
@@ -168,45 +177,85 @@ def _expand(cells: Cells, tasks: Sequence[tuple[str, str]], keep: Sequence[str]
     return union_all(expanded)
 
 
-def _combination_counts(cells: Cells, sets: Sequence[ColumnSet]) -> DataFrame:
-    """Count the rows ``n`` of each ``task, x0, x1, ...``, for sets of one size numbered by ``task``.
+def _collected(report: DataFrame) -> list[Row]:
+    with session_settings(report.sparkSession, COMPILABLE_METHODS_ONLY):
+        return report.collect()
 
-    Values are picked from an array of the row's texts, so the generated code does not grow with the sets.
-    """
-    values, expanded = [f"x{n}" for n in range(len(sets[0]))], []
-    for table, columns in cells.by_table().items():
-        own = [(n, *map(columns.index, s)) for n, s in enumerate(sets) if s[0].table == table]
-        if own:
-            tasks = f"inline({array_of(f'struct{task}' for task in own)}) AS (task, {', '.join(values)})"
-            texts = cells.tables[table].selectExpr(f"{array_of(map(as_text, columns))} AS texts")
-            rows = texts.selectExpr("texts", tasks)
-            expanded.append(rows.selectExpr("task", *(f"texts[{x}] AS {x}" for x in values)))
-    return union_all(expanded).groupBy("task", *values).agg(F.count("*").alias("n"))
 
+class _CombinationCounter:
+    """Exact counts of the value combinations of column sets.
 
-def _repeats_in_slice(cells: Cells, sets: Sequence[ColumnSet], share: float) -> dict[ColumnSet, int]:
-    """Count the surplus rows of a ``share`` of each set's combinations. Only those are shuffled."""
-    if not sets:
-        return {}
-    groups = _combination_counts(cells, sets)
-    draw = F.xxhash64(*groups.drop("n").columns) / 2.0**64 + 0.5
-    repeats = groups.where(draw < share).groupBy("task").agg(F.expr("sum(n - 1)"))
-    return {sets[task]: surplus for task, surplus in repeats.collect()}
-
-
-def _group_sizes(cells: Cells, sets: Sequence[ColumnSet]) -> dict[ColumnSet, list[tuple[int, int]]]:
-    """Count each set's combinations by their rows, as ``(at most n rows, combinations)``.
-
-    Sizes share a class if they differ by less than a fifth, which keeps the lists short.
+    A set's anchor is its column with the most values. Equal combinations agree on it, so a row is
+    shuffled once per anchor, and expanded into all the sets of that anchor only in the task that
+    counts them. Rows with a very common anchor value are shuffled by their whole combinations instead.
     """
-    if not sets:
-        return {}
-    groups = _combination_counts(cells, sets)
-    classes = groups.groupBy("task", F.floor(4 * F.log2("n"))).agg(F.max("n"), F.count("*"))
-    sizes: dict[ColumnSet, list[tuple[int, int]]] = {columns: [] for columns in sets}
-    for task, _, n, combinations_of_size in classes.collect():
-        sizes[sets[task]].append((n, combinations_of_size))
-    return sizes
+
+    def __init__(self, cells: Cells, row_count: Mapping[str, int]) -> None:
+        self.cells, self.row_count = cells, row_count
+        self.single_columns: GroupSizes = {}
+        self.common_hashes: dict[int, list[int]] = {}
+        limit = max(_COMMON_ROWS, max(row_count.values(), default=0) // _COMMON_VALUES_PER_COLUMN)
+        common = F.when(F.col("n") > limit, F.xxhash64("column_no", "value"))
+        classes = cells.value_counts().groupBy("column_no", F.expr(_SIZE_CLASS), common)
+        for number, _, common_hash, n, values in classes.agg(F.max("n"), F.count("*")).collect():
+            self.single_columns.setdefault((cells.columns[number],), []).append((n, values))
+            if common_hash is not None:
+                self.common_hashes.setdefault(number, []).append(common_hash)
+        self.values = {c: sum(values for _, values in sizes) for (c,), sizes in self.single_columns.items()}
+
+    def repeats_in_slice(self, sets: Sequence[ColumnSet], share: float) -> dict[ColumnSet, int]:
+        """Count the surplus rows of a ``share`` of each set's combinations. Only those are shuffled."""
+        if not sets:
+            return {}
+        repeats = self._counts(sets, share).groupBy("task").agg(F.expr("sum(n - 1)"))
+        return {sets[task]: surplus for task, surplus in _collected(repeats)}
+
+    def group_sizes(self, sets: Sequence[ColumnSet]) -> GroupSizes:
+        """Count all combinations of each set."""
+        if not sets:
+            return {}
+        classes = self._counts(sets).groupBy("task", F.expr(_SIZE_CLASS)).agg(F.max("n"), F.count("*"))
+        sizes: GroupSizes = {columns: [] for columns in sets}
+        for task, _, n, combinations_of_size in _collected(classes):
+            sizes[sets[task]].append((n, combinations_of_size))
+        return sizes
+
+    def _counts(self, sets: Sequence[ColumnSet], share: float = 1.0) -> DataFrame:
+        """Give the rows ``n`` of each combination, for sets of one size above 1 numbered by ``task``."""
+        others: dict[int, list[int]] = {}
+        tasks: dict[int, list[str]] = {}
+        for task, columns in enumerate(sets):
+            anchor = max(columns, key=self.values.get)
+            rest = [column.number for column in _without(columns, anchor)]
+            carried = others.setdefault(anchor.number, [])
+            carried += [number for number in rest if number not in carried]
+            tasks.setdefault(anchor.number, []).append(f"array{(task, *map(carried.index, rest))}")
+        tasks_of = array_of(array_of(tasks.get(column.number, ())) for column in self.cells.columns)
+        picks = [f"items[places[{n}]] AS x{n}" for n in range(1, len(sets[0]))]
+
+        def sliced(rows: DataFrame, *keys: str) -> DataFrame:
+            return rows if share >= 1 else rows.where(F.xxhash64(*keys) / 2.0**64 + 0.5 < share)
+
+        def counted(rows: DataFrame) -> DataFrame:
+            expanded = (
+                rows.selectExpr("column_no", "value", f"{packed_items('others')} AS items")
+                .selectExpr("*", f"explode({tasks_of}[column_no]) AS places")
+                .selectExpr("places[0] AS task", "column_no", "value", *picks)
+            )
+            return expanded.groupBy(*expanded.columns).agg(F.count("*").alias("n"))
+
+        hashes = [f"{value}L" for number in others for value in self.common_hashes.get(number, ())]
+        is_common = F.expr(f"xxhash64(column_no, value) IN ({', '.join(hashes)})" if hashes else "false")
+        # Adaptive execution would size the tasks by the rows before they are expanded.
+        needed = math.ceil(share * sum(self.row_count[s[0].table] for s in sets) / _COMBINATIONS_PER_TASK)
+        partitions = max(needed, self.cells.spark.sparkContext.defaultParallelism)
+        rows = sliced(self.cells.with_others(others).where(~is_common), "column_no", "value")
+        counts = counted(rows.repartition(partitions, "column_no", "value")).select("task", "n")
+        if not hashes:
+            return counts
+        skewed = {number: others[number] for number in others if number in self.common_hashes}
+        common = counted(self.cells.with_others(skewed).where(is_common))
+        return counts.union(sliced(common, *common.drop("n").columns).select("task", "n"))
 
 
 def _dependency_strengths(

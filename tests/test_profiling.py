@@ -158,6 +158,23 @@ def test_a_slice_of_the_combinations_rules_out_weak_keys_only(spark, recorded):
     assert 0 < work.rows_shuffled - single_values < 2000
 
 
+def test_sets_with_one_anchor_share_a_shuffle(spark, recorded):
+    rows = spark.range(0, 6000, 1, spark.sparkContext.defaultParallelism)
+    lines = rows.selectExpr("id div 3 AS a", *(f"(id + {n}) % 3 AS b{n}" for n in range(8)))
+    with recorded() as work:
+        assert_rows(discovery.composite_keys({"t": lines}), [("t", f"a,b{n}", 2, 1.0) for n in range(8)])
+    assert work.rows_shuffled < 2 * 6000
+
+
+def test_keys_are_exact_when_an_anchor_has_a_very_common_value(table, monkeypatch):
+    monkeypatch.setattr(discovery, "_COMMON_ROWS", 10)
+    odd = [None, "", "#", "|", "a|", "a", "|a"]
+    rows = [(None, b, c) for b in odd for c in odd]
+    rows += [(a, b, c) for a in range(12) for b in odd[:2] for c in odd[:2]]
+    found = discovery.composite_keys({"t": table("a int, b string, c string", *rows, *rows[47:50])})
+    assert_rows(found, [("t", "a,b,c", 3, 0.97)])
+
+
 def test_structure_that_only_combinations_show(spark):
     grid = {
         "t": spark.range(64).selectExpr(
