@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import mmap
+import platform
 import re
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -14,6 +18,7 @@ from pyspark.sql import functions as F
 from starwright.llm import tasks
 from starwright.llm.expressions import running_totals
 from starwright.llm.words import plain_words, spaced_words
+from starwright.session import session_settings
 
 
 def spelled(words):
@@ -73,3 +78,18 @@ def test_samples_are_bounded_per_label_and_ignore_the_layout(spark):
     sample = sorted(tasks.sample_per_label(rows, "label", "key", 50).collect())
     assert [row.label for row in sample] == ["hot"] * 50 + ["rare"] * 5
     assert sorted(tasks.sample_per_label(rows.repartition(3), "label", "key", 50).collect()) == sample
+
+
+@pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="only glibc's heap can be trimmed")
+def test_a_worker_gives_back_the_memory_that_a_batch_has_freed(spark, documents):
+    kept = []
+
+    def measure(texts):
+        resident = int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+        # The few arrays that stay keep the heap from shrinking by itself.
+        kept.extend([np.ones(8_000) for _ in range(3_000)][99::100])
+        return [[resident] * len(texts)]
+
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        before, after = tasks.annotate(documents("a", "b").coalesce(1), measure, "resident long").collect()
+    assert after.resident - before.resident < 50 << 20

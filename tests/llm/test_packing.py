@@ -87,6 +87,23 @@ def test_a_shard_is_unpacked_once_for_all_that_ask_it(documents, monkeypatch):
     assert len(loaded) == 2 * len(shards)
 
 
+def test_a_task_is_sent_each_shard_once_per_side(table):
+    shards = table("number long, shard binary", *((n, bytes([n])) for n in range(6))).coalesce(1)
+    pairs = related._pairs(shards).collect()
+    assert [pair.number for pair in pairs] == [*range(6)] * 6
+    for side in ("shard", "asking"):
+        assert [pair[side][0] for pair in pairs if pair[side] is not None] == [*range(6)]
+
+
+def test_a_shard_that_asks_too_late_is_an_error(documents):
+    texts = [prose(seed, 40) for seed in range(2)]
+    statistics = CorpusStatistics.of(documents(*texts))
+    shards = [pickle.dumps((np.array([n]), *TermLists.of(pa.array([texts[n]]), statistics))) for n in (0, 1)]
+    pairs = pa.record_batch({"shard": shards * 2, "number": [0, 0, 1, 1], "asking": sorted(shards * 2)})
+    with pytest.raises(RuntimeError, match="asking shards"):
+        list(related._search(iter([pairs])))
+
+
 def test_groups_follow_chains_and_cycles_and_large_trees_are_cut(spark, table):
     chain = [(n, n + 1 if n < 9 else 7, 1) for n in range(10)]
     star = [(n, 100, 1) for n in range(100, 130)]
