@@ -56,6 +56,26 @@ def test_the_search_over_shards_equals_one_over_the_whole_corpus(spark, document
     assert found == [*enumerate(scores.argmax(axis=1)), (200, 200), (201, 201)]
 
 
+def test_copies_score_alike_whichever_words_are_common_in_their_shards(documents):
+    copy, asking = prose(0, 900), [prose(seed, 900) for seed in range(1, 41)]
+    shards = [[copy, *(prose(100 + n, 12) for n in range(others))] for others in (0, 30, 300)]
+    statistics = CorpusStatistics.of(documents(*asking, *(text for shard in shards for text in shard)))
+    asked = TermLists.of(pa.array(asking), statistics).queries()
+    whole = InvertedIndex(pa.array([copy, *asking]), statistics)
+    expected = np.float32([whole.scores(n)[0] for n in range(1, 41)])
+    for shard in shards:
+        scores, best = TermLists.of(pa.array(shard), statistics).best_matches(asked)
+        assert best.tolist() == [0] * 40 and scores.tolist() == expected.tolist()
+
+
+def test_index_shards_gather_texts_with_the_same_leading_word_and_lose_none():
+    texts = [f"{word} {word} w{n:03}" for n in range(20) for word in ("the", "der")]
+    rows = pa.record_batch({"node": range(40), "text": texts})
+    shards = list(related._like_with_like(iter([rows]), 10 * (related.ROW_BYTES + len(texts[0]))))
+    assert [len({text[:3] for text in shard["text"].to_pylist()}) for shard in shards] == [1] * 4
+    assert pa.concat_batches(shards).sort_by("node").equals(rows)
+
+
 def test_the_search_never_opens_more_than_one_shard_per_file(spark, documents):
     rows = documents(*(prose(seed, 60) for seed in range(40))).withColumnRenamed("doc_id", "node").coalesce(1)
     with intermediates(spark) as store:
