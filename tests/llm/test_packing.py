@@ -179,6 +179,20 @@ def test_odd_rows_are_packed_whole(odd_docs, plain_ids, monkeypatch):
     assert found == Counter((doc_id, len(ids), *entry) for doc_id, ids in lists for entry in enumerate(ids))
 
 
+def test_a_shard_leaves_in_portions_that_add_up_to_the_same_pieces(documents, monkeypatch):
+    texts = [None, *(prose(seed, 20 + 7 * seed) for seed in range(30)), ""]
+    shard = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    arguments = shard, queries.standard_encoder(), CorpusStatistics.of(documents(*texts)), 64, 5
+
+    def packed():
+        return [pa.table(list(part), names=list("abcdefg")) for part in packing._pack_shard(*arguments)]
+
+    [whole] = packed()
+    monkeypatch.setattr(packing, "PORTION_BYTES", 1_000)
+    parts = packed()
+    assert len(parts) > 5 and pa.concat_tables(parts).equals(whole)
+
+
 def test_an_empty_corpus_gives_no_pieces(no_docs):
     assert pack_documents(no_docs, queries.standard_encoder()).collect() == []
 
